@@ -8,7 +8,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("reports",)
+PACKAGES = ("plans", "reports", "dashboard", "models", "streaming")
 
 Query = Callable[..., DataFrame]
 

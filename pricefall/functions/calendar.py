@@ -1,12 +1,5 @@
 """Period keys as SQL. They follow ``transaction_date``, never a stored month or the time of booking."""
 
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 YEAR = "year(transaction_date) AS year"
 QUARTER = "quarter(transaction_date) AS quarter"
 MONTH = "month(transaction_date) AS month"
@@ -15,8 +8,3 @@ WEEK_START = "trunc(transaction_date, 'week') AS week_start"
 
 # The day of booking in UTC, whatever the session's time zone.
 POSTED_DATE = "date_from_unix_date(int(floor(unix_seconds(posted_at) / 86400)))"
-
-
-def sold_in(first_year: int, last_year: int | None = None) -> Column:
-    """True for sales of the given years. Unlike a test on ``year()``, it reaches the Parquet scan."""
-    return F.col("transaction_date").between(date(first_year, 1, 1), date(last_year or first_year, 12, 31))

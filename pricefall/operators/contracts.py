@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefall.operators.dedupe import latest_per
 
-# The first and last day of a period, ends included; both are None for a ledger without rows.
-Period = tuple[date | None, date | None]
-
 
 def latest_contracts(contracts: DataFrame) -> DataFrame:
     """One contract per distributor, so that joining it can never double a sale."""
@@ -40,29 +35,3 @@ def contracts_in_force(contracts: DataFrame) -> DataFrame:
         "start_date",
         "least(terms.end_date, date_sub(next_start, 1)) AS end_date",
     )
-
-
-def ledger_period(ledger: DataFrame) -> Period:
-    """The earliest and latest ``transaction_date``."""
-    return tuple(ledger.selectExpr("min(transaction_date)", "max(transaction_date)").first())
-
-
-def split_by_year(contracts: DataFrame, period: Period) -> DataFrame:
-    """One row per contract and calendar ``year`` with days in ``period``, from ``first_day`` to ``last_day``.
-
-    Clipping to the period first keeps a contract without a real end from growing into thousands of rows.
-    """
-    opens, closes = (F.lit(day).cast("date") for day in period)
-    clipped = contracts.withColumns(
-        {"first_day": F.greatest("start_date", opens), "last_day": F.least("end_date", closes)}
-    )
-    return (
-        clipped.where(opens.isNotNull() & F.expr("first_day <= last_day"))
-        .withColumn("year", F.expr("explode(sequence(year(first_day), year(last_day)))"))
-        .withColumns(
-            {
-                "first_day": F.expr("greatest(first_day, make_date(year, 1, 1))"),
-                "last_day": F.expr("least(last_day, make_date(year, 12, 31))"),
-            }
-        )
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall.functions.measures import IS_REBATED, TALLIES
+from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import tally_columns
 from pricefall.sources.parquet import save
 from pricefall.sources.scratch import new_folder
@@ -49,3 +50,12 @@ class LedgerDigest:
                 for name, (day, *rest) in _GRAINS.items()
             }
         )
+
+    @classmethod
+    def unsummarized(cls, ledger: DataFrame) -> LedgerDigest:
+        """The ledger itself at every grain. That is cheaper for a job that reads only a few columns of each."""
+        return cls(ledger, ledger, ledger)
+
+    def in_year(self, year: int) -> LedgerDigest:
+        """The sales of one calendar year."""
+        return LedgerDigest(*(sales_in(grain, year) for grain in (self.by_day, self.by_product, self.by_distributor)))

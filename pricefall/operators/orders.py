@@ -52,13 +52,13 @@ def screen_orders(orders: DataFrame, products: DataFrame, distributors: DataFram
     )
 
 
-def price_orders(screened: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The valid ones of the screened orders as ledger rows, followed by their ``revision``."""
+def price_orders(screened: DataFrame, promotions: DataFrame, *kept: str) -> DataFrame:
+    """The valid ones of the screened orders as ledger rows, followed by any ``kept`` columns."""
     sales = apply_rebates(price_waterfall(pack_units(screened.where(IS_VALID))), promotions)
     dated = sales.selectExpr("*", YEAR, QUARTER, MONTH, MONTH_NAME, "entered_at AS posted_at")
     # The declared types round prices to four places and amounts to cents, halves away from zero.
     typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in BUILT_LEDGER.schema)
-    return dated.selectExpr(*typed, "revision")
+    return dated.selectExpr(*typed, *kept)
 
 
 def pack_units(

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
-from pricefall.functions.calendar import QUARTER, YEAR, sold_in
+from pricefall.functions.calendar import QUARTER, YEAR
 from pricefall.functions.exact import money_sum, percent, percent_change, ratio
 from pricefall.functions.measures import ASP, MEAN_DISCOUNT, MEAN_MARGIN, MEAN_NET_PRICE, PORTFOLIO_ASP, REVENUE_SHARE
 from pricefall.functions.ratings import rule_lookup
 from pricefall.operators.contracts import latest_contracts
 from pricefall.operators.dedupe import largest_first, unique_sales
 from pricefall.operators.ordered import SlicedWindow
+from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import grand_total, tally, with_prior, with_total
 from pricefall.reports.contracts import contract_renewals
 
@@ -125,7 +126,7 @@ def distributor_risk(
     """Flag each listed distributor at the end of ``year``: too large, shrinking, up for renewal or stable."""
     this_year = f"year(transaction_date) = {year}"
     revenue = (
-        ledger.where(sold_in(year - 1, year))
+        sales_in(ledger, year - 1, year)
         .groupBy("distributor_id")
         .agg(
             F.expr(money_sum(f"if({this_year}, net_revenue, NULL)")).alias("revenue"),
@@ -147,6 +148,9 @@ def distributor_risk(
         .withColumn("total", grand_total(revenue, "revenue", "prior_revenue"))
         .select(
             "distributor_id",
+            "distributor_name",
+            F.expr("revenue AS net_revenue"),
+            "prior_revenue",
             share.value().alias("share_pct"),
             growth.value().alias("growth_pct"),
             F.expr("state AS contract_state"),

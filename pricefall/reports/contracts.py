@@ -11,8 +11,9 @@ from pricefall import policy
 from pricefall.functions.exact import exact, ratio
 from pricefall.functions.labels import month_and_year
 from pricefall.functions.ratings import contract_state
-from pricefall.operators.contracts import contracts_in_force, ledger_period, split_by_year
+from pricefall.operators.contracts import contracts_in_force
 from pricefall.operators.dedupe import unique_sales
+from pricefall.operators.periods import ledger_period, split_by_year
 from pricefall.operators.tallies import tally, tally_columns
 
 # The year is part of the join key, so a row meets at most a year's worth of days or contract spans.

@@ -14,13 +14,13 @@ from pricefall.functions.exact import percent, ratio
 from pricefall.functions.measures import IS_REBATED, NET_ROI, REBATED_SHARE, REVENUE_ROI
 from pricefall.functions.ratings import rule_lookup
 from pricefall.operators.attribution import with_eligible_promotions
-from pricefall.operators.contracts import ledger_period
+from pricefall.operators.campaigns import CAMPAIGN
 from pricefall.operators.dedupe import largest_first, latest_per, unique_sales
 from pricefall.operators.orders import current_orders
+from pricefall.operators.periods import ledger_period
 from pricefall.operators.tallies import tally, tally_columns
 from pricefall.sources.scratch import materialize
 
-CAMPAIGN = ("promo_name", "promo_type")
 PAID_BY = "rebate_promo_id AS promo_id"
 
 

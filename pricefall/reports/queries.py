@@ -174,7 +174,8 @@ def growth_rebate(spark: SparkSession, data_dir: str) -> DataFrame:
 def distributor_risk(spark: SparkSession, data_dir: str, year: int = policy.REPORTING_YEAR) -> DataFrame:
     """Each distributor as a concentration, decline or renewal risk at the end of a year."""
     star = Star.from_parquet(spark, data_dir)
-    return channel.distributor_risk(star.ledger, star.distributors, star.contracts, year)
+    accounts = channel.distributor_risk(star.ledger, star.distributors, star.contracts, year)
+    return accounts.drop("distributor_name", "net_revenue", "prior_revenue")
 
 
 def distributor_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

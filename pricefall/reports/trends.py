@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricefall import policy
 from pricefall.functions.calendar import MONTH, QUARTER, YEAR
-from pricefall.functions.exact import money_sum, percent, percent_change, ratio
+from pricefall.functions.exact import percent, percent_change, ratio
 from pricefall.functions.labels import month_label
 from pricefall.functions.measures import (
     ASP,
@@ -21,6 +21,11 @@ from pricefall.functions.measures import (
 from pricefall.operators.dedupe import in_key_order, unique_sales
 from pricefall.operators.tallies import tally, with_prior
 
+# On the columns of :func:`before_and_after`.
+ASP_BEFORE = ratio("revenue_before", "volume_before")
+ASP_AFTER = ratio("revenue_after", "volume_after")
+ASP_CHANGE = percent_change(ASP_AFTER, ASP_BEFORE)
+
 
 def quarterly_kpis(ledger: DataFrame) -> DataFrame:
     """The core pricing figures of each quarter, rounded for reading.
@@ -158,24 +163,29 @@ def family_qoq_growth(ledger: DataFrame) -> DataFrame:
     )
 
 
-def price_change_impact(
+def before_and_after(
     ledger: DataFrame, split_month: int = policy.UPLIFT_MONTH, keys: tuple[str, ...] = ("family",)
 ) -> DataFrame:
-    """Selling price and volume in each year before and from the month of a price increase."""
-    before = f"month(transaction_date) < {split_month}"
-    halves = ledger.groupBy(F.expr(YEAR), *keys).agg(
-        F.expr(money_sum(f"if({before}, net_revenue, NULL)")).alias("revenue_before"),
-        F.expr(money_sum(f"if({before}, NULL, net_revenue)")).alias("revenue_after"),
-        F.expr(f"sum(if({before}, total_lenses, 0)) AS volume_before"),
-        F.expr(f"sum(if({before}, 0, total_lenses)) AS volume_after"),
+    """Revenue and volume in each year before and from ``split_month``, side by side."""
+    parts = tally(ledger, YEAR, *keys, f"month(transaction_date) < {split_month} AS is_before")
+    return parts.groupBy("year", *keys).agg(
+        F.expr("sum(if(is_before, net_revenue, 0)) AS revenue_before"),
+        F.expr("sum(if(is_before, 0, net_revenue)) AS revenue_after"),
+        F.expr("sum(if(is_before, total_lenses, 0)) AS volume_before"),
+        F.expr("sum(if(is_before, 0, total_lenses)) AS volume_after"),
     )
-    asp_before, asp_after = ratio("revenue_before", "volume_before"), ratio("revenue_after", "volume_after")
-    return halves.select(
+
+
+def price_change_impact(
+    ledger: DataFrame, split_month: int = policy.UPLIFT_MONTH, keys: tuple[str, ...] = ("family",)
+) -> DataFrame:
+    """Whether a price increase held: selling price and volume in each year before and from its month."""
+    return before_and_after(ledger, split_month, keys).select(
         "year",
         *keys,
-        asp_before.value().alias("asp_before"),
-        asp_after.value().alias("asp_after"),
-        percent_change(asp_after, asp_before).value().alias("asp_change_pct"),
+        ASP_BEFORE.value().alias("asp_before"),
+        ASP_AFTER.value().alias("asp_after"),
+        ASP_CHANGE.value().alias("asp_change_pct"),
         "volume_before",
         "volume_after",
         percent_change("volume_after", "volume_before").value().alias("volume_change_pct"),

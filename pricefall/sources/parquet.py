@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -68,14 +69,17 @@ class PartitionedTable:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without opening the files of the others."""
         rows = read_folder(self.spark, self.path, self.schema)
-        if partitions is None:
-            return rows
+        return rows if partitions is None else self.restrict(rows, partitions)
+
+    def restrict(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+        """Those of ``rows`` that fall in the given partitions."""
         wanted = ", ".join(f"array({', '.join(map(str, partition))})" for partition in partitions)
         return rows.where(f"array({', '.join(self.partition_by)}) IN ({wanted})" if wanted else "false")
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions in which ``rows`` fall."""
-        return sorted(tuple(row) for row in rows.selectExpr(*self.partition_by).distinct().collect())
+    def partitions_of(self, *changes: DataFrame) -> list[Partition]:
+        """The partitions in which any of the given rows fall."""
+        values = reduce(DataFrame.union, (rows.selectExpr(*self.partition_by) for rows in changes))
+        return sorted(tuple(row) for row in values.distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table anew from rows that come from elsewhere."""

@@ -44,6 +44,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def pick(self, *names: str) -> StructType:
+        """The schema of some of the columns."""
+        return StructType([self.schema[name] for name in names])
+
     def require(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, or an error that names every missing and mistyped one."""
         found = dict(rows.dtypes)
@@ -99,7 +103,7 @@ SALE = columns(
 # The fact table as it is archived, as it is booked, and as this library builds it from orders.
 ARCHIVED_LEDGER = Table("fact_transactions", SALE)
 LEDGER = Table("fact_transactions", columns(*SALE, posted_at=INSTANT))
-BUILT_LEDGER = Table("fact_transactions", columns(*LEDGER.schema, year=INT, eligible_promo_id=TEXT))
+BUILT_LEDGER = Table("fact_transactions", columns(*LEDGER.schema, year=INT, eligible_promo_id=TEXT, revision=INT))
 
 PRODUCTS = Table(
     "dim_products",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions inside a block. They keep their lineage, so a lost executor costs only time."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
