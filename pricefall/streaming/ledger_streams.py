@@ -20,7 +20,6 @@ from pricefall.functions.ratings import roi_status
 from pricefall.operators.tallies import tally
 from pricefall.sources.parquet import read_folder, save
 from pricefall.sources.schemas import LEDGER
-from pricefall.sources.scratch import cached
 from pricefall.sources.star import Star
 from pricefall.streaming.runtime import UNTIL_CAUGHT_UP, RunningStream, Trigger, append_batch, start
 
@@ -169,9 +168,8 @@ def _keep_figures(
     """After each batch, write what ``present`` makes of a streaming aggregation's whole state."""
     spark, path = sums.sparkSession, f"{folder}/figures"
 
-    def write(batch: DataFrame, _number: int) -> None:
-        with cached(batch) as state:
-            save(present(state), path)
+    def write(state: DataFrame, _number: int) -> None:
+        save(present(state), path)
 
     schema = present(spark.read.schema(sums.schema).parquet()).schema
     query = start(sums, "complete", write, f"{folder}/checkpoint", trigger)

@@ -58,13 +58,12 @@ def keep_order_book(orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAU
     book = PartitionedTable(orders.sparkSession, f"{folder}/book", BOOKED_ORDER)
     totals = PartitionedTable(orders.sparkSession, f"{folder}/totals", BOOK_TOTAL)
 
-    def write(batch: DataFrame, _number: int) -> None:
+    def write(changed: DataFrame, _number: int) -> None:
         book.recover()
-        with cached(batch) as changed:
-            months = book.partitions_of(changed.selectExpr("inline(months)"))
-            still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
-            others = book.read(months).join(changed, "transaction_id", "left_anti")
-            book.replace(months, others.unionByName(still_open.selectExpr("*", YEAR, MONTH)))
+        months = book.partitions_of(changed.selectExpr("inline(months)"))
+        still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
+        others = book.read(months).join(changed, "transaction_id", "left_anti")
+        book.replace(months, others.unionByName(still_open.selectExpr("*", YEAR, MONTH)))
         totals.replace(months, _add_up(book.read(months)))
 
     current = orders.groupBy("transaction_id").agg(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from pricefall.session import configured
 from pricefall.sources import files
 from pricefall.sources.parquet import save
+from pricefall.sources.scratch import cached
 
 # Arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, object]
@@ -78,12 +79,15 @@ def start(
 ) -> StreamingQuery:
     """Start a query that hands each batch and its number to ``write``, again if a stop cut the batch short."""
 
-    def write_adaptively(batch: DataFrame, number: int) -> None:
-        # A stateful query turns adaptive execution off, but the joins inside a batch need it for hot keys.
-        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            write(batch, number)
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # State is committed as the batch is computed. Do that once and in full, whatever ``write`` reads of it.
+            batch.write.format("noop").mode("append").save()
+            # A stateful query turns adaptive execution off, but the joins inside a batch need it for hot keys.
+            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                write(batch, number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_adaptively)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     with configured(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
