@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-from string import Formatter
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ from pricefall.reports.channel import distributor_risk
 from pricefall.reports.pricing import product_positions
 from pricefall.sources.star import Star
 
+_WORDING = "map<string, struct<tone string, title string, impact string, argument string, evidence array<string>>>"
+
 
 @dataclass(frozen=True)
 class Advice:
-    """One kind of card. ``applies`` and ``dollars`` are SQL; the texts name columns in braces."""
+    """One kind of card. ``applies`` and ``dollars`` are SQL; the texts name facts in braces."""
 
     action: str
     tone: str
@@ -35,6 +37,16 @@ class Advice:
     evidence: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Topic:
+    """What cards are about: SQL that names a subject, the facts that texts may cite, and advice by precedence."""
+
+    name: str
+    subject: str
+    facts: Callable[[], dict[str, Column]]
+    advice: tuple[Advice, ...]
+
+
 PRICE_ADVICE = (
     Advice(
         action="Increase",
@@ -43,7 +55,7 @@ PRICE_ADVICE = (
         dollars="est_2pct_increase",
         title="Raise the price of {subject}",
         impact="+{amount} a year",
-        argument="It sells {gap_pct}% under the competitors at a healthy margin. A 2% increase keeps it below them.",
+        argument="It sells {gap}% under the competitors at a healthy margin. A 2% increase keeps it below them.",
         evidence=("Net price ${price} against ${rival_price} at competitors", "Margin {margin}%", "Revenue {revenue}"),
     ),
     Advice(
@@ -127,80 +139,93 @@ CHANNEL_ADVICE = (
 )
 
 
+def _product_facts() -> dict[str, Column]:
+    return {
+        "gap": F.col("gap_pct"),
+        "price": F.format_number("avg_net", 2),
+        "rival_price": F.format_number("competitor_avg", 2),
+        "margin": F.expr("format_number(100 * avg_margin, 1)"),
+        "revenue": short_dollars("net_revenue"),
+    }
+
+
+def _campaign_facts() -> dict[str, Column]:
+    return {
+        "roi": REVENUE_ROI.rounded(1),
+        "redemptions": F.format_number("redemptions", 0),
+        "rate": F.concat(percent(REDEMPTION_RATE), F.lit("%")),
+        "spend": short_dollars("rebate_amount"),
+        "revenue": short_dollars("net_revenue"),
+        "reward": ratio("rebate_amount", "redemptions").rounded(),
+        "target": (ratio("net_revenue", "redemptions") / policy.HIGH_ROI).rounded(),
+    }
+
+
+def _account_facts() -> dict[str, Column]:
+    return {
+        "share": F.format_number("share_pct", 1),
+        "growth": signed_percent(F.expr("CAST(growth_pct AS decimal(20, 1))")),
+        "contract": F.expr("coalesce(lower(contract_state) || ' (ends ' || renewal_month || ')', 'missing')"),
+        "renewal_month": F.col("renewal_month"),
+    }
+
+
+PRICES = Topic("price", "product_name", _product_facts, PRICE_ADVICE)
+CAMPAIGNS = Topic("campaign", "concat_ws(' ', promo_name, '(' || promo_type || ')')", _campaign_facts, CAMPAIGN_ADVICE)
+CHANNEL = Topic("channel", "distributor_name", _account_facts, CHANNEL_ADVICE)
+
+
 def recommendation_cards(sales: LedgerDigest, star: Star, year: int, per_action: int = 2) -> DataFrame:
     """The ``per_action`` weightiest cards of each kind for one year, numbered by the dollars involved.
 
     ``sales`` must reach back to the year before, against which buyers' growth is measured.
     """
     this_year = sales.in_year(year)
-    topics = [
-        _advised("price", _products(this_year, star), PRICE_ADVICE),
-        _advised("campaign", _campaigns(this_year, star), CAMPAIGN_ADVICE),
-        _advised("channel", _accounts(sales, star, year), CHANNEL_ADVICE),
-    ]
-    weightiest = largest_first("impact_dollars", "title", "argument")
-    chosen = top_per(reduce(DataFrame.union, topics), ["action"], weightiest, per_action)
-    actions = len(PRICE_ADVICE + CAMPAIGN_ADVICE + CHANNEL_ADVICE)
-    return top_per(chosen, [], weightiest, per_action * actions).selectExpr("position", *topics[0].columns)
-
-
-def _products(sales: LedgerDigest, star: Star) -> DataFrame:
-    return product_positions(sales.by_product, star.products, star.competitors).withColumns(
-        {
-            "subject": F.col("product_name"),
-            "price": F.format_number("avg_net", 2),
-            "rival_price": F.format_number("competitor_avg", 2),
-            "margin": F.expr("format_number(100 * avg_margin, 1)"),
-            "revenue": short_dollars("net_revenue"),
-        }
+    products = product_positions(this_year.by_product, star.products, star.competitors)
+    campaigns = campaign_years(this_year.by_day, star.promotions)
+    accounts = distributor_risk(sales.by_distributor, star.distributors, star.contracts, year)
+    chosen = (
+        _choose(PRICES, products, per_action)
+        .union(_choose(CAMPAIGNS, campaigns, per_action))
+        .union(_choose(CHANNEL, accounts, per_action))
     )
-
-
-def _campaigns(sales: LedgerDigest, star: Star) -> DataFrame:
-    return campaign_years(sales.by_day, star.promotions).withColumns(
-        {
-            "subject": F.expr("concat_ws(' ', promo_name, '(' || promo_type || ')')"),
-            "roi": REVENUE_ROI.rounded(1),
-            "rate": F.concat(percent(REDEMPTION_RATE), F.lit("%")),
-            "spend": short_dollars("rebate_amount"),
-            "revenue": short_dollars("net_revenue"),
-            "reward": ratio("rebate_amount", "redemptions").rounded(),
-            "target": (ratio("net_revenue", "redemptions") / policy.HIGH_ROI).rounded(),
-        }
+    wording = {advice.action: asdict(advice) for topic in (PRICES, CAMPAIGNS, CHANNEL) for advice in topic.advice}
+    numbered = top_per(chosen, [], largest_first("impact_dollars", "action", "subject"), per_action * len(wording))
+    advised = numbered.withColumn("advice", F.from_json(F.lit(json.dumps(wording)), _WORDING)[F.col("action")])
+    return advised.selectExpr(
+        "position",
+        "topic",
+        "subject",
+        f"{_filled('advice.title')} AS title",
+        "action",
+        f"{_filled('advice.impact')} AS impact",
+        "impact_dollars",
+        "advice.tone",
+        f"{_filled('advice.argument')} AS argument",
+        f"transform(advice.evidence, item -> {_filled('item')}) AS evidence",
     )
 
 
-def _accounts(sales: LedgerDigest, star: Star, year: int) -> DataFrame:
-    return distributor_risk(sales.by_distributor, star.distributors, star.contracts, year).withColumns(
-        {
-            "subject": F.col("distributor_name"),
-            "share": F.format_number("share_pct", 1),
-            "growth": signed_percent(F.expr("CAST(growth_pct AS decimal(20, 1))")),
-            "contract": F.expr("coalesce(lower(contract_state) || ', end ' || renewal_month, 'missing')"),
-        }
+def _choose(topic: Topic, subjects: DataFrame, per_action: int) -> DataFrame:
+    """Give each subject the first advice that applies, and keep those with the most money at stake."""
+    verdict = " ".join(
+        f"WHEN {advice.applies} THEN struct('{advice.action}' AS action, double({advice.dollars}) AS dollars)"
+        for advice in topic.advice
     )
-
-
-def _advised(topic: str, subjects: DataFrame, advice: tuple[Advice, ...]) -> DataFrame:
-    """A card for each subject from the first advice that applies to it, if money is involved."""
-    dollars = " ".join(f"WHEN {a.applies} THEN double({a.dollars})" for a in advice)
-    weighed = (
-        subjects.withColumn("impact_dollars", F.expr(f"round(CASE {dollars} END, 2)"))
-        .where("impact_dollars > 0")
-        .withColumn("amount", short_dollars("impact_dollars"))
+    weighed = subjects.selectExpr("*", f"{topic.subject} AS subject", f"CASE {verdict} END AS verdict")
+    weightiest = top_per(weighed, ["verdict.action"], largest_first("verdict.dollars", "subject"), per_action)
+    facts = {**topic.facts(), "amount": short_dollars("verdict.dollars"), "subject": F.col("subject")}
+    texts = F.array(*(fact.cast("string") for fact in facts.values()))
+    return weightiest.where("verdict.dollars > 0").select(
+        F.lit(topic.name).alias("topic"),
+        "subject",
+        "verdict.action",
+        F.expr("round(verdict.dollars, 2) AS impact_dollars"),
+        F.map_from_arrays(F.lit(list(facts)), texts).alias("facts"),
     )
-    card = F.coalesce(*(F.when(F.expr(a.applies), _card(a)) for a in advice))
-    return weighed.withColumn("card", card).selectExpr(f"'{topic}' AS topic", "subject", "card.*", "impact_dollars")
-
-
-def _card(advice: Advice) -> Column:
-    texts = (_worded(getattr(advice, name)).alias(name) for name in ("title", "action", "impact", "tone", "argument"))
-    return F.struct(*texts, F.array(*map(_worded, advice.evidence)).alias("evidence"))
 
 
-def _worded(template: str) -> Column:
-    """Fill the columns named in braces into a text."""
-    pieces = list(Formatter().parse(template))
-    pattern = "".join(text.replace("%", "%%") + ("%s" if column else "") for text, column, _, _ in pieces)
-    values = (F.expr(f"coalesce(string({column}), '{NOT_AVAILABLE}')") for _, column, _, _ in pieces if column)
-    return F.format_string(pattern, *values)
+def _filled(template: str) -> str:
+    """SQL for a text with the row's ``facts`` in place of their names in braces."""
+    fill = f"replace(text, '{{' || fact.key || '}}', coalesce(fact.value, '{NOT_AVAILABLE}'))"
+    return f"aggregate(map_entries(facts), {template}, (text, fact) -> {fill})"

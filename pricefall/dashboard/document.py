@@ -24,7 +24,9 @@ from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import tally
 from pricefall.reports.channel import BUYER_AS_BOOKED, distributor_risk
 from pricefall.reports.pricing import top_price_actions
+from pricefall.session import run_together
 from pricefall.sources.schemas import INT, LONG, TEXT, columns
+from pricefall.sources.scratch import materialize
 from pricefall.sources.star import Star
 
 NUMBER = DoubleType()
@@ -90,19 +92,30 @@ PAGE = columns(year=INT, page=LONG, page_size=INT, **{name: ArrayType(fields) fo
 
 
 def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, DataFrame]:
-    """The elements of each section with their ``position``. Growth needs ``sales`` to hold the year before too."""
+    """The elements of each section with their ``position``. Growth needs ``sales`` to hold the year before too.
+
+    The sections are computed side by side as small plans. As one, Spark would replan all after each shuffle.
+    """
     this_year = sales.in_year(year)
-    trend = feeds.trend_feed(this_year.by_day)
-    campaigns = feeds.promotion_feed(this_year.by_day, star.promotions)
-    findings = with_headlines(key_findings(this_year, star.promotions, star.competitors))
+    by_return = largest_first("rank_by", "promo_name", "promo_type")
+    by_kind = [F.array_position(F.lit(list(HEADLINES)), F.col("kind"))]
+    distributors, trend, products, promos, findings, actions = run_together(
+        star.spark,
+        lambda: _distributors(sales.by_distributor, star, year),
+        lambda: materialize(_in_order(feeds.trend_feed(this_year.by_day), ["period"], "section")),
+        lambda: materialize(feeds.product_feed(this_year.by_product, star.products, star.competitors)),
+        lambda: materialize(_in_order(feeds.promotion_feed(this_year.by_day, star.promotions), by_return)),
+        lambda: materialize(_in_order(key_findings(this_year, star.promotions, star.competitors), by_kind)),
+        lambda: materialize(top_price_actions(this_year.by_product, star.products, star.competitors)),
+    )
     return {
-        "quarterly": _in_order(trend.where("section = 'quarterly'"), ["period"]),
-        "monthly": _in_order(trend.where("section = 'monthly'"), ["period"]),
-        "products": feeds.product_feed(this_year.by_product, star.products, star.competitors),
-        "promos": _in_order(campaigns, largest_first("rank_by", "promo_name", "promo_type")),
-        "distributors": _distributors(sales.by_distributor, star, year),
-        "insights": _in_order(findings, [F.array_position(F.lit(list(HEADLINES)), F.col("kind"))]),
-        "recommendations": top_price_actions(this_year.by_product, star.products, star.competitors),
+        "quarterly": trend.where("section = 'quarterly'"),
+        "monthly": trend.where("section = 'monthly'"),
+        "products": products,
+        "promos": promos,
+        "distributors": distributors,
+        "insights": with_headlines(findings),
+        "recommendations": actions,
     }
 
 
@@ -138,9 +151,9 @@ def read_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     }
 
 
-def _in_order(elements: DataFrame, order: list[Column | str]) -> DataFrame:
+def _in_order(elements: DataFrame, order: list[Column | str], within: str = "year") -> DataFrame:
     """Number a section whose length the calendar or the list of promotions bounds."""
-    return elements.withColumn("position", F.row_number().over(Window.partitionBy("year").orderBy(order)))
+    return elements.withColumn("position", F.row_number().over(Window.partitionBy(within).orderBy(order)))
 
 
 def _distributors(sales: DataFrame, star: Star, year: int) -> DataFrame:

@@ -107,7 +107,7 @@ def roi_status(
 
 def price_index_band(index: str, par: tuple[int, int] = policy.PAR_INDEX_RANGE) -> Column:
     """``below``, ``par`` or ``above`` the portfolio price; null without an index."""
-    value = F.col(index)
+    value = F.expr(index)
     return F.when(value < par[0], "below").when(value > par[1], "above").when(value.isNotNull(), "par")
 
 

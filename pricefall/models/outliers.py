@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall.operators.dedupe import unique_sales
 from pricefall.operators.joins import join_groups
-from pricefall.sources.schemas import INT, LEDGER, TEXT, columns
 from pricefall.sources.scratch import materialize
 
 _PEERS = ["distributor_tier", "family"]
+_ZERO = "CAST(0 AS decimal(38, 0))"
 
 
 def discount_outliers(ledger: DataFrame, deviations: int = 3) -> DataFrame:
@@ -22,33 +18,56 @@ def discount_outliers(ledger: DataFrame, deviations: int = 3) -> DataFrame:
 
     Extreme deals inflate the deviation and hide milder ones, so flagged sales are set aside and the test is
     repeated until it finds nothing. Equal discounts share their fate, which lets all repetitions run on a
-    histogram. A discount has four places, so a group's histogram has about 10,000 rows at most, whatever
+    histogram. A discount has four places, so a group's histogram has about 10,000 bins at most, whatever
     the number of its sales.
     """
     rated = ledger.where("discount_pct IS NOT NULL").selectExpr("transaction_id", *_PEERS, "discount_pct")
-    histogram = (
+    histograms = (
         unique_sales(rated, *_PEERS, "discount_pct")
-        .groupBy(*_PEERS, "discount_pct")
-        .agg(F.expr("count(*) AS sales"), F.expr("bigint(discount_pct * 10000) AS ticks"))
+        .groupBy(*_PEERS, F.expr("CAST(discount_pct * 10000 AS decimal(12, 0)) AS x"))
+        .agg(F.expr("count(*) AS sales"))
+        .groupBy(_PEERS)
+        .agg(F.expr("collect_list(struct(x, sales, 0 AS mark)) AS bins"))
+    )
+    abnormal = (
+        histograms.selectExpr(*_PEERS, f"inline({_clipped('bins', deviations)})")
+        .where("mark != 0")
+        .selectExpr(
+            *_PEERS,
+            "CAST(x * 0.0001 AS decimal(12, 4)) AS discount_pct",
+            "abs(mark) AS found_in_round",
+            "if(mark > 0, 'high', 'low') AS side",
+        )
     )
+    return join_groups(rated, materialize(abnormal), [*_PEERS, "discount_pct"]).distinct()
+
+
+def _clipped(bins: str, deviations: int) -> str:
+    """SQL for a histogram in which each outlying bin has the number of the test that found it as its ``mark``.
 
-    def clip(bins: pd.DataFrame) -> pd.DataFrame:
-        # Python integers keep the test exact: (n x - S)^2 > k^2 (n Q - S^2), for the sums S of x and Q of x^2.
-        ticks, sales = bins["ticks"].to_numpy(dtype=object), bins["sales"].to_numpy(dtype=object)
-        found_in, is_high = np.zeros(len(bins), dtype=np.int32), np.zeros(len(bins), dtype=bool)
-        for repetition in count(1):
-            left = np.flatnonzero(found_in == 0)
-            x, weight = ticks[left], sales[left]
-            n, total, squares = weight.sum(), (weight * x).sum(), (weight * x * x).sum()
-            offset = n * x - total
-            outside = offset * offset > deviations**2 * (n * squares - total * total)
-            if not outside.any():
-                break
-            found_in[left[outside]] = repetition
-            is_high[left[outside]] = offset[outside] > 0
-        flagged = bins.assign(found_in_round=found_in, side=np.where(is_high, "high", "low"))
-        return flagged[found_in > 0].drop(columns=["sales", "ticks"])
-
-    verdict = columns(*LEDGER.pick(*_PEERS, "discount_pct"), found_in_round=INT, side=TEXT)
-    abnormal = materialize(histogram.groupBy(_PEERS).applyInPandas(clip, verdict))
-    return join_groups(rated, abnormal, [*_PEERS, "discount_pct"]).distinct()
+    Marks below the mean are negative. With the count n, the sum S and the sum of squares Q of the values
+    left, x is outlying if (n x - S)^2 > deviations^2 (n Q - S^2). All of these are integers, so the test is
+    exact. Each test but the last removes a bin, so there are never more tests than bins.
+    """
+    offset = "(rest.n * bin.x - rest.s)"
+    outlying = f"{offset} * {offset} > {deviations**2} * (rest.n * rest.q - rest.s * rest.s)"
+    marked = f"if(bin.mark = 0 AND {outlying}, test * int(sign({offset})), bin.mark)"
+    tested = f"""
+        aggregate(
+            filter(state.bins, bin -> bin.mark = 0),
+            struct({_ZERO} AS n, {_ZERO} AS s, {_ZERO} AS q),
+            (rest, bin) -> struct(rest.n + bin.sales, rest.s + bin.sales * bin.x, rest.q + bin.sales * bin.x * bin.x),
+            rest -> struct(
+                transform(state.bins, bin -> struct(bin.x, bin.sales, {marked} AS mark)) AS bins,
+                exists(state.bins, bin -> bin.mark = 0 AND {outlying}) AS found_more
+            )
+        )
+    """
+    return f"""
+        aggregate(
+            sequence(1, size({bins})),
+            struct({bins} AS bins, true AS found_more),
+            (state, test) -> if(NOT state.found_more, state, {tested}),
+            state -> state.bins
+        )
+    """

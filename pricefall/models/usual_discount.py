@@ -14,7 +14,7 @@ from pricefall.operators.joins import join_groups
 from pricefall.operators.tallies import tally_columns
 from pricefall.sources.parquet import read_folder, save
 from pricefall.sources.schemas import TEXT, columns
-from pricefall.sources.scratch import new_folder
+from pricefall.sources.scratch import materialize
 
 # What shifts a sale away from its tier's mean discount.
 _FACTORS = ("distributor_id", "calendar_month")
@@ -49,7 +49,7 @@ class DiscountModel:
         grouped = sales.groupingSets([[], [tier], *([tier, name] for name in _FACTORS)], tier, *_FACTORS).agg(
             F.expr(f"CASE {factor} ELSE 'overall' END AS factor"), *tally_columns(["discount_sum", "discount_count"])
         )
-        sums = save(grouped.withColumn("mean", MEAN_DISCOUNT.value()), new_folder(self.spark, "scratch"), ["factor"])
+        sums = materialize(grouped.withColumn("mean", MEAN_DISCOUNT.value()), ["factor"])
         means = sums.where(~F.col("factor").isin(*_FACTORS)).selectExpr(f"{tier} AS level", "mean AS effect", "factor")
         tier_means = sums.where(f"factor = '{tier}'").selectExpr(tier, "mean AS tier_mean")
         deviation = f"sum(discount_count * (mean - tier_mean)) / (sum(discount_count) + {_HALF_TRUST_SALES})"

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pricefall.functions.measures import IS_REBATED, TALLIES
 from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import tally_columns
-from pricefall.sources.parquet import save
-from pricefall.sources.scratch import new_folder
+from pricefall.sources.scratch import materialize
 
 # The first key of each grain stands in for ``transaction_date``.
 _GRAINS = {
@@ -43,7 +42,7 @@ class LedgerDigest:
             " WHEN grouping(product_id) = 0 THEN 'by_product' ELSE 'by_distributor' END AS grain"
         )
         grouped = keyed.groupingSets(list(_GRAINS.values()), *keys).agg(grain, *tally_columns(TALLIES))
-        stored = save(grouped, new_folder(ledger.sparkSession, "digest"), ["grain"])
+        stored = materialize(grouped, ["grain"])
         return cls(
             **{
                 name: stored.where(f"grain = '{name}'").selectExpr(f"{day} AS transaction_date", *rest, *TALLIES)

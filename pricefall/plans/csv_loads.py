@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricefall.operators.ordered import number_rows
+from pricefall.operators.periods import with_sale_period
+from pricefall.plans.ledger_upkeep import stored_ledger
 from pricefall.session import run_together
 from pricefall.sources import files
 from pricefall.sources.csv_lines import parse_lines
 from pricefall.sources.parquet import read_folder, save, table_path
-from pricefall.sources.schemas import CSV_LINE, DIMENSIONS, INT, PROMOTIONS, SALE, TEXT, Table, columns
+from pricefall.sources.schemas import CSV_LINE, DIMENSIONS, INT, LEDGER, PROMOTIONS, SALE, TEXT, Table, columns
+from pricefall.sources.star import Star
 
 REJECTED_LINE = columns(*CSV_LINE, reason=TEXT)
 
@@ -95,6 +98,20 @@ def load_dimensions(lines: DataFrame, folder: str) -> DataFrame:
     return quarantine
 
 
+def import_star(ledger_lines: DataFrame, dimension_lines: DataFrame, folder: str) -> Star:
+    """Load both kinds of file and lay the sound records out as a star in ``folder``.
+
+    Ledger files add to those of earlier imports. They carry no time of booking, so each sale is taken to have
+    been booked as its day began.
+    """
+    spark = ledger_lines.sparkSession
+    archive = LedgerArchive(spark, f"{folder}/archive")
+    run_together(spark, partial(archive.load, ledger_lines), partial(load_dimensions, dimension_lines, folder))
+    booked = archive.sales().selectExpr("*", "timestamp_seconds(unix_date(transaction_date) * 86400L) AS posted_at")
+    stored_ledger(spark, table_path(folder, LEDGER)).overwrite(with_sale_period(booked))
+    return Star.from_parquet(spark, folder)
+
+
 def _parse_dimension(lines: DataFrame, table: Table) -> DataFrame:
     in_file = columns(*(field for field in table.schema if field.name != "priority"))
     return parse_lines(lines.where(f"file_name = '{table.name}.csv'"), in_file, required=(table.columns[0],))

@@ -21,35 +21,39 @@ from pricefall.sources.star import Star
 
 @dataclass(frozen=True)
 class Analysis:
-    """A report on the whole star, and the column whose sum serves as its control total."""
+    """A report on the star and its digested ledger, and the column whose sum serves as its control total."""
 
-    run: Callable[[Star], DataFrame]
+    run: Callable[[LedgerDigest, Star], DataFrame]
     control_column: str = "net_revenue"
 
 
 STANDARD_ANALYSES = {
-    "quarterly_kpis": Analysis(lambda star: trends.quarterly_kpis(star.ledger), "total_net_revenue"),
+    "quarterly_kpis": Analysis(lambda _, star: trends.quarterly_kpis(star.ledger), "total_net_revenue"),
     "family_pricing_matrix": Analysis(
-        lambda star: pricing.family_pricing_matrix(star.ledger, star.products, star.competitors)
+        lambda sales, star: pricing.family_pricing_matrix(sales.by_product, star.products, star.competitors)
     ),
-    "monthly_price_realization": Analysis(lambda star: trends.monthly_price_realization(star.ledger)),
+    "monthly_price_realization": Analysis(lambda sales, _: trends.monthly_price_realization(sales.by_day)),
     "distributor_contract_scorecard": Analysis(
-        lambda star: channel.distributor_contract_scorecard(star.ledger, star.distributors, star.contracts)
+        lambda sales, star: channel.distributor_contract_scorecard(
+            sales.by_distributor, star.distributors, star.contracts
+        )
+    ),
+    "promotion_roi": Analysis(
+        lambda sales, star: promotions.promotion_roi(sales.by_day, star.promotions), "total_net_revenue"
     ),
-    "promotion_roi": Analysis(lambda star: promotions.promotion_roi(star.ledger, star.promotions), "total_net_revenue"),
-    "discount_distribution": Analysis(lambda star: discounts.discount_distribution(star.ledger)),
-    "family_qoq_growth": Analysis(lambda star: trends.family_qoq_growth(star.ledger), "curr_revenue"),
-    "concentration_hhi": Analysis(lambda star: concentration.concentration_hhi(star.ledger), "hhi_index"),
-    "family_deep_dive": Analysis(lambda star: trends.family_deep_dive(star.ledger, policy.FLAGSHIP_FAMILY)),
+    "discount_distribution": Analysis(lambda _, star: discounts.discount_distribution(star.ledger)),
+    "family_qoq_growth": Analysis(lambda sales, _: trends.family_qoq_growth(sales.by_day), "curr_revenue"),
+    "concentration_hhi": Analysis(lambda sales, _: concentration.concentration_hhi(sales.by_distributor), "hhi_index"),
+    "family_deep_dive": Analysis(lambda sales, _: trends.family_deep_dive(sales.by_day, policy.FLAGSHIP_FAMILY)),
     "pricing_recommendations": Analysis(
-        lambda star: pricing.pricing_recommendations(star.ledger, star.products, star.competitors),
+        lambda sales, star: pricing.pricing_recommendations(sales.by_product, star.products, star.competitors),
         "est_revenue_from_2pct_increase",
     ),
 }
 
 
 def save_analyses(star: Star, folder: str, names: Iterable[str] = STANDARD_ANALYSES) -> DataFrame:
-    """Run standard analyses side by side and save each under its name.
+    """Run standard analyses side by side and save each under its name. Eight of the ten share one scan.
 
     Returns the ``row_count`` and ``control_total`` of each ``analysis`` as saved.
     """
@@ -57,10 +61,11 @@ def save_analyses(star: Star, folder: str, names: Iterable[str] = STANDARD_ANALY
     unknown = sorted(set(names) - set(STANDARD_ANALYSES))
     if unknown:
         raise ValueError(f"Unknown analysis {', '.join(unknown)}. Choose from {', '.join(STANDARD_ANALYSES)}.")
+    sales = LedgerDigest.of(star.ledger) if len(names) > 1 else LedgerDigest.unsummarized(star.ledger)
 
     def run(name: str) -> DataFrame:
         analysis = STANDARD_ANALYSES[name]
-        return save(analysis.run(star), f"{folder}/{name}").selectExpr(
+        return save(analysis.run(sales, star), f"{folder}/{name}").selectExpr(
             f"'{name}' AS analysis", "count(*) AS row_count", f"double(sum({analysis.control_column})) AS control_total"
         )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,13 @@ class FullRun:
 
     def run(self, last_stage: str = STAGES[-1]) -> list[str]:
         """Run from the first unfinished stage up to ``last_stage``, and return the stages that ran."""
-        writers = dict(zip(STAGES, (self._file_orders, self._write_star, self._write_reports, self._write_dashboard)))
+        digest = cache(lambda: LedgerDigest.of(self.star.ledger))
+        writers = {
+            "orders": self._file_orders,
+            "star": self._write_star,
+            "reports": lambda: self._write_reports(digest()),
+            "dashboard": lambda: self._write_dashboard(digest()),
+        }
         inputs = " ".join(
             files.fingerprint(self.spark, table_path(self.input_dir, table)) for table in (ORDER_LINES, *DIMENSIONS)
         )
@@ -70,28 +76,23 @@ class FullRun:
     def _dimensions(self) -> Star:
         return Star.from_parquet(self.spark, self.input_dir)
 
-    @cached_property
     def _screened(self) -> DataFrame:
         return screen_current_orders(read_checked(self.spark, self.input_dir, ORDER_LINES), self._dimensions)
 
-    @cached_property
-    def _digest(self) -> LedgerDigest:
-        return LedgerDigest.of(self.star.ledger)
-
     def _mark(self, stage: str) -> str:
         return f"{self.output_dir}/_stages/{stage}"
 
     def _file_orders(self) -> None:
-        file_orders(self._screened, f"{self.output_dir}/orders")
+        file_orders(self._screened(), f"{self.output_dir}/orders")
 
     def _write_star(self) -> None:
-        filed = read_folder(self.spark, f"{self.output_dir}/orders", columns(*self._screened.schema, outcome=TEXT))
+        filed = read_folder(self.spark, f"{self.output_dir}/orders", columns(*self._screened().schema, outcome=TEXT))
         write_star(filed, self._dimensions, f"{self.output_dir}/star")
 
-    def _write_reports(self) -> None:
-        export_reports(summary_reports(self._digest, self.star), f"{self.output_dir}/reports")
+    def _write_reports(self, sales: LedgerDigest) -> None:
+        export_reports(summary_reports(sales, self.star), f"{self.output_dir}/reports")
 
-    def _write_dashboard(self) -> None:
-        _, last_sale = ledger_period(self._digest.by_day)
+    def _write_dashboard(self, sales: LedgerDigest) -> None:
+        _, last_sale = ledger_period(sales.by_day)
         year = last_sale.year if last_sale else policy.REPORTING_YEAR
-        write_document(build_sections(self._digest, self.star, year), year, f"{self.output_dir}/dashboard")
+        write_document(build_sections(sales, self.star, year), year, f"{self.output_dir}/dashboard")

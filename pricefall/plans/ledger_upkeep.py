@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pricefall.operators.orders import IS_VALID, price_orders
 from pricefall.operators.periods import SALE_PERIOD, with_sale_period
 from pricefall.operators.tallies import tally_columns
-from pricefall.sources.parquet import Partition, PartitionedTable, save, table_path
+from pricefall.sources.parquet import Partition, PartitionedTable, read_folder, save, table_path
 from pricefall.sources.schemas import BUILT_LEDGER, INT, LEDGER, TEXT, columns
 from pricefall.sources.scratch import materialize
 
@@ -59,9 +59,9 @@ def merge_orders(spark: SparkSession, path: str, screened: DataFrame, promotions
     """Apply current, screened orders to the ledger at ``path``.
 
     A valid order adds or replaces a sale, and a cancelled one removes it. Only the months that gain or lose
-    a sale are rewritten; of the others just the ids are read. A sale remembers the revision that it came
-    from, so the same or an older revision leaves it alone. ``screened`` is read several times and should be
-    a written table.
+    a sale are rewritten; of the others just the ids are read. The revisions of merged sales and of
+    cancellations are remembered, so the same or an older revision changes nothing. ``screened`` is read
+    several times and should be a written table.
     """
     table = stored_ledger(spark, path, MERGED_LEDGER)
     table.recover()
@@ -73,7 +73,7 @@ def merge_orders(spark: SparkSession, path: str, screened: DataFrame, promotions
     )
     leaving = held.where("outdated")
     entering = (
-        orders.where(IS_VALID)
+        _not_cancelled_since(orders, f"{path}/_orders/cancelled")
         .join(held.drop(*SALE_PERIOD), "transaction_id", "left")
         .where("outdated IS NOT FALSE")
         .withColumn("origin", F.expr("if(outdated, coalesce(origin, 'updated'), 'inserted')"))
@@ -112,3 +112,11 @@ def write_restated(restated: DataFrame, folder: str) -> DataFrame:
     by_attribute = f"stack({len(_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)"
     log = changed.selectExpr("transaction_id", by_attribute).where("old_value IS DISTINCT FROM new_value")
     return save(log, f"{folder}/attribute_changes")
+
+
+def _not_cancelled_since(orders: DataFrame, log_path: str) -> DataFrame:
+    """Log the new cancellations among ``orders``, and return the valid orders that no earlier feed has cancelled."""
+    cancellations = orders.where("status = 'cancelled'").selectExpr("transaction_id AS id", "revision AS cancelled_by")
+    logged = read_folder(orders.sparkSession, log_path, cancellations.schema)
+    cancellations.join(logged, logged.columns, "left_anti").write.parquet(log_path, mode="append")
+    return orders.where(IS_VALID).join(logged, F.expr("transaction_id = id AND revision < cancelled_by"), "left_anti")

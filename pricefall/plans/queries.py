@@ -16,7 +16,9 @@ from pricefall.operators.digest import LedgerDigest
 from pricefall.plans import contract_upkeep, csv_loads, exports, ledger_upkeep, order_intake, star_build
 from pricefall.plans.full_run import FullRun
 from pricefall.plans.monthly_summary import MonthlySummary
+from pricefall.reports.audits import dataset_profile
 from pricefall.sources import files, schemas
+from pricefall.sources.csv_lines import read_lines
 from pricefall.sources.parquet import read_checked, read_table, save, table_path
 from pricefall.sources.scratch import new_folder
 from pricefall.sources.star import Star
@@ -66,6 +68,22 @@ def load_dimension_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return reduce(lambda lines, more: lines.unionByName(more, allowMissingColumns=True), accepted, rejected)
 
 
+def import_csv_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Turn CSV files of the ledger and the dimensions into a data folder for all reports; returns its totals.
+
+    The files come from the data folder's tables of raw lines or, if given, from the folder ``csv_dir``.
+    """
+    folder = output_dir or new_folder(spark, "imported-star")
+    if csv_dir:
+        ledger_lines, dimension_lines = (read_lines(spark, f"{csv_dir}/{kind}_*.csv") for kind in ("fact", "dim"))
+    else:
+        ledger_lines = read_table(spark, data_dir, schemas.LEDGER_CSV_LINES)
+        dimension_lines = read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES)
+    return as_doubles(dataset_profile(csv_loads.import_star(ledger_lines, dimension_lines, folder)))
+
+
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star as CSV, and return control totals of every column as it loads again."""
     exported = Star.from_parquet(spark, data_dir).export_csv(output_dir or new_folder(spark, "star-csv"))

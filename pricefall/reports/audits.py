@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefall.functions.calendar import MONTH, POSTED_DATE, YEAR
 from pricefall.functions.exact import ratio
 from pricefall.functions.labels import document_id, quarter_label
 from pricefall.functions.measures import ASP, MEAN_MARGIN, REBATED_SHARE
@@ -71,10 +73,8 @@ def audit_ledger_amounts(ledger: DataFrame) -> DataFrame:
 
 def audit_rebates(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
     """Check each sale that was paid a rebate, or names a promotion, against the promotion that should have won it."""
-    claims = unique_sales(
-        ledger.where("rebate_amount != 0 OR rebate_promo_id IS NOT NULL"),
-        *("transaction_date", "family", "rebate_promo_id", "rebate_amount"),
-    )
+    claimed = ledger.where("rebate_amount != 0 OR rebate_promo_id IS NOT NULL")
+    claims = unique_sales(claimed, "transaction_date", "family", "rebate_promo_id", "rebate_amount")
     named = promotions.selectExpr("promo_id AS listed_id", "eligible_families", "start_date", "end_date")
     covered = "array_contains(eligible_families, family) AND transaction_date BETWEEN start_date AND end_date"
     finding = f"""
@@ -129,6 +129,25 @@ def number_transactions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def month_end_completeness(ledger: DataFrame, closing_days: Sequence[int] = (0, 7, 30)) -> DataFrame:
+    """How much of each month's revenue was booked by its last day and some days later. A sale counts once.
+
+    It tells how long to wait before a month's price figures can be trusted, and what to accrue until then.
+    """
+    delay = f"datediff({POSTED_DATE}, last_day(transaction_date)) AS days_after"
+    by_delay = tally(unique_sales(ledger, YEAR, MONTH, delay, "net_revenue"), "year", "month", "days_after")
+    months = by_delay.groupBy("year", "month").agg(
+        F.expr("sum(net_revenue) AS net_revenue"),
+        *(F.expr(f"sum(if(days_after <= {days}, net_revenue, 0)) AS by_day_{days}") for days in closing_days),
+        F.expr("greatest(max(days_after), 0) AS days_to_last_booking"),
+    )
+    shares = (
+        (100 * ratio(f"by_day_{days}", "net_revenue")).value().alias(f"booked_by_day_{days}_pct")
+        for days in closing_days
+    )
+    return months.select("year", "month", "net_revenue", *shares, "days_to_last_booking")
+
+
 def audit_star_integrity(star: Star) -> DataFrame:
     """Count the broken keys and references that would silently drop or double sales in a report."""
     ledger, products, distributors = star.ledger, star.products, star.distributors

@@ -22,6 +22,7 @@ from pricefall.functions.measures import ASP, MEAN_DISCOUNT, MEAN_MARGIN, MEAN_N
 from pricefall.functions.ratings import rule_lookup
 from pricefall.operators.contracts import latest_contracts
 from pricefall.operators.dedupe import largest_first, unique_sales
+from pricefall.operators.joins import join_groups
 from pricefall.operators.ordered import SlicedWindow
 from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import grand_total, tally, with_prior, with_total
@@ -63,14 +64,14 @@ def distributor_contract_scorecard(
     """
     account = ("distributor_name", "tier", "region")
     terms = ("status", "end_date", "contracted_discount")
+    tallies = ("txn_count", "net_price_sum", "net_price_count", *SCORECARD_TALLIES)
     listed = (
-        tally(ledger, "distributor_id")
+        tally(ledger.where("distributor_id IS NOT NULL"), "distributor_id", only=tallies)
         .join(distributors, "distributor_id")
         .join(latest_contracts(contracts), "distributor_id", "left")
     )
-    groups = tally(listed, *account, *terms, only=["txn_count", "net_price_sum", "net_price_count", *SCORECARD_TALLIES])
     return (
-        with_total(groups)
+        with_total(tally(listed, *account, *terms))
         .select(
             *account,
             "txn_count",
@@ -84,7 +85,7 @@ def distributor_contract_scorecard(
             F.expr("end_date AS contract_end_date"),
             percent("contracted_discount").alias("contracted_discount_pct"),
         )
-        .orderBy(largest_first("net_revenue", *account))
+        .orderBy(F.desc("net_revenue"), *largest_first("total_lenses", *account))
     )
 
 
@@ -100,6 +101,34 @@ def distributor_growth(ledger: DataFrame) -> DataFrame:
     )
 
 
+def distributor_retention(ledger: DataFrame) -> DataFrame:
+    """Split each year's change in revenue through distributors into lost, shrinking, growing and won accounts.
+
+    A sale counts once. ``retention_pct`` is what last year's buyers spend now, in percent of what they spent then.
+    """
+    sales = unique_sales(ledger.where("distributor_id IS NOT NULL"), "distributor_id", YEAR, "net_revenue")
+    # Each yearly sum also opens the next year, so that an account which stops buying still has a row there.
+    both_years = "stack(2, year, net_revenue, NULL, year + 1, NULL, net_revenue) AS (year, closing, opening)"
+    accounts = (
+        tally(sales, "distributor_id", "year")
+        .selectExpr("distributor_id", both_years)
+        .groupBy("distributor_id", "year")
+        .agg(F.expr("max(opening) AS opening"), F.expr("max(closing) AS closing"))
+    )
+    years = accounts.groupBy("year").agg(
+        F.expr("sum(opening) AS prior_revenue"),
+        F.expr("count_if(closing IS NULL) AS lost_accounts"),
+        F.expr("sum(if(closing IS NULL, -opening, 0)) AS lost_revenue"),
+        F.expr("sum(least(closing - opening, 0)) AS shrinkage"),
+        F.expr("sum(greatest(closing - opening, 0)) AS growth"),
+        F.expr("count_if(opening IS NULL) AS won_accounts"),
+        F.expr("sum(if(opening IS NULL, closing, 0)) AS won_revenue"),
+        F.expr("sum(closing) AS net_revenue"),
+    )
+    retention = 100 * ratio("net_revenue - won_revenue", "prior_revenue")
+    return years.dropna(subset=["prior_revenue", "net_revenue"]).withColumn("retention_pct", retention.value())
+
+
 def growth_rebate(
     ledger: DataFrame, threshold: Decimal = Decimal("1.10"), rate: Decimal = Decimal("0.01")
 ) -> DataFrame:
@@ -143,8 +172,7 @@ def distributor_risk(
         .otherwise("Stable")
     )
     return (
-        distributors.join(revenue, "distributor_id", "left")
-        .join(renewals, "distributor_id", "left")
+        join_groups(distributors.join(renewals, "distributor_id", "left"), revenue, ["distributor_id"], "left")
         .withColumn("total", grand_total(revenue, "revenue", "prior_revenue"))
         .select(
             "distributor_id",

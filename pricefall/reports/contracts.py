@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pricefall import policy
 from pricefall.functions.exact import exact, ratio
 from pricefall.functions.labels import month_and_year
+from pricefall.functions.measures import REVENUE_SHARE
 from pricefall.functions.ratings import contract_state
-from pricefall.operators.contracts import contracts_in_force
+from pricefall.operators.contracts import contracts_in_force, latest_contracts
 from pricefall.operators.dedupe import unique_sales
-from pricefall.operators.periods import ledger_period, split_by_year
-from pricefall.operators.tallies import tally, tally_columns
+from pricefall.operators.periods import ledger_period, sales_in, split_by_year
+from pricefall.operators.tallies import tally, tally_columns, with_total
+from pricefall.sources.scratch import materialize
 
 # The year is part of the join key, so a row meets at most a year's worth of days or contract spans.
 _SOLD_UNDER_CONTRACT = """
@@ -37,6 +39,23 @@ def contract_renewals(contracts: DataFrame, as_of: date, horizon_days: int = pol
     )
 
 
+def renewal_exposure(ledger: DataFrame, contracts: DataFrame, year: int) -> DataFrame:
+    """How much of a year's revenue through distributors comes up for renewal in each month. A sale counts once.
+
+    A distributor counts with its latest contract as the year ends. Those whose contract has expired, or who
+    have none, form one row each without a ``renewal_month``.
+    """
+    revenue = tally(_indirect_sales(sales_in(ledger, year), "net_revenue"), "buyer_id AS distributor_id")
+    renewals = contract_renewals(latest_contracts(contracts), date(year, 12, 31))
+    due = "if(state = 'Expired', NULL, trunc(end_date, 'month')) AS renewal_month"
+    months = (
+        revenue.join(renewals, "distributor_id", "left")
+        .groupBy(F.expr("coalesce(state, 'No contract') AS state"), F.expr(due))
+        .agg(F.expr("count(*) AS distributors"), F.expr("sum(net_revenue) AS net_revenue"))
+    )
+    return with_total(materialize(months)).withColumn("share_pct", (100 * REVENUE_SHARE).value()).drop("total")
+
+
 def contract_discount_leakage(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
     """The discount given beyond the contract in force on each sale's date. A sale counts once.
 

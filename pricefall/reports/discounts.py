@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
+from pricefall.functions.calendar import YEAR
 from pricefall.functions.exact import percent, ratio
 from pricefall.functions.measures import MEAN_DISCOUNT, MEAN_MARGIN
 from pricefall.functions.ratings import DiscountRanges, discount_band, discount_ceiling, discount_floor
 from pricefall.operators.contracts import latest_contracts
+from pricefall.operators.dedupe import unique_sales
 from pricefall.operators.tallies import tally, tally_columns, with_total
 
 
@@ -63,3 +65,19 @@ def discount_compliance(
         "contracted_discount",
         (MEAN_DISCOUNT - "contracted_discount").value().alias("discount_gap"),
     )
+
+
+def discount_ceiling_recovery(ledger: DataFrame, ranges: DiscountRanges = policy.TIER_DISCOUNT_RANGES) -> DataFrame:
+    """The revenue that holding every discount to its tier's ceiling would have kept. A sale counts once.
+
+    Free goods are a decision of their own, so their list value is shown apart. Returns are left out.
+    """
+    excess = F.col("discount_pct") - discount_ceiling("distributor_tier", ranges)
+    too_deep = ledger.withColumn("excess", excess).where("excess > 0 AND total_lenses > 0")
+    sales = unique_sales(too_deep, YEAR, "distributor_tier", "family", "gross_revenue", "discount_pct", "excess")
+    return sales.groupBy("year", "distributor_tier", "family").agg(
+        F.expr("count_if(discount_pct < 1) AS sales_over_ceiling"),
+        F.expr("sum(if(discount_pct < 1, gross_revenue * excess, 0)) AS recoverable_revenue"),
+        F.expr("count_if(discount_pct >= 1) AS free_sales"),
+        F.expr("sum(if(discount_pct >= 1, gross_revenue, 0)) AS free_goods_value"),
+    )

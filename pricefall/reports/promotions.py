@@ -13,7 +13,7 @@ from pricefall import policy
 from pricefall.functions.exact import percent, ratio
 from pricefall.functions.measures import IS_REBATED, NET_ROI, REBATED_SHARE, REVENUE_ROI
 from pricefall.functions.ratings import rule_lookup
-from pricefall.operators.attribution import with_eligible_promotions
+from pricefall.operators.attribution import with_eligible_promotions, with_winning_promotion
 from pricefall.operators.campaigns import CAMPAIGN
 from pricefall.operators.dedupe import largest_first, latest_per, unique_sales
 from pricefall.operators.orders import current_orders
@@ -97,6 +97,30 @@ def redemption_funnel(
     )
 
 
+def promotion_collisions(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The sales that each promotion covered but lost, by the promotion that outranked it. A sale counts once.
+
+    ``cost_of_priority`` is how much more the winner's reward cost on the redeemed ones. Where it is large,
+    swapping the two priorities would save that much.
+    """
+    sales = unique_sales(ledger, "family", "transaction_date", "net_revenue", "rebate_amount")
+    daily = tally(sales, "family", "transaction_date")
+    won = with_winning_promotion(daily, promotions, "inner").selectExpr(
+        *daily.columns, "promo_id AS winning_promo_id", "reward_amount AS winning_reward"
+    )
+    return (
+        with_eligible_promotions(won, promotions)
+        .where("precedence > 1")
+        .groupBy("promo_id", "winning_promo_id")
+        .agg(
+            F.expr("sum(txn_count) AS lost_sales"),
+            F.expr("sum(net_revenue) AS net_revenue"),
+            F.expr("sum(rebated_count) AS redeemed"),
+            F.expr("sum(rebated_count * (winning_reward - reward_amount)) AS cost_of_priority"),
+        )
+    )
+
+
 def rebate_restructure_savings(ledger: DataFrame, proposals: DataFrame) -> DataFrame:
     """What the newest proposed rewards would have saved per promotion and family, at unchanged redemptions."""
     keys = ["promo_id", "family"]
@@ -136,7 +160,9 @@ def promotion_lift(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
         measurable.selectExpr("*", "explode(sequence(baseline_start, end_date)) AS transaction_date")
         .join(daily.where("family IS NOT NULL").drop("promo_id"), "transaction_date", "left")
         .selectExpr(
-            "*", "array_contains(eligible_families, family) IS TRUE AS promoted", "transaction_date >= start_date AS during"
+            "*",
+            "array_contains(eligible_families, family) IS TRUE AS promoted",
+            "transaction_date >= start_date AS during",
         )
         .groupBy("promo_id")
         .agg(*(F.expr(f"coalesce(sum(if({cell}, net_revenue, 0)), 0) AS {name}") for name, cell in cells.items()))

@@ -147,6 +147,12 @@ def discount_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(discounts.discount_compliance(star.ledger, star.contracts))
 
 
+def discount_ceiling_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that holding discounts to the tiers' ceilings would have kept."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(discounts.discount_ceiling_recovery(star.ledger))
+
+
 def distributor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's share, discount, margin and volume-weighted price index."""
     star = Star.from_parquet(spark, data_dir)
@@ -165,6 +171,12 @@ def distributor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(channel.distributor_growth(star.ledger))
 
 
+def distributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue by lost, shrinking, growing and won accounts."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(channel.distributor_retention(star.ledger))
+
+
 def growth_rebate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of a 1% rebate on quarterly revenue above 110% of the quarter before."""
     star = Star.from_parquet(spark, data_dir)
@@ -216,6 +228,12 @@ def contract_renewals(spark: SparkSession, data_dir: str, as_of: date = policy.R
     return contracts.contract_renewals(star.contracts, as_of)
 
 
+def renewal_exposure(spark: SparkSession, data_dir: str, year: int = policy.REPORTING_YEAR) -> DataFrame:
+    """The part of a year's revenue that comes up for renewal in each month."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(contracts.renewal_exposure(star.ledger, star.contracts, year))
+
+
 def contract_discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount given beyond the contract in force, and the sales without a contract."""
     star = Star.from_parquet(spark, data_dir)
@@ -253,6 +271,12 @@ def redemption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(promotions.redemption_funnel(star.ledger, star.promotions))
 
 
+def promotion_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each promotion lost to one of higher priority, and what that order cost."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(promotions.promotion_collisions(star.ledger, star.promotions))
+
+
 def rebate_restructure_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the analysts' proposed rewards would have saved."""
     star = Star.from_parquet(spark, data_dir)
@@ -290,6 +314,12 @@ def audit_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(audits.audit_rebates(star.ledger, star.promotions))
 
 
+def month_end_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue was booked by its end, and 7 and 30 days later."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(audits.month_end_completeness(star.ledger))
+
+
 def audit_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of broken keys and references in the star."""
     star = Star.from_parquet(spark, data_dir)

@@ -53,7 +53,10 @@ def discount_percentiles(
             F.expr("max(discount_pct) AS max_discount"),
         )
         .selectExpr(
-            *("year", "quarter", "distributor_tier", "txn_count"),
+            "year",
+            "quarter",
+            "distributor_tier",
+            "txn_count",
             *(f"estimates[{place}] AS p{percentile}" for place, percentile in enumerate(percentiles)),
             "max_discount",
         )
@@ -82,6 +85,9 @@ def frequent_distributor_products(ledger: DataFrame, min_share: float = 0.001) -
         .where(f"est_rows >= {min_share}BD * total_rows")
         .selectExpr("*", "int(substring_index(pair, ':', 1)) AS id_length", "substr(pair, instr(pair, ':') + 1) AS ids")
         .selectExpr(
-            "left(ids, id_length) AS distributor_id", "substr(ids, id_length + 1) AS product_id", "est_rows", "total_rows"
+            "left(ids, id_length) AS distributor_id",
+            "substr(ids, id_length + 1) AS product_id",
+            "est_rows",
+            "total_rows",
         )
     )

@@ -1,20 +1,23 @@
 """Strict reading of CSV files that may be damaged, one record per line.
 
 Spark's CSV reader forgives too much for a ledger: it closes open quotes, rounds surplus decimals and reads
-``1e3`` as a number. Here it only splits the fields; quoting, field count and every value are checked
-against the declared schema, and a line that fails keeps its text and gets a reason.
+``1e3`` as a number. So it gets only the lines that match a pattern made from the declared schema, and
+a line that fails keeps its text and gets a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType
 
-from pricefall.sources.csv_tables import DIALECT, parse_list
+from pricefall.sources.csv_tables import DIALECT, as_csv_fields, with_parsed_lists
 
 # The quantifiers are possessive so that very long lines neither backtrack nor overflow the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_FIELD_END = r"(?:,|\z)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,43 +41,45 @@ def parse_lines(lines: DataFrame, schema: StructType, required: tuple[str, ...])
     null. ``required`` lists the fields that may not be empty.
     """
     text = F.col("line_text")
-    names = schema.fieldNames()
-    shape_fault = (
-        F.when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z"), None)
-        .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong field count")
-        .otherwise("bad quoting")
+    patterns = {field.name: _field_pattern(field, field.name in required) for field in schema}
+    values = {f.name: f"try_cast(fields.{f.name} AS {f.dataType.simpleString()})" for f in as_csv_fields(schema)}
+    # A pattern cannot tell that 30 February does not exist, or that an integer is too large. The cast can.
+    out_of_range = (
+        F.expr(f"if(fields.{field.name} IS NOT NULL AND {values[field.name]} IS NULL, 'bad {field.name}', NULL)")
+        for field in schema
+        if isinstance(field.dataType, DateType | IntegralType)
     )
-    value_faults = [f"if(fields.{name} IS NULL, 'missing {name}', NULL)" for name in required]
-    value_faults += [_value_fault(field, pattern) for field in schema if (pattern := _pattern(field))]
-    fields = F.from_csv(text, ", ".join(f"{name} string" for name in names), DIALECT)
-    checked = (
-        lines.where(~text.isin("", ",".join(names)))
-        .withColumn("fields", fields)
-        .withColumn("reason", F.coalesce(shape_fault, *map(F.expr, value_faults)))
+    well_formed = F.when(text.rlike(rf"\A{','.join(patterns.values())}\z"), text)
+    parsed = (
+        lines.where(~text.isin("", ",".join(schema.names)))
+        .withColumn("fields", F.from_csv(well_formed, ", ".join(f"{name} string" for name in schema.names), DIALECT))
+        .withColumn("reason", F.coalesce(F.when(F.isnull("fields"), _diagnosis(text, patterns)), *out_of_range))
     )
-    typed = checked.selectExpr(*lines.columns, "reason", *map(_typed_value, schema))
-    lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
-    return typed.withColumns({name: parse_list(F.col(name)) for name in lists})
-
-
-def _pattern(field: StructField) -> str | None:
-    """What the text of a value must look like to convert without rounding or guessing."""
-    if isinstance(field.dataType, DateType):
-        return r"(?!0000)\d{4}-\d\d-\d\d"
-    if isinstance(field.dataType, IntegralType):
-        return r"-?\d+"
-    if isinstance(field.dataType, DecimalType):
-        return rf"-?\d+(?:\.\d{{1,{field.dataType.scale}}}0*)?"
-    return None
-
-
-def _value_fault(field: StructField, pattern: str) -> str:
-    text = f"fields.{field.name}"
-    fits = rf"{text} RLIKE r'\A{pattern}\z' AND try_cast({text} AS {field.dataType.simpleString()}) IS NOT NULL"
-    return f"if({text} IS NULL OR ({fits}), NULL, 'bad {field.name}')"
-
-
-def _typed_value(field: StructField) -> str:
-    text = f"fields.{field.name}"
-    value = f"try_cast({text} AS {field.dataType.simpleString()})" if _pattern(field) else text
-    return f"if(reason IS NULL, {value}, NULL) AS {field.name}"
+    typed = (f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in values.items())
+    return with_parsed_lists(parsed.selectExpr(*lines.columns, "reason", *typed), schema)
+
+
+def _field_pattern(field: StructField, required: bool) -> str:
+    """What a field must look like, quoted or not, to convert without rounding or guessing."""
+    kind = field.dataType
+    if isinstance(kind, DateType):
+        value = r"(?!0000)\d{4}-\d\d-\d\d"
+    elif isinstance(kind, IntegralType):
+        value = r"-?\d++"
+    elif isinstance(kind, DecimalType):
+        value = rf"-?(?=\d)0*+\d{{0,{kind.precision - kind.scale}}}+(?:\.\d{{1,{kind.scale}}}+0*+)?+"
+    else:
+        return rf'(?!(?:"")?{_FIELD_END}){_FIELD}' if required else _FIELD
+    return rf'(?>{value}|"{value}")' if required else rf'(?>{value}|"{value}"|""|)'
+
+
+def _diagnosis(text: Column, patterns: Mapping[str, str]) -> Column:
+    """Why a line does not match the patterns of its fields. Only such lines pay for these further tests."""
+    tests = {
+        "bad quoting": rf"\A{_FIELD}(?:,{_FIELD})*+\z",
+        "wrong field count": rf"\A{_FIELD}(?:,{_FIELD}){{{len(patterns) - 1}}}+\z",
+    }
+    for place, (name, pattern) in enumerate(patterns.items()):
+        if pattern != _FIELD:
+            tests[f"bad {name}"] = rf"\A(?:{_FIELD},){{{place}}}+{pattern}{_FIELD_END}"
+    return F.coalesce(*(F.when(~text.rlike(test), fault) for fault, test in tests.items()))

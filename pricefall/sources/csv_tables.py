@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -36,16 +36,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     For files that may be damaged, see :mod:`pricefall.sources.csv_lines`.
     """
-    lists = _list_columns(schema)
-    flat = StructType([StructField(field.name, StringType()) if field.name in lists else field for field in schema])
-    reader = spark.read.schema(flat).options(**DIALECT)
+    reader = spark.read.schema(as_csv_fields(schema)).options(**DIALECT)
     rows = reader.csv(path, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return rows.withColumns({name: parse_list(F.col(name)) for name in lists})
+    return with_parsed_lists(rows, schema)
 
 
-def parse_list(text: Column) -> Column:
-    """The names in a field like ``['A', "B'c"]``, with either kind of quote; null if it is no such list."""
-    return F.when(text.rlike(_LIST), F.from_json(text, "array<string>", {"allowUnquotedControlChars": "true"}))
+def as_csv_fields(schema: StructType) -> StructType:
+    """A schema as CSV holds it, with lists as text."""
+    lists = _list_columns(schema)
+    return StructType([StructField(field.name, StringType()) if field.name in lists else field for field in schema])
+
+
+def with_parsed_lists(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Turn fields like ``['A', "B'c"]``, with either kind of quote, back into lists; null if unreadable."""
+    lenient = {"allowUnquotedControlChars": "true"}
+    return rows.withColumns(
+        {
+            name: F.when(F.col(name).rlike(_LIST), F.from_json(name, "array<string>", lenient))
+            for name in _list_columns(schema)
+        }
+    )
 
 
 def _list_columns(schema: StructType) -> list[str]:

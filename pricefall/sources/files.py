@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if it is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -22,7 +22,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one line of bookkeeping, such as the mark of a finished step."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(f"{text}\n".encode())
@@ -32,7 +32,7 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The line that :func:`write_note` wrote; ``None`` if it is missing or was cut short."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -45,11 +45,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is rewritten: its file count, size and time of change."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = system.getContentSummary(location)
     return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

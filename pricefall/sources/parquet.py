@@ -90,6 +90,8 @@ class PartitionedTable:
 
         A ``step`` name is recorded together with the change, for :meth:`finished_steps`.
         """
+        if self._unfinished_change():
+            raise RuntimeError(f"The last change to {self.path} was interrupted. Call recover() and read it again.")
         step = step or uuid4().hex
         if partitions:
             _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self._staged)
@@ -99,9 +101,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a change that was fully written aside but not copied in. Call it before planning the next."""
-        note = files.read_note(self.spark, self._staged_note)
-        change = json.loads(note) if note else None
-        if change and not files.exists(self.spark, f"{self._steps}/{change['step']}"):
+        if change := self._unfinished_change():
             self._copy_in(change["partitions"])
             self._record(change["step"])
 
@@ -121,6 +121,11 @@ class PartitionedTable:
     def _steps(self) -> str:
         return f"{self.path}/_merge/finished"
 
+    def _unfinished_change(self) -> dict | None:
+        note = files.read_note(self.spark, self._staged_note)
+        change = json.loads(note) if note else None
+        return change if change and not files.exists(self.spark, f"{self._steps}/{change['step']}") else None
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.to(self.schema).hint("rebalance", *self.partition_by)

@@ -100,8 +100,7 @@ SALE = columns(
     month_name=TEXT,
 )
 
-# The fact table as it is archived, as it is booked, and as this library builds it from orders.
-ARCHIVED_LEDGER = Table("fact_transactions", SALE)
+# The fact table as it is booked, and as this library builds it from orders.
 LEDGER = Table("fact_transactions", columns(*SALE, posted_at=INSTANT))
 BUILT_LEDGER = Table("fact_transactions", columns(*LEDGER.schema, year=INT, eligible_promo_id=TEXT, revision=INT))
 

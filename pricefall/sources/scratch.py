@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricefall.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,16 +31,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pricefall/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and continue from a written copy, which is removed when the application ends.
 
     Besides cutting the lineage, this gives Spark the true size of the result, so it broadcasts the copy
     only if it really is small, and decides that before it shuffles the other side of a join.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = new_folder(spark, "scratch")
+    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=list(partition_by))
+    system, location = locate(spark, own_folder)
+    system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager

@@ -28,16 +28,9 @@ class Star:
         return cls(spark, partial(read_table, spark, folder))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, ledger: Table = schemas.LEDGER) -> Star:
-        """The star in a folder that holds ``fact_transactions.csv``, ``dim_products.csv`` and so on.
-
-        Pass ``ledger=ARCHIVED_LEDGER`` for fact files without ``posted_at``.
-        """
-
-        def read(table: Table) -> DataFrame:
-            return read_csv(spark, _csv_path(folder, table), (ledger if table is schemas.LEDGER else table).schema)
-
-        return cls(spark, read)
+    def from_csv(cls, spark: SparkSession, folder: str) -> Star:
+        """The star in a folder that holds ``fact_transactions.csv``, ``dim_products.csv`` and so on."""
+        return cls(spark, lambda table: read_csv(spark, _csv_path(folder, table), table.schema))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession) -> Star:

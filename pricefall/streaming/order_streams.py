@@ -60,6 +60,7 @@ def keep_order_book(orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAU
 
     def write(changed: DataFrame, _number: int) -> None:
         book.recover()
+        totals.recover()
         months = book.partitions_of(changed.selectExpr("inline(months)"))
         still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
         others = book.read(months).join(changed, "transaction_id", "left_anti")
