@@ -12,8 +12,6 @@ from pricefall import build_session
 from tests.support.awkward import write_awkward_business
 from tests.support.tables import write_folder
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -51,7 +49,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on realistic tables, on awkward ones and on tables without rows."""
     return request.getfixturevalue(request.param)

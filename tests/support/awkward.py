@@ -61,7 +61,7 @@ def write_awkward_business(folder: Path, seed: int = 1, sales: int = 400) -> str
     }
     dimension_lines = [line for table in schemas.DIMENSIONS for line in _csv_lines(random, table, tables[table.name])]
     dimension_lines.append(("notes.txt", "not a dimension"))
-    ledger_lines = _csv_lines(random, schemas.ARCHIVED_LEDGER, tables["fact_transactions"])
+    ledger_lines = _csv_lines(random, schemas.LEDGER, tables["fact_transactions"])
     return write_folder(
         folder,
         **tables,
@@ -153,7 +153,7 @@ def _orders(random: Random, numbers: range) -> list[dict]:
 
 
 def _csv_lines(random: Random, table: Table, records: list) -> list[tuple[str, str]]:
-    names = [name for name in table.columns if name != "priority"]
+    names = [name for name in table.columns if name not in ("priority", "posted_at")]
     lines = [",".join(names), ""]
     for row in arrow_table(table, records).to_pylist():
         fields = [_csv_field(row[name]) for name in names]

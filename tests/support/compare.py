@@ -9,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pricefall import catalog
+from pricefall.functions.exact import as_doubles
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of the data folder as a view."""
@@ -20,12 +23,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table, ordered: bool = False) -> None:
+def assert_matches_sql(result: DataFrame, query: catalog.Query, data_dir: str) -> None:
+    """``result`` is what the plain SQL of ``query`` gives on the data folder."""
+    assert_same_table(as_doubles(result).toArrow(), run_sql(catalog.plain_sql(query), data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Same columns, types and rows. Doubles may differ in their last digits."""
-    actual = result.toArrow()
-    assert _layout(actual) == _layout(expected)
+    assert _layout(actual) == _layout(expected), f"columns {_layout(actual)}, not {_layout(expected)}"
     actual_rows, expected_rows = _rows(actual), _rows(expected)
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
     if not ordered:
         actual_rows.sort(key=_sort_key)
         expected_rows.sort(key=_sort_key)

@@ -64,6 +64,12 @@ def keyed(result: DataFrame, key: str, value: str) -> dict:
     return dict(result.select(key, value).collect())
 
 
+def data_files(folder: Path | str) -> set[str]:
+    """The data files under a table's folder. Every write picks new names, so equal sets mean untouched data."""
+    found = (file.relative_to(folder) for file in Path(folder).rglob("part-*"))
+    return {str(file) for file in found if not file.parts[0].startswith("_")}
+
+
 def sale(transaction_id: object, day: date | str = "2025-03-03", **values: object) -> dict:
     """A ledger row whose amounts follow from its boxes, prices and discount, except for those that are given."""
     day = _typed(day, DateType())
