@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricefall import catalog
 from pricefall.session import build_session
+from pricefall.sources import files
 from pricefall.sources.csv_tables import write_csv
 from pricefall.sources.parquet import save
 from pricefall.sources.star import Star
@@ -50,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
                     help="default: %(default)s",
                     **_OPTION_TYPES.get(parameter.annotation, {}),
                 )
-        command.add_argument("--save", metavar="PATH", help="write the result there: CSV for *.csv, else Parquet")
+        command.add_argument("--save", metavar="PATH", help="a new path for the result: CSV for *.csv, else Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print without --save")
         command.add_argument("--master", help="the Spark master, such as local[8]")
     return parser
@@ -61,7 +62,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     query, path, rows, master = (options.pop(name) for name in ("query", "save", "rows", "master"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricefall").setLevel(logging.INFO)
-    result = query(build_session(master), **options)
+    spark = build_session(master)
+    if path and files.exists(spark, path):
+        raise SystemExit(f"{path} exists already. Give --save a new path.")
+    result = query(spark, **options)
     if path is None:
         result.show(rows, truncate=False)
     elif path.endswith(".csv"):

@@ -107,10 +107,10 @@ def promotion_feed(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
     ``redemption_pct`` is the real rate. ``recorded_pct`` is what the rebate records alone would suggest:
     they hold only redeemed sales, so it is 100. ``rank_by`` is the margin return, for ordering the table.
     """
-    rewards = promotions.groupBy("promo_name").agg(F.expr("min_by(reward_amount, priority) AS reward_amount"))
+    first_reward = F.expr("min_by(reward_amount, struct(priority, promo_id)) AS reward_amount")
     return (
         campaign_years(ledger, promotions)
-        .join(rewards, "promo_name")
+        .join(promotions.groupBy("promo_name").agg(first_reward), "promo_name")
         .select(
             "year",
             *CAMPAIGN,

@@ -17,6 +17,9 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split between readers, so its size is limited instead.
 RECORDS_PER_FILE = 500_000
 
+# An empty field always reads as null. With a null marker that no text uses, a quoted empty field stays empty text.
+_NO_TEXT = "\0null\0"
+
 _LIST_ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|null)"""
 _LIST = rf"\A\s*\[\s*(?:{_LIST_ITEM}\s*(?:,\s*{_LIST_ITEM}\s*)*+)?\]\s*\z"
 
@@ -36,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     For files that may be damaged, see :mod:`pricefall.sources.csv_lines`.
     """
-    reader = spark.read.schema(as_csv_fields(schema)).options(**DIALECT)
+    reader = spark.read.schema(as_csv_fields(schema)).options(**DIALECT, nullValue=_NO_TEXT)
     rows = reader.csv(path, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return with_parsed_lists(rows, schema)
 

@@ -88,10 +88,18 @@ def start(
                 write(batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    with configured(stream.sparkSession, _STATE_SETTINGS):
+    with configured(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> None:
     """Append a batch to the table at ``path`` as its own folder, which a repeat of the batch replaces."""
     save(rows, f"{path}/batch={number}")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition gets its own state store, and on one machine more stores than cores only cost time."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    return {**_STATE_SETTINGS, setting: str(min(int(spark.conf.get(setting)), context.defaultParallelism))}

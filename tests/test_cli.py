@@ -26,3 +26,10 @@ def test_options_reach_the_query_and_the_result_is_saved(spark, tmp_path):
 def test_own_sql_runs_on_the_star(tmp_path, capsys):
     main(["sql", write_example(tmp_path), "SELECT max(product_name) AS last_product FROM dim_products"])
     assert "Gamma Three" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_saving_never_replaces_what_is_there(tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["contract_renewals", write_example(tmp_path), "--save", str(tmp_path)])
+    assert (tmp_path / "dim_contracts.parquet").exists()

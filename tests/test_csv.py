@@ -129,7 +129,7 @@ def test_any_text_on_one_line_is_loaded_untouched(spark):
 
 def test_any_text_and_any_list_survive_an_export(spark, tmp_path):
     texts = ["".join(letters) for size in (1, 2, 3) for letters in product(TROUBLE, repeat=size)]
-    records = [(text, text, [text, None, ""]) for text in texts] + [("empty", "list", []), ("no", "list", None)]
+    records = [(text, text, [text, None, ""]) for text in texts] + [("empty", "", []), ("missing", None, None)]
     promotions = frame(spark, schemas.PROMOTIONS, records)
     write_csv(promotions, str(tmp_path))
     assert_same_table(read_csv(spark, str(tmp_path), promotions.schema).toArrow(), promotions.toArrow())
