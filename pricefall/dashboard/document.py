@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from pricefall.dashboard import feeds
 from pricefall.dashboard.findings import HEADLINES, key_findings, with_headlines
@@ -88,8 +88,6 @@ SECTIONS = {
     ),
 }
 
-PAGE = columns(year=INT, page=LONG, page_size=INT, **{name: ArrayType(fields) for name, fields in SECTIONS.items()})
-
 
 def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, DataFrame]:
     """The elements of each section with their ``position``. Growth needs ``sales`` to hold the year before too.
@@ -108,7 +106,7 @@ def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, Data
         lambda: materialize(_in_order(key_findings(this_year, star.promotions, star.competitors), by_kind)),
         lambda: materialize(top_price_actions(this_year.by_product, star.products, star.competitors)),
     )
-    return {
+    feeding = {
         "quarterly": trend.where("section = 'quarterly'"),
         "monthly": trend.where("section = 'monthly'"),
         "products": products,
@@ -117,37 +115,35 @@ def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, Data
         "insights": with_headlines(findings),
         "recommendations": actions,
     }
+    return {name: feeding[name].to(columns(*fields, position=LONG)) for name, fields in SECTIONS.items()}
 
 
 def write_document(sections: Mapping[str, DataFrame], year: int, path: str, page_size: int = 10_000) -> None:
     """Replace the document at ``path``. A missing value is an explicit null, and an empty section an empty list."""
     elements = [
-        sections[name].selectExpr(
-            f"(position - 1) div {page_size} AS page",
-            "bigint(position) AS position",
-            f"CAST(struct({', '.join(fields.names)}) AS {fields.simpleString()}) AS {name}",
-        )
-        for name, fields in SECTIONS.items()
+        rows.selectExpr(f"(position - 1) div {page_size} AS page", "position", f"struct(* EXCEPT (position)) AS {name}")
+        for name, rows in sections.items()
     ]
     first_page = elements[0].sparkSession.range(0, 1, 1, 1).toDF("page")
     everything = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), elements, first_page)
     lists = (
         F.expr(f"sort_array(collect_list(if({name} IS NULL, NULL, struct(position, {name})))).{name} AS {name}")
-        for name in SECTIONS
+        for name in sections
     )
     pages = everything.groupBy("page").agg(*lists)
-    document = pages.selectExpr(f"{year} AS year", "page", f"{page_size} AS page_size", *SECTIONS)
+    document = pages.selectExpr(f"{year} AS year", "page", f"{page_size} AS page_size", *sections)
     document.sortWithinPartitions("page").write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def read_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_sections(spark: SparkSession, path: str, layout: Mapping[str, StructType] = SECTIONS) -> dict[str, DataFrame]:
     """Split a written document into one table per section, with each element's ``position`` counted from 1."""
-    pages = spark.read.schema(PAGE).json(path, mode="FAILFAST")
+    page = columns(year=INT, page=LONG, page_size=INT, **{name: ArrayType(fields) for name, fields in layout.items()})
+    pages = spark.read.schema(page).json(path, mode="FAILFAST")
     return {
         name: pages.selectExpr("page * page_size AS skipped", f"posexplode({name}) AS (place, element)").selectExpr(
-            "skipped + place + 1 AS position", "element.*"
+            "element.*", "skipped + place + 1 AS position"
         )
-        for name in SECTIONS
+        for name in layout
     }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricefall import policy
 from pricefall.dashboard import cards, document, feeds, findings, tiles
+from pricefall.dashboard.compact import compact_sections
 from pricefall.functions.exact import as_doubles
 from pricefall.operators.digest import LedgerDigest
 from pricefall.operators.periods import sales_in
@@ -102,3 +103,19 @@ def publish_dashboard_document(
         for name, (label, figure) in _OUTLINE.items()
     )
     return reduce(DataFrame.union, outlines)
+
+
+def publish_compact_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = policy.REPORTING_YEAR
+) -> DataFrame:
+    """Write one year's dashboard for a browser, with short keys and the written cards; returns its elements."""
+    star = Star.from_parquet(spark, data_dir)
+    path = f"{output_dir or new_folder(spark, 'dashboard')}/compact_dashboard.json"
+    sales = LedgerDigest.of(sales_in(star.ledger, year - 1, year))
+    sections = compact_sections(sales, star, year)
+    document.write_document(sections, year, path)
+    layout = {name: rows.drop("position").schema for name, rows in sections.items()}
+    element = "to_json(struct(* EXCEPT (position)), map('ignoreNullFields', 'false')) AS element"
+    written = document.read_sections(spark, path, layout)
+    elements = (rows.selectExpr(f"'{name}' AS section", "position", element) for name, rows in written.items())
+    return reduce(DataFrame.union, elements)

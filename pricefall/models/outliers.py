@@ -22,10 +22,12 @@ def discount_outliers(ledger: DataFrame, deviations: int = 3) -> DataFrame:
     the number of its sales.
     """
     rated = ledger.where("discount_pct IS NOT NULL").selectExpr("transaction_id", *_PEERS, "discount_pct")
+    # Histograms are small but slow to clip. A fixed partition count keeps Spark from merging them into one task.
     histograms = (
         unique_sales(rated, *_PEERS, "discount_pct")
         .groupBy(*_PEERS, F.expr("CAST(discount_pct * 10000 AS decimal(12, 0)) AS x"))
         .agg(F.expr("count(*) AS sales"))
+        .repartition(ledger.sparkSession.sparkContext.defaultParallelism, *_PEERS)
         .groupBy(_PEERS)
         .agg(F.expr("collect_list(struct(x, sales, 0 AS mark)) AS bins"))
     )

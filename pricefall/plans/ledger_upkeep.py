@@ -39,7 +39,8 @@ def compact(ledger: DataFrame, path: str, months: Sequence[Partition] | None = N
     if months is None:
         table.overwrite(sales.distinct())
     else:
-        table.replace(months, table.restrict(sales, months).distinct())
+        chosen = F.expr("100 * sale_year + sale_month").isin([100 * year + month for year, month in months])
+        table.replace(months, sales.where(chosen).distinct())
     return table
 
 

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # One wholesaler can hold a third of the sales, so splitting its partition is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full run compiles more than the default of 100 classes, so repeated runs and batches would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

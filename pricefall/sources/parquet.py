@@ -37,8 +37,14 @@ def read_checked(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows written to ``path``, in the schema's column order; none if nothing was written yet."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*schema.fieldNames())
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,14 +73,13 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = BY_MONTH
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without opening the files of the others."""
-        rows = read_folder(self.spark, self.path, self.schema)
-        return rows if partitions is None else self.restrict(rows, partitions)
-
-    def restrict(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
-        """Those of ``rows`` that fall in the given partitions."""
-        wanted = ", ".join(f"array({', '.join(map(str, partition))})" for partition in partitions)
-        return rows.where(f"array({', '.join(self.partition_by)}) IN ({wanted})" if wanted else "false")
+        """All rows, or those of some partitions without so much as listing the files of the others."""
+        if partitions is None:
+            return read_folder(self.spark, self.path, self.schema)
+        folders = (f"{self.path}/{self._folder(partition)}" for partition in partitions)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.parquet(*present).selectExpr(*self.schema.names) if present else no_rows(self.spark, self.schema)
 
     def partitions_of(self, *changes: DataFrame) -> list[Partition]:
         """The partitions in which any of the given rows fall."""
@@ -121,6 +126,9 @@ class PartitionedTable:
     def _steps(self) -> str:
         return f"{self.path}/_merge/finished"
 
+    def _folder(self, partition: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+
     def _unfinished_change(self) -> dict | None:
         note = files.read_note(self.spark, self._staged_note)
         change = json.loads(note) if note else None
@@ -132,11 +140,10 @@ class PartitionedTable:
 
     def _copy_in(self, partitions: Sequence[Partition]) -> None:
         save_partitions(read_folder(self.spark, self._staged, self.schema), self.path, self.partition_by)
-        for partition in partitions:
-            folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        for folder in map(self._folder, partitions):
             left_without_rows = not files.exists(self.spark, f"{self._staged}/{folder}")
             if left_without_rows and files.exists(self.spark, f"{self.path}/{folder}"):
-                save(self.read([]).drop(*self.partition_by), f"{self.path}/{folder}")
+                save(no_rows(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
 
     def _record(self, step: str) -> None:
         files.write_note(self.spark, f"{self._steps}/{step}")

@@ -18,7 +18,7 @@ from pricefall.functions.exact import money_sum, ratio
 from pricefall.functions.measures import ASP, IS_REBATED, MEAN_DISCOUNT, MEAN_MARGIN, REALIZATION
 from pricefall.functions.ratings import roi_status
 from pricefall.operators.tallies import tally
-from pricefall.sources.parquet import read_folder, save
+from pricefall.sources.parquet import no_rows, read_folder, save
 from pricefall.sources.schemas import LEDGER
 from pricefall.sources.star import Star
 from pricefall.streaming.runtime import UNTIL_CAUGHT_UP, RunningStream, Trigger, append_batch, start
@@ -171,6 +171,6 @@ def _keep_figures(
     def write(state: DataFrame, _number: int) -> None:
         save(present(state), path)
 
-    schema = present(spark.read.schema(sums.schema).parquet()).schema
+    schema = present(no_rows(spark, sums.schema)).schema
     query = start(sums, "complete", write, f"{folder}/checkpoint", trigger)
     return RunningStream([query], partial(read_folder, spark, path, schema))

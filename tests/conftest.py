@@ -49,7 +49,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Runs a test on realistic tables, on awkward ones and on tables without rows."""
+    """Runs a test on realistic and on awkward tables."""
     return request.getfixturevalue(request.param)

@@ -54,12 +54,21 @@ def test_a_small_business_gets_one_complete_document(sections, tmp_path):
 
 
 def test_pages_read_back_as_the_same_sections_and_a_rerun_replaces_them(spark, sections, tmp_path):
+    document.write_document(sections, 2025, str(tmp_path))
     document.write_document(sections, 2025, str(tmp_path), page_size=2)
     assert sorted(page["page"] for page in pages_in(tmp_path)) == [0, 1, 2, 3, 4]
-    paged = {name: rows.toArrow() for name, rows in document.read_sections(spark, str(tmp_path)).items()}
-    document.write_document(sections, 2025, str(tmp_path))
     for name, rows in document.read_sections(spark, str(tmp_path)).items():
-        assert_same_table(rows.toArrow(), paged[name])
+        assert_same_table(rows.toArrow(), sections[name].toArrow())
+
+
+def test_the_compact_document_has_short_keys_and_the_cards(spark, example_dir):
+    written = queries.publish_compact_dashboard(spark, example_dir).where("position = 1").collect()
+    first = {row.section: json.loads(row.element) for row in written}
+    assert list(first) == list(document.SECTIONS)
+    assert first["quarterly"] == {"q": "Q1", "r": 328, "rb": 0, "a": 0.8964}
+    assert [first["promos"][key] for key in ("n", "sp", "ir", "roi", "s")] == ["Full Year", 20, 86, 4.3, "g"]
+    assert [first["distributors"][key] for key in ("n", "gr", "rk", "rc")] == ["North", "N/A", "Concentration", "a"]
+    assert first["recommendations"]["e"] == ["72.7% of revenue", "Growth N/A", "Contract pending (ends Apr 2026)"]
 
 
 def test_a_year_without_sales_still_has_a_document(spark, example_dir, tmp_path):

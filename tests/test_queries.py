@@ -9,6 +9,14 @@ from tests.support.compare import assert_same_table, run_sql
 
 QUERIES = catalog.queries()
 
+# The queries without SQL that describe tables rather than list their rows.
+ROWS_WITHOUT_INPUT = {"export_star_csv": 62, "run_sql_analyses": 10, "import_csv_star": 1}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
@@ -25,12 +33,14 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(name, data_dir, results):
+def test_query(name, data_dir, empty_dir, results):
     result, plan = results[name].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python", "Pandas") if step in plan]
     if sql := catalog.plain_sql(QUERIES[name]):
         is_sorted = sql.splitlines()[-1].startswith("ORDER BY")
         assert_same_table(result, run_sql(sql, data_dir), ordered=is_sorted)
+    elif data_dir == empty_dir:
+        assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_query_says_what_it_does():
