@@ -13,11 +13,11 @@ from pricefall.functions.calendar import QUARTER, YEAR
 from pricefall.functions.exact import percent, percent_change, ratio, whole_dollars
 from pricefall.functions.labels import in_millions
 from pricefall.functions.measures import ASP
-from pricefall.functions.ratings import concentration_level, contract_state
+from pricefall.functions.ratings import HHI_POINTS, concentration_level, contract_state
 from pricefall.operators.campaigns import REDEMPTION_RATE, campaign_years
 from pricefall.operators.tallies import tally
 from pricefall.reports.channel import BUYER_AS_BOOKED
-from pricefall.reports.concentration import HHI, SQUARED_SHARES, TOP_SHARE, market_structure
+from pricefall.reports.concentration import SQUARED_SHARES, TOP_SHARE, market_structure
 
 
 def overview_kpis(ledger: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def channel_kpis(ledger: DataFrame, contracts: DataFrame, horizon_days: int = po
             "year",
             F.expr("leader AS top_distributor"),
             percent(TOP_SHARE).alias("top_share_pct"),
-            HHI.rounded().alias("hhi"),
+            (HHI_POINTS * SQUARED_SHARES.rounded(4, may_overflow=True)).alias("hhi"),
             concentration_level(SQUARED_SHARES).alias("concentration_level"),
             F.expr("coalesce(count, 0) AS pending_renewals"),
         )

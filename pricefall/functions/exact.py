@@ -67,15 +67,23 @@ class Ratio:
         """The quotient as a double."""
         return F.expr(f"double({self.top}) / double({self.bottom})")
 
-    def rounded(self, places: int = 0) -> Column:
-        """The quotient as a decimal, with exact halves rounded away from zero."""
+    def rounded(self, places: int = 0, may_overflow: bool = False) -> Column:
+        """The quotient as a decimal, with exact halves rounded away from zero.
+
+        A product of sums over trillions of sales can leave no room for the places within 38 digits. With
+        ``may_overflow`` doubles take over in that case; without it the job fails.
+        """
         # Cutting the quotient off one place further cannot move it across a half.
         units = 10 ** (places + 1)
-        return F.expr(f"round(({self.top} * {units}BD div {self.bottom}) * {1 / Decimal(units):f}BD, {places})")
+        cut_off = f"({self.top} * {units}BD div {self.bottom})"
+        if may_overflow:
+            nearly = f"bigint({units} * double({self.top}) / double({self.bottom}))"
+            cut_off = f"coalesce(try_multiply({self.top}, {units}BD) div {self.bottom}, {nearly})"
+        return F.expr(f"round({cut_off} * {1 / Decimal(units):f}BD, {places})")
 
     def sort_key(self) -> Column:
         """A value to rank by, on which equal fractions tie although their doubles might not."""
-        return self.rounded(_SORT_PLACES)
+        return self.rounded(_SORT_PLACES, may_overflow=True)
 
     def _sign_is(self, comparison: str) -> Column:
         return F.expr(f"signum({self.top}) * signum({self.bottom}) {comparison} 0")

@@ -15,7 +15,6 @@ from pricefall.reports.channel import BUYER_AS_BOOKED
 
 # On the columns of :func:`market_structure`.
 SQUARED_SHARES = ratio("squared_revenue", "net_revenue * net_revenue")
-HHI = HHI_POINTS * SQUARED_SHARES
 TOP_SHARE = ratio("top_revenue", "net_revenue")
 
 
@@ -30,6 +29,7 @@ def market_structure(members: DataFrame, market: list[str], name: str) -> DataFr
         F.expr("sum(net_revenue) AS net_revenue"),
         F.expr("sum(net_revenue * net_revenue) AS squared_revenue"),
         F.expr("max(net_revenue) AS top_revenue"),
+        F.expr("min(net_revenue) AS bottom_revenue"),
         F.expr(f"min_by({name}, struct(-net_revenue, {name} IS NULL, {name})) AS leader"),
     )
 
@@ -46,10 +46,12 @@ def concentration_hhi(ledger: DataFrame, by: str = "distributor_name") -> DataFr
 
 def concentration_summary(ledger: DataFrame) -> DataFrame:
     """The index from the scorecard's unrounded shares, to which even the smallest distributor contributes."""
+    # Where returns outweigh sales, the total is negative and the lowest revenue has the greatest share of it.
+    greatest_share = ratio("if(net_revenue < 0, bottom_revenue, top_revenue)", "net_revenue")
     return market_structure(tally(ledger, *BUYER_AS_BOOKED), [], "distributor_name").select(
-        HHI.value().alias("hhi"),
+        (HHI_POINTS * SQUARED_SHARES.value()).alias("hhi"),
         concentration_level(SQUARED_SHARES).alias("concentration_level"),
-        (100 * TOP_SHARE).value().alias("top_share_pct"),
+        (100 * greatest_share).value().alias("top_share_pct"),
     )
 
 
@@ -63,7 +65,7 @@ def market_concentration_trend(ledger: DataFrame) -> DataFrame:
         *market,
         F.expr("members AS distributors"),
         "net_revenue",
-        HHI.value().alias("hhi"),
+        (HHI_POINTS * SQUARED_SHARES.value()).alias("hhi"),
         concentration_level(SQUARED_SHARES).alias("concentration_level"),
         F.expr("leader AS top_distributor_id"),
         (100 * TOP_SHARE).value().alias("top_share_pct"),
