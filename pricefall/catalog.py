@@ -24,11 +24,12 @@ def queries() -> dict[str, Query]:
     }
 
 
-def plain_sql(query: Query) -> str | None:
-    """DuckDB SQL for what a query returns with its default parameters; ``None`` for estimates and models.
+def plain_sql(query: Query, name: str | None = None) -> str | None:
+    """DuckDB SQL for what a query returns with its default parameters; ``None`` where there is none.
 
     It is written for clarity, not speed, and shares no code with the query, so tests can compare the two.
+    Estimates and models have SQL only for their exact part, under a ``name`` of its own.
     """
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -14,7 +14,7 @@ from pricefall.functions.exact import percent, ratio
 from pricefall.functions.labels import NOT_AVAILABLE, short_dollars, signed_percent
 from pricefall.functions.measures import REVENUE_ROI
 from pricefall.operators.campaigns import REDEMPTION_RATE, campaign_years
-from pricefall.operators.dedupe import largest_first, top_per
+from pricefall.operators.dedupe import largest_first, top, top_per
 from pricefall.operators.digest import LedgerDigest
 from pricefall.reports.channel import distributor_risk
 from pricefall.reports.pricing import product_positions
@@ -190,7 +190,7 @@ def recommendation_cards(sales: LedgerDigest, star: Star, year: int, per_action:
         .union(_choose(CHANNEL, accounts, per_action))
     )
     wording = {advice.action: asdict(advice) for topic in (PRICES, CAMPAIGNS, CHANNEL) for advice in topic.advice}
-    numbered = top_per(chosen, [], largest_first("impact_dollars", "action", "subject"), per_action * len(wording))
+    numbered = top(chosen, largest_first("impact_dollars", "action", "subject"), per_action * len(wording))
     advised = numbered.withColumn("advice", F.from_json(F.lit(json.dumps(wording)), _WORDING)[F.col("action")])
     return advised.selectExpr(
         "position",

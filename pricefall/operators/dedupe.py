@@ -16,6 +16,12 @@ def unique_sales(ledger: DataFrame, *columns: str) -> DataFrame:
     return ledger.selectExpr("transaction_id", *columns).distinct()
 
 
+def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows with their ``position``. Each task passes on at most that many."""
+    # A limit leaves one sorted partition, in which the generated ids are 0, 1, 2 and so on.
+    return rows.orderBy(*order).limit(limit).selectExpr("*", "int(monotonically_increasing_id()) + 1 AS position")
+
+
 def top_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str = "position"
 ) -> DataFrame:

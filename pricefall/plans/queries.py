@@ -26,7 +26,7 @@ from pricefall.sources.star import Star
 
 def validate_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the raw order feed into clean, quarantined and retired revisions, and give the status of each."""
-    folder = output_dir or new_folder(spark, "validation")
+    folder = _output_folder(spark, data_dir, output_dir, "validation")
     star = Star.from_parquet(spark, data_dir)
     order_lines = read_checked(spark, data_dir, schemas.ORDER_LINES)
     revisions = order_intake.validate_revisions(order_lines, star.products, star.distributors)
@@ -36,7 +36,7 @@ def validate_order_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def build_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the current orders, write them with the dimensions as a star, and return its ledger."""
-    folder = output_dir or new_folder(spark, "star")
+    folder = _output_folder(spark, data_dir, output_dir, "star")
     dimensions = Star.from_parquet(spark, data_dir)
     star_build.write_star(_file_current_orders(dimensions, data_dir, folder), dimensions, folder)
     ledger = read_table(spark, folder, schemas.BUILT_LEDGER)
@@ -53,7 +53,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_fact_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived ledger files that are new to the archive, and return its accepted and rejected lines."""
-    archive = csv_loads.LedgerArchive(spark, output_dir or new_folder(spark, "archive"))
+    archive = csv_loads.LedgerArchive(spark, _output_folder(spark, data_dir, output_dir, "archive"))
     archive.load(read_table(spark, data_dir, schemas.LEDGER_CSV_LINES))
     verdict = ("file_name", "reason IS NULL AS accepted", "line_text AS rejected_line")
     return as_doubles(archive.records().selectExpr(*verdict, *schemas.SALE.names))
@@ -61,7 +61,7 @@ def load_fact_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def load_dimension_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five dimension files, and return the key fields of each accepted line and each rejected line."""
-    folder = output_dir or new_folder(spark, "dimensions")
+    folder = _output_folder(spark, data_dir, output_dir, "dimensions")
     quarantine = csv_loads.load_dimensions(read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES), folder)
     rejected = quarantine.selectExpr("file_name", "false AS accepted", "line_text AS rejected_line")
     accepted = (_key_fields(read_table(spark, folder, table), table) for table in schemas.DIMENSIONS)
@@ -75,7 +75,7 @@ def import_csv_star(
 
     The files come from the data folder's tables of raw lines or, if given, from the folder ``csv_dir``.
     """
-    folder = output_dir or new_folder(spark, "imported-star")
+    folder = _output_folder(spark, data_dir, output_dir, "imported-star")
     if csv_dir:
         ledger_lines, dimension_lines = (read_lines(spark, f"{csv_dir}/{kind}_*.csv") for kind in ("fact", "dim"))
     else:
@@ -86,8 +86,8 @@ def import_csv_star(
 
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star as CSV, and return control totals of every column as it loads again."""
-    exported = Star.from_parquet(spark, data_dir).export_csv(output_dir or new_folder(spark, "star-csv"))
-    return exports.column_totals(exported)
+    folder = _output_folder(spark, data_dir, output_dir, "star-csv")
+    return exports.column_totals(Star.from_parquet(spark, data_dir).export_csv(folder))
 
 
 def run_sql_analyses(
@@ -106,7 +106,7 @@ def export_summary_reports(
 
     Without ``csv_dir``, the data folder's tables are exported first and read from there.
     """
-    folder = output_dir or new_folder(spark, "reports")
+    folder = _output_folder(spark, data_dir, output_dir, "reports")
     if csv_dir:
         star = Star.from_csv(spark, csv_dir)
     else:
@@ -119,17 +119,18 @@ def export_summary_reports(
 
 def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the ledger without repeats, one folder per month, and describe each month before and after."""
+    folder = _output_folder(spark, data_dir, output_dir, "ledger")
     ledger = Star.from_parquet(spark, data_dir).ledger
-    table = ledger_upkeep.compact(ledger, table_path(output_dir or new_folder(spark, "ledger"), schemas.LEDGER))
+    table = ledger_upkeep.compact(ledger, table_path(folder, schemas.LEDGER))
     return as_doubles(ledger_upkeep.compaction_report(ledger, table.read()))
 
 
 def merge_orders_into_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, corrected and cancelled orders into the stored ledger, which the first run creates."""
-    folder = output_dir or new_folder(spark, "ledger")
+    folder = _output_folder(spark, data_dir, output_dir, "ledger")
     star = Star.from_parquet(spark, data_dir)
     path = table_path(folder, schemas.LEDGER)
-    if not files.exists(spark, f"{path}/_SUCCESS"):
+    if not ledger_upkeep.stored_ledger(spark, path).was_created():
         ledger_upkeep.compact(star.ledger, path)
     table = ledger_upkeep.merge_orders(spark, path, _file_current_orders(star, data_dir, folder), star.promotions)
     sale = ("transaction_date", "product_id", "distributor_id", "total_lenses", "net_revenue", "rebate_amount")
@@ -145,14 +146,16 @@ def restate_ledger_attributes(spark: SparkSession, data_dir: str, output_dir: st
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the ledger's unfinished loads to the stored monthly summary, and return the summary."""
-    summary = MonthlySummary(spark, f"{output_dir or new_folder(spark, 'summary')}/monthly_summary")
+    folder = _output_folder(spark, data_dir, output_dir, "summary")
+    summary = MonthlySummary(spark, f"{folder}/monthly_summary")
     summary.refresh(Star.from_parquet(spark, data_dir).ledger)
     return as_doubles(summary.read())
 
 
 def merge_contract_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge amendments, renewals and withdrawals into the stored contracts, which the first run creates."""
-    register = contract_upkeep.ContractRegister(spark, f"{output_dir or new_folder(spark, 'contracts')}/contracts")
+    folder = _output_folder(spark, data_dir, output_dir, "contracts")
+    register = contract_upkeep.ContractRegister(spark, f"{folder}/contracts")
     if not register.exists():
         register.create(read_table(spark, data_dir, schemas.CONTRACTS))
     register.merge(read_table(spark, data_dir, schemas.CONTRACT_UPDATES))
@@ -161,10 +164,18 @@ def merge_contract_updates(spark: SparkSession, data_dir: str, output_dir: str |
 
 def contract_term_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every version of each contract's terms with the time during which it was on record."""
+    folder = _output_folder(spark, data_dir, output_dir, "contracts")
     history = contract_upkeep.term_history(
         read_table(spark, data_dir, schemas.CONTRACTS), read_table(spark, data_dir, schemas.CONTRACT_UPDATES)
     )
-    return as_doubles(save(history, f"{output_dir or new_folder(spark, 'contracts')}/contract_history"))
+    return as_doubles(save(history, f"{folder}/contract_history"))
+
+
+def _output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, purpose: str) -> str:
+    """Where a job writes. Spark clears a table before it reads the job's input, so that must be elsewhere."""
+    if output_dir and files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
+        raise ValueError(f"Writing to {output_dir} would replace the input tables. Choose another output_dir.")
+    return output_dir or new_folder(spark, purpose)
 
 
 def _file_current_orders(star: Star, data_dir: str, folder: str) -> DataFrame:

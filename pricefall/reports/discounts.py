@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
-from pricefall.functions.calendar import YEAR
+from pricefall.functions.calendar import QUARTER, YEAR
 from pricefall.functions.exact import percent, ratio
 from pricefall.functions.measures import MEAN_DISCOUNT, MEAN_MARGIN
 from pricefall.functions.ratings import DiscountRanges, discount_band, discount_ceiling, discount_floor
 from pricefall.operators.contracts import latest_contracts
 from pricefall.operators.dedupe import unique_sales
+from pricefall.operators.histograms import cumulative_histogram, percentile
 from pricefall.operators.tallies import tally, tally_columns, with_total
 
 
@@ -33,6 +34,24 @@ def discount_distribution(ledger: DataFrame, edges: Sequence[int] = policy.DISCO
     )
 
 
+def discount_percentiles(ledger: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+    """The spread of discounts per quarter and tier, which shows the tail drifting past the allowed range.
+
+    There are so few different discounts that their exact histogram is smaller than a quantile sketch would be.
+    """
+    keys = ["year", "quarter", "distributor_tier"]
+    rated = ledger.where("discount_pct IS NOT NULL").selectExpr(YEAR, QUARTER, "distributor_tier", "discount_pct")
+    return (
+        cumulative_histogram(rated, keys, "discount_pct")
+        .groupBy(keys)
+        .agg(
+            F.expr("sum(txn_count) AS txn_count"),
+            *(percentile("discount_pct", share).alias(f"p{share}") for share in percents),
+            F.expr("max(discount_pct) AS max_discount"),
+        )
+    )
+
+
 def discount_compliance(
     ledger: DataFrame, contracts: DataFrame, ranges: DiscountRanges = policy.TIER_DISCOUNT_RANGES
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
@@ -15,7 +15,8 @@ from pricefall.functions.labels import signed_percent
 from pricefall.functions.measures import MEAN_DISCOUNT, MEAN_LIST_PRICE, MEAN_MARGIN, MEAN_NET_PRICE
 from pricefall.functions.ratings import price_action, price_position
 from pricefall.operators.benchmarks import COMPETITOR_PRICE, SEGMENT, competitor_gap, with_benchmark
-from pricefall.operators.dedupe import in_key_order, largest_first, top_per, unique_sales
+from pricefall.operators.dedupe import in_key_order, largest_first, top, unique_sales
+from pricefall.operators.histograms import cumulative_histogram, percentile, reaches
 from pricefall.operators.tallies import tally
 
 PRODUCT_GROUP = ("family", *SEGMENT)
@@ -111,7 +112,7 @@ def price_opportunities(ledger: DataFrame, products: DataFrame, competitors: Dat
 def top_price_actions(ledger: DataFrame, products: DataFrame, competitors: DataFrame, limit: int = 10) -> DataFrame:
     """The products on which a 2% increase is worth most, each with its price action."""
     by_gain = largest_first("est_2pct_increase", *PRODUCT_AS_SOLD)
-    return top_per(product_positions(ledger, products, competitors), [], by_gain, limit).select(
+    return top(product_positions(ledger, products, competitors), by_gain, limit).select(
         "position",
         *PRODUCT_AS_SOLD,
         "avg_net",
@@ -140,25 +141,21 @@ def price_increase_scenarios(
 def product_price_bands(ledger: DataFrame) -> DataFrame:
     """How widely each product's net price varied in a year, and what the sales under its median gave away.
 
-    A sale counts once; returns and free goods are left out. The percentiles are exact. They are read from
-    a histogram with one row per price, so a best seller's sales are never sorted in one task.
+    A sale counts once; returns and free goods are left out.
     """
     paid = ledger.where("total_lenses > 0 AND net_price_per_lens > 0")
     sales = unique_sales(paid, YEAR, "product_id", "net_price_per_lens AS price", "total_lenses")
-    product = Window.partitionBy("year", "product_id").orderBy("price")
-    histogram = tally(sales, "year", "product_id", "price").withColumns(
-        {
-            "up_to": F.sum("txn_count").over(product.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "sales": F.sum("txn_count").over(product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    bands = histogram.groupBy("year", "product_id").agg(
-        F.expr("sum(txn_count) AS txn_count"),
-        F.expr("min(price) FILTER (WHERE 10 * up_to >= sales) AS p10_price"),
-        F.expr("min(price) FILTER (WHERE 2 * up_to >= sales) AS median_price"),
-        F.expr("min(price) FILTER (WHERE 10 * up_to >= 9 * sales) AS p90_price"),
-        F.expr("sum(total_lenses) FILTER (WHERE 2 * up_to < sales) AS cheaper_lenses"),
-        F.expr("sum(price * total_lenses) FILTER (WHERE 2 * up_to < sales) AS cheaper_value"),
+    bands = (
+        cumulative_histogram(sales, ["year", "product_id"], "price")
+        .groupBy("year", "product_id")
+        .agg(
+            F.expr("sum(txn_count) AS txn_count"),
+            percentile("price", 10).alias("p10_price"),
+            percentile("price", 50).alias("median_price"),
+            percentile("price", 90).alias("p90_price"),
+            F.expr(f"sum(total_lenses) FILTER (WHERE NOT {reaches(50)}) AS cheaper_lenses"),
+            F.expr(f"sum(price * total_lenses) FILTER (WHERE NOT {reaches(50)}) AS cheaper_value"),
+        )
     )
     return bands.withColumns(
         {

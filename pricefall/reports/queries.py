@@ -339,9 +339,9 @@ def number_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_discount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the discount per quarter and tier."""
+    """Percentiles of the discount per quarter and tier, read from a histogram."""
     star = Star.from_parquet(spark, data_dir)
-    return as_doubles(sketches.discount_percentiles(star.ledger))
+    return as_doubles(discounts.discount_percentiles(star.ledger))
 
 
 def frequent_distributor_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefall.functions.calendar import QUARTER, YEAR
-
 # Sketches are merged in this many groups first, so that no single task takes one from every input split.
 _MERGE_GROUPS = 256
 
@@ -39,30 +36,6 @@ def distributor_reach(monthly_sketches: DataFrame) -> DataFrame:
     )
 
 
-def discount_percentiles(
-    ledger: DataFrame, percentiles: Sequence[int] = (10, 50, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """The spread of discounts per quarter and tier. A percentile's rank is off by at most 1 / ``accuracy``."""
-    fractions = ", ".join(str(percentile / 100) for percentile in percentiles)
-    return (
-        ledger.where("discount_pct IS NOT NULL")
-        .groupBy(F.expr(YEAR), F.expr(QUARTER), "distributor_tier")
-        .agg(
-            F.expr("count(*) AS txn_count"),
-            F.expr(f"percentile_approx(double(discount_pct), array({fractions}), {accuracy}) AS estimates"),
-            F.expr("max(discount_pct) AS max_discount"),
-        )
-        .selectExpr(
-            "year",
-            "quarter",
-            "distributor_tier",
-            "txn_count",
-            *(f"estimates[{place}] AS p{percentile}" for place, percentile in enumerate(percentiles)),
-            "max_discount",
-        )
-    )
-
-
 def frequent_distributor_products(ledger: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The distributor and product pairs that recur most, as candidates for a negotiated price.
 

@@ -50,6 +50,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, so that two spellings of it compare equal."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

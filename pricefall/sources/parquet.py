@@ -6,7 +6,6 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -44,7 +43,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +89,11 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table anew from rows that come from elsewhere."""
         _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self.path)
+        files.write_note(self.spark, f"{self.path}/_merge/created")
+
+    def was_created(self) -> bool:
+        """Whether :meth:`overwrite` ran to its end."""
+        return files.exists(self.spark, f"{self.path}/_merge/created")
 
     def replace(self, partitions: Sequence[Partition], rows: DataFrame, step: str | None = None) -> None:
         """Make ``rows``, which may be read from this table, the content of ``partitions``.
@@ -97,18 +102,15 @@ class PartitionedTable:
         """
         if self._unfinished_change():
             raise RuntimeError(f"The last change to {self.path} was interrupted. Call recover() and read it again.")
-        step = step or uuid4().hex
         if partitions:
             _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self._staged)
-            files.write_note(self.spark, self._staged_note, json.dumps({"step": step, "partitions": partitions}))
-            self._copy_in(partitions)
-        self._record(step)
+            files.write_note(self.spark, self._pending_note, json.dumps({"partitions": partitions, "step": step}))
+            self._copy_in(partitions, step)
 
     def recover(self) -> None:
         """Finish a change that was fully written aside but not copied in. Call it before planning the next."""
         if change := self._unfinished_change():
-            self._copy_in(change["partitions"])
-            self._record(change["step"])
+            self._copy_in(**change)
 
     def finished_steps(self) -> set[str]:
         """The names of the changes that the table holds."""
@@ -119,8 +121,8 @@ class PartitionedTable:
         return f"{self.path}/_merge/staged"
 
     @property
-    def _staged_note(self) -> str:
-        return f"{self._staged}/_complete"
+    def _pending_note(self) -> str:
+        return f"{self.path}/_merge/pending"
 
     @property
     def _steps(self) -> str:
@@ -130,23 +132,22 @@ class PartitionedTable:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
 
     def _unfinished_change(self) -> dict | None:
-        note = files.read_note(self.spark, self._staged_note)
-        change = json.loads(note) if note else None
-        return change if change and not files.exists(self.spark, f"{self._steps}/{change['step']}") else None
+        note = files.read_note(self.spark, self._pending_note)
+        return json.loads(note) if note else None
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.to(self.schema).hint("rebalance", *self.partition_by)
 
-    def _copy_in(self, partitions: Sequence[Partition]) -> None:
+    def _copy_in(self, partitions: Sequence[Partition], step: str | None) -> None:
         save_partitions(read_folder(self.spark, self._staged, self.schema), self.path, self.partition_by)
         for folder in map(self._folder, partitions):
             left_without_rows = not files.exists(self.spark, f"{self._staged}/{folder}")
             if left_without_rows and files.exists(self.spark, f"{self.path}/{folder}"):
                 save(no_rows(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
-
-    def _record(self, step: str) -> None:
-        files.write_note(self.spark, f"{self._steps}/{step}")
+        if step:
+            files.write_note(self.spark, f"{self._steps}/{step}")
+        files.write_note(self.spark, self._pending_note, "")
 
 
 def _overwriting(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:

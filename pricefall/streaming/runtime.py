@@ -67,9 +67,10 @@ def replay(spark: SparkSession, path: str, schema: StructType, landing: str, bat
     table = spark.read.schema(schema).parquet(path)
     file_count = len(table.inputFiles())
     if file_count < max(batches, 2):
-        if not files.exists(spark, f"{landing}/_SUCCESS"):
+        if not files.exists(spark, f"{landing}/_complete"):
             rows_per_file = min(ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="overwrite")
+            files.write_note(spark, f"{landing}/_complete")
         path, file_count = landing, len(spark.read.schema(schema).parquet(landing).inputFiles())
     return watch(spark, path, schema, min(max(ceil(file_count / batches), 1), _MAX_FILES_PER_BATCH))
 

@@ -37,6 +37,13 @@ def test_a_feed_with_wrong_columns_is_refused_with_all_reasons(spark, tmp_path):
         queries.validate_order_lines(spark, str(tmp_path))
 
 
+def test_a_job_refuses_to_write_over_its_input(spark, tmp_path):
+    data_dir = write_example(tmp_path, fact_transactions=[sale(1)])
+    with pytest.raises(ValueError, match="would replace the input"):
+        queries.compact_ledger(spark, data_dir, f"file://{data_dir}/.")
+    assert Star.from_parquet(spark, data_dir).ledger.count() == 1
+
+
 def test_validation_files_each_revision_once_under_its_outcome(spark, tmp_path):
     orders = [order(1), order(1), order(2), order(2, 2, discount_pct=15), order(3, quantity_boxes=0)]
     queries.validate_order_lines(spark, write_example(tmp_path / "in", order_lines=orders), str(tmp_path))

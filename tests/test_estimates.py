@@ -1,12 +1,11 @@
 """Sketches, samples and intervals against exact counts."""
 
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from math import sqrt
 
 import pytest
 
-from pricefall import Star
+from pricefall import Star, catalog
 from pricefall.reports import audits, queries, sketches
 from pricefall.sources import schemas
 from tests.support.compare import run_sql
@@ -18,8 +17,8 @@ def ledger_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def exactly(sql, data_dir):
-    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+def exactly(query, name, data_dir):
+    return [tuple(row.values()) for row in run_sql(catalog.plain_sql(query, name), data_dir).to_pylist()]
 
 
 def paid_by_promotion(data_dir):
@@ -34,47 +33,16 @@ def test_reach_from_the_stored_sketches_is_within_five_percent(spark, ledger_dir
     queries.approx_distributor_reach(spark, ledger_dir, str(tmp_path))
     reach = sketches.distributor_reach(spark.read.parquet(f"{tmp_path}/monthly_reach"))
     estimates = {(row.family, row.period): row for row in reach.collect()}
-    truth = exactly(
-        """
-        SELECT family, period, count(*), count(DISTINCT distributor_id)
-        FROM (
-            SELECT *, unnest([strftime(day, '%Y-%m'), year(day) || '-Q' || quarter(day), year(day)::TEXT]) AS period
-            FROM (SELECT family, distributor_id, transaction_date AS day FROM fact_transactions)
-        )
-        WHERE distributor_id IS NOT NULL
-        GROUP BY 1, 2
-        """,
-        ledger_dir,
-    )
+    truth = exactly(queries.approx_distributor_reach, "exact_distributor_reach", ledger_dir)
     assert len(estimates) == len(truth)
     for family, period, rows, distributors in truth:
         assert estimates[family, period].txn_count == rows
         assert estimates[family, period].distributors == pytest.approx(distributors, rel=0.05, abs=2)
 
 
-def test_percentiles_are_real_discounts_near_their_rank(spark, ledger_dir):
-    estimates = {row[:3]: row for row in queries.approx_discount_percentiles(spark, ledger_dir).collect()}
-    truth = exactly(
-        """
-        SELECT
-            year(transaction_date), quarter(transaction_date), distributor_tier, list_sort(list(discount_pct::DOUBLE))
-        FROM fact_transactions WHERE discount_pct IS NOT NULL GROUP BY 1, 2, 3
-        """,
-        ledger_dir,
-    )
-    assert len(estimates) == len(truth)
-    for *group, discounts in truth:
-        row, size = estimates[tuple(group)], len(discounts)
-        assert (row.txn_count, row.max_discount) == (size, discounts[-1])
-        for percentile in (10, 50, 90, 99):
-            value = row[f"p{percentile}"]
-            ranks = range(bisect_left(discounts, value) + 1, bisect_right(discounts, value) + 1)
-            assert min(abs(rank - size * percentile / 100) for rank in ranks) <= size / 1000 + 1
-
-
 def test_all_frequent_pairs_are_found_and_no_rare_ones(spark, ledger_dir):
-    pairs = "SELECT distributor_id, product_id, count(*) FROM fact_transactions GROUP BY ALL"
-    counts = {(buyer, product): rows for buyer, product, rows in exactly(pairs, ledger_dir) if buyer}
+    pairs = exactly(queries.frequent_distributor_products, "distributor_product_counts", ledger_dir)
+    counts = {(buyer, product): rows for buyer, product, rows in pairs}
     total = sum(counts.values())
     reported = {row[:2]: row for row in queries.frequent_distributor_products(spark, ledger_dir).collect()}
     assert {pair for pair, rows in counts.items() if 1000 * rows >= total} <= set(reported) != set()

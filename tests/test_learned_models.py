@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricefall import Star
+from pricefall import Star, catalog
 from pricefall.models import queries
 from pricefall.models.forecast import family_demand_forecast
 from pricefall.models.optimizer import choose_prices
@@ -17,61 +17,19 @@ from tests.support.compare import assert_same_table, run_sql
 from tests.support.example import write_example
 from tests.support.tables import frame, keyed, sale
 
-PROMOTED_SALES = """
-    SELECT transaction_id, arg_min(promo_id, priority) AS promo_id, rebate_amount > 0 AS redeemed
-    FROM fact_transactions
-    JOIN dim_promotions ON list_contains(eligible_families, family) AND transaction_date BETWEEN start_date AND end_date
-    WHERE year(transaction_date) >= 2025
-    GROUP BY 1, 3
-"""
-
-TIER_BASELINES = """
-    SELECT transaction_id, discount_pct::DOUBLE AS discount_pct, coalesce(
-        avg(earlier) OVER (PARTITION BY distributor_tier), avg(earlier) OVER ()
-    ) AS tier_baseline
-    FROM (SELECT DISTINCT *, if(year(transaction_date) < 2025, discount_pct, NULL) AS earlier FROM fact_transactions)
-    WHERE discount_pct >= 0 AND discount_pct < 1
-    QUALIFY earlier IS NULL
-"""
-
-MONTHLY_VOLUMES = """
-    SELECT
-        family, month_start,
-        sum(if(date_trunc('month', transaction_date) = month_start, total_lenses, 0))::BIGINT AS actual_lenses,
-        sum(if(year(transaction_date) = 2024, total_lenses, 0)) / 12 AS baseline_lenses
-    FROM (
-        SELECT *, make_date(2025, unnest(range(1, 13)), 1) AS month_start
-        FROM (SELECT DISTINCT transaction_id, transaction_date, family, total_lenses FROM fact_transactions)
-    )
-    WHERE family IS NOT NULL
-    GROUP BY 1, 2
-    HAVING min(year(transaction_date)) < 2025
-"""
-
-BUYING_PROFILES = """
-    SELECT
-        distributor_id,
-        count(*) AS txn_count,
-        count(*) FILTER (replacement = 'Daily') / count(*) AS daily_share,
-        count(*) FILTER (lens_type = 'Sphere') / count(*) AS sphere_share,
-        coalesce(avg(discount_pct), 0) AS avg_discount
-    FROM (SELECT DISTINCT * FROM fact_transactions WHERE distributor_id IS NOT NULL)
-    GROUP BY 1
-"""
-
 
 @pytest.mark.parametrize(
     ("query", "known_columns", "plausible"),
     [
-        (queries.redemption_propensity, PROMOTED_SALES, "probability BETWEEN 0 AND 1 AND expected_rebate >= 0"),
-        (queries.expected_discount_model, TIER_BASELINES, "expected_discount BETWEEN 0 AND 1"),
-        (queries.family_demand_forecast, MONTHLY_VOLUMES, "forecast_lenses BETWEEN 0 AND 1e12"),
-        (queries.distributor_segments, BUYING_PROFILES, "segment BETWEEN 1 AND 4"),
+        (queries.redemption_propensity, "promoted_sales", "probability BETWEEN 0 AND 1 AND expected_rebate >= 0"),
+        (queries.expected_discount_model, "tier_baselines", "expected_discount BETWEEN 0 AND 1"),
+        (queries.family_demand_forecast, "monthly_volumes", "forecast_lenses BETWEEN 0 AND 1e12"),
+        (queries.distributor_segments, "buying_profiles", "segment BETWEEN 1 AND 4"),
     ],
     ids=["redemption", "discount", "forecast", "segments"],
 )
 def test_every_subject_gets_a_plausible_prediction(spark, data_dir, query, known_columns, plausible):
-    result, expected = query(spark, data_dir), run_sql(known_columns, data_dir)
+    result, expected = query(spark, data_dir), run_sql(catalog.plain_sql(query, known_columns), data_dir)
     assert_same_table(result.where(plausible).select(expected.column_names).toArrow(), expected)
 
 
