@@ -12,9 +12,9 @@ SELECT
     count(*) FILTER (discount_pct BETWEEN low AND high) AS within_range,
     count(*) FILTER (discount_pct > high) AS above_range,
     count(*) FILTER (discount_pct IS NULL OR low IS NULL) AS unrated,
-    avg(discount_pct) AS avg_discount,
+    sum(discount_pct) / count(discount_pct) AS avg_discount,
     agreed::DOUBLE AS contracted_discount,
-    avg(discount_pct) - agreed AS discount_gap
+    sum(discount_pct - agreed) / count(discount_pct) AS discount_gap
 FROM fact_transactions
 LEFT JOIN ranges USING (distributor_tier)
 LEFT JOIN latest USING (distributor_id)

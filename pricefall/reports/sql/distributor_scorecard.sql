@@ -6,8 +6,8 @@ SELECT
     distributor_name, distributor_tier,
     sum(net_revenue)::DOUBLE AS net_revenue,
     sum(total_lenses)::BIGINT AS volume,
-    avg(discount_pct) AS avg_discount,
-    avg(margin_pct) AS avg_margin,
+    sum(discount_pct) / count(discount_pct) AS avg_discount,
+    sum(margin_pct) / count(margin_pct) AS avg_margin,
     count(*) AS txn_count,
     100 * sum(net_revenue) / (SELECT revenue FROM portfolio) AS revenue_share,
     sum(net_revenue) / nullif(sum(total_lenses), 0) AS asp,

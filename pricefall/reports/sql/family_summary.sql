@@ -7,10 +7,10 @@ SELECT
     family, lens_type, replacement,
     sum(net_revenue)::DOUBLE AS net_revenue,
     sum(total_lenses)::BIGINT AS volume,
-    avg(list_price_per_lens) AS avg_list,
-    avg(net_price_per_lens) AS avg_net,
-    avg(discount_pct) AS avg_discount,
-    avg(margin_pct) AS avg_margin,
+    sum(list_price_per_lens) / count(list_price_per_lens) AS avg_list,
+    sum(net_price_per_lens) / count(net_price_per_lens) AS avg_net,
+    sum(discount_pct) / count(discount_pct) AS avg_discount,
+    sum(margin_pct) / count(margin_pct) AS avg_margin,
     rival_prices / rivals AS competitor_avg,
     CASE
         WHEN sum(net_price_per_lens) * rivals < 0.97 * rival_prices * count(*) THEN 'Below Market'

@@ -10,7 +10,7 @@ SELECT
     quarter(q.opens)::INT AS quarter,
     q.revenue::DOUBLE AS net_revenue,
     p.revenue::DOUBLE AS prior_revenue,
-    greatest(coalesce(q.revenue - 1.10 * p.revenue, 0), 0)::DOUBLE AS excess_revenue,
-    excess_revenue / 100 AS rebate
+    greatest(q.revenue - 1.10 * p.revenue, 0)::DOUBLE AS excess_revenue,
+    (0.01 * greatest(q.revenue - 1.10 * p.revenue, 0))::DOUBLE AS rebate
 FROM quarters q
 LEFT JOIN quarters p ON p.distributor_id = q.distributor_id AND p.opens + INTERVAL 3 MONTH = q.opens

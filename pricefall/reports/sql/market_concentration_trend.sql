@@ -11,9 +11,12 @@ SELECT
     year, quarter, region, family,
     count(*) AS distributors,
     sum(revenue)::DOUBLE AS net_revenue,
-    sum(share * share)::DECIMAL(38, 10)::DOUBLE AS hhi,
-    if(hhi > 2500, 'HIGHLY CONCENTRATED', if(hhi > 1500, 'MODERATELY CONCENTRATED', 'COMPETITIVE'))
-        AS concentration_level,
+    sum(share * share) AS hhi,
+    CASE
+        WHEN round(hhi, 9) > 2500 THEN 'HIGHLY CONCENTRATED'
+        WHEN round(hhi, 9) > 1500 THEN 'MODERATELY CONCENTRATED'
+        ELSE 'COMPETITIVE'
+    END AS concentration_level,
     first(distributor_id ORDER BY revenue DESC, distributor_id) AS top_distributor_id,
     max(share) AS top_share_pct
 FROM (SELECT *, 100 * revenue / sum(revenue) OVER (PARTITION BY year, quarter, region, family) AS share FROM members)

@@ -7,6 +7,6 @@ SELECT
     year, product_id, increase_pct,
     revenue::DOUBLE AS net_revenue,
     lenses::BIGINT AS volume,
-    revenue * increase_pct / 100 AS extra_revenue,
-    (revenue + extra_revenue) / nullif(lenses, 0) AS new_asp
+    (revenue * increase_pct * 0.01)::DOUBLE AS extra_revenue,
+    revenue * (1 + increase_pct * 0.01) / nullif(lenses, 0) AS new_asp
 FROM (SELECT *, unnest([2, 3, 5]) AS increase_pct FROM products)

@@ -1,10 +1,12 @@
 WITH rivals AS (
-    SELECT lens_type, replacement, avg(est_wholesale_price) AS competitor_avg FROM dim_competitors GROUP BY ALL
+    SELECT lens_type, replacement, sum(est_wholesale_price) / count(est_wholesale_price) AS competitor_avg
+    FROM dim_competitors
+    GROUP BY ALL
 )
 SELECT
     product_name, family, lens_type, replacement,
-    avg(net_price_per_lens) AS avg_net,
-    avg(margin_pct) AS avg_margin,
+    sum(net_price_per_lens) / count(net_price_per_lens) AS avg_net,
+    sum(margin_pct) / count(margin_pct) AS avg_margin,
     sum(total_lenses)::BIGINT AS volume,
     sum(net_revenue)::DOUBLE AS net_revenue,
     competitor_avg,

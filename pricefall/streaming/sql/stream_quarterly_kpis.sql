@@ -8,7 +8,7 @@ SELECT
     sum(net_revenue)::DOUBLE AS net_revenue,
     sum(rebate_amount)::DOUBLE AS rebate_spend,
     sum(net_revenue) / nullif(sum(total_lenses), 0) AS asp,
-    avg(discount_pct) AS avg_discount,
-    avg(margin_pct) AS avg_margin
+    sum(discount_pct) / count(discount_pct) AS avg_discount,
+    sum(margin_pct) / count(margin_pct) AS avg_margin
 FROM (SELECT DISTINCT * FROM fact_transactions)
 GROUP BY 1, 2, 3

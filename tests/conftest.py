@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricefall import build_session
+from pricefall.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support.awkward import write_awkward_business
 from tests.support.tables import write_folder
 
@@ -19,10 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

@@ -32,15 +32,19 @@ def doubled(table, partitions):
     return table.read(partitions).selectExpr("text || text AS text", "year", "month")
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+def cluster_session(**settings):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
     written = materialize(spark.range(3)).inputFiles()
-    assert written and all(spark.conf.get("spark.checkpoint.dir") in file for file in written)
+    assert written and all(shared_folder(spark).removeprefix("file:") in file for file in written)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_its_shared_folder():
+    assert shared_folder(cluster_session(**{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster_session())
 
 
 def test_settings_are_given_back(spark):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricefall import Star
+from pricefall.session import configured
 from pricefall.sources import parquet, schemas
 from pricefall.streaming import ledger_streams, order_streams, queries, runtime
 from tests.support.compare import assert_matches_sql
@@ -14,6 +15,12 @@ from tests.support.faults import stopping_at
 from tests.support.tables import arrow_table, data_files, keyed, order, read_rows, sale
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """A folder in which a test lets rows arrive, one file at a time."""
 
@@ -22,8 +29,9 @@ class Inbox:
         folder.mkdir()
 
     def deliver(self, *records):
-        name = f"part-{len(data_files(self.folder))}.parquet"
-        pq.write_table(arrow_table(self.table, records), self.folder / name)
+        hidden = self.folder / "_arriving"
+        pq.write_table(arrow_table(self.table, records), hidden)
+        hidden.rename(self.folder / f"part-{len(data_files(self.folder))}.parquet")
         return runtime.watch(self.spark, str(self.folder), self.table.schema)
 
 
@@ -71,6 +79,21 @@ def test_a_repeat_in_a_later_run_is_neither_priced_nor_quarantined_again(spark,
     assert quarantine.select("transaction_id", "status").collect() == [("2", "bad_quantity")]
 
 
+def test_a_live_stream_alerts_with_each_batch_and_sees_changed_tiers(spark, tmp_path):
+    star = Star.from_parquet(spark, write_example(tmp_path / "dimensions"))
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+    arrivals = inbox.deliver(order(1, discount_pct="0.18"), order(2, discount_pct="0.1801"))
+    stream = order_streams.raise_discount_alerts(arrivals, star, str(tmp_path), trigger={"processingTime": "0 seconds"})
+    try:
+        stream.queries[0].processAllAvailable()
+        write_example(tmp_path / "dimensions", dim_distributors=[("D1", "North", "Tier 3")])
+        inbox.deliver(order(3, discount_pct="0.18"))
+        stream.queries[0].processAllAvailable()
+    finally:
+        stream.stop()
+    assert keyed(spark.read.parquet(f"{tmp_path}/alerts"), "transaction_id", "batch") == {"2": 0, "3": 1}
+
+
 def test_the_order_book_follows_moves_and_ignores_late_old_revisions(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
 
