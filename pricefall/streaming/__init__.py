@@ -1,5 +1,5 @@
 """Structured Streaming jobs on the order feed and the ledger.
 
 Their results do not depend on batch boundaries, arrival order or restarts. No row is ever too late, so they
-use no watermark: Spark's state store remembers what was seen, and every write can be repeated safely.
+use no watermark: the state store and running summaries remember what was seen, and every write can be repeated.
 """

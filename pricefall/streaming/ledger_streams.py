@@ -1,27 +1,35 @@
 """Streams on the ledger: quarterly and weekly figures, campaign spend and lapsed distributors.
 
-Each job keeps its tables and its checkpoint under ``folder``. The running sums live in the state store, and
-the table that is derived from them is written anew after every batch.
+Each job keeps its tables and its checkpoint under ``folder``. It folds every batch into a running summary,
+so no sale is read twice, and derives the table ``figures`` from that summary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefall.functions.calendar import POSTED_DATE, QUARTER, WEEK_START, YEAR
-from pricefall.functions.exact import money_sum, ratio
+from pricefall.functions.exact import ratio
 from pricefall.functions.measures import ASP, IS_REBATED, MEAN_DISCOUNT, MEAN_MARGIN, REALIZATION
 from pricefall.functions.ratings import roi_status
 from pricefall.operators.tallies import tally
 from pricefall.sources.parquet import no_rows, read_folder, save
 from pricefall.sources.schemas import LEDGER
 from pricefall.sources.star import Star
-from pricefall.streaming.runtime import UNTIL_CAUGHT_UP, RunningStream, Trigger, append_batch, start
+from pricefall.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    RunningStream,
+    Trigger,
+    append_batch,
+    computed,
+    first_arrivals,
+    fold_batch,
+    start,
+)
 
 _SALE = ("transaction_id", "transaction_date")
 
@@ -33,15 +41,49 @@ WEEKLY_INPUT = LEDGER.pick(*_SALE, "family", "total_lenses", "gross_revenue", "n
 SPEND_INPUT = LEDGER.pick(*_SALE, "rebate_promo_id", "net_revenue", "rebate_amount")
 ACTIVITY_INPUT = LEDGER.pick("distributor_id", "transaction_date", "total_lenses")
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class RunningFigures:
+    """A table under ``folder``, with how to summarise a batch, combine summaries and present the result."""
+
+    folder: str
+    summarize: Step
+    combine: Step
+    present: Step
+
+    @classmethod
+    def of_tallies(cls, folder: str, keys: Sequence[str], present: Step) -> RunningFigures:
+        """Figures that are presented from the running tallies per key."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return tally(rows, *keys)
+
+        return cls(folder, add_up, add_up, present)
+
+    def update(self, batch: DataFrame, number: int) -> None:
+        """Take a batch in. Doing it again with the same number changes nothing."""
+        summary = fold_batch(self.summarize(batch), self.combine, f"{self.folder}/summary", number)
+        save(self.present(summary), f"{self.folder}/figures")
+
+    def follow(
+        self, stream: DataFrame, trigger: Trigger, write: Callable[[DataFrame, int], None] | None = None
+    ) -> RunningStream:
+        """Start updating from a stream, or start a ``write`` that does so along with other work."""
+        spark = stream.sparkSession
+        schema = self.present(self.summarize(no_rows(spark, stream.schema))).schema
+        query = start(stream, write or self.update, self.folder, trigger)
+        return RunningStream(query, lambda: read_folder(spark, f"{self.folder}/figures", schema))
+
 
 def keep_quarterly_kpis(ledger: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningStream:
-    """Keep the pricing figures per quarter and distributor tier in ``figures``. A sale counts once."""
+    """Keep the pricing figures per quarter and distributor tier. A sale counts once."""
+    keys = ("year", "quarter", "distributor_tier")
 
     def present(tallies: DataFrame) -> DataFrame:
         return tallies.select(
-            "year",
-            "quarter",
-            "distributor_tier",
+            *keys,
             F.expr("txn_count AS transactions"),
             F.expr("rebated_count AS rebated_sales"),
             "total_lenses",
@@ -52,35 +94,26 @@ def keep_quarterly_kpis(ledger: DataFrame, folder: str, trigger: Trigger = UNTIL
             MEAN_MARGIN.value().alias("avg_margin"),
         )
 
-    sales = _first_arrivals(ledger, QUARTERLY_INPUT.names)
-    return _keep_figures(tally(sales, YEAR, QUARTER, "distributor_tier"), present, folder, trigger)
+    sales = first_arrivals(ledger.select(QUARTERLY_INPUT.names)).selectExpr("*", YEAR, QUARTER)
+    return RunningFigures.of_tallies(folder, keys, present).follow(sales, trigger)
 
 
 def keep_weekly_realization(
     ledger: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, grace_days: int = 14
 ) -> RunningStream:
-    """Keep each family's weekly price figures in ``figures``, closed ``grace_days`` after the week's Sunday.
+    """Keep each family's weekly price figures, closed ``grace_days`` after the week's Sunday. A sale counts once.
 
     Sales booked later do not change the closed figures. They are counted beside them and listed in
     ``late_sales``. Lateness is judged by ``posted_at``, not by when a row happens to be read.
     """
-    dated = ledger.selectExpr(
-        *WEEKLY_INPUT.names, WEEK_START, f"{POSTED_DATE} >= date_add(week_start, {7 + grace_days}) AS is_late"
-    )
-    sums = (
-        _first_arrivals(dated, dated.columns)
-        .groupBy("week_start", "family")
-        .agg(
-            F.expr("count_if(NOT is_late) AS txn_count"),
-            F.expr("sum(if(is_late, 0, total_lenses)) AS total_lenses"),
-            F.expr(money_sum("if(is_late, 0, net_revenue)")).alias("net_revenue"),
-            F.expr(money_sum("if(is_late, 0, gross_revenue)")).alias("gross_revenue"),
-            F.expr("count_if(is_late) AS late_count"),
-            F.expr(money_sum("if(is_late, net_revenue, 0)")).alias("late_revenue"),
-        )
-    )
 
-    def present(weeks: DataFrame) -> DataFrame:
+    def present(tallies: DataFrame) -> DataFrame:
+        in_time = ("txn_count", "total_lenses", "net_revenue", "gross_revenue")
+        weeks = tallies.groupBy("week_start", "family").agg(
+            *(F.expr(f"sum(if(is_late, 0, {name})) AS {name}") for name in in_time),
+            F.expr("sum(if(is_late, txn_count, 0)) AS late_count"),
+            F.expr("sum(if(is_late, net_revenue, 0)) AS late_revenue"),
+        )
         return weeks.select(
             "week_start",
             "family",
@@ -93,21 +126,24 @@ def keep_weekly_realization(
             "late_revenue",
         )
 
-    def list_late(sales: DataFrame, number: int) -> None:
-        append_batch(sales, f"{folder}/late_sales", number)
+    figures = RunningFigures.of_tallies(folder, ("week_start", "family", "is_late"), present)
 
-    figures = _keep_figures(sums, present, folder, trigger)
-    late = _first_arrivals(dated.where("is_late"), [*WEEKLY_INPUT.names, "week_start"])
-    listing = start(late, "append", list_late, f"{folder}/late_sales_checkpoint", trigger)
-    return replace(figures, queries=[*figures.queries, listing])
+    def write(batch: DataFrame, number: int) -> None:
+        with computed(batch) as arrived:
+            append_batch(arrived.where("is_late").drop("is_late"), f"{folder}/late_sales", number)
+            figures.update(arrived, number)
+
+    is_late = f"{POSTED_DATE} >= date_add(week_start, {7 + grace_days}) AS is_late"
+    sales = first_arrivals(ledger.select(WEEKLY_INPUT.names)).selectExpr("*", WEEK_START, is_late)
+    return figures.follow(sales, trigger, write)
 
 
 def keep_promotion_spend(
     ledger: DataFrame, star: Star, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> RunningStream:
-    """Keep each listed promotion's daily and cumulative spend and return in ``figures``. A sale counts once.
+    """Keep each listed promotion's daily and cumulative spend and return. A sale counts once.
 
-    The state holds daily sums only. Accumulating them on the way out lets a late sale correct all later days.
+    The summary holds daily sums only. Accumulating them on the way out lets a late sale correct all later days.
     """
     to_date = Window.partitionBy("promo_id").orderBy("transaction_date")
     roi_to_date = ratio("revenue_to_date", "spend_to_date")
@@ -126,51 +162,52 @@ def keep_promotion_spend(
             .withColumns({"roi_to_date": roi_to_date.value(), "status": roi_status(roi_to_date)})
         )
 
-    paid = _first_arrivals(ledger.where(f"{IS_REBATED} AND rebate_promo_id IS NOT NULL"), SPEND_INPUT.names)
-    return _keep_figures(tally(paid, "rebate_promo_id AS promo_id", "transaction_date"), present, folder, trigger)
+    paid = ledger.where(f"{IS_REBATED} AND rebate_promo_id IS NOT NULL").select(SPEND_INPUT.names)
+    sales = first_arrivals(paid).withColumnRenamed("rebate_promo_id", "promo_id")
+    return RunningFigures.of_tallies(folder, ("promo_id", "transaction_date"), present).follow(sales, trigger)
 
 
 def keep_lapsed_distributors(
     ledger: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, silent_days: int = 90
 ) -> RunningStream:
-    """Keep in ``figures`` every silence of more than ``silent_days`` after a distributor's purchase.
+    """Keep a list of every silence of more than ``silent_days`` after a distributor's purchase.
 
-    A silence that still lasts has no ``next_sale_date`` and runs to the ledger's latest date. No such silence
-    fits inside a block of ``silent_days`` + 1 days, so the state holds only the first and last purchase
-    per distributor and block: four small rows a year, however much it buys and however often a row repeats.
+    A silence that still lasts has no ``next_sale_date`` and runs to the ledger's latest date. The summary
+    holds the spells of buying between silences: one row for a steady buyer, however much it buys. A late sale
+    can add, lengthen or join spells but never split one, and a repeated row changes none.
     """
-    blocks = (
-        ledger.selectExpr("if(total_lenses > 0, distributor_id, NULL) AS distributor_id", "transaction_date")
-        .groupBy("distributor_id", F.expr(f"floor(unix_date(transaction_date) / {silent_days + 1}) AS block"))
-        .agg(F.expr("min(transaction_date) AS first_sale_date"), F.expr("max(transaction_date) AS last_sale_date"))
-    )
-
-    def present(activity: DataFrame) -> DataFrame:
-        latest = activity.selectExpr("max(last_sale_date)").scalar()
-        next_purchase = F.lead("first_sale_date").over(Window.partitionBy("distributor_id").orderBy("block"))
+    in_order = Window.partitionBy("distributor_id").orderBy("first_sale_date", "last_sale_date")
+    bounds = (F.expr("min(first_sale_date) AS first_sale_date"), F.expr("max(last_sale_date) AS last_sale_date"))
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        # Returns and direct sales go under a null id, where they only move the ledger's latest date.
+        purchases = rows.selectExpr(
+            "if(total_lenses > 0, distributor_id, NULL) AS distributor_id",
+            "transaction_date AS first_sale_date",
+            "transaction_date AS last_sale_date",
+        )
+        # No silence fits inside a block of this length, so each block's purchases belong to one spell.
+        block = F.expr(f"floor(unix_date(last_sale_date) / {silent_days + 1}) AS block")
+        return purchases.groupBy("distributor_id", block).agg(*bounds).drop("block")
+
+    def combine(spells: DataFrame) -> DataFrame:
+        bought_until = F.max("last_sale_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            activity.where("distributor_id IS NOT NULL")
-            .select("distributor_id", "last_sale_date", next_purchase.alias("next_sale_date"))
+            spells.withColumn("follows_silence", F.datediff("first_sale_date", bought_until) > silent_days)
+            .withColumn("spell", F.count_if("follows_silence").over(in_order))
+            .groupBy("distributor_id", "spell")
+            .agg(*bounds)
+            .drop("spell")
+        )
+
+    def present(spells: DataFrame) -> DataFrame:
+        latest = spells.selectExpr("max(last_sale_date)").scalar()
+        return (
+            spells.where("distributor_id IS NOT NULL")
+            .withColumn("next_sale_date", F.lead("first_sale_date").over(in_order))
             .withColumn("days_silent", F.datediff(F.coalesce("next_sale_date", latest), "last_sale_date"))
             .where(f"days_silent > {silent_days}")
+            .drop("first_sale_date")
         )
 
-    return _keep_figures(blocks, present, folder, trigger)
-
-
-def _first_arrivals(ledger: DataFrame, columns: list[str]) -> DataFrame:
-    return ledger.selectExpr(*columns).dropDuplicates(["transaction_id"])
-
-
-def _keep_figures(
-    sums: DataFrame, present: Callable[[DataFrame], DataFrame], folder: str, trigger: Trigger
-) -> RunningStream:
-    """After each batch, write what ``present`` makes of a streaming aggregation's whole state."""
-    spark, path = sums.sparkSession, f"{folder}/figures"
-
-    def write(state: DataFrame, _number: int) -> None:
-        save(present(state), path)
-
-    schema = present(no_rows(spark, sums.schema)).schema
-    query = start(sums, "complete", write, f"{folder}/checkpoint", trigger)
-    return RunningStream([query], partial(read_folder, spark, path, schema))
+    return RunningFigures(folder, summarize, combine, present).follow(ledger.select(ACTIVITY_INPUT.names), trigger)

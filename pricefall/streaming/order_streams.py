@@ -16,9 +16,16 @@ from pricefall.functions.ratings import DiscountRanges, discount_ceiling
 from pricefall.operators.orders import IS_VALID, price_orders, screen_orders
 from pricefall.sources.parquet import PartitionedTable, read_folder
 from pricefall.sources.schemas import BUILT_LEDGER, INT, LONG, ORDER_LINES, RATE, TEXT, columns
-from pricefall.sources.scratch import cached
 from pricefall.sources.star import Star
-from pricefall.streaming.runtime import UNTIL_CAUGHT_UP, RunningStream, Trigger, append_batch, start
+from pricefall.streaming.runtime import (
+    UNTIL_CAUGHT_UP,
+    RunningStream,
+    Trigger,
+    append_batch,
+    computed,
+    first_arrivals,
+    start,
+)
 
 _REVISION = ["transaction_id", "revision"]
 _ORDER_DETAILS = ("transaction_date", "product_id", "distributor_id", "quantity_boxes")
@@ -40,13 +47,13 @@ def price_arriving_orders(
     """Append each valid revision once to the log ``priced``, and each other one to ``quarantine``."""
 
     def write(arrived: DataFrame, number: int) -> None:
-        with cached(screen_orders(arrived, star.products, star.distributors)) as screened:
+        with computed(screen_orders(arrived, star.products, star.distributors)) as screened:
             append_batch(price_orders(screened, star.promotions), f"{folder}/priced", number)
             unpriced = screened.where(f"NOT {IS_VALID}").selectExpr(*ORDER_LINES.columns, "status")
             append_batch(unpriced, f"{folder}/quarantine", number)
 
-    query = start(orders.dropDuplicates(_REVISION), "append", write, f"{folder}/checkpoint", trigger)
-    return RunningStream([query], partial(read_folder, star.spark, f"{folder}/priced", BUILT_LEDGER.schema))
+    query = start(first_arrivals(ORDER_LINES.require(orders)), write, folder, trigger)
+    return RunningStream(query, partial(read_folder, star.spark, f"{folder}/priced", BUILT_LEDGER.schema))
 
 
 def keep_order_book(orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningStream:
@@ -58,20 +65,21 @@ def keep_order_book(orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAU
     book = PartitionedTable(orders.sparkSession, f"{folder}/book", BOOKED_ORDER)
     totals = PartitionedTable(orders.sparkSession, f"{folder}/totals", BOOK_TOTAL)
 
-    def write(changed: DataFrame, _number: int) -> None:
+    def write(batch: DataFrame, _number: int) -> None:
         book.recover()
         totals.recover()
-        months = book.partitions_of(changed.selectExpr("inline(months)"))
-        still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
-        others = book.read(months).join(changed, "transaction_id", "left_anti")
-        book.replace(months, others.unionByName(still_open.selectExpr("*", YEAR, MONTH)))
+        with computed(batch) as changed:
+            months = book.partitions_of(changed.selectExpr("inline(months)"))
+            still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
+            others = book.read(months).join(changed, "transaction_id", "left_anti")
+            book.replace(months, others.unionByName(still_open.selectExpr("*", YEAR, MONTH)))
         totals.replace(months, _add_up(book.read(months)))
 
     current = orders.groupBy("transaction_id").agg(
         F.max(F.struct("revision", *_ORDER_DETAILS)).alias("newest"),
         F.expr(f"collect_set(struct({YEAR}, {MONTH})) AS months"),
     )
-    return RunningStream([start(current, "update", write, f"{folder}/checkpoint", trigger)], totals.read)
+    return RunningStream(start(current, write, folder, trigger), totals.read)
 
 
 def raise_discount_alerts(
@@ -83,23 +91,20 @@ def raise_discount_alerts(
 ) -> RunningStream:
     """Append one row to ``alerts`` for each revision whose discount exceeds the ceiling of the buyer's tier."""
 
-    def write(suspects: DataFrame, number: int) -> None:
-        alerts = (
-            suspects.join(star.distributors, "distributor_id")
-            .withColumn("max_discount", discount_ceiling("tier", ranges))
-            .selectExpr("*", "discount_pct - max_discount AS excess_discount")
-            .where("excess_discount > 0")
-        )
-        append_batch(alerts.to(ALERT), f"{folder}/alerts", number)
+    def write(batch: DataFrame, number: int) -> None:
+        with computed(batch) as arrived:
+            alerts = (
+                arrived.join(star.distributors, "distributor_id")
+                .withColumn("max_discount", discount_ceiling("tier", ranges))
+                .selectExpr("*", "discount_pct - max_discount AS excess_discount")
+                .where("excess_discount > 0")
+            )
+            append_batch(alerts.to(ALERT), f"{folder}/alerts", number)
 
     lowest_ceiling = min(ceiling for _, ceiling in ranges.values())
-    suspects = (
-        orders.where(f"quantity_boxes > 0 AND discount_pct > {lowest_ceiling} AND distributor_id IS NOT NULL")
-        .selectExpr(*_REVISION, "distributor_id", "discount_pct")
-        .dropDuplicates(_REVISION)
-    )
-    query = start(suspects, "append", write, f"{folder}/checkpoint", trigger)
-    return RunningStream([query], partial(read_folder, star.spark, f"{folder}/alerts", ALERT))
+    suspects = orders.where(f"quantity_boxes > 0 AND discount_pct > {lowest_ceiling} AND distributor_id IS NOT NULL")
+    query = start(first_arrivals(suspects.select(*_REVISION, "distributor_id", "discount_pct")), write, folder, trigger)
+    return RunningStream(query, partial(read_folder, star.spark, f"{folder}/alerts", ALERT))
 
 
 def _add_up(open_orders: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,7 +21,7 @@ from pricefall.sources.scratch import cached
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# The ids seen so far grow with the feed, so state is kept on disk and each batch uploads only its changes.
+# The rows seen so far grow with the feed, so state is kept on disk and each batch uploads only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,25 +36,19 @@ _MAX_ROWS_PER_FILE = 500_000
 
 @dataclass(frozen=True)
 class RunningStream:
-    """Started streaming queries and a way to read the table that they keep current."""
+    """A started streaming query and a way to read the table that it keeps current."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries have ended and return the table."""
+        """Wait until the query has ended and return the table. Starting a stopped job again resumes it."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. Starting the job again on the same folder resumes them."""
-        for query in self.queries:
-            query.stop()
-
 
 def watch(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are in, or arrive in, a folder as a stream."""
@@ -75,22 +71,45 @@ def replay(spark: SparkSession, path: str, schema: StructType, landing: str, bat
     return watch(spark, path, schema, min(max(ceil(file_count / batches), 1), _MAX_FILES_PER_BATCH))
 
 
-def start(
-    stream: DataFrame, mode: str, write: Callable[[DataFrame, int], object], checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start a query that hands each batch and its number to ``write``, again if a stop cut the batch short."""
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before the
+    shuffle, and since ``current_timestamp`` is fixed per batch, a row is new while it has seen only one.
+    """
+    sightings = (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
+    )
+    return sightings.where("_is_new").drop("_is_new")
+
+
+def start(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, trigger: Trigger) -> StreamingQuery:
+    """Start a query that hands each batch's new and changed rows, and the batch's number, to ``write``.
+
+    After a stop, the unfinished batch is handed over again.
+    """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # State is committed as the batch is computed. Do that once and in full, whatever ``write`` reads of it.
-            batch.write.format("noop").mode("append").save()
-            # A stateful query turns adaptive execution off, but the joins inside a batch need it for hot keys.
-            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                write(batch, number)
+    def write_adaptively(batch: DataFrame, number: int) -> None:
+        # A stateful query turns adaptive execution off, but the joins inside a batch need it for hot keys.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_adaptively)
     with configured(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once and in full, for a writer that reads it twice or joins it.
+
+    State is committed as the batch is computed, and Spark may skip one side of a join if the other is empty.
+    """
+    with cached(batch):
+        batch.write.format("noop").mode("append").save()
+        yield batch
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> None:
@@ -98,6 +117,17 @@ def append_batch(rows: DataFrame, path: str, number: int) -> None:
     save(rows, f"{path}/batch={number}")
 
 
+def fold_batch(summary: DataFrame, combine: Callable[[DataFrame], DataFrame], path: str, number: int) -> DataFrame:
+    """Combine a batch's summary with that of all earlier batches, and return the result as stored under ``path``.
+
+    Batches take turns between two folders, so a repeat of a batch finds its predecessor's result intact.
+    """
+    if number > 0:
+        earlier = summary.sparkSession.read.schema(summary.schema).parquet(f"{path}/{(number - 1) % 2}")
+        summary = earlier.union(summary)
+    return save(combine(summary).to(summary.schema.toNullable()), f"{path}/{number % 2}")
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Every shuffle partition gets its own state store, and on one machine more stores than cores only cost time."""
     context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"

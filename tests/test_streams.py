@@ -79,18 +79,26 @@ def test_a_repeat_in_a_later_run_is_neither_priced_nor_quarantined_again(spark,
     assert quarantine.select("transaction_id", "status").collect() == [("2", "bad_quantity")]
 
 
+def test_copies_are_combined_before_the_shuffle(spark, tmp_path, capsys):
+    arrivals = Inbox(spark, tmp_path / "inbox", schemas.LEDGER).deliver(*[sale(1)] * 50, sale(2))
+    stream = ledger_streams.keep_quarterly_kpis(arrivals, str(tmp_path))
+    assert stream.finish().first().transactions == 2
+    stream.query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_a_live_stream_alerts_with_each_batch_and_sees_changed_tiers(spark, tmp_path):
     star = Star.from_parquet(spark, write_example(tmp_path / "dimensions"))
     inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
     arrivals = inbox.deliver(order(1, discount_pct="0.18"), order(2, discount_pct="0.1801"))
     stream = order_streams.raise_discount_alerts(arrivals, star, str(tmp_path), trigger={"processingTime": "0 seconds"})
     try:
-        stream.queries[0].processAllAvailable()
+        stream.query.processAllAvailable()
         write_example(tmp_path / "dimensions", dim_distributors=[("D1", "North", "Tier 3")])
         inbox.deliver(order(3, discount_pct="0.18"))
-        stream.queries[0].processAllAvailable()
+        stream.query.processAllAvailable()
     finally:
-        stream.stop()
+        stream.query.stop()
     assert keyed(spark.read.parquet(f"{tmp_path}/alerts"), "transaction_id", "batch") == {"2": 0, "3": 1}
 
 
