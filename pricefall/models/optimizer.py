@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
@@ -17,7 +17,7 @@ from pricefall.models.redemption import SALE_TRAITS, RedemptionModel, promoted_s
 from pricefall.operators.benchmarks import COMPETITOR_PRICE, with_benchmark
 from pricefall.operators.dedupe import first_per, unique_sales
 from pricefall.operators.periods import sales_in
-from pricefall.operators.tallies import grand_total, tally
+from pricefall.operators.tallies import tally
 from pricefall.reports.promotions import promotion_lift
 from pricefall.session import run_together
 from pricefall.sources.scratch import materialize
@@ -57,22 +57,20 @@ def choose_prices(
     net price above the market.
     """
     sales = unique_sales(base, "product_id", "total_lenses", "net_revenue", "rebate_amount")
-    weighted = elasticities.selectExpr("family", "observations", "observations * elasticity AS slopes")
-    common = "coalesce(try_divide(pooled.slopes, pooled.observations), 0)"
-    trusted = f"(coalesce(slopes, 0) + {_TRUST_SALES} * {common}) / (coalesce(observations, 0) + {_TRUST_SALES})"
+    common = elasticities.selectExpr("coalesce(sum(observations * elasticity) / sum(observations), 0)").scalar()
     sold = (
         tally(sales, "product_id")
         .where("total_lenses > 0 AND net_revenue > 0")
         .join(with_benchmark(products.where("cogs_per_lens IS NOT NULL"), competitors), "product_id")
-        .join(weighted, "family", "left")
-        .withColumn("pooled", grand_total(weighted, "observations", "slopes"))
-        .withColumns({"elasticity": F.expr(f"least({trusted}, 0)"), "rival_price": COMPETITOR_PRICE.value()})
+        .join(elasticities, "family", "left")
+        .withColumn("elasticity", F.least(_trusted("elasticity", "observations", common), F.lit(0)))
+        .withColumn("rival_price", F.nullifzero(COMPETITOR_PRICE.value()))
     )
     at_market = f"factor * net_revenue <= {1 + policy.MARKET_TOLERANCE} * rival_price * total_lenses"
-    rivals = "'competitors at $' || format_number(nullif(rival_price, 0), 2)"
+    rivals = "'competitors at $' || format_number(rival_price, 2)"
     candidates = (
         _with_candidates(sold, changes_pct)
-        .where(f"change_pct <= 0 OR nullif(rival_price, 0) IS NULL OR {at_market}")
+        .where(f"change_pct <= 0 OR rival_price IS NULL OR {at_market}")
         .selectExpr(
             "'price' AS lever",
             "product_id AS subject_id",
@@ -118,18 +116,16 @@ def choose_rewards(
         )
     )
     measured = lifts.where("incremental_revenue IS NOT NULL AND promoted_during > 0")
-    common = "coalesce(pooled.incremental_revenue / pooled.promoted_during, 0)"
-    own = f"coalesce(incremental_revenue / promoted_during, {common})"
-    redemptions_today = "max(if(change_pct = 0, redemptions, NULL)) OVER (PARTITION BY promo_id)"
+    common = measured.selectExpr("coalesce(sum(incremental_revenue) / sum(promoted_during), 0)").scalar()
     basis = "'%.0f%% would redeem, %.1f%% of its sales are due to it'"
     candidates = (
         outcomes.join(promotions.select("promo_id", "promo_name"), "promo_id")
         .join(measured, "promo_id", "left")
-        .withColumn("pooled", grand_total(measured, "incremental_revenue", "promoted_during"))
+        .withColumn("lift", _trusted("incremental_revenue / promoted_during", "sales", common))
         .selectExpr(
             "*",
-            f"least(greatest((sales * {own} + {_TRUST_SALES} * {common}) / (sales + {_TRUST_SALES}), 0), 1) AS caused",
-            f"coalesce(try_divide(redemptions, {redemptions_today}), 1) AS response",
+            "least(greatest(lift, 0), 1) AS caused",
+            f"coalesce(try_divide(redemptions, {_unchanged('redemptions', 'promo_id')}), 1) AS response",
         )
         .selectExpr(
             "'reward' AS lever",
@@ -146,6 +142,17 @@ def choose_rewards(
     return _best(candidates)
 
 
+def _trusted(own: str, sales: str, common: Column) -> Column:
+    """An estimate drawn toward the common one, the more so the fewer sales it rests on."""
+    weight = F.expr(f"{sales} / ({sales} + {_TRUST_SALES})")
+    return F.coalesce(weight * F.expr(own) + (1 - weight) * common, common)
+
+
+def _unchanged(column: str, subject: str) -> str:
+    """SQL for the value that a column has in the subject's candidate without a change."""
+    return f"max(if(change_pct = 0, {column}, NULL)) OVER (PARTITION BY {subject})"
+
+
 def _with_candidates(subjects: DataFrame, changes_pct: Sequence[int]) -> DataFrame:
     changes = ", ".join(map(str, sorted({0, *changes_pct})))
     tried = subjects.selectExpr("*", f"explode(array({changes})) AS change_pct")
@@ -154,9 +161,7 @@ def _with_candidates(subjects: DataFrame, changes_pct: Sequence[int]) -> DataFra
 
 def _best(candidates: DataFrame) -> DataFrame:
     """Each subject's candidate with the most margin, or the smallest change among equals, against no change."""
-    compared = candidates.selectExpr(
-        "*", "max(if(change_pct = 0, expected_margin, NULL)) OVER (PARTITION BY subject_id) AS current_margin"
-    )
+    compared = candidates.selectExpr("*", f"{_unchanged('expected_margin', 'subject_id')} AS current_margin")
     best = first_per(compared, ["subject_id"], [F.desc("expected_margin"), F.abs("change_pct"), "change_pct"])
     choice = ("lever", "subject_id", "subject", "current_value", "proposed_value", "change_pct")
     return best.selectExpr(

@@ -12,12 +12,12 @@ from pricefall import policy
 from pricefall.functions.calendar import YEAR
 from pricefall.functions.exact import exact, percent, ratio
 from pricefall.functions.labels import signed_percent
-from pricefall.functions.measures import MEAN_DISCOUNT, MEAN_LIST_PRICE, MEAN_MARGIN, MEAN_NET_PRICE
+from pricefall.functions.measures import MEAN_DISCOUNT, MEAN_LIST_PRICE, MEAN_MARGIN, MEAN_NET_PRICE, REVENUE_SHARE
 from pricefall.functions.ratings import price_action, price_position
 from pricefall.operators.benchmarks import COMPETITOR_PRICE, SEGMENT, competitor_gap, with_benchmark
 from pricefall.operators.dedupe import in_key_order, largest_first, top, unique_sales
 from pricefall.operators.histograms import cumulative_histogram, percentile, reaches
-from pricefall.operators.tallies import tally
+from pricefall.operators.tallies import tally, with_total
 
 PRODUCT_GROUP = ("family", *SEGMENT)
 PRODUCT_AS_SOLD = ("product_name", *PRODUCT_GROUP)
@@ -88,6 +88,23 @@ def family_summary(ledger: DataFrame, competitors: DataFrame) -> DataFrame:
     )
 
 
+def competitor_benchmark(ledger: DataFrame, competitors: DataFrame) -> DataFrame:
+    """How much revenue each segment's benchmark speaks for, and on how many rival prices it rests.
+
+    The other reports call a price without a benchmark "at market"; this one shows where that is mere ignorance.
+    """
+    segments = with_total(tally(ledger, *SEGMENT, only=["net_revenue", "net_price_sum", "net_price_count"]))
+    return with_benchmark(segments, competitors).select(
+        *SEGMENT,
+        "net_revenue",
+        (100 * REVENUE_SHARE).value().alias("revenue_share_pct"),
+        MEAN_NET_PRICE.value().alias("avg_net"),
+        F.expr("coalesce(competitor_count, 0) AS competitor_count"),
+        COMPETITOR_PRICE.value().alias("competitor_avg"),
+        competitor_gap(MEAN_NET_PRICE).rounded(1).alias("gap_pct"),
+    )
+
+
 def product_positions(ledger: DataFrame, products: DataFrame, competitors: DataFrame) -> DataFrame:
     """Price, margin, competitor gap and price action of each product that is still listed, named as it was sold."""
     sold = tally(ledger, "product_id", *PRODUCT_AS_SOLD).join(products, "product_id", "left_semi")

@@ -93,6 +93,12 @@ def family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(pricing.family_summary(star.ledger, star.competitors))
 
 
+def competitor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The competitors' price in each segment, with the number of prices and the share of revenue behind it."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(pricing.competitor_benchmark(star.ledger, star.competitors))
+
+
 def price_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's gap to the competitors and the revenue that a 2% increase would bring."""
     star = Star.from_parquet(spark, data_dir)
