@@ -1,7 +1,8 @@
 """The batch jobs as queries on a data folder.
 
 Each writes to ``output_dir``, by default a new folder under ``spark.checkpoint.dir``, and returns what it
-wrote, or a description of it, with doubles in place of decimals.
+wrote, or a description of it, with doubles in place of decimals. The loading jobs take their files from the
+folder ``csv_dir`` if it is given, and otherwise from the data folder's tables of raw lines.
 """
 
 from __future__ import annotations
@@ -51,18 +52,22 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return as_doubles(run.quarterly_report().selectExpr(*figures))
 
 
-def load_fact_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_fact_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load the archived ledger files that are new to the archive, and return its accepted and rejected lines."""
     archive = csv_loads.LedgerArchive(spark, _output_folder(spark, data_dir, output_dir, "archive"))
-    archive.load(read_table(spark, data_dir, schemas.LEDGER_CSV_LINES))
+    archive.load(_ledger_lines(spark, data_dir, csv_dir))
     verdict = ("file_name", "reason IS NULL AS accepted", "line_text AS rejected_line")
     return as_doubles(archive.records().selectExpr(*verdict, *schemas.SALE.names))
 
 
-def load_dimension_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_dimension_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load the five dimension files, and return the key fields of each accepted line and each rejected line."""
     folder = _output_folder(spark, data_dir, output_dir, "dimensions")
-    quarantine = csv_loads.load_dimensions(read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES), folder)
+    quarantine = csv_loads.load_dimensions(_dimension_lines(spark, data_dir, csv_dir), folder)
     rejected = quarantine.selectExpr("file_name", "false AS accepted", "line_text AS rejected_line")
     accepted = (_key_fields(read_table(spark, folder, table), table) for table in schemas.DIMENSIONS)
     return reduce(lambda lines, more: lines.unionByName(more, allowMissingColumns=True), accepted, rejected)
@@ -71,17 +76,10 @@ def load_dimension_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 def import_csv_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Turn CSV files of the ledger and the dimensions into a data folder for all reports; returns its totals.
-
-    The files come from the data folder's tables of raw lines or, if given, from the folder ``csv_dir``.
-    """
+    """Turn CSV files of the ledger and the dimensions into a data folder for all reports; returns its totals."""
     folder = _output_folder(spark, data_dir, output_dir, "imported-star")
-    if csv_dir:
-        ledger_lines, dimension_lines = (read_lines(spark, f"{csv_dir}/{kind}_*.csv") for kind in ("fact", "dim"))
-    else:
-        ledger_lines = read_table(spark, data_dir, schemas.LEDGER_CSV_LINES)
-        dimension_lines = read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES)
-    return as_doubles(dataset_profile(csv_loads.import_star(ledger_lines, dimension_lines, folder)))
+    lines = (_ledger_lines(spark, data_dir, csv_dir), _dimension_lines(spark, data_dir, csv_dir))
+    return as_doubles(dataset_profile(csv_loads.import_star(*lines, folder)))
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,6 +176,18 @@ def _output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, p
     return output_dir or new_folder(spark, purpose)
 
 
+def _ledger_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return read_lines(spark, f"{csv_dir}/fact_*.csv")
+    return read_table(spark, data_dir, schemas.LEDGER_CSV_LINES)
+
+
+def _dimension_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return read_lines(spark, f"{csv_dir}/dim_*.csv")
+    return read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES)
+
+
 def _file_current_orders(star: Star, data_dir: str, folder: str) -> DataFrame:
     order_lines = read_checked(star.spark, data_dir, schemas.ORDER_LINES)
     return order_intake.file_orders(order_intake.screen_current_orders(order_lines, star), f"{folder}/orders")

@@ -52,7 +52,8 @@ class RunningStream:
 
 def watch(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are in, or arrive in, a folder as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark silently skips a file that is a week older than the newest one it has seen.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="9999d").parquet(path)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, landing: str, batches: int = 3) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut, ordered or interrupted."""
 
+import os
+import time
 from random import Random
 
 import pyarrow.parquet as pq
@@ -28,9 +30,10 @@ class Inbox:
         self.spark, self.folder, self.table = spark, folder, table
         folder.mkdir()
 
-    def deliver(self, *records):
+    def deliver(self, *records, days_old=0):
         hidden = self.folder / "_arriving"
         pq.write_table(arrow_table(self.table, records), hidden)
+        os.utime(hidden, (0, time.time() - days_old * 86400))
         hidden.rename(self.folder / f"part-{len(data_files(self.folder))}.parquet")
         return runtime.watch(self.spark, str(self.folder), self.table.schema)
 
@@ -127,10 +130,10 @@ def test_a_sale_is_late_from_midnight_three_weeks_after_its_monday(spark, tmp_pa
 def test_a_late_sale_splits_or_removes_a_silence(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.LEDGER)
 
-    def silences(*delivery):
-        stream = ledger_streams.keep_lapsed_distributors(inbox.deliver(*delivery), str(tmp_path))
+    def silences(*delivery, **age):
+        stream = ledger_streams.keep_lapsed_distributors(inbox.deliver(*delivery, **age), str(tmp_path))
         return sorted(row.days_silent for row in stream.finish().collect())
 
     assert silences(sale(1, "2025-01-01"), sale(2, "2025-07-20")) == [200]
-    assert silences(sale(3, "2025-04-02")) == [91, 109]
+    assert silences(sale(3, "2025-04-02"), days_old=100) == [91, 109]
     assert silences(sale(4, "2025-04-01"), sale(5, "2025-12-31", quantity_boxes=-1)) == [109, 164]
