@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{parameter.name.replace('_', '-')}",
                     default=parameter.default,
                     help="default: %(default)s",
-                    **_OPTION_TYPES.get(parameter.annotation, {}),
+                    **_OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), {}),
                 )
         command.add_argument("--save", metavar="PATH", help="a new path for the result: CSV for *.csv, else Parquet")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print without --save")

@@ -37,6 +37,8 @@ class ContractRegister:
 
     def merge(self, updates: DataFrame) -> None:
         """Let each contract's newest change decide it, rewriting only the buckets that have updates."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no contract register at {self.path}. Create it first.")
         table = self._table
         table.recover()
         incoming = _bucketed(updates, int(files.read_note(self.spark, self._buckets_note)))

@@ -39,8 +39,10 @@ class MonthlySummary:
         """
         table = self._table
         table.recover()
-        booked = ledger.withColumn("load", F.expr(f"year({POSTED_DATE})"))
-        sums = materialize(_sum_loads(booked.where(~F.col("load").isin(self.finished_loads()))))
+        for year in self.finished_loads():
+            # Plain bounds on ``posted_at`` let the scan skip the row groups of finished loads.
+            ledger = ledger.where(f"posted_at < {_new_year(year)} OR posted_at >= {_new_year(year + 1)}")
+        sums = materialize(_sum_loads(ledger))
         loads = sorted(sums.groupBy("load").agg(F.expr("collect_set(array(year, month))")).collect())
         for load, months in loads:
             merged = (
@@ -74,8 +76,13 @@ class MonthlySummary:
         return PartitionedTable(self.spark, self.path, columns(*_KEYS, *_FIGURES))
 
 
-def _sum_loads(booked: DataFrame) -> DataFrame:
-    sales = unique_sales(booked, "load", YEAR, MONTH, "family", "total_lenses", "net_revenue", "rebate_amount")
+def _new_year(year: int) -> str:
+    return f"TIMESTAMP '{year}-01-01 00:00:00Z'"
+
+
+def _sum_loads(ledger: DataFrame) -> DataFrame:
+    load = f"year({POSTED_DATE}) AS load"
+    sales = unique_sales(ledger, load, YEAR, MONTH, "family", "total_lenses", "net_revenue", "rebate_amount")
     return tally(sales, "load", *_KEYS.names).selectExpr(
         "load",
         *_KEYS.names,

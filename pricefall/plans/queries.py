@@ -7,6 +7,7 @@ folder ``csv_dir`` if it is given, and otherwise from the data folder's tables o
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,11 +116,18 @@ def export_summary_reports(
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS report", *totals) for name, rows in written.items()))
 
 
-def compact_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the ledger without repeats, one folder per month, and describe each month before and after."""
-    folder = _output_folder(spark, data_dir, output_dir, "ledger")
+def compact_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month_of: date | None = None
+) -> DataFrame:
+    """Rewrite the ledger without repeats, one folder per month, and describe each month before and after.
+
+    With ``month_of``, only the month of that day is rewritten and the other folders stay as they are.
+    """
+    path = table_path(_output_folder(spark, data_dir, output_dir, "ledger"), schemas.LEDGER)
     ledger = Star.from_parquet(spark, data_dir).ledger
-    table = ledger_upkeep.compact(ledger, table_path(folder, schemas.LEDGER))
+    months = [(month_of.year, month_of.month)] if month_of else None
+    ledger_upkeep.stored_ledger(spark, path).recover()
+    table = ledger_upkeep.compact(ledger, path, months)
     return as_doubles(ledger_upkeep.compaction_report(ledger, table.read()))
 
 

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of timestamps has no statistics, so filters on the time of booking could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     # One wholesaler can hold a third of the sales, so splitting its partition is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",

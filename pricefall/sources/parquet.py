@@ -104,8 +104,9 @@ class PartitionedTable:
             raise RuntimeError(f"The last change to {self.path} was interrupted. Call recover() and read it again.")
         if partitions:
             _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self._staged)
-            files.write_note(self.spark, self._pending_note, json.dumps({"partitions": partitions, "step": step}))
-            self._copy_in(partitions, step)
+            change = {"partitions": partitions, "step": step, "schema": self.schema.jsonValue()}
+            files.write_note(self.spark, self._pending_note, json.dumps(change))
+            self._copy_in(**change)
 
     def recover(self) -> None:
         """Finish a change that was fully written aside but not copied in. Call it before planning the next."""
@@ -139,8 +140,10 @@ class PartitionedTable:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.to(self.schema).hint("rebalance", *self.partition_by)
 
-    def _copy_in(self, partitions: Sequence[Partition], step: str | None) -> None:
-        save_partitions(read_folder(self.spark, self._staged, self.schema), self.path, self.partition_by)
+    def _copy_in(self, partitions: Sequence[Partition], step: str | None, schema: dict) -> None:
+        # The change brings its own schema, since the job that recovers it may know fewer columns.
+        staged = read_folder(self.spark, self._staged, StructType.fromJson(schema))
+        save_partitions(staged, self.path, self.partition_by)
         for folder in map(self._folder, partitions):
             left_without_rows = not files.exists(self.spark, f"{self._staged}/{folder}")
             if left_without_rows and files.exists(self.spark, f"{self.path}/{folder}"):

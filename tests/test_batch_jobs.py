@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date
 from decimal import Decimal
 from itertools import permutations
 from pathlib import Path
@@ -112,7 +113,9 @@ def test_compaction_keeps_every_value_and_can_redo_one_month(spark, awkward_dir,
     table = ledger_upkeep.compact(ledger, path)
     before = data_files(path)
     ledger_upkeep.compact(table.read(), path, months=[(2025, 7)])
-    assert {str(Path(file).parent) for file in before ^ data_files(path)} == {"sale_year=2025/sale_month=7"}
+    queries.compact_ledger(spark, awkward_dir, str(tmp_path), month_of=date(2024, 2, 10))
+    rewritten = {str(Path(file).parent) for file in before ^ data_files(path)}
+    assert rewritten == {"sale_year=2025/sale_month=7", "sale_year=2024/sale_month=2"}
     assert_same_table(table.read().select(ledger.columns).toArrow(), ledger.distinct().toArrow())
     assert queries.compact_ledger(spark, str(tmp_path)).where("rows_in != rows_out").isEmpty()
 

@@ -1,5 +1,6 @@
 """The shared folder, notes, and partitioned tables that survive a stop."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -91,6 +92,6 @@ def test_a_stop_while_copying_in_loses_nothing(table):
     assert texts(table) == ["a", "c"]
     with pytest.raises(RuntimeError, match="recover"):
         table.replace([MARCH], doubled(table, [MARCH]))
-    table.recover()
+    replace(table, schema=columns(other=TEXT, year=INT, month=INT)).recover()
     table.recover()
     assert (texts(table), table.finished_steps()) == (["a", "bb", "c"], {"second"})
