@@ -30,6 +30,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark silently skips a file that is this much older than the newest, by default a week. Archives may date files 1970.
+_ANY_FILE_AGE = "365000d"
+
 _MAX_FILES_PER_BATCH = 10_000
 _MAX_ROWS_PER_FILE = 500_000
 
@@ -52,8 +55,8 @@ class RunningStream:
 
 def watch(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are in, or arrive in, a folder as a stream."""
-    # By default Spark silently skips a file that is a week older than the newest one it has seen.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="9999d").parquet(path)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, landing: str, batches: int = 3) -> DataFrame:

@@ -33,7 +33,7 @@ class Inbox:
     def deliver(self, *records, days_old=0):
         hidden = self.folder / "_arriving"
         pq.write_table(arrow_table(self.table, records), hidden)
-        os.utime(hidden, (0, time.time() - days_old * 86400))
+        os.utime(hidden, (0, max(time.time() - days_old * 86400, 0)))
         hidden.rename(self.folder / f"part-{len(data_files(self.folder))}.parquet")
         return runtime.watch(self.spark, str(self.folder), self.table.schema)
 
@@ -137,3 +137,10 @@ def test_a_late_sale_splits_or_removes_a_silence(spark, tmp_path):
     assert silences(sale(1, "2025-01-01"), sale(2, "2025-07-20")) == [200]
     assert silences(sale(3, "2025-04-02"), days_old=100) == [91, 109]
     assert silences(sale(4, "2025-04-01"), sale(5, "2025-12-31", quantity_boxes=-1)) == [109, 164]
+
+
+def test_a_file_dated_1970_is_counted(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.LEDGER)
+    for number, days_old in enumerate([0, 10**6]):
+        figures = ledger_streams.keep_quarterly_kpis(inbox.deliver(sale(number), days_old=days_old), str(tmp_path))
+        assert figures.finish().first().transactions == number + 1
