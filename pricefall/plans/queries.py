@@ -22,7 +22,7 @@ from pricefall.reports.audits import dataset_profile
 from pricefall.sources import files, schemas
 from pricefall.sources.csv_lines import read_lines
 from pricefall.sources.parquet import read_checked, read_table, save, table_path
-from pricefall.sources.scratch import new_folder
+from pricefall.sources.scratch import new_folder, scratch_folder
 from pricefall.sources.star import Star
 
 
@@ -103,14 +103,14 @@ def export_summary_reports(
 ) -> DataFrame:
     """Compute the six summary reports from a star in CSV, export them as CSV and give their size and revenue.
 
-    Without ``csv_dir``, the data folder's tables are exported first and read from there.
+    Without ``csv_dir``, the data folder's tables are exported to a scratch folder first and read from there.
     """
     folder = _output_folder(spark, data_dir, output_dir, "reports")
     if csv_dir:
         star = Star.from_csv(spark, csv_dir)
     else:
         needed = (schemas.LEDGER, schemas.PRODUCTS, schemas.PROMOTIONS, schemas.COMPETITORS)
-        star = Star.from_parquet(spark, data_dir).export_csv(f"{folder}/star", needed)
+        star = Star.from_parquet(spark, data_dir).export_csv(scratch_folder(spark), needed)
     written = exports.export_reports(exports.summary_reports(LedgerDigest.of(star.ledger), star), f"{folder}/reports")
     totals = ("count(*) AS row_count", "double(coalesce(sum(net_revenue), 0)) AS net_revenue")
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS report", *totals) for name, rows in written.items()))

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefall.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_ID = uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may do without one."""
+    """The folder that the session names for checkpoints. Only a session on one machine may do without one.
+
+    That gets a folder for the time of this run, in its warehouse or, if that is read-only, among Spark's own files.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pricefall-"))
-    return context.getCheckpointDir()
+    if context.master.startswith("local"):
+        for parent in (spark.conf.get("spark.sql.warehouse.dir"), SparkFiles.getRootDirectory()):
+            own_folder = f"{parent.rstrip('/')}/pricefall-{_RUN_ID}"
+            system, location = locate(spark, own_folder)
+            if system.exists(location) or system.mkdirs(location) and system.deleteOnExit(location):
+                return own_folder
+    raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,18 +39,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pricefall/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    own_folder = new_folder(spark, "scratch")
+    system, location = locate(spark, own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy, which is removed when the application ends.
 
     Besides cutting the lineage, this gives Spark the true size of the result, so it broadcasts the copy
     only if it really is small, and decides that before it shuffles the other side of a join.
     """
-    spark = rows.sparkSession
-    own_folder = new_folder(spark, "scratch")
-    rows.write.parquet(own_folder, mode="errorifexists", partitionBy=list(partition_by))
-    system, location = locate(spark, own_folder)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(own_folder)
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

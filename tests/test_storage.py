@@ -48,6 +48,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session())
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(shared_folder(session)).parent == tmp_path and shared_folder(session) == shared_folder(session)
+
+
 def test_settings_are_given_back(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
