@@ -20,6 +20,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move what is in one folder into another by renaming it. After a stop, a second call moves the rest."""
+    system, folder = locate(spark, target)
+    if names := list_names(spark, source):
+        system.mkdirs(folder)
+    for name in names:
+        if not system.rename(locate(spark, f"{source}/{name}")[1], locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {source}/{name} to {target}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one line of bookkeeping, such as the mark of a finished step."""
     system, location = locate(spark, path)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from pricefall.session import run_together
 from pricefall.sources import files
 from pricefall.sources.schemas import Table
 
@@ -18,6 +21,8 @@ BY_MONTH = ("year", "month")
 # The values of a table's partition columns, such as (2025, 12).
 Partition = tuple[int, ...]
 
+_FOLDERS_AT_ONCE = 16
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a data folder keeps a table, as one file or a folder of files."""
@@ -49,13 +54,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as written."""
-    _overwriting(rows, "static", partition_by).parquet(path)
+    _overwriting(rows, partition_by).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
-def save_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions in which ``rows`` fall, and no others. Doing it twice changes nothing."""
-    _overwriting(rows, "dynamic", partition_by).parquet(path)
+def move_partitions(spark: SparkSession, source: str, target: str, folders: Sequence[str]) -> None:
+    """Move the files that are left in some partitions of one table into those of another, without reading them."""
+    _for_each(spark, lambda folder: files.move_files(spark, f"{source}/{folder}", f"{target}/{folder}"), folders)
 
 
 @dataclass(frozen=True)
@@ -63,8 +68,8 @@ class PartitionedTable:
     """An ordinary Parquet folder, partitioned by integer columns, that merges change a few partitions at a time.
 
     A merge reads the partitions that it replaces, so a stop in the middle of an overwrite would lose rows.
-    :meth:`replace` therefore writes the new partitions aside first and only then copies them in, and
-    :meth:`recover` finishes an interrupted copy. One job at a time may write a table.
+    :meth:`replace` therefore writes the new partitions aside, empties the old ones and moves the new files in by
+    renaming them, and :meth:`recover` finishes that after a stop. One job at a time may write a table.
     """
 
     spark: SparkSession
@@ -88,7 +93,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table anew from rows that come from elsewhere."""
-        _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self.path)
+        _overwriting(self._laid_out(rows), self.partition_by).parquet(self.path)
         files.write_note(self.spark, f"{self.path}/_merge/created")
 
     def was_created(self) -> bool:
@@ -103,15 +108,16 @@ class PartitionedTable:
         if self._unfinished_change():
             raise RuntimeError(f"The last change to {self.path} was interrupted. Call recover() and read it again.")
         if partitions:
-            _overwriting(self._laid_out(rows), "static", self.partition_by).parquet(self._staged)
-            change = {"partitions": partitions, "step": step, "schema": self.schema.jsonValue()}
-            files.write_note(self.spark, self._pending_note, json.dumps(change))
-            self._copy_in(**change)
+            _overwriting(self._laid_out(rows), self.partition_by).parquet(self._staged)
+        folders = [self._folder(partition) for partition in partitions]
+        change = {"change_id": uuid4().hex, "folders": folders, "step": step, "schema": self.schema.jsonValue()}
+        files.write_note(self.spark, self._pending_note, json.dumps(change))
+        self._commit(**change)
 
     def recover(self) -> None:
-        """Finish a change that was fully written aside but not copied in. Call it before planning the next."""
+        """Finish a change that was fully written aside but not moved in. Call it before planning the next."""
         if change := self._unfinished_change():
-            self._copy_in(**change)
+            self._commit(**change)
 
     def finished_steps(self) -> set[str]:
         """The names of the changes that the table holds."""
@@ -125,6 +131,10 @@ class PartitionedTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_merge/pending"
 
+    @property
+    def _emptied_note(self) -> str:
+        return f"{self.path}/_merge/emptied"
+
     @property
     def _steps(self) -> str:
         return f"{self.path}/_merge/finished"
@@ -140,18 +150,24 @@ class PartitionedTable:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         return rows.to(self.schema).hint("rebalance", *self.partition_by)
 
-    def _copy_in(self, partitions: Sequence[Partition], step: str | None, schema: dict) -> None:
-        # The change brings its own schema, since the job that recovers it may know fewer columns.
-        staged = read_folder(self.spark, self._staged, StructType.fromJson(schema))
-        save_partitions(staged, self.path, self.partition_by)
-        for folder in map(self._folder, partitions):
-            left_without_rows = not files.exists(self.spark, f"{self._staged}/{folder}")
-            if left_without_rows and files.exists(self.spark, f"{self.path}/{folder}"):
-                save(no_rows(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
+    def _commit(self, change_id: str, folders: list[str], step: str | None, schema: dict) -> None:
+        # Once files are moving in, their partitions must not be emptied again.
+        if files.read_note(self.spark, self._emptied_note) != change_id:
+            # The change brings its own schema, since the job that recovers it may know fewer columns.
+            nothing = no_rows(self.spark, StructType.fromJson(schema)).drop(*self.partition_by)
+            outdated = [path for folder in folders if files.exists(self.spark, path := f"{self.path}/{folder}")]
+            _for_each(self.spark, lambda path: _overwriting(nothing).parquet(path), outdated)
+            files.write_note(self.spark, self._emptied_note, change_id)
+        move_partitions(self.spark, self._staged, self.path, folders)
         if step:
             files.write_note(self.spark, f"{self._steps}/{step}")
         files.write_note(self.spark, self._pending_note, "")
 
 
-def _overwriting(rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by)
+def _overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
+def _for_each(spark: SparkSession, action: Callable[[str], None], folders: Sequence[str]) -> None:
+    for some in batched(folders, _FOLDERS_AT_ONCE):
+        run_together(spark, *(partial(action, folder) for folder in some))

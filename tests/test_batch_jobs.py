@@ -136,7 +136,7 @@ MERGED = {"old": "kept", "stays": "kept", "moved": "updated", "new": "inserted"}
 
 
 def test_a_stopped_merge_is_finished_and_touches_only_affected_months(spark, ledger_and_orders, tmp_path):
-    with stopping_at(parquet, "save_partitions"):
+    with stopping_at(parquet, "move_partitions"):
         queries.merge_orders_into_ledger(spark, ledger_and_orders, str(tmp_path))
     stored = data_files(tmp_path / LEDGER_FOLDER)
     merged = queries.merge_orders_into_ledger(spark, ledger_and_orders, str(tmp_path))
@@ -171,7 +171,7 @@ def test_contract_updates_may_come_in_any_order_twice_or_be_stopped(spark, awkwa
     updates = read_table(spark, awkward_dir, schemas.CONTRACT_UPDATES)
     register = ContractRegister(spark, str(tmp_path))
     register.create(read_table(spark, awkward_dir, schemas.CONTRACTS), buckets=3)
-    with stopping_at(parquet, "save_partitions"):
+    with stopping_at(parquet, "move_partitions"):
         register.merge(updates.where(batches[0]))
     for batch in (batches[1], batches[0]):
         register.merge(updates.where(batch))
@@ -187,7 +187,7 @@ def test_the_monthly_summary_resumes_with_the_next_load_and_ignores_repeats(spar
     ]
     data_dir = write_example(tmp_path / "in", fact_transactions=sales * 2)
     ledger, summary = Star.from_parquet(spark, data_dir).ledger, MonthlySummary(spark, str(tmp_path / "summary"))
-    with stopping_at(parquet, "save_partitions", call=2):
+    with stopping_at(parquet, "move_partitions", call=2):
         summary.refresh(ledger)
     assert summary.finished_loads() == [2023]
     may = data_files(f"{summary.path}/year=2023/month=5")

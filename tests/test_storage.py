@@ -8,7 +8,7 @@ import pytest
 
 from pricefall.session import configured, run_together
 from pricefall.sources import files, parquet
-from pricefall.sources.parquet import PartitionedTable, save
+from pricefall.sources.parquet import PartitionedTable
 from pricefall.sources.schemas import INT, TEXT, Table, columns
 from pricefall.sources.scratch import materialize, shared_folder
 from tests.support.faults import stopping_at
@@ -90,11 +90,22 @@ def test_a_stop_while_writing_aside_changes_nothing(table):
     assert (texts(table), table.finished_steps()) == (["a", "b", "c"], set())
 
 
-def test_a_stop_while_copying_in_loses_nothing(table):
-    def empty_february(rows, path, _partition_by):
-        save(rows.limit(0).select("text"), str(Path(path, "year=2025", "month=2")))
+def test_new_files_are_moved_in_unchanged_even_if_that_stops_halfway(table):
+    staged = set()
 
-    with stopping_at(parquet, "save_partitions", damage=empty_february):
+    def move_only_the_first(spark, source, target, folders):
+        staged.update(data_files(source))
+        files.move_files(spark, f"{source}/{folders[0]}", f"{target}/{folders[0]}")
+
+    with stopping_at(parquet, "move_partitions", damage=move_only_the_first):
+        table.replace([JANUARY, MARCH], doubled(table, [JANUARY, MARCH]))
+    table.recover()
+    assert texts(table) == ["aa", "b", "cc"]
+    assert len(staged) == 2 and staged <= data_files(table.path)
+
+
+def test_a_stop_after_emptying_the_old_partitions_loses_nothing(table):
+    with stopping_at(parquet, "move_partitions"):
         table.replace([FEBRUARY], doubled(table, [FEBRUARY]), step="second")
     assert texts(table) == ["a", "c"]
     with pytest.raises(RuntimeError, match="recover"):

@@ -43,7 +43,7 @@ class Inbox:
     [
         (queries.stream_price_orders, runtime, "save"),
         (queries.stream_discount_alerts, runtime, "save"),
-        (queries.stream_current_orders, parquet, "save_partitions"),
+        (queries.stream_current_orders, parquet, "move_partitions"),
         (queries.stream_quarterly_kpis, ledger_streams, "save"),
         (queries.stream_weekly_price_realization, ledger_streams, "save"),
         (queries.stream_promotion_spend, ledger_streams, "save"),
