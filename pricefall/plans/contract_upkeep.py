@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricefall.operators.dedupe import latest_per
 from pricefall.operators.ordered import SlicedWindow
 from pricefall.sources import files
-from pricefall.sources.parquet import PartitionedTable
+from pricefall.sources.parquet import PartitionedTable, bucket_count, bucket_of
 from pricefall.sources.schemas import CONTRACT_UPDATES, CONTRACTS, INT, columns
 
 _TERMS = ", ".join(name for name in CONTRACTS.columns if name != "contract_id")
@@ -26,8 +26,9 @@ class ContractRegister:
     spark: SparkSession
     path: str
 
-    def create(self, contracts: DataFrame, buckets: int = 8) -> None:
-        """Start the register. With more ``buckets``, a handful of updates rewrites less of it."""
+    def create(self, contracts: DataFrame, buckets: int | None = None) -> None:
+        """Start the register. An update rewrites one of its ``buckets``, whose number by default follows its size."""
+        buckets = buckets or bucket_count(contracts.count())
         self._table.overwrite(_bucketed(_as_updates(contracts), buckets))
         files.write_note(self.spark, self._buckets_note, str(buckets))
 
@@ -88,4 +89,4 @@ def _as_updates(contracts: DataFrame) -> DataFrame:
 
 
 def _bucketed(updates: DataFrame, buckets: int) -> DataFrame:
-    return updates.selectExpr(*CONTRACT_UPDATES.columns, f"int(pmod(xxhash64(contract_id), {buckets})) AS bucket")
+    return updates.selectExpr(*CONTRACT_UPDATES.columns, bucket_of("contract_id", buckets))

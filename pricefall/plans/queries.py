@@ -158,12 +158,14 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str
     return as_doubles(summary.read())
 
 
-def merge_contract_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_contract_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge amendments, renewals and withdrawals into the stored contracts, which the first run creates."""
     folder = _output_folder(spark, data_dir, output_dir, "contracts")
     register = contract_upkeep.ContractRegister(spark, f"{folder}/contracts")
     if not register.exists():
-        register.create(read_table(spark, data_dir, schemas.CONTRACTS))
+        register.create(read_table(spark, data_dir, schemas.CONTRACTS), buckets)
     register.merge(read_table(spark, data_dir, schemas.CONTRACT_UPDATES))
     return as_doubles(register.contracts())
 

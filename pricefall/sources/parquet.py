@@ -21,6 +21,9 @@ BY_MONTH = ("year", "month")
 # The values of a table's partition columns, such as (2025, 12).
 Partition = tuple[int, ...]
 
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 4096
+
 _FOLDERS_AT_ONCE = 16
 
 
@@ -58,6 +61,16 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
+def bucket_count(rows: int) -> int:
+    """Into how many buckets to cut so many rows, so that a small change rewrites little and files are not tiny."""
+    return min(rows // ROWS_PER_BUCKET + 1, MAX_BUCKETS)
+
+
+def bucket_of(key: str, buckets: int) -> str:
+    """SQL for the ``bucket`` of a row."""
+    return f"int(pmod(xxhash64({key}), {buckets})) AS bucket"
+
+
 def move_partitions(spark: SparkSession, source: str, target: str, folders: Sequence[str]) -> None:
     """Move the files that are left in some partitions of one table into those of another, without reading them."""
     _for_each(spark, lambda folder: files.move_files(spark, f"{source}/{folder}", f"{target}/{folder}"), folders)

@@ -14,7 +14,8 @@ from pricefall import policy
 from pricefall.functions.calendar import MONTH, YEAR
 from pricefall.functions.ratings import DiscountRanges, discount_ceiling
 from pricefall.operators.orders import IS_VALID, price_orders, screen_orders
-from pricefall.sources.parquet import PartitionedTable, read_folder
+from pricefall.sources import files
+from pricefall.sources.parquet import PartitionedTable, bucket_count, bucket_of, read_folder
 from pricefall.sources.schemas import BUILT_LEDGER, INT, LONG, ORDER_LINES, RATE, TEXT, columns
 from pricefall.sources.star import Star
 from pricefall.streaming.runtime import (
@@ -29,9 +30,10 @@ from pricefall.streaming.runtime import (
 
 _REVISION = ["transaction_id", "revision"]
 _ORDER_DETAILS = ("transaction_date", "product_id", "distributor_id", "quantity_boxes")
+_BOOK_PARTS = ("year", "month", "bucket")
 
-BOOKED_ORDER = columns(*ORDER_LINES.pick(*_REVISION, *_ORDER_DETAILS), year=INT, month=INT)
-BOOK_TOTAL = columns(product_id=TEXT, year=INT, month=INT, orders=LONG, boxes=LONG, revised_orders=LONG)
+BOOKED_ORDER = columns(*ORDER_LINES.pick(*_REVISION, *_ORDER_DETAILS), year=INT, month=INT, bucket=INT)
+BOOK_TOTAL = columns(product_id=TEXT, year=INT, month=INT, bucket=INT, orders=LONG, boxes=LONG, revised_orders=LONG)
 ALERT = columns(
     *ORDER_LINES.pick(*_REVISION, "distributor_id"),
     tier=TEXT,
@@ -56,30 +58,41 @@ def price_arriving_orders(
     return RunningStream(query, partial(read_folder, star.spark, f"{folder}/priced", BUILT_LEDGER.schema))
 
 
-def keep_order_book(orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> RunningStream:
-    """Keep the open orders in ``book`` and their sums per product and month in ``totals``.
+def keep_order_book(
+    orders: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, orders_per_month: int = 0
+) -> RunningStream:
+    """Keep the open orders in ``book`` and their sums per product in ``totals``, both by month and bucket.
 
     The state holds each order's highest revision, cancellations included, and the months in which it has
-    ever stood. So a batch knows which months to rewrite without searching the book.
+    ever stood. So a batch knows which buckets to rewrite without searching the book. The first start fixes
+    the buckets of a month from the expected ``orders_per_month``.
     """
-    book = PartitionedTable(orders.sparkSession, f"{folder}/book", BOOKED_ORDER)
-    totals = PartitionedTable(orders.sparkSession, f"{folder}/totals", BOOK_TOTAL)
+    spark, buckets_note = orders.sparkSession, f"{folder}/book/_buckets"
+    if files.read_note(spark, buckets_note) is None:
+        files.write_note(spark, buckets_note, str(bucket_count(orders_per_month)))
+    bucket = bucket_of("transaction_id", int(files.read_note(spark, buckets_note)))
+    book = PartitionedTable(spark, f"{folder}/book", BOOKED_ORDER, _BOOK_PARTS)
+    totals = PartitionedTable(spark, f"{folder}/totals", BOOK_TOTAL, _BOOK_PARTS)
 
     def write(batch: DataFrame, _number: int) -> None:
         book.recover()
         totals.recover()
         with computed(batch) as changed:
-            months = book.partitions_of(changed.selectExpr("inline(months)"))
+            touched = book.partitions_of(changed.selectExpr("inline(months)", bucket))
             still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
-            others = book.read(months).join(changed, "transaction_id", "left_anti")
-            book.replace(months, others.unionByName(still_open.selectExpr("*", YEAR, MONTH)))
-        totals.replace(months, _add_up(book.read(months)))
+            others = book.read(touched).join(changed, "transaction_id", "left_anti")
+            book.replace(touched, others.unionByName(still_open.selectExpr("*", YEAR, MONTH, bucket)))
+        totals.replace(touched, _add_up(book.read(touched)))
+
+    def monthly_totals() -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("orders", "boxes", "revised_orders"))
+        return totals.read().groupBy("product_id", "year", "month").agg(*sums)
 
     current = orders.groupBy("transaction_id").agg(
         F.max(F.struct("revision", *_ORDER_DETAILS)).alias("newest"),
         F.expr(f"collect_set(struct({YEAR}, {MONTH})) AS months"),
     )
-    return RunningStream(start(current, write, folder, trigger), totals.read)
+    return RunningStream(start(current, write, folder, trigger), monthly_totals)
 
 
 def raise_discount_alerts(
@@ -108,7 +121,7 @@ def raise_discount_alerts(
 
 
 def _add_up(open_orders: DataFrame) -> DataFrame:
-    return open_orders.groupBy("product_id", "year", "month").agg(
+    return open_orders.groupBy("product_id", *_BOOK_PARTS).agg(
         F.expr("count(*) AS orders"),
         F.expr("sum(quantity_boxes) AS boxes"),
         F.expr("count_if(revision > 1) AS revised_orders"),

@@ -7,10 +7,11 @@ again on the same ``output_dir`` resumes a stopped replay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricefall.functions.exact import as_doubles
-from pricefall.sources.parquet import table_path
+from pricefall.sources.parquet import read_table, table_path
 from pricefall.sources.schemas import LEDGER, ORDER_LINES
 from pricefall.sources.scratch import new_folder
 from pricefall.sources.star import Star
@@ -30,7 +31,9 @@ def stream_price_orders(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_current_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live order book while revisions and cancellations arrive, and return its monthly totals."""
     folder = output_dir or new_folder(spark, "order-book")
-    return order_streams.keep_order_book(_orders(spark, data_dir, folder), folder).finish()
+    months = read_table(spark, data_dir, ORDER_LINES).groupBy(F.trunc("transaction_date", "month")).count()
+    busiest = months.agg(F.max("count")).first()[0] or 0
+    return order_streams.keep_order_book(_orders(spark, data_dir, folder), folder, orders_per_month=busiest).finish()
 
 
 def stream_discount_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

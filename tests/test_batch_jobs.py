@@ -178,6 +178,13 @@ def test_contract_updates_may_come_in_any_order_twice_or_be_stopped(spark, awkwa
         assert_matches_sql(register.contracts(), queries.merge_contract_updates, awkward_dir)
 
 
+def test_the_contract_register_gets_more_buckets_for_more_contracts(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "ROWS_PER_BUCKET", 100)
+    contracts = read_table(spark, sample_dir, schemas.CONTRACTS)
+    ContractRegister(spark, str(tmp_path)).create(contracts)
+    assert len(list(tmp_path.glob("bucket=*"))) == contracts.count() // 100 + 1 > 2
+
+
 def test_the_monthly_summary_resumes_with_the_next_load_and_ignores_repeats(spark, tmp_path):
     sales = [
         sale(1, "2023-05-01"),

@@ -144,3 +144,13 @@ def test_a_file_dated_1970_is_counted(spark, tmp_path):
     for number, days_old in enumerate([0, 10**6]):
         figures = ledger_streams.keep_quarterly_kpis(inbox.deliver(sale(number), days_old=days_old), str(tmp_path))
         assert figures.finish().first().transactions == number + 1
+
+
+def test_a_revision_rewrites_one_bucket_of_its_month(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+    first = inbox.deliver(*map(order, range(40)))
+    order_streams.keep_order_book(first, str(tmp_path), orders_per_month=3 * parquet.ROWS_PER_BUCKET).finish()
+    before = data_files(tmp_path / "book")
+    totals = order_streams.keep_order_book(inbox.deliver(order(7, 2, quantity_boxes=5)), str(tmp_path)).finish()
+    assert totals.collect() == [("P1", 2026, 3, 40, 83, 1)]
+    assert (len(before), len(before - data_files(tmp_path / "book"))) == (4, 1)
