@@ -4,92 +4,91 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from pricefall.functions.calendar import MONTH, POSTED_DATE, YEAR
-from pricefall.functions.exact import ratio
+from pricefall.functions.measures import ASP
 from pricefall.operators.dedupe import unique_sales
 from pricefall.operators.tallies import tally
-from pricefall.sources.parquet import PartitionedTable
+from pricefall.sources.parquet import PartitionedTable, save
 from pricefall.sources.schemas import INT, LONG, TEXT, columns
-from pricefall.sources.scratch import materialize
 
 _SUM = DecimalType(24, 2)
 _KEYS = columns(year=INT, month=INT, family=TEXT)
-_FIGURES = columns(txn_count=LONG, volume=LONG, net_revenue=_SUM, rebate_spend=_SUM, loads=INT, restated_revenue=_SUM)
+_FIGURES = columns(txn_count=LONG, total_lenses=LONG, net_revenue=_SUM, rebate_amount=_SUM)
 
 
 @dataclass(frozen=True)
 class MonthlySummary:
     """The summary at ``path``. A load is everything that was booked in one UTC calendar year.
 
-    Copies of a sale share their time of booking and so their load, which makes the loads' sums add up.
+    Copies of a sale share their time of booking and so their load, which makes the loads' sums add up. The
+    table keeps the figures of each load apart, and beside it the sales that they count.
     """
 
     spark: SparkSession
     path: str
 
     def refresh(self, ledger: DataFrame) -> list[int]:
-        """Add the ledger's unfinished loads, oldest first, and return their years.
+        """Add the sales that the summary does not hold yet, load by load, and return the loads that it looked into.
 
-        One scan sums up all of them. Each is then merged and recorded on its own, and rewrites only the
-        months in which it has sales. A finished load is never taken again, so offer a year only when it is over.
+        A load is skipped only if exactly these rows of it were offered before. So a year may come in parts, in any
+        order, overlapping or not. Each load is recorded as it is merged and rewrites only its new sales' months.
         """
-        table = self._table
-        table.recover()
-        for year in self.finished_loads():
-            # Plain bounds on ``posted_at`` let the scan skip the row groups of finished loads.
-            ledger = ledger.where(f"posted_at < {_new_year(year)} OR posted_at >= {_new_year(year + 1)}")
-        sums = materialize(_sum_loads(ledger))
-        loads = sorted(sums.groupBy("load").agg(F.expr("collect_set(array(year, month))")).collect())
-        for load, months in loads:
-            merged = (
-                table.read(months)
-                .unionByName(sums.where(f"load = {load}").drop("load"))
-                .groupBy(_KEYS.names)
-                .agg(*(F.expr(f"sum({name}) AS {name}") for name in _FIGURES.names))
-            )
-            table.replace(months, merged, step=str(load))
-        return [load for load, _ in loads]
+        self._table.recover()
+        finished = self._table.finished_steps()
+        checksum = "sum(CAST(xxhash64(transaction_id) AS decimal(19)))"
+        offers = ledger.groupBy(F.expr(f"year({POSTED_DATE})")).agg(F.expr("count(*)"), F.expr(checksum)).collect()
+        steps = {load: f"{load}_{rows}_{ids}" for load, rows, ids in sorted(offers)}
+        due = [load for load, step in steps.items() if step not in finished]
+        for load in due:
+            self._merge(load, self._new_sales(ledger, load, steps[load]), steps[load])
+        return due
 
     def finished_loads(self) -> list[int]:
-        """The years of booking that the summary holds."""
-        return sorted(map(int, self._table.finished_steps()))
+        """The years of booking of which the summary holds all that was offered."""
+        return sorted({int(step.partition("_")[0]) for step in self._table.finished_steps()})
 
     def read(self) -> DataFrame:
         """The summary. ``restated_revenue`` is what was booked only after the year of sale had ended."""
-        return self._table.read().select(
+        months = self._table.read().groupBy(_KEYS.names)
+        restated = F.expr("sum(if(load > year, net_revenue, 0)) AS restated_revenue")
+        return months.agg(*_sums(), F.expr("int(count(*)) AS loads"), restated).select(
             *_KEYS.names,
             "txn_count",
-            "volume",
+            F.col("total_lenses").alias("volume"),
             "net_revenue",
-            "rebate_spend",
-            ratio("net_revenue", "volume").value().alias("asp"),
+            F.col("rebate_amount").alias("rebate_spend"),
+            ASP.value().alias("asp"),
             "loads",
             "restated_revenue",
         )
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, columns(*_KEYS, *_FIGURES))
+        return PartitionedTable(self.spark, self.path, columns(*_KEYS, *_FIGURES, load=INT))
 
+    def _new_sales(self, ledger: DataFrame, load: int, step: str) -> DataFrame:
+        """Write down the load's sales that no finished step has counted. They count once ``step`` is finished too."""
+        # Plain bounds on ``posted_at`` let the scan skip the row groups of other loads.
+        booked = ledger.where(f"posted_at >= {_new_year(load)} AND posted_at < {_new_year(load + 1)}")
+        sales = unique_sales(booked, YEAR, MONTH, "family", "total_lenses", "net_revenue", "rebate_amount")
+        folder = f"{self.path}/_counted/steps"
+        if earlier := [f"{folder}/{done}" for done in self._table.finished_steps() if done.startswith(f"{load}_")]:
+            sales = sales.join(self.spark.read.schema(sales.schema).parquet(*earlier), "transaction_id", "left_anti")
+        return save(sales, f"{folder}/{step}")
+
+    def _merge(self, load: int, sales: DataFrame, step: str) -> None:
+        months = self._table.partitions_of(sales)
+        both = self._table.read(months).unionByName(tally(sales, *_KEYS.names).withColumn("load", F.lit(load)))
+        self._table.replace(months, both.groupBy(*_KEYS.names, "load").agg(*_sums()), step)
 
-def _new_year(year: int) -> str:
-    return f"TIMESTAMP '{year}-01-01 00:00:00Z'"
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _FIGURES.names]
 
-def _sum_loads(ledger: DataFrame) -> DataFrame:
-    load = f"year({POSTED_DATE}) AS load"
-    sales = unique_sales(ledger, load, YEAR, MONTH, "family", "total_lenses", "net_revenue", "rebate_amount")
-    return tally(sales, "load", *_KEYS.names).selectExpr(
-        "load",
-        *_KEYS.names,
-        "txn_count",
-        "total_lenses AS volume",
-        "net_revenue",
-        "rebate_amount AS rebate_spend",
-        "1 AS loads",
-        "if(load > year, net_revenue, 0) AS restated_revenue",
-    )
+
+def _new_year(year: int) -> str:
+    return f"TIMESTAMP '{year}-01-01 00:00:00Z'"

@@ -151,7 +151,7 @@ def restate_ledger_attributes(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the ledger's unfinished loads to the stored monthly summary, and return the summary."""
+    """Add the ledger's new sales to the stored monthly summary, load by load, and return the summary."""
     folder = _output_folder(spark, data_dir, output_dir, "summary")
     summary = MonthlySummary(spark, f"{folder}/monthly_summary")
     summary.refresh(Star.from_parquet(spark, data_dir).ledger)

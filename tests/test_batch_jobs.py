@@ -205,6 +205,18 @@ def test_the_monthly_summary_resumes_with_the_next_load_and_ignores_repeats(spar
     assert_matches_sql(summary.read(), queries.refresh_monthly_summary, data_dir)
 
 
+@pytest.mark.parametrize("rest", ["true", "posted_at >= '2025-07-01' OR hash(transaction_id) % 5 = 0"])
+def test_a_year_that_comes_in_parts_is_summed_up_whole(spark, sample_dir, tmp_path, rest):
+    ledger, summary = Star.from_parquet(spark, sample_dir).ledger, MonthlySummary(spark, str(tmp_path))
+    summary.refresh(ledger.where("posted_at < '2025-07-01' AND hash(transaction_id) % 10 != 0"))
+    summary.refresh(ledger.where(rest))
+    written = data_files(tmp_path)
+    assert summary.refresh(ledger.where(rest)) == []
+    summary.refresh(ledger.where("posted_at >= '2026-01-15'"))
+    assert data_files(tmp_path) == written
+    assert_matches_sql(summary.read(), queries.refresh_monthly_summary, sample_dir)
+
+
 def test_a_stopped_full_run_resumes_to_the_same_outputs(spark, tmp_path):
     source = write_example(tmp_path / "in")
     assert FullRun(spark, source, str(tmp_path / "unbroken")).run() == list(STAGES)
