@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from pricefall.operators.orders import IS_VALID, price_orders
 from pricefall.operators.periods import SALE_PERIOD, with_sale_period
 from pricefall.operators.tallies import tally_columns
+from pricefall.sources import files
 from pricefall.sources.parquet import Partition, PartitionedTable, read_folder, save, table_path
 from pricefall.sources.schemas import BUILT_LEDGER, INT, LEDGER, TEXT, columns
 from pricefall.sources.scratch import materialize
@@ -18,6 +19,10 @@ from pricefall.sources.scratch import materialize
 # ``origin`` is 'inserted' or 'updated' for a merged order, and null for a sale as it was first stored.
 MERGED_LEDGER = columns(*BUILT_LEDGER.schema, origin=TEXT)
 
+# What merges keep inside the ledger's folder: a mark that it has taken orders, and the cancelled revisions.
+_MERGE_MARK = "_orders/merged"
+_CANCELLATIONS = "_orders/cancelled"
+
 # The ledger's copies of dimension attributes, with the dimension's name for each.
 _PRODUCT_ATTRIBUTES = {name: name for name in ("product_name", "family", "lens_type", "replacement")}
 _DISTRIBUTOR_ATTRIBUTES = {"distributor_name": "distributor_name", "distributor_tier": "tier", "region": "region"}
@@ -44,9 +49,36 @@ def compact(ledger: DataFrame, path: str, months: Sequence[Partition] | None = N
     return table
 
 
-def compaction_report(source: DataFrame, compacted: DataFrame) -> DataFrame:
+def compact_stored(spark: SparkSession, source: str, target: str, months: Sequence[Partition] | None) -> DataFrame:
+    """Compact the ledger at ``source`` into ``target``, with all that merges have recorded, and report on it.
+
+    A target into which orders were merged is newer than any source, so it is compacted in place instead.
+    """
+    for path in (source, target):
+        stored_ledger(spark, path).recover()
+    in_place = files.qualified(spark, source) == files.qualified(spark, target)
+    if in_place and not stored_ledger(spark, target).was_created():
+        raise ValueError(f"Writing to {target} would replace the input, which is not laid out by month yet.")
+    if files.exists(spark, f"{target}/{_MERGE_MARK}"):
+        source, in_place = target, True
+    ledger = _with_all_columns(spark, source)
+    before = materialize(with_sale_period(ledger).groupBy(*SALE_PERIOD).agg(F.expr("count(*) AS rows_in")))
+    if in_place:
+        months = months or stored_ledger(spark, target).partitions_of(before)
+    table = compact(ledger, target, months)
+    if not in_place and files.exists(spark, f"{source}/{_CANCELLATIONS}"):
+        save(spark.read.parquet(f"{source}/{_CANCELLATIONS}"), f"{target}/{_CANCELLATIONS}")
+    return _compaction_report(before, table.read())
+
+
+def _with_all_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A ledger with the columns of all its files. Months that took merged orders have more than the others."""
+    declared = spark.read.schema(LEDGER.schema).parquet(path)
+    return declared if declared.isEmpty() else spark.read.parquet(path, mergeSchema=True)
+
+
+def _compaction_report(before: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per month, the rows before and after compaction and control totals of what was written."""
-    before = with_sale_period(source).groupBy(*SALE_PERIOD).agg(F.expr("count(*) AS rows_in"))
     after = compacted.groupBy(*SALE_PERIOD).agg(
         F.expr("count(*) AS rows_out"),
         *tally_columns(["total_lenses", "net_revenue"]),
@@ -66,6 +98,7 @@ def merge_orders(spark: SparkSession, path: str, screened: DataFrame, promotions
     """
     table = stored_ledger(spark, path, MERGED_LEDGER)
     table.recover()
+    files.write_note(spark, f"{path}/{_MERGE_MARK}")
     orders = screened.where("status IN ('valid', 'cancelled')")
     held = materialize(
         table.read()
@@ -74,7 +107,7 @@ def merge_orders(spark: SparkSession, path: str, screened: DataFrame, promotions
     )
     leaving = held.where("outdated")
     entering = (
-        _not_cancelled_since(orders, f"{path}/_orders/cancelled")
+        _not_cancelled_since(orders, f"{path}/{_CANCELLATIONS}")
         .join(held.drop(*SALE_PERIOD), "transaction_id", "left")
         .where("outdated IS NOT FALSE")
         .withColumn("origin", F.expr("if(outdated, coalesce(origin, 'updated'), 'inserted')"))

@@ -121,14 +121,14 @@ def compact_ledger(
 ) -> DataFrame:
     """Rewrite the ledger without repeats, one folder per month, and describe each month before and after.
 
-    With ``month_of``, only the month of that day is rewritten and the other folders stay as they are.
+    With ``month_of``, only the month of that day is rewritten and the other folders stay as they are. A ledger
+    that is laid out by month can be its own ``output_dir``. If orders were merged into the ledger in
+    ``output_dir``, that one is compacted, so no merged order is ever lost.
     """
-    path = table_path(_output_folder(spark, data_dir, output_dir, "ledger"), schemas.LEDGER)
-    ledger = Star.from_parquet(spark, data_dir).ledger
+    source = table_path(data_dir, schemas.LEDGER)
+    target = table_path(output_dir or new_folder(spark, "ledger"), schemas.LEDGER)
     months = [(month_of.year, month_of.month)] if month_of else None
-    ledger_upkeep.stored_ledger(spark, path).recover()
-    table = ledger_upkeep.compact(ledger, path, months)
-    return as_doubles(ledger_upkeep.compaction_report(ledger, table.read()))
+    return as_doubles(ledger_upkeep.compact_stored(spark, source, target, months))
 
 
 def merge_orders_into_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

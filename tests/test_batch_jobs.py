@@ -156,6 +156,29 @@ def test_merging_the_same_or_older_revisions_again_changes_nothing(spark, ledger
         assert data_files(tmp_path / LEDGER_FOLDER) == written
 
 
+@pytest.mark.parametrize(
+    ("source", "target", "month_of"),
+    [
+        ("merged", "copy", None),
+        ("merged", "merged", None),
+        ("in", "merged", None),
+        ("in", "merged", date(2025, 12, 1)),
+    ],
+)
+def test_compaction_loses_nothing_of_a_merge(spark, ledger_and_orders, tmp_path, source, target, month_of):
+    def stored(folder):
+        path = str(tmp_path / folder / LEDGER_FOLDER)
+        return ledger_upkeep.stored_ledger(spark, path, ledger_upkeep.MERGED_LEDGER).read().toArrow()
+
+    queries.merge_orders_into_ledger(spark, ledger_and_orders, str(tmp_path / "merged"))
+    merged = stored("merged")
+    report = queries.compact_ledger(spark, str(tmp_path / source), str(tmp_path / target), month_of)
+    assert report.selectExpr("sum(rows_in)", "sum(rows_out)").first() == (len(MERGED), len(MERGED))
+    older = write_example(tmp_path / "older", order_lines=[order("moved", 1, quantity_boxes=9), order("gone", 1)])
+    queries.merge_orders_into_ledger(spark, older, str(tmp_path / target))
+    assert_same_table(stored(target), merged)
+
+
 def test_a_restated_ledger_keeps_its_amounts_and_needs_no_further_change(spark, awkward_dir, tmp_path):
     star = Star.from_parquet(spark, awkward_dir)
     queries.restate_ledger_attributes(spark, awkward_dir, str(tmp_path))
