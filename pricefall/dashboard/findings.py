@@ -34,6 +34,9 @@ def key_findings(sales: LedgerDigest, promotions: DataFrame, competitors: DataFr
     """
     buyers = with_total(tally(sales.by_distributor, YEAR, "distributor_name", only=["net_revenue"]), per_year=True)
     products = with_benchmark(tally(sales.by_product, YEAR, "product_name", *SEGMENT), competitors)
+    # A year's shares have one denominator, so its many buyers are ranked without dividing.
+    cents = F.expr("bigint(net_revenue * 100) * int(signum(total.net_revenue))")
+    by_revenue = F.when(REVENUE_SHARE.value().isNotNull(), F.array(cents))
     candidates = [
         _entered(before_and_after(sales.by_day), "family", _highest("price_rise", ASP_CHANGE)),
         _entered(
@@ -42,7 +45,7 @@ def key_findings(sales: LedgerDigest, promotions: DataFrame, competitors: DataFr
             _lowest("lowest_roi", REVENUE_ROI),
             _lowest("lowest_redemption", 100 * REDEMPTION_RATE),
         ),
-        _entered(buyers, "distributor_name", _highest("top_share", 100 * REVENUE_SHARE)),
+        _entered(buyers, "distributor_name", _contest("top_share", 100 * REVENUE_SHARE, by_revenue)),
         _entered(products, "product_name", _highest("widest_gap", competitor_gap(MEAN_NET_PRICE))),
     ]
     winners = first_per(reduce(DataFrame.union, candidates), ["year", "kind"], largest_first("score", "subject"))
@@ -66,7 +69,7 @@ def _highest(kind: str, value: Ratio) -> Column:
 
 
 def _lowest(kind: str, value: Ratio) -> Column:
-    return _contest(kind, value, -value.sort_key())
+    return _contest(kind, value, (-1 * value).sort_key())
 
 
 def _contest(kind: str, value: Ratio, score: Column) -> Column:

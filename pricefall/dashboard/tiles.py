@@ -84,7 +84,7 @@ def channel_kpis(ledger: DataFrame, contracts: DataFrame, horizon_days: int = po
             "year",
             F.expr("leader AS top_distributor"),
             percent(TOP_SHARE).alias("top_share_pct"),
-            (HHI_POINTS * SQUARED_SHARES.rounded(4, may_overflow=True)).alias("hhi"),
+            (HHI_POINTS * SQUARED_SHARES.rounded(4, digitwise=True)).alias("hhi"),
             concentration_level(SQUARED_SHARES).alias("concentration_level"),
             F.expr("coalesce(count, 0) AS pending_renewals"),
         )

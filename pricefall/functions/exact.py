@@ -18,7 +18,9 @@ from pyspark.sql.types import DecimalType
 Number = int | float | Decimal | Fraction
 
 _ONE = "1BD"
-_SORT_PLACES = 9
+
+# Two different fractions of 38-digit numbers differ within this many places.
+_SORT_PLACES = 76
 
 
 @dataclass(frozen=True)
@@ -67,23 +69,35 @@ class Ratio:
         """The quotient as a double."""
         return F.expr(f"double({self.top}) / double({self.bottom})")
 
-    def rounded(self, places: int = 0, may_overflow: bool = False) -> Column:
+    def rounded(self, places: int = 0, digitwise: bool = False) -> Column:
         """The quotient as a decimal, with exact halves rounded away from zero.
 
-        A product of sums over trillions of sales can leave no room for the places within 38 digits. With
-        ``may_overflow`` doubles take over in that case; without it the job fails.
+        A product of sums over trillions of sales can leave no room for the places within 38 digits.
+        ``digitwise`` gets the same result by long division, which needs room for only one.
         """
         # Cutting the quotient off one place further cannot move it across a half.
         units = 10 ** (places + 1)
         cut_off = f"({self.top} * {units}BD div {self.bottom})"
-        if may_overflow:
-            nearly = f"bigint({units} * double({self.top}) / double({self.bottom}))"
-            cut_off = f"coalesce(try_multiply({self.top}, {units}BD) div {self.bottom}, {nearly})"
+        if digitwise:
+            cut_off, rest = f"({self.top} div {self.bottom})", self.top
+            for _ in range(places + 1):
+                rest = f"({rest} % {self.bottom} * 10BD)"
+                cut_off = f"({cut_off} * 10 + {rest} div {self.bottom})"
         return F.expr(f"round({cut_off} * {1 / Decimal(units):f}BD, {places})")
 
     def sort_key(self) -> Column:
-        """A value to rank by, on which equal fractions tie although their doubles might not."""
-        return self.rounded(_SORT_PLACES, may_overflow=True)
+        """An array to rank by, on which fractions tie exactly if they are equal: the whole part, then the digits.
+
+        All of them have the quotient's sign. Taking them is slow, so this is for tables of modest size.
+        """
+
+        def state(dividend: str, digits: str) -> str:
+            return f"struct(CAST({dividend} % {self.bottom} AS decimal(38, 6)) AS rest, {digits} AS digits)"
+
+        start = state(self.top, f"array({self.top} div {self.bottom})")
+        step = state("so_far.rest * 10BD", f"so_far.digits || array(so_far.rest * 10BD div {self.bottom})")
+        digits = F.expr(f"aggregate(sequence(1, {_SORT_PLACES}), {start}, (so_far, place) -> {step}).digits")
+        return F.when(self.value().isNotNull(), digits)
 
     def _sign_is(self, comparison: str) -> Column:
         return F.expr(f"signum({self.top}) * signum({self.bottom}) {comparison} 0")
@@ -145,10 +159,9 @@ def as_doubles(table: DataFrame) -> DataFrame:
 
 
 def _fixed_point_sum(column: str, places: int) -> str:
-    # Adding whole cents in a long is more than twice as fast as Spark's wide decimal sum. The way through
-    # a double loses nothing below 2**51 cents a row, and the long holds totals up to 9e16 dollars.
+    # Adding whole cents in a long is faster than Spark's wide decimal sum, and holds totals up to 9e16 dollars.
     units = 10**places
-    return f"(sum(bigint(rint(double({column}) * {units}))) * {1 / Decimal(units):f}BD)"
+    return f"(sum(bigint(({column}) * {units})) * {1 / Decimal(units):f}BD)"
 
 
 def _times(left: str, right: str) -> str:

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 from math import floor
 from random import Random
 
@@ -26,15 +27,25 @@ def half_away(value: Fraction, places: int) -> Fraction:
     return magnitude if value >= 0 else -magnitude
 
 
+@pytest.mark.parametrize("digitwise", [False, True])
 @pytest.mark.parametrize("places", [0, 1, 4])
-def test_rounding_agrees_with_fractions(spark, places):
+def test_rounding_agrees_with_fractions(spark, places, digitwise):
     random = Random(places)
     amounts = [Decimal(random.randint(-(10**digits), 10**digits)) / 100 for digits in (2, 4, 13) for _ in range(300)]
     pairs = [(amount, random.choice([-200, -8, 1, 2, 3, 7, 40, 200, 10**15 + 1])) for amount in amounts]
-    for a, b, rounded in frame(spark, PAIRS, pairs).select("a", "b", ratio("a", "b").rounded(places)).collect():
+    quotients = frame(spark, PAIRS, pairs).select("a", "b", ratio("a", "b").rounded(places, digitwise))
+    for a, b, rounded in quotients.collect():
         assert rounded == half_away(Fraction(a) / b, places)
 
 
+def test_sort_keys_order_fractions_exactly_however_close_they_are(spark):
+    large = 10**15
+    pairs = list(product((0, 1, -1, 2, "0.01", large, large + 1, -large), (1, -3, 3, 6, large + 1, large + 2)))
+    keyed = frame(spark, PAIRS, pairs).select("a", "b", ratio("a", "b").sort_key()).collect()
+    for (a, b, key), (c, d, other_key) in product(keyed, repeat=2):
+        assert (key < other_key) == (Fraction(a) / b < Fraction(c) / d)
+
+
 def test_a_value_just_under_a_half_is_not_rounded_twice(evaluate):
     almost_half = ratio("CAST(1234499999999.99 AS decimal(38, 2))", "10000000000000BD")
     assert evaluate(almost_half.rounded(4)) == [Decimal("0.1234")]
@@ -49,11 +60,11 @@ def test_comparisons_hold_on_the_boundary_and_under_a_negative_divisor(evaluate)
 def test_a_zero_divisor_anywhere_gives_null(evaluate):
     undefined = ratio("1", "0")
     results = [undefined.value(), undefined.rounded(2), undefined > 0, (exact(1) / undefined).value()]
-    assert evaluate(*results, percent_change(5, 0).value()) == [None] * 5
+    assert evaluate(*results, percent_change(5, 0).value(), undefined.sort_key()) == [None] * 6
 
 
 def test_money_sums_are_exact(spark):
-    amounts = [Decimal("0.10")] * 1000 + [Decimal("9999999999999.99"), Decimal("-0.29"), Decimal("1.15")]
+    amounts = [Decimal("0.10")] * 1000 + [Decimal("90071992547409.93"), Decimal("-90071992547409.92"), Decimal("1.15")]
     rows = frame(spark, PAIRS, [(amount, 1) for amount in [*amounts, None]])
     assert rows.selectExpr(money_sum("a")).first()[0] == sum(amounts)
 
