@@ -8,3 +8,6 @@ WEEK_START = "trunc(transaction_date, 'week') AS week_start"
 
 # The day of booking in UTC, whatever the session's time zone.
 POSTED_DATE = "date_from_unix_date(int(floor(unix_seconds(posted_at) / 86400)))"
+
+# A sale that comes without a time of booking is taken to have been booked as its day began, in UTC.
+ASSUMED_POSTING = "timestamp_seconds(unix_date(transaction_date) * 86400L)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricefall.functions.calendar import ASSUMED_POSTING
+from pricefall.operators.dedupe import first_per, latest_per
 from pricefall.operators.ordered import number_rows
 from pricefall.operators.periods import with_sale_period
 from pricefall.plans.ledger_upkeep import stored_ledger
 from pricefall.session import run_together
 from pricefall.sources import files
-from pricefall.sources.csv_lines import parse_lines
+from pricefall.sources.csv_lines import parse_table
 from pricefall.sources.parquet import read_folder, save, table_path
-from pricefall.sources.schemas import CSV_LINE, DIMENSIONS, INT, LEDGER, PROMOTIONS, SALE, TEXT, Table, columns
+from pricefall.sources.schemas import COMPETITORS, CSV_LINE, DIMENSIONS, INT, LEDGER, PROMOTIONS, TEXT, Table, columns
+from pricefall.sources.scratch import materialize
 from pricefall.sources.star import Star
 
-REJECTED_LINE = columns(*CSV_LINE, reason=TEXT)
+REJECTED_LINE = columns(*CSV_LINE, file_path=TEXT, reason=TEXT)
+
+_FILE = columns(file_path=TEXT, file_name=TEXT, content=TEXT)
+_FILE_ORDER = ["file_path", "line_id"]
 
 
 @dataclass(frozen=True)
@@ -35,37 +42,43 @@ class LedgerArchive:
     folder: str
 
     def load(self, lines: DataFrame) -> None:
-        """Take in the lines of the files that no finished load has seen, told apart by ``file_name``."""
+        """Take in every file unless the archive holds one of the same name with the same lines.
+
+        A file that has changed since it was loaded from the same path replaces its earlier version.
+        """
         number = self._finished_loads()
+        content = F.expr("count(*) || ':' || sum(CAST(xxhash64(line_text) AS decimal(19))) AS content")
+        new_files = lines.groupBy("file_path", "file_name").agg(content)
         if number:
-            lines = lines.join(self._read("files", columns(file_name=TEXT)), "file_name", "left_anti")
-            if lines.isEmpty():
+            new_files = materialize(new_files.join(self._current_files(), ["file_name", "content"], "left_anti"))
+            if new_files.isEmpty():
                 return
-        parsed = parse_lines(lines, SALE, required=("transaction_id", "transaction_date")).withColumns(
-            {
-                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
-                "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
-            }
-        )
+            lines = lines.join(new_files, "file_path", "left_semi")
         run_together(
             self.spark,
-            partial(save, parsed, f"{self.folder}/records/load={number}", ["outcome"]),
-            partial(save, lines.select("file_name").distinct(), f"{self.folder}/files/load={number}"),
+            partial(file_ledger_lines, lines, f"{self.folder}/records/load={number}"),
+            partial(save, new_files, f"{self.folder}/files/load={number}"),
         )
         files.write_note(self.spark, f"{self.folder}/finished/{number}")
 
     def records(self) -> DataFrame:
         """Every record line: accepted ones with their typed values, rejected ones with their text and ``reason``."""
-        return self._read("records", columns(*REJECTED_LINE, *SALE, outcome=TEXT))
+        records = self._read("records", columns(*REJECTED_LINE, *LEDGER.schema, outcome=TEXT))
+        version = ["file_path", "load"]
+        replaced = materialize(self._read("files", _FILE).join(self._current_files(), version, "left_anti"))
+        return records.join(replaced, version, "left_anti")
 
     def sales(self) -> DataFrame:
         """The accepted records, as a ledger."""
-        return self.records().where("outcome = 'accepted'").selectExpr(*SALE.names)
+        return self.records().where("outcome = 'accepted'").selectExpr(*LEDGER.columns)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their file name and reason."""
         return self.records().where("outcome = 'rejected'").selectExpr(*REJECTED_LINE.names)
 
+    def _current_files(self) -> DataFrame:
+        return latest_per(self._read("files", _FILE), ["file_path"], "load")
+
     def _finished_loads(self) -> int:
         return len(files.list_names(self.spark, f"{self.folder}/finished"))
 
@@ -74,18 +87,34 @@ class LedgerArchive:
         return loads.where(f"load < {self._finished_loads()}")
 
 
-def load_dimensions(lines: DataFrame, folder: str) -> DataFrame:
+def file_ledger_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with the accepted and the rejected ledger lines, and return the accepted ones as a ledger."""
+    parsed = parse_table(lines, LEDGER, required=("transaction_id", "transaction_date")).withColumns(
+        {
+            "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
+            "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
+        }
+    )
+    return save(parsed, path, ["outcome"]).where("outcome = 'accepted'").selectExpr(*LEDGER.columns)
+
+
+def load_dimensions(lines: DataFrame, folder: str, unique_ids: bool = False) -> DataFrame:
     """Write the five dimensions from the lines of ``dim_products.csv`` and its like, replacing earlier ones.
 
-    Other files are ignored. The promotions' file has no ``priority``; its order gives it. Returns the
-    rejected lines, which are written to ``quarantine``.
+    Other files are ignored. If the promotions' file has no ``priority``, its order gives it. With ``unique_ids``,
+    only the first record of an id counts. Returns the rejected lines, which are written to ``quarantine``.
     """
-    parsed = {table.name: _parse_dimension(lines, table) for table in DIMENSIONS}
+    parsed = {
+        table.name: parse_table(lines.where(f"file_name = '{table.name}.csv'"), table, required=(table.columns[0],))
+        for table in DIMENSIONS
+    }
 
     def write_dimension(table: Table) -> None:
         records = parsed[table.name].where("reason IS NULL")
+        if unique_ids and table is not COMPETITORS:
+            records = first_per(records, table.columns[:1], _FILE_ORDER)
         if table is PROMOTIONS:
-            records = number_rows(records, ["line_id"], "priority")
+            records = number_rows(records, _FILE_ORDER, "place").withColumn("priority", F.coalesce("priority", "place"))
         save(records.to(table.schema), table_path(folder, table))
 
     def write_quarantine() -> DataFrame:
@@ -98,20 +127,28 @@ def load_dimensions(lines: DataFrame, folder: str) -> DataFrame:
     return quarantine
 
 
+def require_files(ledger_lines: DataFrame, dimension_lines: DataFrame, dimensions: Iterable[Table]) -> None:
+    """Fail, naming them all, if the ledger or any of the given dimensions has not even a header."""
+    names = [f"{table.name}.csv" for table in dimensions]
+    present = dimension_lines.where(F.col("file_name").isin(names)).select("file_name").distinct().collect()
+    missing = sorted(set(names) - {row.file_name for row in present})
+    if ledger_lines.isEmpty():
+        missing.append(f"{LEDGER.name}.csv")
+    if missing:
+        raise FileNotFoundError(f"These files were not delivered or are empty: {', '.join(missing)}.")
+
+
 def import_star(ledger_lines: DataFrame, dimension_lines: DataFrame, folder: str) -> Star:
-    """Load both kinds of file and lay the sound records out as a star in ``folder``.
+    """Load the files of all six tables and lay the sound records out as a star in ``folder``.
 
-    Ledger files add to those of earlier imports. They carry no time of booking, so each sale is taken to have
-    been booked as its day began.
+    Ledger files add to those of earlier imports. Of dimension records that share an id, the first counts.
     """
+    require_files(ledger_lines, dimension_lines, DIMENSIONS)
     spark = ledger_lines.sparkSession
     archive = LedgerArchive(spark, f"{folder}/archive")
-    run_together(spark, partial(archive.load, ledger_lines), partial(load_dimensions, dimension_lines, folder))
-    booked = archive.sales().selectExpr("*", "timestamp_seconds(unix_date(transaction_date) * 86400L) AS posted_at")
+    run_together(
+        spark, partial(archive.load, ledger_lines), partial(load_dimensions, dimension_lines, folder, unique_ids=True)
+    )
+    booked = archive.sales().withColumn("posted_at", F.expr(f"coalesce(posted_at, {ASSUMED_POSTING})"))
     stored_ledger(spark, table_path(folder, LEDGER)).overwrite(with_sale_period(booked))
     return Star.from_parquet(spark, folder)
-
-
-def _parse_dimension(lines: DataFrame, table: Table) -> DataFrame:
-    in_file = columns(*(field for field in table.schema if field.name != "priority"))
-    return parse_lines(lines.where(f"file_name = '{table.name}.csv'"), in_file, required=(table.columns[0],))

@@ -20,7 +20,7 @@ from pricefall.plans.full_run import FullRun
 from pricefall.plans.monthly_summary import MonthlySummary
 from pricefall.reports.audits import dataset_profile
 from pricefall.sources import files, schemas
-from pricefall.sources.csv_lines import read_lines
+from pricefall.sources.csv_lines import folder_lines, table_lines
 from pricefall.sources.parquet import read_checked, read_table, save, table_path
 from pricefall.sources.scratch import new_folder, scratch_folder
 from pricefall.sources.star import Star
@@ -188,14 +188,14 @@ def _output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, p
 
 def _ledger_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
-        return read_lines(spark, f"{csv_dir}/fact_*.csv")
-    return read_table(spark, data_dir, schemas.LEDGER_CSV_LINES)
+        return folder_lines(spark, csv_dir, "fact_*.csv", [schemas.LEDGER])
+    return table_lines(read_table(spark, data_dir, schemas.LEDGER_CSV_LINES))
 
 
 def _dimension_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
-        return read_lines(spark, f"{csv_dir}/dim_*.csv")
-    return read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES)
+        return folder_lines(spark, csv_dir, "dim_*.csv", schemas.DIMENSIONS)
+    return table_lines(read_table(spark, data_dir, schemas.DIMENSION_CSV_LINES))
 
 
 def _file_current_orders(star: Star, data_dir: str, folder: str) -> DataFrame:

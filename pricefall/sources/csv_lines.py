@@ -7,13 +7,17 @@ a line that fails keeps its text and gets a reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import fnmatch
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType, TimestampType
 
+from pricefall.sources import files
 from pricefall.sources.csv_tables import DIALECT, as_csv_fields, with_parsed_lists
+from pricefall.sources.schemas import Table
+from pricefall.sources.scratch import materialize
 
 # The quantifiers are possessive so that very long lines neither backtrack nor overflow the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -21,19 +25,49 @@ _FIELD_END = r"(?:,|\z)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as ``line_id``, ``file_name`` and ``line_text``.
+    """The files under ``path`` as ``line_id``, ``file_name``, ``line_text`` and ``file_path``.
 
-    ``line_id`` rises through each file, also where a large file is split between tasks.
+    ``line_id`` rises through each file, also where a large file is split between tasks. The parts of a table
+    that Spark wrote as a folder have that folder's name.
     """
     # A line takes at least one byte, so numbering from a block's first byte never reaches the next block.
     place_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    folder_name = "split_part(_metadata.file_path, '/', -2)"
     return spark.read.text(path).selectExpr(
         f"_metadata.file_block_start + {place_in_task} AS line_id",
-        "_metadata.file_name AS file_name",
+        f"if(startswith(_metadata.file_name, 'part-'), {folder_name}, _metadata.file_name) AS file_name",
         "value AS line_text",
+        "_metadata.file_path AS file_path",
     )
 
 
+def folder_lines(spark: SparkSession, folder: str, pattern: str, tables: Iterable[Table]) -> DataFrame:
+    """The lines of a folder's matching files. ``all_columns`` says that a file has the full header of a table."""
+    if not fnmatch.filter(files.list_names(spark, folder), pattern):
+        raise FileNotFoundError(f"There is no file {pattern} in {folder}.")
+    lines = read_lines(spark, f"{folder}/{pattern}")
+    full_headers = [",".join(table.columns) for table in tables if table.delivered != table.schema]
+    marked = lines.where(F.col("line_text").isin(full_headers)).selectExpr("file_path", "true AS all_columns")
+    full_files = materialize(marked.distinct())
+    if full_files.isEmpty():
+        return lines.withColumn("all_columns", F.lit(False))
+    return read_lines(spark, f"{folder}/{pattern}").join(full_files, "file_path", "left").fillna({"all_columns": False})
+
+
+def table_lines(lines: DataFrame) -> DataFrame:
+    """A stored table of delivered lines with the columns of :func:`folder_lines`."""
+    return lines.selectExpr("*", "file_name AS file_path", "false AS all_columns")
+
+
+def parse_table(lines: DataFrame, table: Table, required: tuple[str, ...]) -> DataFrame:
+    """:func:`parse_lines` under the layout of each line's file. A column that the file lacks is null."""
+    if table.delivered == table.schema:
+        return parse_lines(lines, table.schema, required)
+    delivered = parse_lines(lines.where("NOT all_columns"), table.delivered, required)
+    full = parse_lines(lines.where("all_columns"), table.schema, required)
+    return delivered.unionByName(full, allowMissingColumns=True)
+
+
 def parse_lines(lines: DataFrame, schema: StructType, required: tuple[str, ...]) -> DataFrame:
     """Add ``reason`` and the schema's typed columns to every line that is neither empty nor a header.
 
@@ -47,7 +81,7 @@ def parse_lines(lines: DataFrame, schema: StructType, required: tuple[str, ...])
     out_of_range = (
         F.expr(f"if(fields.{field.name} IS NOT NULL AND {values[field.name]} IS NULL, 'bad {field.name}', NULL)")
         for field in schema
-        if isinstance(field.dataType, DateType | IntegralType)
+        if isinstance(field.dataType, DateType | TimestampType | IntegralType)
     )
     well_formed = F.when(text.rlike(rf"\A{','.join(patterns.values())}\z"), text)
     parsed = (

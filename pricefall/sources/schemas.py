@@ -44,6 +44,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def delivered(self) -> StructType:
+        """The columns of the table's CSV file as other systems deliver it, without times of booking or priorities."""
+        return self.pick(*(name for name in self.columns if name not in ("posted_at", "priority")))
+
     def pick(self, *names: str) -> StructType:
         """The schema of some of the columns."""
         return StructType([self.schema[name] for name in names])

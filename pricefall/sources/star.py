@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricefall.functions.calendar import ASSUMED_POSTING
+from pricefall.operators.ordered import number_rows
 from pricefall.session import run_together
-from pricefall.sources import schemas
+from pricefall.sources import files, schemas
 from pricefall.sources.csv_tables import read_csv, write_csv
 from pricefall.sources.parquet import read_table
 from pricefall.sources.schemas import STAR_TABLES, Table
@@ -29,8 +31,11 @@ class Star:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Star:
-        """The star in a folder that holds ``fact_transactions.csv``, ``dim_products.csv`` and so on."""
-        return cls(spark, lambda table: read_csv(spark, _csv_path(folder, table), table.schema))
+        """The star in a folder that holds ``fact_transactions.csv``, ``dim_products.csv`` and so on.
+
+        A ledger may lack ``posted_at``, and promotions may lack ``priority``, which their order then gives.
+        """
+        return cls(spark, partial(_read_either_layout, spark, folder))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession) -> Star:
@@ -78,3 +83,16 @@ class Star:
 
 def _csv_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.csv"
+
+
+def _read_either_layout(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    path = _csv_path(folder, table)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no file {table.name}.csv in {folder}.")
+    if table.delivered == table.schema or spark.read.csv(path, header=True).columns != table.delivered.names:
+        return read_csv(spark, path, table.schema)
+    rows = read_csv(spark, path, table.delivered)
+    if table is schemas.LEDGER:
+        return rows.selectExpr("*", f"{ASSUMED_POSTING} AS posted_at")
+    placed = rows.selectExpr("*", "input_file_name() AS file_path", "monotonically_increasing_id() AS line_id")
+    return number_rows(placed, ["file_path", "line_id"], "priority").to(table.schema)

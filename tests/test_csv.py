@@ -15,14 +15,16 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, IntegerType, Lon
 from pricefall import Star
 from pricefall.plans import queries
 from pricefall.plans.csv_loads import LedgerArchive
+from pricefall.reports.queries import dataset_profile
 from pricefall.session import configured
 from pricefall.sources import files, schemas
-from pricefall.sources.csv_lines import parse_lines, read_lines
+from pricefall.sources.csv_lines import parse_lines, read_lines, table_lines
 from pricefall.sources.csv_tables import read_csv, write_csv
 from pricefall.sources.schemas import DATE, INT, RATE, TEXT, columns
 from tests.support.compare import assert_same_table
+from tests.support.example import DIMENSIONS
 from tests.support.faults import stopping_at
-from tests.support.tables import data_files, frame, keyed, read_rows
+from tests.support.tables import arrow_table, data_files, frame, keyed, read_rows, sale
 
 # Characters that CSV tools are known to mangle.
 TROUBLE = ['"', ",", " ", "\t", "\n", "\r", "\\", "#", "'", "é", "👓", " ", "a"]
@@ -169,7 +171,8 @@ def test_line_ids_rise_through_a_file_that_is_split(spark, tmp_path):
 def test_each_ledger_file_is_loaded_once_even_after_a_stop(spark, tmp_path):
     def lines(*names):
         texts = ["T1,2022-03-14" + "," * 26, "made up to be rejected"]
-        return frame(spark, schemas.LEDGER_CSV_LINES, [(1, name, text) for name in names for text in texts])
+        records = [(1, name, text) for name in names for text in texts]
+        return table_lines(frame(spark, schemas.LEDGER_CSV_LINES, records))
 
     archive = LedgerArchive(spark, str(tmp_path))
     archive.load(lines("a.csv"))
@@ -195,3 +198,49 @@ def test_a_folder_of_files_imports_like_its_lines(spark, sample_dir, tmp_path):
     sales = [strictly_read(line["line_text"], schemas.SALE, ["transaction_id", "transaction_date"]) for line in lines]
     revenue = [Decimal(str(sale["net_revenue"])) for sale in sales if sale]
     assert (profile.transactions, profile.net_revenue) == (len(revenue), float(sum(revenue)))
+
+
+def deliver(folder, **records):
+    """One CSV file per table, without times of booking or priorities and with lists as Python prints them."""
+    folder.mkdir(exist_ok=True)
+    for table in (table for table in schemas.STAR_TABLES if table.name in records):
+        with open(folder / f"{table.name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, table.delivered.names, extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(arrow_table(table, records[table.name]).to_pylist())
+    return str(folder)
+
+
+def test_files_of_one_name_are_told_apart_by_folder_and_content(spark, tmp_path):
+    def loaded(folder, *ids):
+        csv_dir = deliver(tmp_path / folder, fact_transactions=[sale(number) for number in ids])
+        lines = queries.load_fact_csv(spark, str(tmp_path), str(tmp_path / "archive"), csv_dir)
+        return sorted(int(row.transaction_id) for row in lines.collect())
+
+    assert loaded("january", 1, 2) == [1, 2]
+    assert loaded("february", 3, 4) == [1, 2, 3, 4]
+    assert loaded("copy of january", 1, 2) == [1, 2, 3, 4]
+    assert loaded("february", 3, 5) == [1, 2, 3, 5]
+
+
+def test_an_exported_star_imports_as_it_was(spark, sample_dir, tmp_path):
+    queries.export_star_csv(spark, sample_dir, str(tmp_path / "csv"))
+    profile = queries.import_csv_star(spark, sample_dir, str(tmp_path / "star"), str(tmp_path / "csv"))
+    assert profile.first() == dataset_profile(spark, sample_dir).first()
+    source, imported = Star.from_parquet(spark, sample_dir), Star.from_parquet(spark, str(tmp_path / "star"))
+    for table in schemas.STAR_TABLES:
+        assert_same_table(imported.read(table).select(table.columns).toArrow(), source.read(table).toArrow())
+
+
+def test_reports_read_the_delivered_layout(spark, tmp_path):
+    csv_dir = deliver(tmp_path / "csv", fact_transactions=[sale(1), sale(2)], **DIMENSIONS)
+    assert keyed(Star.from_csv(spark, csv_dir).promotions, "priority", "promo_id") == {n: f"M{n}" for n in (1, 2, 3, 4)}
+    reports = queries.export_summary_reports(spark, str(tmp_path), csv_dir=csv_dir)
+    assert keyed(reports, "report", "net_revenue")["pricing_recommendations"] == 162
+
+
+@pytest.mark.parametrize("query", [queries.import_csv_star, queries.export_summary_reports])
+def test_a_missing_table_is_named(spark, tmp_path, query):
+    delivered = {name: rows for name, rows in DIMENSIONS.items() if name != "dim_products"}
+    with pytest.raises(FileNotFoundError, match="dim_products.csv"):
+        query(spark, str(tmp_path), csv_dir=deliver(tmp_path / "csv", fact_transactions=[sale(1)], **delivered))

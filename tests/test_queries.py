@@ -10,7 +10,10 @@ from tests.support.compare import assert_same_table, run_sql
 QUERIES = catalog.queries()
 
 # The queries without SQL that describe tables rather than list their rows.
-ROWS_WITHOUT_INPUT = {"export_star_csv": 62, "run_sql_analyses": 10, "import_csv_star": 1}
+ROWS_WITHOUT_INPUT = {"export_star_csv": 62, "run_sql_analyses": 10}
+
+# The queries that refuse to go on without the files of their tables.
+NEED_FILES = {"import_csv_star"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -34,6 +37,9 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, data_dir, empty_dir, results):
+    if data_dir == empty_dir and name in NEED_FILES:
+        assert "fact_transactions.csv" in str(results[name].exception())
+        return
     result, plan = results[name].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python", "Pandas") if step in plan]
     if sql := catalog.plain_sql(QUERIES[name]):
