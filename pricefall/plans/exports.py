@@ -10,14 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from pricefall import policy
+from pricefall.operators.campaigns import CAMPAIGN
 from pricefall.operators.digest import LedgerDigest
 from pricefall.reports import channel, concentration, discounts, pricing, promotions, trends
 from pricefall.session import run_together
 from pricefall.sources.csv_tables import read_csv, write_csv
 from pricefall.sources.parquet import save
-from pricefall.sources.schemas import STAR_TABLES
+from pricefall.sources.schemas import COMPETITORS, PRODUCTS, PROMOTIONS, STAR_TABLES
 from pricefall.sources.star import Star
 
+# What the six summary reports need beside the ledger.
+REPORT_DIMENSIONS = (PRODUCTS, PROMOTIONS, COMPETITORS)
+
+# The figure that each summary report is read for.
+_KEY_FIGURES = {
+    "quarterly_kpi_summary": "rebate_pct_rev",
+    "monthly_trend": "asp",
+    "product_family_analysis": "competitor_avg",
+    "distributor_scorecard": "revenue_share",
+    "pricing_recommendations": "gap_pct",
+    "promotion_roi": "net_roi",
+}
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -95,6 +109,22 @@ def export_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, D
     return dict(zip(reports, run_together(spark, *(partial(export, name) for name in reports))))
 
 
+def key_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all summary reports in one table: their keys, their revenue and their key figure as ``value``."""
+    keys = ("year", "quarter", "month", *pricing.PRODUCT_AS_SOLD, *channel.BUYER_AS_BOOKED, *CAMPAIGN)
+    tables = (
+        rows.selectExpr(
+            f"'{name}' AS report",
+            *(key for key in keys if key in rows.columns),
+            "double(net_revenue) AS net_revenue",
+            f"double({_KEY_FIGURES[name]}) AS value",
+        )
+        for name, rows in reports.items()
+    )
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    return together.select("report", *keys, "net_revenue", "value")
+
+
 def column_totals(star: Star) -> DataFrame:
     """Control totals of every column of the star, to compare a copy with its source."""
     tables = (

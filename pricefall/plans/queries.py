@@ -19,6 +19,7 @@ from pricefall.plans import contract_upkeep, csv_loads, exports, ledger_upkeep,
 from pricefall.plans.full_run import FullRun
 from pricefall.plans.monthly_summary import MonthlySummary
 from pricefall.reports.audits import dataset_profile
+from pricefall.session import run_together
 from pricefall.sources import files, schemas
 from pricefall.sources.csv_lines import folder_lines, table_lines
 from pricefall.sources.parquet import read_checked, read_table, save, table_path
@@ -109,13 +110,32 @@ def export_summary_reports(
     if csv_dir:
         star = Star.from_csv(spark, csv_dir)
     else:
-        needed = (schemas.LEDGER, schemas.PRODUCTS, schemas.PROMOTIONS, schemas.COMPETITORS)
+        needed = (schemas.LEDGER, *exports.REPORT_DIMENSIONS)
         star = Star.from_parquet(spark, data_dir).export_csv(scratch_folder(spark), needed)
     written = exports.export_reports(exports.summary_reports(LedgerDigest.of(star.ledger), star), f"{folder}/reports")
     totals = ("count(*) AS row_count", "double(coalesce(sum(net_revenue), 0)) AS net_revenue")
     return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS report", *totals) for name, rows in written.items()))
 
 
+def report_csv_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Turn delivered CSV files straight into the six exported reports, and return each row's revenue and key figure.
+
+    Damaged lines go to ``ledger/outcome=rejected`` and ``dimensions/quarantine``. A rerun replaces everything.
+    """
+    folder = _output_folder(spark, data_dir, output_dir, "archive-reports")
+    ledger_lines, dimension_lines = _ledger_lines(spark, data_dir, csv_dir), _dimension_lines(spark, data_dir, csv_dir)
+    csv_loads.require_files(ledger_lines, dimension_lines, exports.REPORT_DIMENSIONS)
+    sales, _ = run_together(
+        spark,
+        lambda: LedgerDigest.of(csv_loads.file_ledger_lines(ledger_lines, f"{folder}/ledger")),
+        lambda: csv_loads.load_dimensions(dimension_lines, f"{folder}/dimensions", unique_ids=True),
+    )
+    reports = exports.summary_reports(sales, Star.from_parquet(spark, f"{folder}/dimensions"))
+    return exports.key_figures(exports.export_reports(reports, f"{folder}/reports"))
+
+
 def compact_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month_of: date | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import product
 import pytest
 from pyspark.sql.types import ArrayType, DateType, DecimalType, IntegerType, LongType
 
-from pricefall import Star
+from pricefall import Star, catalog
 from pricefall.plans import queries
 from pricefall.plans.csv_loads import LedgerArchive
 from pricefall.reports.queries import dataset_profile
@@ -21,10 +21,10 @@ from pricefall.sources import files, schemas
 from pricefall.sources.csv_lines import parse_lines, read_lines, table_lines
 from pricefall.sources.csv_tables import read_csv, write_csv
 from pricefall.sources.schemas import DATE, INT, RATE, TEXT, columns
-from tests.support.compare import assert_same_table
+from tests.support.compare import assert_same_table, run_sql
 from tests.support.example import DIMENSIONS
 from tests.support.faults import stopping_at
-from tests.support.tables import arrow_table, data_files, frame, keyed, read_rows, sale
+from tests.support.tables import arrow_table, data_files, frame, keyed, read_rows, sale, write_folder
 
 # Characters that CSV tools are known to mangle.
 TROUBLE = ['"', ",", " ", "\t", "\n", "\r", "\\", "#", "'", "é", "👓", " ", "a"]
@@ -239,8 +239,37 @@ def test_reports_read_the_delivered_layout(spark, tmp_path):
     assert keyed(reports, "report", "net_revenue")["pricing_recommendations"] == 162
 
 
-@pytest.mark.parametrize("query", [queries.import_csv_star, queries.export_summary_reports])
+@pytest.mark.parametrize("query", [queries.import_csv_star, queries.export_summary_reports, queries.report_csv_archive])
 def test_a_missing_table_is_named(spark, tmp_path, query):
     delivered = {name: rows for name, rows in DIMENSIONS.items() if name != "dim_products"}
     with pytest.raises(FileNotFoundError, match="dim_products.csv"):
         query(spark, str(tmp_path), csv_dir=deliver(tmp_path / "csv", fact_transactions=[sale(1)], **delivered))
+
+
+def test_reports_from_damaged_files_are_those_of_their_sound_records(spark, data_dir, tmp_path):
+    def sound(lines_table, table, required):
+        lines = sorted(record_lines(data_dir, lines_table, table.delivered), key=lambda line: line["line_id"])
+        own = (line for line in lines if table is schemas.LEDGER or line["file_name"] == f"{table.name}.csv")
+        return [*filter(None, (strictly_read(line["line_text"], table.delivered, required) for line in own))]
+
+    records = {"fact_transactions": sound(schemas.LEDGER_CSV_LINES, schemas.LEDGER, schemas.SALE.names[:2])}
+    for table in (schemas.PRODUCTS, schemas.PROMOTIONS, schemas.COMPETITORS):
+        rows = sound(schemas.DIMENSION_CSV_LINES, table, table.columns[:1])
+        firsts = {row[table.columns[0]]: row | {"eligible_families": None} for row in reversed(rows)}
+        records[table.name] = rows if table is schemas.COMPETITORS else list(firsts.values())
+    sound_dir = write_folder(tmp_path / "sound", **records)
+
+    reported = queries.report_csv_archive(spark, data_dir, str(tmp_path))
+    for report, name, figure in [
+        ("quarterly_kpi_summary", "quarterly_summary", "rebate_pct_rev"),
+        ("monthly_trend", "monthly_trend", "asp"),
+        ("product_family_analysis", "family_summary", "competitor_avg"),
+        ("distributor_scorecard", "distributor_scorecard", "revenue_share"),
+        ("pricing_recommendations", "price_opportunities", "gap_pct"),
+        ("promotion_roi", "promotion_summary", "net_roi"),
+    ]:
+        expected = run_sql(catalog.plain_sql(catalog.queries()[name]), sound_dir)
+        rows = reported.where(f"report = '{report}'").withColumnRenamed("value", figure).toArrow()
+        shared = [column for column in rows.column_names if column in expected.column_names]
+        assert_same_table(rows.select(shared), expected.select(shared))
+    assert spark.read.parquet(f"{tmp_path}/ledger/outcome=rejected").where("reason IS NOT NULL").count() > 0

@@ -13,7 +13,7 @@ QUERIES = catalog.queries()
 ROWS_WITHOUT_INPUT = {"export_star_csv": 62, "run_sql_analyses": 10}
 
 # The queries that refuse to go on without the files of their tables.
-NEED_FILES = {"import_csv_star"}
+NEED_FILES = {"import_csv_star", "report_csv_archive"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
