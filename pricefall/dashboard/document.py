@@ -1,8 +1,9 @@
 """One year's dashboard as a nested JSON document.
 
 The list of distributors grows with the business, so the document is written in pages, one JSON object a
-line. Page 0 is a complete document with the first ``page_size`` elements of every section, which for a
-small business is all of them. Further pages have the same shape and continue the sections that run on.
+line. Page 0 has the first ``page_size`` elements of every section, which for a small business is all of
+them. Further pages have the same shape and continue the sections that run on. Each page states the
+``page_count`` and the full ``lengths`` of the sections, so a reader can tell whether it has them all.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from pricefall.dashboard import feeds
 from pricefall.dashboard.findings import HEADLINES, key_findings, with_headlines
@@ -130,15 +131,32 @@ def write_document(sections: Mapping[str, DataFrame], year: int, path: str, page
         F.expr(f"sort_array(collect_list(if({name} IS NULL, NULL, struct(position, {name})))).{name} AS {name}")
         for name in sections
     )
-    pages = everything.groupBy("page").agg(*lists)
-    document = pages.selectExpr(f"{year} AS year", "page", f"{page_size} AS page_size", *sections)
+    lengths = everything.select(*(F.count(name).alias(name) for name in sections)).first().asDict()
+    heading = (
+        f"{year} AS year",
+        "page",
+        f"{max(-(-max(lengths.values()) // page_size), 1)} AS page_count",
+        f"{page_size} AS page_size",
+        "struct({}) AS lengths".format(", ".join(f"{length} AS {name}" for name, length in lengths.items())),
+    )
+    document = everything.groupBy("page").agg(*lists).selectExpr(*heading, *sections)
     document.sortWithinPartitions("page").write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_sections(spark: SparkSession, path: str, layout: Mapping[str, StructType] = SECTIONS) -> dict[str, DataFrame]:
-    """Split a written document into one table per section, with each element's ``position`` counted from 1."""
-    page = columns(year=INT, page=LONG, page_size=INT, **{name: ArrayType(fields) for name, fields in layout.items()})
+    """Split a written document into one table per section, with each element's ``position`` counted from 1.
+
+    Fails unless there are as many pages and elements as the pages state.
+    """
+    heading = columns(year=INT, page=LONG, page_count=LONG, page_size=INT, lengths=MapType(TEXT, LONG))
+    page = columns(*heading, **{name: ArrayType(fields) for name, fields in layout.items()})
     pages = spark.read.schema(page).json(path, mode="FAILFAST")
+    complete = pages.selectExpr(
+        "count(page) = max(page_count) AS pages",
+        *(f"sum(size({name})) = max(lengths.{name}) AS {name}" for name in layout),
+    )
+    if wrong := [name for name, is_complete in complete.first().asDict().items() if not is_complete]:
+        raise ValueError(f"The document at {path} does not have the stated number of {', '.join(wrong)}.")
     return {
         name: pages.selectExpr("page * page_size AS skipped", f"posexplode({name}) AS (place, element)").selectExpr(
             "element.*", "skipped + place + 1 AS position"

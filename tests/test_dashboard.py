@@ -61,6 +61,15 @@ def test_pages_read_back_as_the_same_sections_and_a_rerun_replaces_them(spark, s
         assert_same_table(rows.toArrow(), sections[name].toArrow())
 
 
+def test_every_page_states_the_whole_size_and_a_missing_page_fails_the_read(spark, sections, tmp_path):
+    document.write_document(sections, 2025, str(tmp_path / "whole"), page_size=2)
+    pages = pages_in(tmp_path / "whole")
+    assert {(page["page_count"], page["lengths"]["distributors"]) for page in pages} == {(5, 3)}
+    (tmp_path / "cut.json").write_text("\n".join(json.dumps(page) for page in pages if page["page"] != 4))
+    with pytest.raises(ValueError, match="stated number of pages, monthly"):
+        document.read_sections(spark, str(tmp_path / "cut.json"))
+
+
 def test_the_compact_document_has_short_keys_and_the_cards(spark, example_dir):
     written = queries.publish_compact_dashboard(spark, example_dir).where("position = 1").collect()
     first = {row.section: json.loads(row.element) for row in written}
