@@ -51,7 +51,7 @@ SHORT_KEYS = {
         "rk": "risk",
         "rc": "left(severity, 1)",
     },
-    "insights": {"t": "headline"},
+    "insights": {"t": "headline", "d": "detail"},
     "recommendations": {
         "t": "title",
         "a": "action",

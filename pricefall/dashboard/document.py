@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from pricefall.dashboard import feeds
-from pricefall.dashboard.findings import HEADLINES, key_findings, with_headlines
+from pricefall.dashboard.findings import HEADLINES, written_insights
 from pricefall.operators.dedupe import first_per, largest_first
 from pricefall.operators.digest import LedgerDigest
 from pricefall.operators.joins import join_groups
@@ -74,7 +74,7 @@ SECTIONS = {
         risk=TEXT,
         severity=TEXT,
     ),
-    "insights": columns(kind=TEXT, subject=TEXT, value=NUMBER, headline=TEXT),
+    "insights": columns(kind=TEXT, subject=TEXT, value=NUMBER, evidence=NUMBER, headline=TEXT, detail=TEXT),
     "recommendations": columns(
         product_name=TEXT,
         family=TEXT,
@@ -97,14 +97,14 @@ def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, Data
     """
     this_year = sales.in_year(year)
     by_return = largest_first("rank_by", "promo_name", "promo_type")
-    by_kind = [F.array_position(F.lit(list(HEADLINES)), F.col("kind"))]
-    distributors, trend, products, promos, findings, actions = run_together(
+    by_kind = [_place_of_kind()]
+    distributors, trend, products, promos, insights, actions = run_together(
         star.spark,
         lambda: _distributors(sales.by_distributor, star, year),
         lambda: materialize(_in_order(feeds.trend_feed(this_year.by_day), ["period"], "section")),
         lambda: materialize(feeds.product_feed(this_year.by_product, star.products, star.competitors)),
         lambda: materialize(_in_order(feeds.promotion_feed(this_year.by_day, star.promotions), by_return)),
-        lambda: materialize(_in_order(key_findings(this_year, star.promotions, star.competitors), by_kind)),
+        lambda: materialize(_in_order(written_insights(this_year, star.promotions, star.competitors), by_kind)),
         lambda: materialize(top_price_actions(this_year.by_product, star.products, star.competitors)),
     )
     feeding = {
@@ -113,7 +113,7 @@ def build_sections(sales: LedgerDigest, star: Star, year: int) -> dict[str, Data
         "products": products,
         "promos": promos,
         "distributors": distributors,
-        "insights": with_headlines(findings),
+        "insights": insights,
         "recommendations": actions,
     }
     return {name: feeding[name].to(columns(*fields, position=LONG)) for name, fields in SECTIONS.items()}
@@ -165,6 +165,19 @@ def read_sections(spark: SparkSession, path: str, layout: Mapping[str, StructTyp
     }
 
 
+def write_insights(insights: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with one JSON object per year that lists its ``insights``, and return them as written."""
+    placed = F.struct(_place_of_kind().alias("place"), F.struct(*SECTIONS["insights"].names).alias("insight"))
+    years = insights.groupBy("year").agg(F.sort_array(F.collect_list(placed))["insight"].alias("insights"))
+    years.sortWithinPartitions("year").write.json(path, mode="overwrite", ignoreNullFields=False)
+    written = insights.sparkSession.read.schema(years.schema).json(path, mode="FAILFAST")
+    return written.selectExpr("year", "inline(insights)")
+
+
+def _place_of_kind() -> Column:
+    return F.array_position(F.lit(list(HEADLINES)), F.col("kind"))
+
+
 def _in_order(elements: DataFrame, order: list[Column | str], within: str = "year") -> DataFrame:
     """Number a section whose length the calendar or the list of promotions bounds."""
     return elements.withColumn("position", F.row_number().over(Window.partitionBy(within).orderBy(order)))

@@ -1,62 +1,112 @@
-"""The five headline findings of each year."""
+"""The five headline findings of each year, and the figure that backs each."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefall.functions.calendar import YEAR
-from pricefall.functions.exact import Ratio
+from pricefall.functions.exact import Ratio, exact, percent_change, ratio
 from pricefall.functions.measures import MEAN_NET_PRICE, REVENUE_ROI, REVENUE_SHARE
+from pricefall.functions.ratings import HHI_POINTS
 from pricefall.operators.benchmarks import SEGMENT, competitor_gap, with_benchmark
 from pricefall.operators.campaigns import REDEMPTION_RATE, promotion_years
 from pricefall.operators.dedupe import first_per, largest_first
 from pricefall.operators.digest import LedgerDigest
 from pricefall.operators.tallies import tally, with_total
+from pricefall.reports.concentration import SQUARED_SHARES, market_structure
 from pricefall.reports.trends import ASP_CHANGE, before_and_after
 
+# The price increase, in percent, whose gain backs the widest gap.
+GAP_INCREASE_PCT = 5
+
 # Each kind of finding, in the dashboard's order, with a headline that takes its subject and value.
 HEADLINES = {
-    "price_rise": "%s has the strongest price move into the second half: %+.1f%%",
+    "price_rise": "%s leads on price change into the second half: %+.1f%%",
     "lowest_roi": "%s returns least: %.1fx its rebates",
     "top_share": "%s is the largest buyer, with %.1f%% of revenue",
     "lowest_redemption": "%s is redeemed least: on %.1f%% of the sales it wins",
     "widest_gap": "%s has the widest gap to the competitors: %.1f%%",
 }
 
+# The sentence that states each kind's evidence, and the one that takes over, without the sign, if that is negative.
+_DETAILS = {
+    "price_rise": "The family sold %.1f%% more lenses from July to December than from January to June.",
+    "lowest_roi": "The sales that it paid for brought $%,.0f more revenue than their rebates cost.",
+    "top_share": "The Herfindahl-Hirschman index of all buyers is %,.0f points, where a single buyer gives 10,000.",
+    "lowest_redemption": "Over all promotions, a rebate was paid on %.1f%% of the sales that they won.",
+    "widest_gap": f"If its volume held, a {GAP_INCREASE_PCT}%% price increase would add $%,.0f of revenue a year.",
+}
+_NEGATIVE_DETAILS = {
+    "price_rise": "The family's volume fell by %.1f%% from the first half of the year to the second.",
+    "lowest_roi": "The sales that it paid for brought $%,.0f less revenue than their rebates cost.",
+    "widest_gap": f"Its returns exceeded its sales, so a {GAP_INCREASE_PCT}%% price increase would lose $%,.0f a year.",
+}
+
 
 def key_findings(sales: LedgerDigest, promotions: DataFrame, competitors: DataFrame) -> DataFrame:
     """The ``subject`` that stands out for each year and ``kind`` of :data:`HEADLINES`, with its unrounded ``value``.
 
     Unknown subjects and undefined values do not compete, and ties go to the first subject.
     """
-    buyers = with_total(tally(sales.by_distributor, YEAR, "distributor_name", only=["net_revenue"]), per_year=True)
+    return _winners(sales, promotions, competitors).drop("evidence")
+
+
+def written_insights(sales: LedgerDigest, promotions: DataFrame, competitors: DataFrame) -> DataFrame:
+    """The key findings, each with a second figure as ``evidence``, and both in words: ``headline`` and ``detail``."""
+    channel = market_structure(_buyers(sales), ["year"], "distributor_name")
+    indexes = channel.select("year", (HHI_POINTS * SQUARED_SHARES.value()).alias("hhi"))
+    backed = _winners(sales, promotions, competitors).join(indexes, "year")
+    kind, evidence = F.col("kind"), F.col("evidence")
+
+    def worded(texts: dict[str, str], *facts: Column | str) -> Column:
+        return F.coalesce(*(F.when(kind == name, F.format_string(text, *facts)) for name, text in texts.items()))
+
+    negative = F.when(evidence < 0, worded(_NEGATIVE_DETAILS, F.abs(evidence)))
+    return (
+        backed.withColumn("evidence", F.when(kind == "top_share", F.col("hhi")).otherwise(evidence))
+        .withColumn("headline", worded(HEADLINES, "subject", "value"))
+        .withColumn("detail", F.coalesce(negative, worded(_DETAILS, F.abs(evidence))))
+        .drop("hhi")
+    )
+
+
+def _buyers(sales: LedgerDigest) -> DataFrame:
+    return tally(sales.by_distributor, YEAR, "distributor_name", only=["net_revenue"])
+
+
+def _winners(sales: LedgerDigest, promotions: DataFrame, competitors: DataFrame) -> DataFrame:
+    # Both windows are small: the list of promotions and the catalogue bound them.
+    of_year, of_name = Window.partitionBy("year"), Window.partitionBy("year", "product_name")
+    campaigns = promotion_years(sales.by_day, promotions).withColumns(
+        {"all_won": F.sum("won").over(of_year), "all_rebated": F.sum("won_and_rebated").over(of_year)}
+    )
     products = with_benchmark(tally(sales.by_product, YEAR, "product_name", *SEGMENT), competitors)
+    products = products.withColumn("name_revenue", F.sum("net_revenue").over(of_name))
+    volume_change = percent_change("volume_after", "volume_before")
+    gain = exact("name_revenue") * GAP_INCREASE_PCT / 100
     # A year's shares have one denominator, so its many buyers are ranked without dividing.
     cents = F.expr("bigint(net_revenue * 100) * int(signum(total.net_revenue))")
     by_revenue = F.when(REVENUE_SHARE.value().isNotNull(), F.array(cents))
     candidates = [
-        _entered(before_and_after(sales.by_day), "family", _highest("price_rise", ASP_CHANGE)),
+        _entered(before_and_after(sales.by_day), "family", _highest("price_rise", ASP_CHANGE, volume_change)),
         _entered(
-            promotion_years(sales.by_day, promotions),
+            campaigns,
             "promo_id",
-            _lowest("lowest_roi", REVENUE_ROI),
-            _lowest("lowest_redemption", 100 * REDEMPTION_RATE),
+            _lowest("lowest_roi", REVENUE_ROI, exact("net_revenue - rebate_amount")),
+            _lowest("lowest_redemption", 100 * REDEMPTION_RATE, 100 * ratio("all_rebated", "all_won")),
         ),
-        _entered(buyers, "distributor_name", _contest("top_share", 100 * REVENUE_SHARE, by_revenue)),
-        _entered(products, "product_name", _highest("widest_gap", competitor_gap(MEAN_NET_PRICE))),
+        _entered(
+            with_total(_buyers(sales), per_year=True),
+            "distributor_name",
+            _contest("top_share", 100 * REVENUE_SHARE, by_revenue, exact("NULL")),
+        ),
+        _entered(products, "product_name", _highest("widest_gap", competitor_gap(MEAN_NET_PRICE), gain)),
     ]
     winners = first_per(reduce(DataFrame.union, candidates), ["year", "kind"], largest_first("score", "subject"))
-    return winners.where("score IS NOT NULL").selectExpr("year", "kind", "subject", "value")
-
-
-def with_headlines(findings: DataFrame) -> DataFrame:
-    """Add a ``headline`` that puts each finding into words."""
-    kind = F.col("kind")
-    worded = (F.when(kind == name, F.format_string(text, "subject", "value")) for name, text in HEADLINES.items())
-    return findings.withColumn("headline", F.coalesce(*worded))
+    return winners.where("score IS NOT NULL").selectExpr("year", "kind", "subject", "value", "evidence")
 
 
 def _entered(subjects: DataFrame, subject: str, *contests: Column) -> DataFrame:
@@ -64,13 +114,14 @@ def _entered(subjects: DataFrame, subject: str, *contests: Column) -> DataFrame:
     return entries.withColumn("score", F.expr("if(subject IS NULL, NULL, score)"))
 
 
-def _highest(kind: str, value: Ratio) -> Column:
-    return _contest(kind, value, value.sort_key())
+def _highest(kind: str, value: Ratio, evidence: Ratio) -> Column:
+    return _contest(kind, value, value.sort_key(), evidence)
 
 
-def _lowest(kind: str, value: Ratio) -> Column:
-    return _contest(kind, value, (-1 * value).sort_key())
+def _lowest(kind: str, value: Ratio, evidence: Ratio) -> Column:
+    return _contest(kind, value, (-1 * value).sort_key(), evidence)
 
 
-def _contest(kind: str, value: Ratio, score: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), value.value().alias("value"), score.alias("score"))
+def _contest(kind: str, value: Ratio, score: Column, evidence: Ratio) -> Column:
+    figures = {"kind": F.lit(kind), "value": value.value(), "score": score, "evidence": evidence.value()}
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()))

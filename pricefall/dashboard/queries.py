@@ -77,13 +77,21 @@ def channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's largest price rise, weakest campaign, largest buyer, lowest redemption and widest price gap."""
     star = Star.from_parquet(spark, data_dir)
-    return findings.key_findings(LedgerDigest.unsummarized(star.ledger), star.promotions, star.competitors)
+    return findings.key_findings(LedgerDigest.of(star.ledger), star.promotions, star.competitors)
+
+
+def written_insights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each year's key findings as JSON, each with a headline and a sentence that backs it with a figure."""
+    star = Star.from_parquet(spark, data_dir)
+    path = f"{output_dir or new_folder(spark, 'dashboard')}/insights.json"
+    insights = findings.written_insights(LedgerDigest.of(star.ledger), star.promotions, star.competitors)
+    return document.write_insights(insights, path)
 
 
 def written_recommendations(spark: SparkSession, data_dir: str, year: int = policy.REPORTING_YEAR) -> DataFrame:
     """Cards on prices, campaigns and the channel, each with a title, action, impact, argument and evidence."""
     star = Star.from_parquet(spark, data_dir)
-    written = cards.recommendation_cards(LedgerDigest.unsummarized(star.ledger), star, year)
+    written = cards.recommendation_cards(LedgerDigest.of(sales_in(star.ledger, year - 1, year)), star, year)
     return written.withColumn("evidence", F.array_join("evidence", "; "))
 
 

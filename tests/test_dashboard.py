@@ -74,6 +74,7 @@ def test_the_compact_document_has_short_keys_and_the_cards(spark, example_dir):
     written = queries.publish_compact_dashboard(spark, example_dir).where("position = 1").collect()
     first = {row.section: json.loads(row.element) for row in written}
     assert list(first) == list(document.SECTIONS)
+    assert list(first["insights"]) == ["t", "d"]
     assert first["quarterly"] == {"q": "Q1", "r": 328, "rb": 0, "a": 0.8964}
     assert [first["promos"][key] for key in ("n", "sp", "ir", "roi", "s")] == ["Full Year", 20, 86, 4.3, "g"]
     assert [first["distributors"][key] for key in ("n", "gr", "rk", "rc")] == ["North", "N/A", "Concentration", "a"]
@@ -86,6 +87,25 @@ def test_a_year_without_sales_still_has_a_document(spark, example_dir, tmp_path)
     assert (page["year"], [page[name] for name in document.SECTIONS]) == (2030, [[]] * 7)
 
 
+def test_insights_back_each_finding_with_a_figure(spark, example_dir, tmp_path):
+    insights = rows_of(queries.written_insights(spark, example_dir, str(tmp_path)))
+    shares = [1009.83 / 1388.46, 334.26 / 1388.46, 44.36 / 1388.46]
+    expected = [0, 86.17 - 30, 10_000 * sum(share**2 for share in shares), 75, 0.05 * 928.83]
+    assert [insight["evidence"] for insight in insights] == pytest.approx(expected, rel=1e-3)
+    assert insights[1]["detail"] == "The sales that it paid for brought $56 more revenue than their rebates cost."
+    (year,) = pages_in(tmp_path / "insights.json")
+    assert [{"year": 2025} | insight for insight in year["insights"]] == insights
+
+
+def test_an_insight_says_so_when_volume_fell(spark, tmp_path):
+    sales = [sale(1, "2025-02-01", quantity_boxes=8), sale(2, "2025-08-01", quantity_boxes=6, discount_pct="0.01")]
+    insights = queries.written_insights(spark, write_example(tmp_path, fact_transactions=sales))
+    assert insights.where("kind = 'price_rise'").first()[-2:] == (
+        "Alpha leads on price change into the second half: +10.0%",
+        "The family's volume fell by 25.0% from the first half of the year to the second.",
+    )
+
+
 def test_cards_cite_the_figures_behind_their_advice(spark, example_dir):
     cards = rows_of(queries.written_recommendations(spark, example_dir))
     assert [(card["position"], card["title"], card["impact"]) for card in cards] == [
