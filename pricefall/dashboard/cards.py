@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricefall import policy
 from pricefall.functions.exact import percent, ratio
 from pricefall.functions.labels import NOT_AVAILABLE, short_dollars, signed_percent
-from pricefall.functions.measures import REVENUE_ROI
+from pricefall.functions.measures import COSTED_MARGIN, REVENUE_ROI
 from pricefall.operators.campaigns import REDEMPTION_RATE, campaign_years
 from pricefall.operators.dedupe import largest_first, top, top_per
 from pricefall.operators.digest import LedgerDigest
@@ -61,12 +61,12 @@ PRICE_ADVICE = (
     Advice(
         action="Review discounts",
         tone="amber",
-        applies="action = 'MARGIN_PRESSURE'",
-        dollars=f"net_revenue * ({policy.THIN_MARGIN} - avg_margin)",
+        applies=f"action != 'MONITOR' AND costed_margin < {policy.THIN_MARGIN} * costed_revenue",
+        dollars=f"{policy.THIN_MARGIN} * costed_revenue - costed_margin",
         title="Restore the margin of {subject}",
         impact="{amount} of margin short",
-        argument=f"Its margin of {{margin}}% is under {policy.THIN_MARGIN:.0%}, and it is not priced above the market.",
-        evidence=("Net price ${price}", "Margin {margin}%", "Revenue {revenue}"),
+        argument=f"Its sales with a known cost earn {{costed_margin}}%, under {policy.THIN_MARGIN:.0%}.{{market}}",
+        evidence=("Net price ${price}", "Margin {costed_margin}% on {costed_revenue}", "Revenue {revenue}"),
     ),
 )
 
@@ -144,7 +144,10 @@ def _product_facts() -> dict[str, Column]:
         "gap": F.col("gap_pct"),
         "price": F.format_number("avg_net", 2),
         "rival_price": F.format_number("competitor_avg", 2),
+        "market": F.expr("coalesce(' Competitors ask $' || format_number(competitor_avg, 2) || '.', '')"),
         "margin": F.expr("format_number(100 * avg_margin, 1)"),
+        "costed_margin": percent(COSTED_MARGIN),
+        "costed_revenue": short_dollars("costed_revenue"),
         "revenue": short_dollars("net_revenue"),
     }
 
@@ -181,7 +184,8 @@ def recommendation_cards(sales: LedgerDigest, star: Star, year: int, per_action:
     ``sales`` must reach back to the year before, against which buyers' growth is measured.
     """
     this_year = sales.in_year(year)
-    products = product_positions(this_year.by_product, star.products, star.competitors)
+    costed = ("costed_revenue", "costed_margin")
+    products = product_positions(this_year.by_product, star.products, star.competitors, *costed)
     campaigns = campaign_years(this_year.by_day, star.promotions)
     accounts = distributor_risk(sales.by_distributor, star.distributors, star.contracts, year)
     chosen = (

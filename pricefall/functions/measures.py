@@ -14,7 +14,10 @@ IS_REBATED = "rebate_amount > 0"
 _SUM = "sum({})".format
 _COUNT = "count({})".format
 
-# Each tally with the aggregate and the ledger column that it is taken from.
+# Only paid sales with a known cost say something about the margin.
+_IS_COSTED = "{0} > 0 AND {1} IS NOT NULL"
+
+# Each tally with the aggregate and the ledger columns that it is taken from.
 TALLIES = {
     "txn_count": (_COUNT, "*"),
     "rebated_count": ("count_if({} > 0)".format, "rebate_amount"),
@@ -31,12 +34,15 @@ TALLIES = {
     "discount_count": (_COUNT, "discount_pct"),
     "margin_sum": (rate_sum, "margin_pct"),
     "margin_count": (_COUNT, "margin_pct"),
+    "costed_revenue": (money_sum(f"if({_IS_COSTED}, {{0}}, NULL)").format, "net_revenue", "gross_margin"),
+    "costed_margin": (money_sum(f"if({_IS_COSTED}, {{1}}, NULL)").format, "net_revenue", "gross_margin"),
 }
 
 # Weighted by volume. ASP is the average selling price of a lens.
 ASP = ratio("net_revenue", "total_lenses")
 WEIGHTED_LIST_PRICE = ratio("gross_revenue", "total_lenses")
 REALIZATION = ratio("net_revenue", "gross_revenue")
+COSTED_MARGIN = ratio("costed_margin", "costed_revenue")
 
 # Unweighted: every sale counts the same, whatever its size.
 MEAN_LIST_PRICE = ratio("list_price_sum", "list_price_count")

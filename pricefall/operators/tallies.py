@@ -20,14 +20,14 @@ def tally(sales: DataFrame, *keys: str | Column, only: Iterable[str] = TALLIES)
     if "txn_count" in present:
         sums = [F.expr(f"sum({name}) AS {name}") for name in only if name in present]
     else:
-        sums = tally_columns(name for name in only if TALLIES[name][1] in present)
+        sums = tally_columns(name for name in only if present.issuperset(TALLIES[name][1:]))
     return sales.groupBy(*(F.expr(key) if isinstance(key, str) else key for key in keys)).agg(*sums)
 
 
 def tally_columns(names: Iterable[str]) -> list[Column]:
     """The aggregates that take the named tallies from ledger rows."""
     chosen = {name: TALLIES[name] for name in names}
-    return [F.expr(f"{aggregate(column)} AS {name}") for name, (aggregate, column) in chosen.items()]
+    return [F.expr(f"{aggregate(*sources)} AS {name}") for name, (aggregate, *sources) in chosen.items()]
 
 
 def grand_total(groups: DataFrame, *columns: str) -> Column:

@@ -105,8 +105,8 @@ def competitor_benchmark(ledger: DataFrame, competitors: DataFrame) -> DataFrame
     )
 
 
-def product_positions(ledger: DataFrame, products: DataFrame, competitors: DataFrame) -> DataFrame:
-    """Price, margin, competitor gap and price action of each product that is still listed, named as it was sold."""
+def product_positions(ledger: DataFrame, products: DataFrame, competitors: DataFrame, *tallies: str) -> DataFrame:
+    """Price, margin, competitor gap, price action and any further ``tallies`` of each listed product, named as sold."""
     sold = tally(ledger, "product_id", *PRODUCT_AS_SOLD).join(products, "product_id", "left_semi")
     return with_benchmark(tally(sold, *PRODUCT_AS_SOLD), competitors).select(
         *PRODUCT_AS_SOLD,
@@ -118,6 +118,7 @@ def product_positions(ledger: DataFrame, products: DataFrame, competitors: DataF
         competitor_gap(MEAN_NET_PRICE).rounded(1).alias("gap_pct"),
         (exact("net_revenue") * policy.STANDARD_INCREASE).rounded().alias("est_2pct_increase"),
         price_action(MEAN_NET_PRICE, COMPETITOR_PRICE, MEAN_MARGIN).alias("action"),
+        *tallies,
     )
 
 

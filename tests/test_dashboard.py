@@ -11,7 +11,7 @@ from pricefall.operators.digest import LedgerDigest
 from pricefall.plans.queries import build_star_schema
 from tests.support.compare import assert_same_table
 from tests.support.example import write_example
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, sale
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +121,22 @@ def test_cards_cite_the_figures_behind_their_advice(spark, example_dir):
     assert cards[6]["argument"] == "At the same redemptions, $29 instead of $30 would return 3x."
 
 
+def test_margin_cards_rest_on_known_costs_and_name_only_real_rivals(spark, tmp_path):
+    thin = {"discount_pct": 0, "cogs_per_lens": "0.75"}
+    sales = [
+        sale(1, product_name="No costs", cogs_per_lens=None, quantity_boxes=900),
+        sale(2, product_name="No costs", cogs_per_lens=None, discount_pct=1, margin_pct=0),
+        sale(3, product_name="No rival", replacement="Bi-weekly", quantity_boxes=10, **thin),
+        sale(4, product_name="No rival", replacement="Bi-weekly", quantity_boxes=500, cogs_per_lens=None),
+        sale(5, product_name="Rivalled", **thin),
+    ]
+    cards = queries.written_recommendations(spark, write_example(tmp_path, fact_transactions=sales))
+    assert cards.where("topic = 'price'").select("subject", "impact_dollars", "argument").collect() == [
+        ("No rival", 180, "Its sales with a known cost earn 25.0%, under 45%."),
+        ("Rivalled", 18, "Its sales with a known cost earn 25.0%, under 45%. Competitors ask $1.10."),
+    ]
+
+
 def test_no_card_has_a_blank_left_in_it(spark, data_dir):
     for card in rows_of(queries.written_recommendations(spark, data_dir)):
         assert all(card.values())
