@@ -42,11 +42,12 @@ def contract_renewals(contracts: DataFrame, as_of: date, horizon_days: int = pol
 def renewal_exposure(ledger: DataFrame, contracts: DataFrame, year: int) -> DataFrame:
     """How much of a year's revenue through distributors comes up for renewal in each month. A sale counts once.
 
-    A distributor counts with its latest contract as the year ends. Those whose contract has expired, or who
-    have none, form one row each without a ``renewal_month``.
+    A distributor counts with the contract that is in force as the year ends. Those whose contracts have expired
+    by then, and those who have not had one yet, form one row each without a ``renewal_month``.
     """
     revenue = tally(_indirect_sales(sales_in(ledger, year), "net_revenue"), "buyer_id AS distributor_id")
-    renewals = contract_renewals(latest_contracts(contracts), date(year, 12, 31))
+    year_end = date(year, 12, 31)
+    renewals = contract_renewals(latest_contracts(contracts.where(F.col("start_date") <= year_end)), year_end)
     due = "if(state = 'Expired', NULL, trunc(end_date, 'month')) AS renewal_month"
     months = (
         revenue.join(renewals, "distributor_id", "left")

@@ -1,5 +1,8 @@
-WITH sales AS (
-    SELECT DISTINCT f.*, (SELECT max(end_date) FROM dim_contracts WHERE distributor_id = f.distributor_id) AS ends
+WITH begun AS (
+    SELECT * FROM dim_contracts WHERE start_date <= DATE '2025-12-31'
+),
+sales AS (
+    SELECT DISTINCT f.*, (SELECT max(end_date) FROM begun WHERE distributor_id = f.distributor_id) AS ends
     FROM fact_transactions f
     WHERE distributor_id IS NOT NULL AND year(transaction_date) = 2025
 )
