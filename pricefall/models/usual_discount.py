@@ -68,7 +68,8 @@ class DiscountModel:
         model = read_folder(self.spark, self.path, _EFFECT)
         for name in ("distributor_tier", *_FACTORS):
             effects = model.where(f"factor = '{name}'").selectExpr(f"level AS {name}", f"effect AS {name}_effect")
-            sales = join_groups(sales, effects, [name], "left")
+            # Tiers and months are a handful of values, and a shuffle on either would fill only as many tasks.
+            sales = join_groups(sales, effects if name == "distributor_id" else F.broadcast(effects), [name], "left")
         overall = model.where("factor = 'overall'").select("effect").scalar()
         shifts = " + ".join(f"coalesce({name}_effect, 0)" for name in _FACTORS)
         return sales.withColumn("tier_baseline", F.coalesce("distributor_tier_effect", overall)).selectExpr(

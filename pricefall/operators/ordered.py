@@ -7,7 +7,7 @@ The slices are written down, so that every later step and every retry sees the s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -34,6 +34,43 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return stamped.withColumn(name, F.expr(f"{first_of_slice} + (_stamp & {2**_ROW_BITS - 1})")).drop("_stamp")
 
 
+@dataclass(frozen=True)
+class WindowFunction:
+    """A window function in three steps: sum a slice up, carry that to the other slices, and finish inside each."""
+
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    value: Callable[[WindowSpec, Column], Column]
+
+
+def running_sum(term: str) -> WindowFunction:
+    """The sum of a non-null SQL expression up to and including the row."""
+    total, start = F.sum(F.expr(term)), Window.unboundedPreceding
+    return WindowFunction(
+        summary=lambda _place: total,
+        carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(start, -1)),
+        value=lambda rows, carried: total.over(rows.rowsBetween(start, 0)) + F.zeroifnull(carried),
+    )
+
+
+def previous(column: str) -> WindowFunction:
+    """The value that a non-null column has in the row before."""
+    return _neighbour(column, F.max_by, 1)
+
+
+def following(column: str) -> WindowFunction:
+    """The value that a non-null column has in the row after."""
+    return _neighbour(column, F.min_by, -1)
+
+
+def _neighbour(column: str, at_edge: Callable[[str, Column], Column], rows_back: int) -> WindowFunction:
+    return WindowFunction(
+        summary=lambda place: at_edge(column, place),
+        carry=lambda summary, slices: F.lag(summary, rows_back).over(slices),
+        value=lambda rows, carried: F.coalesce(F.lag(column, rows_back).over(rows), carried),
+    )
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """Rows in order within their keys, with window functions that stay parallel however large a key is."""
@@ -53,48 +90,26 @@ class SlicedWindow:
         return self.sliced.drop(_SLICE)
 
     def where(self, condition: str) -> SlicedWindow:
-        """Leave rows out of the steps that follow."""
-        return replace(self, sliced=self.sliced.where(condition))
+        """Leave rows out of the steps that follow. The others are written down, so earlier steps do not run again."""
+        return replace(self, sliced=materialize(self.sliced.where(condition)))
 
     def with_running_sums(self, **terms: str) -> SlicedWindow:
-        """Add, under each given name, the sum of a non-null SQL expression up to and including the row."""
-        so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._per_slice(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
-        sums_before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
-        carried = totals.withColumn("_carry", F.when(F.row_number().over(self._across) > 1, sums_before))
-        sums = {
-            name: F.expr(f"sum({term})").over(so_far) + F.expr(f"coalesce(_carry.{name}, 0)")
-            for name, term in terms.items()
-        }
-        return self._continue(carried, sums)
-
-    def with_previous(self, column: str, name: str) -> SlicedWindow:
-        """Add the value that a non-null column has in the row before."""
-        return self._with_neighbour(column, name, "max_by", 1)
-
-    def with_next(self, column: str, name: str) -> SlicedWindow:
-        """Add the value that a non-null column has in the row after."""
-        return self._with_neighbour(column, name, "min_by", -1)
-
-    @property
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.expr, self.order))
-
-    @property
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.groupBy(*self.keys, _SLICE).agg(*aggregates)
-
-    def _with_neighbour(self, column: str, name: str, edge: str, rows_back: int) -> SlicedWindow:
-        edges = self._per_slice(F.expr(f"{edge}({column}, struct({', '.join(self.order)})) AS _edge"))
-        carried = edges.withColumn("_carry", F.lag("_edge", rows_back).over(self._across))
-        return self._continue(carried, {name: F.coalesce(F.lag(column, rows_back).over(self._within), "_carry")})
-
-    def _continue(self, carried: DataFrame, columns: dict[str, Column]) -> SlicedWindow:
-        # Only one key can reach across each cut, so there is at most one carried row per slice.
-        across_cuts = F.broadcast(carried.where("_carry IS NOT NULL").select(*self.keys, _SLICE, "_carry"))
+        """Add, under each given name, the :func:`running_sum` of a SQL expression."""
+        return self.with_columns(**{name: running_sum(term) for name, term in terms.items()})
+
+    def with_columns(self, **functions: WindowFunction) -> SlicedWindow:
+        """Add window functions under the given names. However many they are, the rows are read twice."""
+        within = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.expr, self.order))
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        place = F.struct(*map(F.expr, self.order))
+        summaries = self.sliced.groupBy(*self.keys, _SLICE).agg(
+            *(function.summary(place).alias(name) for name, function in functions.items())
+        )
+        carry = F.struct(*(function.carry(F.col(name), across).alias(name) for name, function in functions.items()))
+        is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        carried = summaries.select(*self.keys, _SLICE, F.when(is_cut, carry).alias("_carry"))
+        # Only one key can reach across each cut, so there are at most two carried rows per slice.
+        across_cuts = F.broadcast(carried.where("_carry IS NOT NULL"))
+        values = {name: function.value(within, F.col("_carry")[name]) for name, function in functions.items()}
         joined = join_groups(self.sliced, across_cuts, [*self.keys, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(columns).drop("_carry"))
+        return replace(self, sliced=joined.withColumns(values).drop("_carry"))

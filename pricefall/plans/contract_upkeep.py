@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefall.operators.dedupe import latest_per
-from pricefall.operators.ordered import SlicedWindow
+from pricefall.operators.ordered import SlicedWindow, following, previous, running_sum
 from pricefall.sources import files
 from pricefall.sources.parquet import PartitionedTable, bucket_count, bucket_of
 from pricefall.sources.schemas import CONTRACT_UPDATES, CONTRACTS, INT, columns
@@ -70,10 +70,9 @@ def term_history(contracts: DataFrame, updates: DataFrame) -> DataFrame:
     state = f"struct(if(is_deleted, NULL, struct({_TERMS})) AS terms) AS state"
     changes = (
         SlicedWindow.over(effective.selectExpr("contract_id", "changed_at", state), ["contract_id"], ["changed_at"])
-        .with_previous("state", "former_state")
+        .with_columns(former_state=previous("state"))
         .where("state IS DISTINCT FROM former_state")
-        .with_running_sums(version="int(state.terms IS NOT NULL)")
-        .with_next("changed_at", "valid_to")
+        .with_columns(version=running_sum("int(state.terms IS NOT NULL)"), valid_to=following("changed_at"))
     )
     return (
         changes.rows()

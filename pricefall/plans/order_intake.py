@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefall.operators.orders import current_orders, screen_orders
 from pricefall.sources.parquet import save
 from pricefall.sources.schemas import ORDER_LINES
-from pricefall.sources.scratch import materialize
 from pricefall.sources.star import Star
 
 _OUTCOME = """
@@ -23,17 +22,11 @@ _OUTCOME = """
 def validate_revisions(order_lines: DataFrame, products: DataFrame, distributors: DataFrame) -> DataFrame:
     """Every revision of every order once, with its ``status`` and the number of ``copies`` that arrived.
 
-    Few orders are ever revised, so their newest revisions make a small table to look up. A window over each
-    order would shuffle the whole feed a second time.
+    Copies are combined first, so the window over an order holds only its distinct revisions.
     """
-    orders = ORDER_LINES.require(order_lines)
-    revised = materialize(
-        orders.groupBy("transaction_id")
-        .agg(F.expr("min(revision) AS oldest"), F.expr("max(revision) AS newest"))
-        .where("oldest < newest")
-    )
-    revisions = orders.groupBy(ORDER_LINES.columns).agg(F.expr("count(*) AS copies"))
-    screened = screen_orders(revisions.join(revised, "transaction_id", "left"), products, distributors)
+    revisions = ORDER_LINES.require(order_lines).groupBy(ORDER_LINES.columns).agg(F.expr("count(*) AS copies"))
+    newest = F.max("revision").over(Window.partitionBy("transaction_id"))
+    screened = screen_orders(revisions.withColumn("newest", newest), products, distributors)
     return screened.selectExpr(*ORDER_LINES.columns, "if(revision < newest, 'superseded', status) AS status", "copies")
 
 

@@ -15,7 +15,7 @@ from pricefall.functions.ratings import contract_state
 from pricefall.operators.contracts import contracts_in_force, latest_contracts
 from pricefall.operators.dedupe import unique_sales
 from pricefall.operators.periods import ledger_period, sales_in, split_by_year
-from pricefall.operators.tallies import tally, tally_columns, with_total
+from pricefall.operators.tallies import tally, with_total
 from pricefall.sources.scratch import materialize
 
 # The year is part of the join key, so a row meets at most a year's worth of days or contract spans.
@@ -60,17 +60,20 @@ def renewal_exposure(ledger: DataFrame, contracts: DataFrame, year: int) -> Data
 def contract_discount_leakage(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
     """The discount given beyond the contract in force on each sale's date. A sale counts once.
 
-    A distributor's sales outside any contract form a row with a null ``contract_id``.
+    A distributor's sales outside any contract form a row with a null ``contract_id``. Sales are added up
+    by day and discount before they meet the contracts, so the calendar bounds the rows of even the largest buyer.
     """
     sales = _indirect_sales(ledger, "discount_pct", "gross_revenue", "net_revenue")
+    daily = tally(sales, "buyer_id", "transaction_date", "discount_pct")
     spans = split_by_year(contracts_in_force(contracts), ledger_period(ledger))
     over = "discount_pct > contracted_discount"
     return (
-        sales.join(spans, F.expr(_SOLD_UNDER_CONTRACT), "left")
+        daily.join(spans, F.expr(_SOLD_UNDER_CONTRACT), "left")
         .groupBy("buyer_id", "contract_id")
         .agg(
-            *tally_columns(["txn_count", "net_revenue"]),
-            F.expr(f"count_if({over}) AS over_contract"),
+            F.expr("sum(txn_count) AS txn_count"),
+            F.expr("sum(net_revenue) AS net_revenue"),
+            F.expr(f"sum(if({over}, txn_count, 0)) AS over_contract"),
             F.expr(
                 f"coalesce(sum(gross_revenue * (discount_pct - contracted_discount)) FILTER (WHERE {over}), 0)"
             ).alias("leakage"),

@@ -7,6 +7,9 @@ import pytest
 from pricefall import Star, catalog
 from pricefall.operators.orders import current_orders, price_orders, screen_orders
 from pricefall.operators.periods import sales_in
+from pricefall.plans.contract_upkeep import term_history
+from pricefall.plans.ledger_upkeep import restate_attributes
+from pricefall.plans.order_intake import validate_revisions
 from pricefall.plans.queries import compact_ledger
 from pricefall.reports.contracts import contract_discount_leakage
 from pricefall.session import configured
@@ -102,8 +105,44 @@ def test_the_largest_buyer_is_split_when_its_dimension_cannot_be_broadcast(spark
         for result in (
             screen_orders(current_orders(orders), star.products, star.distributors),
             contract_discount_leakage(star.ledger, star.contracts),
+            restate_attributes(star.ledger, star.products, star.distributors),
+            QUERIES["expected_discount_model"](spark, large_dir),
         ):
-            assert any("skew=true" in step and "distributor_id" in step for step in steps(result))
+            plan = steps(result)
+            assert any("skew=true" in step and "distributor_id" in step for step in plan)
+            assert not [keys for keys in shuffle_keys(plan) if keys <= {"distributor_tier", "calendar_month"}]
+
+
+def shuffle_keys(plan):
+    return [set(re.findall(r"(\w+)#", step)) for step in plan if step.startswith("Exchange hashpartitioning")]
+
+
+def scans(plan):
+    return [step for step in plan if step.startswith("FileScan")]
+
+
+def test_validation_reads_the_feed_once_and_shuffles_it_twice_by_order(spark, sample_dir):
+    star, orders = Star.from_parquet(spark, sample_dir), read_table(spark, sample_dir, schemas.ORDER_LINES)
+    with configured(spark, AS_IF_LARGE):
+        plan = steps(validate_revisions(orders, star.products, star.distributors))
+    assert sum("revision" in scan for scan in scans(plan)) == 1
+    assert sum("transaction_id" in keys for keys in shuffle_keys(plan)) == 2
+
+
+def test_sales_are_added_up_before_they_meet_their_contracts(spark, sample_dir):
+    with configured(spark, AS_IF_LARGE):
+        plan = steps(QUERIES["contract_discount_leakage"](spark, sample_dir))
+    assert {"buyer_id", "transaction_date", "discount_pct"} in shuffle_keys(plan)
+
+
+def test_the_term_history_reads_its_slices_twice(spark, sample_dir):
+    tables = (read_table(spark, sample_dir, table) for table in (schemas.CONTRACTS, schemas.CONTRACT_UPDATES))
+    assert term_history(*tables)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
+@pytest.mark.parametrize("name", ["key_findings", "written_insights", "written_recommendations"])
+def test_reports_of_many_parts_work_from_one_written_pass_over_the_ledger(spark, awkward_dir, name):
+    assert not [scan for scan in scans(steps(QUERIES[name](spark, awkward_dir))) if "fact_transactions" in scan]
 
 
 @pytest.mark.parametrize("name", ["refresh_monthly_summary", "month_end_completeness", "distributor_feed"])

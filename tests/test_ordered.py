@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricefall.operators.ordered import SlicedWindow, number_rows
+from pricefall.operators.ordered import SlicedWindow, following, number_rows, previous, running_sum
 from pricefall.plans.queries import contract_term_history
 from pricefall.reports.queries import distributor_pareto, number_transactions
 from pricefall.session import configured
@@ -39,9 +39,7 @@ def test_sums_and_neighbours_match_a_plain_window(rows, kept):
     sliced = (
         SlicedWindow.over(rows, ["key"], ["place"])
         .where(kept)
-        .with_running_sums(so_far="amount")
-        .with_previous("amount", "before")
-        .with_next("amount", "after")
+        .with_columns(so_far=running_sum("amount"), before=previous("amount"), after=following("amount"))
     )
     window = Window.partitionBy("key").orderBy("place")
     expected = {"so_far": F.sum("amount"), "before": F.lag("amount"), "after": F.lead("amount")}
