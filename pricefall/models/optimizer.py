@@ -1,12 +1,12 @@
 """Next year's list prices and campaign rewards, chosen for the most margin after rebates.
 
-Every product and promotion gets a grid of candidates, each valued by what the models expect if the base
-year repeated itself. Leaving things as they are is always a candidate, so no choice is expected to lose.
+Every product and promotion gets a candidate for each whole percent, valued by what the models expect if the
+base year repeated itself. Leaving things as they are is always a candidate, so no choice is expected to lose.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pricefall import policy
 from pricefall.models.elasticity import price_elasticity
 from pricefall.models.redemption import SALE_TRAITS, RedemptionModel, promoted_sales
 from pricefall.operators.benchmarks import COMPETITOR_PRICE, with_benchmark
-from pricefall.operators.dedupe import first_per, unique_sales
+from pricefall.operators.dedupe import first_per, unique_sales, without_repeats
 from pricefall.operators.periods import sales_in
 from pricefall.operators.tallies import tally
 from pricefall.reports.promotions import promotion_lift
@@ -23,54 +23,89 @@ from pricefall.session import run_together
 from pricefall.sources.scratch import materialize
 from pricefall.sources.star import Star
 
-PRICE_CHANGES_PCT = tuple(range(-5, 6))
-REWARD_CHANGES_PCT = (-50, -25, 0, 25)
-
 # The sales at which a family's own elasticity, or a promotion's own lift, weighs as much as the common one.
 _TRUST_SALES = 500
 
+_LEDGER_COLUMNS = (
+    "transaction_date",
+    "product_id",
+    "family",
+    "replacement",
+    "distributor_id",
+    "distributor_tier",
+    "quantity_boxes",
+    "total_lenses",
+    "net_price_per_lens",
+    "net_revenue",
+    "gross_margin",
+    "rebate_amount",
+    "rebate_promo_id",
+)
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The largest cut and rise that may be proposed, in whole percent. Far from today's values the models guess."""
+
+    cut: int
+    rise: int
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.cut < 100 and self.rise >= 0):
+            raise ValueError("The largest cut must be 0 to 99 percent, and the largest rise 0 or more.")
+
+
+PRICE_LIMITS = Limits(cut=5, rise=5)
+REWARD_LIMITS = Limits(cut=50, rise=25)
 
-def optimize(star: Star, base_year: int) -> DataFrame:
-    """One row per listed product and per promotion that had sales in ``base_year``, the largest gain first."""
+
+def optimize(
+    star: Star, base_year: int, price_limits: Limits = PRICE_LIMITS, reward_limits: Limits = REWARD_LIMITS
+) -> DataFrame:
+    """One row per listed product and per promotion that had sales in ``base_year``, the largest gain first.
+
+    ``limited_by`` is 'nothing' only for a true optimum. Otherwise it names what stopped the search: 'largest cut',
+    'largest rise' or 'market price', or 'unknown cost' or 'no net sales' for a price that cannot be judged.
+    """
+    ledger = without_repeats(star.ledger, *_LEDGER_COLUMNS)
     elasticities, lifts, redemption = run_together(
         star.spark,
-        lambda: materialize(price_elasticity(star.ledger)),
-        lambda: materialize(promotion_lift(star.ledger, star.promotions)),
-        lambda: RedemptionModel.fit(promoted_sales(star.ledger, star.promotions)),
+        lambda: materialize(price_elasticity(ledger)),
+        lambda: materialize(promotion_lift(ledger, star.promotions)),
+        lambda: RedemptionModel.fit(promoted_sales(ledger, star.promotions)),
     )
-    base = sales_in(star.ledger, base_year)
-    prices = choose_prices(base, star.products, star.competitors, elasticities)
-    rewards = choose_rewards(base, star.promotions, redemption, lifts)
+    base = sales_in(ledger, base_year)
+    prices = choose_prices(base, star.products, star.competitors, elasticities, price_limits)
+    rewards = choose_rewards(base, star.promotions, redemption, lifts, reward_limits)
     return prices.unionByName(rewards).orderBy(F.desc("gain"), "lever", "subject_id")
 
 
 def choose_prices(
-    base: DataFrame,
-    products: DataFrame,
-    competitors: DataFrame,
-    elasticities: DataFrame,
-    changes_pct: Sequence[int] = PRICE_CHANGES_PCT,
+    base: DataFrame, products: DataFrame, competitors: DataFrame, elasticities: DataFrame, limits: Limits = PRICE_LIMITS
 ) -> DataFrame:
-    """The best list price for each product with a known cost.
+    """The best list price for each listed product. One without a cost or net sales keeps its price and has no margins.
 
     Volume, and the rebates that come with it, follow the family's elasticity. An increase may not lift the
     net price above the market.
     """
     sales = unique_sales(base, "product_id", "total_lenses", "net_revenue", "rebate_amount")
     common = elasticities.selectExpr("coalesce(sum(observations * elasticity) / sum(observations), 0)").scalar()
+    obstacle = F.when(F.isnull("cogs_per_lens"), "unknown cost").when(
+        F.expr("total_lenses <= 0 OR net_revenue <= 0"), "no net sales"
+    )
     sold = (
         tally(sales, "product_id")
-        .where("total_lenses > 0 AND net_revenue > 0")
-        .join(with_benchmark(products.where("cogs_per_lens IS NOT NULL"), competitors), "product_id")
+        .join(with_benchmark(products, competitors), "product_id")
         .join(elasticities, "family", "left")
         .withColumn("elasticity", F.least(_trusted("elasticity", "observations", common), F.lit(0)))
-        .withColumn("rival_price", F.nullifzero(COMPETITOR_PRICE.value()))
+        .withColumns({"rival_price": F.nullifzero(COMPETITOR_PRICE.value()), "obstacle": obstacle})
     )
     at_market = f"factor * net_revenue <= {1 + policy.MARKET_TOLERANCE} * rival_price * total_lenses"
+    margin = "response * (factor * net_revenue - cogs_per_lens * total_lenses - rebate_amount)"
     rivals = "'competitors at $' || format_number(rival_price, 2)"
     candidates = (
-        _with_candidates(sold, changes_pct)
-        .where(f"change_pct <= 0 OR rival_price IS NULL OR {at_market}")
+        _with_candidates(sold, limits)
+        .where(f"change_pct = 0 OR obstacle IS NULL AND (change_pct < 0 OR rival_price IS NULL OR {at_market})")
         .selectExpr(
             "'price' AS lever",
             "product_id AS subject_id",
@@ -79,19 +114,16 @@ def choose_prices(
             "round(list_price_per_lens * factor, 4) AS proposed_value",
             "change_pct",
             "power(factor, elasticity) AS response",
-            "response * (factor * net_revenue - cogs_per_lens * total_lenses - rebate_amount) AS expected_margin",
+            f"if(obstacle IS NULL, {margin}, NULL) AS expected_margin",
             f"concat_ws(', ', format_string('elasticity %.2f', elasticity), {rivals}) AS basis",
+            "obstacle",
         )
     )
-    return _best(candidates)
+    return _best(candidates, limits)
 
 
 def choose_rewards(
-    base: DataFrame,
-    promotions: DataFrame,
-    model: RedemptionModel,
-    lifts: DataFrame,
-    changes_pct: Sequence[int] = REWARD_CHANGES_PCT,
+    base: DataFrame, promotions: DataFrame, model: RedemptionModel, lifts: DataFrame, limits: Limits = REWARD_LIMITS
 ) -> DataFrame:
     """The best reward for each promotion, were it to run again.
 
@@ -103,7 +135,7 @@ def choose_rewards(
         .groupBy("promo_id", *SALE_TRAITS)
         .agg(F.expr("count(*) AS sales"), F.expr("double(coalesce(sum(gross_margin), 0)) AS margin"))
     )
-    tried = _with_candidates(cells, changes_pct).withColumns(
+    tried = _with_candidates(cells, limits).withColumns(
         {"current_value": F.expr("double(reward_amount)"), "reward_amount": F.expr("round(reward_amount * factor, 2)")}
     )
     outcomes = (
@@ -137,9 +169,10 @@ def choose_rewards(
             "response",
             "margin * (1 - caused + caused * response) - redemptions * proposed_value AS expected_margin",
             f"format_string({basis}, 100 * redemptions / sales, 100 * caused) AS basis",
+            "string(NULL) AS obstacle",
         )
     )
-    return _best(candidates)
+    return _best(candidates, limits)
 
 
 def _trusted(own: str, sales: str, common: Column) -> Column:
@@ -153,22 +186,34 @@ def _unchanged(column: str, subject: str) -> str:
     return f"max(if(change_pct = 0, {column}, NULL)) OVER (PARTITION BY {subject})"
 
 
-def _with_candidates(subjects: DataFrame, changes_pct: Sequence[int]) -> DataFrame:
-    changes = ", ".join(map(str, sorted({0, *changes_pct})))
-    tried = subjects.selectExpr("*", f"explode(array({changes})) AS change_pct")
+def _with_candidates(subjects: DataFrame, limits: Limits) -> DataFrame:
+    tried = subjects.selectExpr("*", f"explode(sequence({-limits.cut}, {limits.rise})) AS change_pct")
     return tried.selectExpr("*", "1 + change_pct / 100 AS factor")
 
 
-def _best(candidates: DataFrame) -> DataFrame:
+def _best(candidates: DataFrame, limits: Limits) -> DataFrame:
     """Each subject's candidate with the most margin, or the smallest change among equals, against no change."""
-    compared = candidates.selectExpr("*", f"{_unchanged('expected_margin', 'subject_id')} AS current_margin")
+    compared = candidates.selectExpr(
+        "*",
+        f"{_unchanged('expected_margin', 'subject_id')} AS current_margin",
+        "max(change_pct) OVER (PARTITION BY subject_id) AS highest_allowed",
+    )
     best = first_per(compared, ["subject_id"], [F.desc("expected_margin"), F.abs("change_pct"), "change_pct"])
+    limit = f"""
+        CASE change_pct
+            WHEN {-limits.cut} THEN 'largest cut'
+            WHEN {limits.rise} THEN 'largest rise'
+            WHEN highest_allowed THEN 'market price'
+            ELSE 'nothing'
+        END
+    """
     choice = ("lever", "subject_id", "subject", "current_value", "proposed_value", "change_pct")
     return best.selectExpr(
         *choice,
         "round(100 * (response - 1), 2) AS response_pct",
         "round(current_margin, 2) AS current_margin",
         "round(expected_margin, 2) AS expected_margin",
-        "round(expected_margin - current_margin, 2) AS gain",
+        "coalesce(round(expected_margin - current_margin, 2), 0) AS gain",
+        f"coalesce(obstacle, {limit}) AS limited_by",
         "basis",
     )

@@ -86,10 +86,20 @@ def expected_discount_model(
 
 
 def optimize_prices_and_rewards(
-    spark: SparkSession, data_dir: str, base_year: int = policy.REPORTING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    base_year: int = policy.REPORTING_YEAR,
+    price_cut_pct: int = optimizer.PRICE_LIMITS.cut,
+    price_rise_pct: int = optimizer.PRICE_LIMITS.rise,
+    reward_cut_pct: int = optimizer.REWARD_LIMITS.cut,
+    reward_rise_pct: int = optimizer.REWARD_LIMITS.rise,
 ) -> DataFrame:
-    """Next year's list prices and campaign rewards, chosen for the most margin after rebates."""
-    return optimizer.optimize(Star.from_parquet(spark, data_dir), base_year)
+    """Next year's list prices and campaign rewards, chosen for the most margin after rebates.
+
+    No change exceeds the given percents. ``limited_by`` says which limit, if any, a choice ran into.
+    """
+    limits = optimizer.Limits(price_cut_pct, price_rise_pct), optimizer.Limits(reward_cut_pct, reward_rise_pct)
+    return optimizer.optimize(Star.from_parquet(spark, data_dir), base_year, *limits)
 
 
 def _split_at(ledger: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:

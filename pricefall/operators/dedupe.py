@@ -7,13 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricefall.sources.scratch import materialize
+
+# A column by which a ledger shows that it has no repeats.
+_EACH_ONCE = "_each_once"
+
 
 def unique_sales(ledger: DataFrame, *columns: str) -> DataFrame:
     """Each ``transaction_id`` once, with the given columns or SQL expressions.
 
     Ledger rows that share an id are exact copies, so it is enough to compare the few columns that a job needs.
     """
-    return ledger.selectExpr("transaction_id", *columns).distinct()
+    sales = ledger.selectExpr("transaction_id", *columns)
+    return sales if _EACH_ONCE in ledger.columns else sales.distinct()
+
+
+def without_repeats(ledger: DataFrame, *columns: str) -> DataFrame:
+    """A written copy of some columns, on which :func:`unique_sales` costs nothing, for a job with many reports."""
+    return materialize(unique_sales(ledger, *columns)).withColumn(_EACH_ONCE, F.lit(True))
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

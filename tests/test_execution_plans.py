@@ -140,7 +140,9 @@ def test_the_term_history_reads_its_slices_twice(spark, sample_dir):
     assert term_history(*tables)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
 
 
-@pytest.mark.parametrize("name", ["key_findings", "written_insights", "written_recommendations"])
+@pytest.mark.parametrize(
+    "name", ["key_findings", "written_insights", "written_recommendations", "optimize_prices_and_rewards"]
+)
 def test_reports_of_many_parts_work_from_one_written_pass_over_the_ledger(spark, awkward_dir, name):
     assert not [scan for scan in scans(steps(QUERIES[name](spark, awkward_dir))) if "fact_transactions" in scan]
 

@@ -1,5 +1,7 @@
 """The learned models on sales that they have not seen."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pricefall import Star, catalog
 from pricefall.models import queries
 from pricefall.models.forecast import family_demand_forecast
-from pricefall.models.optimizer import choose_prices
+from pricefall.models.optimizer import Limits, choose_prices, choose_rewards
 from pricefall.models.redemption import RedemptionModel, promoted_sales
 from pricefall.models.segments import distributor_segments
 from pricefall.models.usual_discount import DiscountModel, discounted_sales
@@ -110,6 +112,8 @@ def test_prices_rise_to_the_market_or_fall_where_demand_is_elastic(spark):
         ("near rivals", "A", "Steady", "Sphere", "Daily", 1, "0.40"),
         ("no rivals", "B", "Steady", "Toric", "Daily", 1, "0.40"),
         ("elastic", "C", "Fickle", "Toric", "Daily", 1, "0.40"),
+        # At an elasticity of -4, the best price is four thirds of the cost.
+        ("dear to make", "E", "Fickle", "Toric", "Daily", 1, "0.765"),
         ("cost unknown", "D", "Steady", "Toric", "Daily", 1, None),
     ]
     choices = choose_prices(
@@ -118,13 +122,40 @@ def test_prices_rise_to_the_market_or_fall_where_demand_is_elastic(spark):
         frame(spark, schemas.COMPETITORS, [("Rival", None, "Sphere", "Daily", "0.995")]),
         spark.sql("VALUES ('Steady', 1e9, -0.5D), ('Fickle', 1e9, -4D) AS t(family, observations, elasticity)"),
     )
-    assert keyed(choices, "subject_id", "change_pct") == {"near rivals": 2, "no rivals": 5, "elastic": -5}
+    assert set(choices.select("subject_id", "change_pct", "limited_by").collect()) == {
+        ("near rivals", 2, "market price"),
+        ("no rivals", 5, "largest rise"),
+        ("elastic", -5, "largest cut"),
+        ("dear to make", 2, "nothing"),
+        ("cost unknown", 0, "unknown cost"),
+    }
     assert keyed(choices, "subject_id", "gain")["no rivals"] == pytest.approx(90 * (0.65 / 1.05**0.5 - 0.6), abs=0.01)
 
 
-def test_the_optimised_plan_never_expects_to_lose(spark, sample_dir):
-    plan = queries.optimize_prices_and_rewards(spark, sample_dir).toArrow().to_pandas()
-    assert set(plan.lever) == {"price", "reward"}
-    assert plan.subject_id.is_unique and plan.notna().all(axis=None)
+def test_the_best_reward_balances_redemptions_against_their_cost(spark):
+    # Ten sales earn $450, two fifths of it due to a reward of $10. A reward r is redeemed with probability r / 20,
+    # so the margin after rebates is 270 + 18 r - r * r / 2, which peaks at r = 18.
+    base = frame(spark, schemas.LEDGER, [sale(number) for number in range(10)])
+    promotions = frame(spark, schemas.PROMOTIONS, [("M", "Spring", ["Alpha"], None, 10, "2025-01-01", "2025-06-30", 1)])
+    model = SimpleNamespace(score=lambda sales: sales.withColumn("probability", F.col("reward_amount") / 20))
+    lifts = spark.sql("VALUES ('M', 40D, 100D) AS t(promo_id, incremental_revenue, promoted_during)")
+
+    def choice(limits):
+        chosen = choose_rewards(base, promotions, model, lifts, limits)
+        return chosen.select("proposed_value", "current_margin", "expected_margin", "limited_by").first()
+
+    assert choice(Limits(cut=50, rise=100)) == (18, 400, 432, "nothing")
+    assert choice(Limits(cut=50, rise=20)) == (12, 400, 414, "largest rise")
+
+
+def test_the_plan_covers_every_listed_product_with_sales_within_its_limits(spark, sample_dir):
+    star = Star.from_parquet(spark, sample_dir)
+    sold = star.products.join(sales_in(star.ledger, 2025), "product_id", "left_semi")
+    plan = queries.optimize_prices_and_rewards(spark, sample_dir, price_cut_pct=2, price_rise_pct=9).toPandas()
+    prices = plan[plan.lever == "price"]
+    assert sorted(prices.subject_id) == sorted(row.product_id for row in sold.collect())
+    assert (prices.change_pct.min(), prices.change_pct.max()) == (-2, 9)
+    assert set(plan.lever) == {"price", "reward"} and plan.subject_id.is_unique
+    assert plan.notna().all(axis=1).equals(~plan.limited_by.isin(["unknown cost", "no net sales"]))
     assert plan.gain.is_monotonic_decreasing and plan.gain.min() >= 0 and plan.gain.sum() > 0
     assert plan.proposed_value.to_numpy() == pytest.approx(plan.current_value * (1 + plan.change_pct / 100), abs=0.01)
