@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefall import policy
-from pricefall.functions.exact import percent, ratio
+from pricefall.functions.exact import Ratio, percent, ratio
 from pricefall.functions.measures import IS_REBATED, NET_ROI, REBATED_SHARE, REVENUE_ROI
 from pricefall.functions.ratings import rule_lookup
 from pricefall.operators.attribution import with_eligible_promotions, with_winning_promotion
@@ -146,35 +146,66 @@ def promotion_lift(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
     """
     sales = unique_sales(ledger, "transaction_date", "family", PAID_BY, "net_revenue", "rebate_amount")
     daily = materialize(tally(sales, "transaction_date", "family", "promo_id"))
+    revenue = _revenue_around(daily.drop("promo_id"), promotions, ["before", "during"])
+    return revenue.join(tally(daily, "promo_id"), "promo_id", "left").select(
+        *revenue.columns,
+        _beyond_control("during").value().alias("incremental_revenue"),
+        F.expr("coalesce(rebate_amount, 0) AS rebate_cost"),
+        (_beyond_control("during") / "rebate_amount").value().alias("incremental_roi"),
+    )
+
+
+def promotion_pull_forward(ledger: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The dip after each campaign, and what is left of its lift once that is taken off. A sale counts once.
+
+    Lift and dip are both measured as in :func:`promotion_lift`, the dip over as many days as the campaign ran.
+    Campaigns for which the ledger does not cover all three periods are left out.
+    """
+    sales = unique_sales(ledger, "transaction_date", "family", "net_revenue")
+    daily = materialize(tally(sales, "transaction_date", "family"))
+    lift, dip = _beyond_control("during"), -1 * _beyond_control("after")
+    return _revenue_around(daily, promotions, ["before", "during", "after"]).withColumns(
+        {
+            "incremental_revenue": lift.value(),
+            "dip_revenue": dip.value(),
+            "net_incremental_revenue": _beyond_control("during", "after").value(),
+            # The two have the same denominator.
+            "pull_forward_pct": F.when(lift > 0, 100 * ratio(dip.top, lift.top).value()),
+        }
+    )
+
+
+def _beyond_control(*periods: str) -> Ratio:
+    """The promoted families' revenue in some periods, less what they would have earned moving like the others."""
+    promoted, control = (" + ".join(f"{group}_{period}" for period in periods) for group in ("promoted", "control"))
+    return promoted - ratio(control, "control_before") * "promoted_before"
+
+
+def _revenue_around(daily: DataFrame, promotions: DataFrame, periods: list[str]) -> DataFrame:
+    """The revenue of each campaign's families and of the others in consecutive periods, the second being its own."""
     opens, closes = (F.lit(day).cast("date") for day in ledger_period(daily))
     measurable = promotions.selectExpr(
-        "*", "date_sub(start_date, datediff(end_date, start_date) + 1) AS baseline_start"
-    ).where(F.expr("start_date <= end_date") & (F.col("baseline_start") >= opens) & (F.col("end_date") <= closes))
+        "*",
+        "datediff(end_date, start_date) + 1 AS days",
+        "date_sub(start_date, days) AS first_day",
+        f"date_add(first_day, {len(periods)} * days - 1) AS last_day",
+    ).where((F.col("days") > 0) & (F.col("first_day") >= opens) & (F.col("last_day") <= closes))
     cells = {
-        "promoted_before": "promoted AND NOT during",
-        "promoted_during": "promoted AND during",
-        "control_before": "NOT promoted AND NOT during",
-        "control_during": "NOT promoted AND during",
+        f"{group}_{period}": f"promoted = {group == 'promoted'} AND period = {number}"
+        for group in ("promoted", "control")
+        for number, period in enumerate(periods)
     }
-    revenue = (
-        measurable.selectExpr("*", "explode(sequence(baseline_start, end_date)) AS transaction_date")
-        .join(daily.where("family IS NOT NULL").drop("promo_id"), "transaction_date", "left")
+    return (
+        measurable.selectExpr("*", "explode(sequence(first_day, last_day)) AS transaction_date")
+        .join(daily.where("family IS NOT NULL"), "transaction_date", "left")
         .selectExpr(
             "*",
             "array_contains(eligible_families, family) IS TRUE AS promoted",
-            "transaction_date >= start_date AS during",
+            "datediff(transaction_date, first_day) div days AS period",
         )
         .groupBy("promo_id")
         .agg(*(F.expr(f"coalesce(sum(if({cell}, net_revenue, 0)), 0) AS {name}") for name, cell in cells.items()))
     )
-    added = "promoted_during" - ratio("control_during", "control_before") * "promoted_before"
-    return revenue.join(tally(daily, "promo_id"), "promo_id", "left").select(
-        "promo_id",
-        *cells,
-        added.value().alias("incremental_revenue"),
-        F.expr("coalesce(rebate_amount, 0) AS rebate_cost"),
-        (added / "rebate_amount").value().alias("incremental_roi"),
-    )
 
 
 def promotion_roi_intervals(ledger: DataFrame, confidence: float = 0.95) -> DataFrame:

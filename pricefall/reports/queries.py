@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pricefall import policy
 from pricefall.functions.exact import as_doubles
 from pricefall.reports import (
+    acquisition,
     audits,
     bridges,
+    cannibalization,
     channel,
     concentration,
     contracts,
     discounts,
+    parity,
     pricing,
     promotions,
     sketches,
@@ -69,6 +72,12 @@ def price_change_impact(spark: SparkSession, data_dir: str, split_month: int = p
     return trends.price_change_impact(star.ledger, split_month)
 
 
+def price_change_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that each list price increase moved to the other products of its segment."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(cannibalization.price_change_cannibalization(star.ledger, star.products))
+
+
 def rolling_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's selling price over the last 28 days against the 28 before."""
     star = Star.from_parquet(spark, data_dir)
@@ -296,6 +305,18 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(promotions.promotion_lift(star.ledger, star.promotions))
 
 
+def promotion_pull_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dip after each campaign, and what is left of its lift without the sales that it only moved forward."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(promotions.promotion_pull_forward(star.ledger, star.promotions))
+
+
+def promotion_buyer_acquisition(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Whether each promotion's rebates went to new, switching or existing buyers, and whether those came back."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(acquisition.promotion_buyer_acquisition(star.ledger, days))
+
+
 def promotion_roi_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval around each promotion's revenue return."""
     star = Star.from_parquet(spark, data_dir)
@@ -320,6 +341,14 @@ def audit_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(audits.audit_rebates(star.ledger, star.promotions))
 
 
+def audit_price_parity(
+    spark: SparkSession, data_dir: str, days: int = 30, low: float = 0.97, high: float = 1.03
+) -> DataFrame:
+    """The sales priced over 3% away from what other distributors of the tier recently paid for the product."""
+    star = Star.from_parquet(spark, data_dir)
+    return as_doubles(parity.audit_price_parity(star.ledger, days, low, high))
+
+
 def month_end_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's revenue was booked by its end, and 7 and 30 days later."""
     star = Star.from_parquet(spark, data_dir)
