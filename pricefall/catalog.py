@@ -30,6 +30,7 @@ def plain_sql(query: Query, name: str | None = None) -> str | None:
     It is written for clarity, not speed, and shares no code with the query, so tests can compare the two.
     Estimates and models have SQL only for their exact part, under a ``name`` of its own.
     """
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
