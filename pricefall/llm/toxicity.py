@@ -1,7 +1,9 @@
 """Toxicity scores of texts whose obfuscation has been undone.
 
-The scorer is a logistic regression on *cues* in the restored text: whole words, and stems such as ``idio-``.
-Its weights are sparse and never negative, so padding an insult with harmless prose does not lower its score.
+The scorer looks for *cues* in the restored text: whole words, and stems such as ``idio-``. A cue's strength is
+how much more often toxic examples have it than clean ones. A logistic regression turns the few strongest words
+of a text, and its length, into a probability, so thousands of harmless words neither hide an insult nor add up
+to one.
 """
 
 from __future__ import annotations
@@ -15,55 +17,101 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefall.llm.arrays import Words, flat_lists, lists, offsets_of, owners, runs, slices
+from pricefall.llm.arrays import Words, flat_lists, lists, owners, places, slices
 from pricefall.llm.deobfuscation import CharacterModel, restore_texts
 from pricefall.llm.examples import labelled_examples
 from pricefall.llm.runtime import from_text, map_batches, work_tables
 
 STEM_LETTERS = 4
+STRONGEST_WORDS = 4
 
-# A cue counts this many times in one text at most.
+# One example adds to a cue's count this many times at most.
 MAX_REPEATS = 3
 
-# The lasso's penalty on the sum of the weights, and how often each weight is revisited.
-_PENALTY = 0.5
-_SWEEPS = 60
+# Every cue starts with this many imagined sightings that say nothing, so that a rare one is weak.
+_NEUTRAL_SIGHTINGS = 3
+
+_RIDGE = 0.3
+_NEWTON_STEPS = 30
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The strongest cues with their counts in clean and in toxic examples. Any other has the strength ``floor``."""
+
+    cues: pa.StringArray
+    counts: np.ndarray
+    toxic_share: float
+    floor: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, max_cues: int) -> Lexicon:
+        """Count every cue of the restored examples in Spark, and collect the ``max_cues`` strongest."""
+        share = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+        per_slice = map_batches(examples, _count_cues, "cue string, clean long, toxic long")
+        totals = per_slice.groupBy("cue").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        rated = totals.withColumn("odds", _odds(F.col("clean"), F.col("toxic"), share))
+        best = rated.where("cue IS NOT NULL AND odds > 1").orderBy(F.desc("odds"), "cue").limit(max_cues).toArrow()
+        floor = np.log(pc.min(best["odds"]).as_py()) if len(best) == max_cues else 0.0
+        counts = np.stack([best["clean"].to_numpy(), best["toxic"].to_numpy()])
+        return cls(best["cue"].combine_chunks(), counts, share, floor)
+
+    def profiles(self, restored: pa.StringArray, counted_as: int | None = None) -> np.ndarray:
+        """Per text, how far its strongest words exceed the floor, and then the negative logarithm of its length.
+
+        Texts that were ``counted_as`` examples of a label are judged without their own counts, as new ones would be.
+        """
+        words = Words.of(restored)
+        text_of_word, excess = owners(words.counts), np.zeros(len(words.codes))
+        for form in _cue_forms(words.vocabulary):
+            cue = pc.index_in(form, value_set=self.cues).fill_null(-1).to_numpy()[words.codes]
+            hits = np.flatnonzero(cue >= 0)
+            counts = self.counts[:, cue[hits]]
+            if counted_as is not None:
+                _, which, own = np.unique(text_of_word[hits] << 32 | cue[hits], return_inverse=True, return_counts=True)
+                counts[counted_as] -= np.minimum(own, MAX_REPEATS)[which]
+            excess[hits] = np.maximum(excess[hits], np.log(_odds(*counts, self.toxic_share)) - self.floor)
+        strong = np.flatnonzero(excess)
+        strong = strong[np.lexsort((-excess[strong], text_of_word[strong]))]
+        rank = places(np.bincount(text_of_word[strong]))
+        strong, rank = strong[rank < STRONGEST_WORDS], rank[rank < STRONGEST_WORDS]
+        profiles = np.zeros((len(restored), STRONGEST_WORDS + 1))
+        profiles[text_of_word[strong], rank], profiles[:, -1] = excess[strong], -np.log1p(words.counts)
+        return profiles
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language model that restores texts, the weight of each cue, and the log-odds of a text without cues."""
+    """The language model that restores texts, the lexicon, and the regression on a text's profile."""
 
     characters: CharacterModel
-    cues: dict[str, float]
+    lexicon: Lexicon
+    weights: np.ndarray
     bias: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_cues: int = 1024) -> ToxicityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_cues: int = 100_000
+    ) -> ToxicityModel:
         """Fit the language model on all documents, and the scorer on at most ``max_examples`` labelled ones.
 
-        Spark counts every cue of the examples and keeps the ``max_cues`` that go most with label 1. Only the
-        examples' counts of those are collected. Without a toxic example, no text scores 0.5.
+        Copies among the examples count once. Without a toxic example, no text scores 0.5.
         """
         characters = CharacterModel.fit(docs)
         restored = restore_texts(labelled_examples(docs, labels, max_examples), characters)
         with work_tables(docs.sparkSession) as keep:
-            examples = keep(restored.selectExpr("doc_id", "label", "restored AS text"))
-            candidates = _candidate_cues(examples, max_cues)
-            found = from_text(docs.sparkSession, lambda texts: _find_cues(texts, candidates), "array<int>")
-            table = examples.select("doc_id", "label", found.alias("cues")).toArrow().sort_by("doc_id")
-        weights, bias = _fit_weights(table["cues"].combine_chunks(), table["label"].to_numpy(), len(candidates))
-        return cls(characters, {cue: weight for cue, weight in zip(candidates, weights.tolist()) if weight}, bias)
+            examples = keep(restored.selectExpr("label", "restored AS text").distinct())
+            lexicon = Lexicon.fit(examples, max_cues)
+            return cls(characters, lexicon, *_fit_regression(*_training_profiles(examples, lexicon)))
 
     def score(self, texts: pa.StringArray) -> pa.Array:
         """The probability that each text is toxic."""
-        cues, offsets = flat_lists(_find_cues(self.characters.restore(texts), list(self.cues)))
-        weights = np.array(list(self.cues.values()))[cues]
-        return pa.array(_logistic(self.bias + np.bincount(owners(np.diff(offsets)), weights, len(texts))))
+        profiles = self.lexicon.profiles(self.characters.restore(texts))
+        return pa.array(_logistic(self.bias + profiles @ self.weights) * (profiles[:, 0] > 0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, without a shuffle. A null or empty text scores as any other without cues."""
+    """Add ``score``, from 0 to 1, without a shuffle. A text without any cue, such as a null or empty one, gets 0."""
     return docs.withColumn("score", _scores(docs, model))
 
 
@@ -77,71 +125,59 @@ def _scores(docs: DataFrame, model: ToxicityModel) -> Column:
     return from_text(docs.sparkSession, lambda texts: shared.value.score(texts), "double")
 
 
+def _odds[Counts: (Column, np.ndarray)](clean: Counts, toxic: Counts, toxic_share: float) -> Counts:
+    return (toxic / toxic_share + _NEUTRAL_SIGHTINGS) / (clean / (1 - toxic_share) + _NEUTRAL_SIGHTINGS)
+
+
 def _cue_forms(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
     """Each word itself and its stem. A word that is shorter than a stem has none."""
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "", "-")
     return words, pc.if_else(pc.greater_equal(pc.utf8_length(words), STEM_LETTERS), stems, None)
 
 
-def _find_cues(restored: pa.StringArray, cues: list[str]) -> pa.ListArray:
-    """Per text, the numbers of the cues in it, each as often as it counts."""
-    words, known = Words.of(restored), pa.array(cues, pa.string())
-    text_of_word, hits = owners(words.counts), []
-    for form in _cue_forms(words.vocabulary):
-        cue = pc.index_in(form, value_set=known).fill_null(-1).to_numpy()[words.codes]
-        hits.append(text_of_word[cue >= 0] << 32 | cue[cue >= 0])
-    distinct, repeats = np.unique(np.concatenate(hits), return_counts=True)
-    counted = np.repeat(distinct, np.minimum(repeats, MAX_REPEATS))
-    return lists(counted.astype(np.int32), offsets_of(np.bincount(counted >> 32, minlength=len(restored))))
-
-
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of examples, in how many of them each cue occurs, and in how many toxic ones."""
+def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StringArray]]:
     for batch in batches:
         for label in (0, 1):
             for texts in slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                words = Words.of(texts)
-                for form in _cue_forms(words.vocabulary):
-                    coded = form.dictionary_encode(null_encoding="encode")
-                    hits = np.sort(owners(words.counts) << 32 | coded.indices.to_numpy()[words.codes])
-                    holders = np.bincount(hits[runs(hits)[0]].astype(np.int32))
-                    yield pa.record_batch({"cue": coded.dictionary, "holders": holders, "toxic": label * holders})
-
-
-def _candidate_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The cues whose toxic examples exceed their expected number by the most standard deviations."""
-    toxic_share = examples.agg(F.avg("label")).first()[0] or 0
-    counts = map_batches(examples.select("label", "text"), _count_cues, "cue string, holders long, toxic long")
-    totals = counts.groupBy("cue").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - toxic_share * F.col("holders")) / F.sqrt("holders")
-    best = totals.where("cue IS NOT NULL AND toxic > 1").where(excess > 0).orderBy(excess.desc(), "cue")
-    return [row.cue for row in best.limit(max_cues).collect()]
-
-
-def _fit_weights(found: pa.ListArray, labels: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
-    """A lasso with weights of at least 0, by coordinate descent.
-
-    The penalty removes the words that merely stand beside real cues, as in the copies of one toxic document.
-    """
-    cues, offsets = flat_lists(found)
-    cells, repeats = np.unique(cues.astype(np.int64) << 32 | owners(np.diff(offsets)), return_counts=True)
-    bounds = np.searchsorted(cells >> 32, np.arange(1, n_cues))
-    columns = list(zip(range(n_cues), np.split(cells.astype(np.int32), bounds), np.split(repeats, bounds)))
-    weights, evidence = np.zeros(n_cues), np.zeros(len(labels))
-    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
-
-    def newton_step(rows: np.ndarray | slice, values: np.ndarray | int, penalty: float) -> float:
-        chance = _logistic(bias + evidence[rows])
-        slope, curvature = np.sum(values * (labels[rows] - chance)), np.sum(values**2 * chance * (1 - chance))
-        return min(max((slope - penalty) / (curvature + 1e-9), -0.5), 0.5)
-
-    for _ in range(_SWEEPS if n_cues else 0):
-        for cue, rows, values in columns:
-            if step := max(newton_step(rows, values, _PENALTY), -weights[cue]):
-                weights[cue] += step
-                evidence[rows] += step * values
-        bias += newton_step(slice(None), 1, 0)
-    return weights, float(bias)
+                yield label, texts
+
+
+def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for label, texts in _by_label(batches):
+        words = Words.of(texts)
+        for form in _cue_forms(words.vocabulary):
+            coded = form.dictionary_encode(null_encoding="encode")
+            hits, own = np.unique_counts(owners(words.counts) << 32 | coded.indices.to_numpy()[words.codes])
+            counts = np.bincount(hits.astype(np.int32), np.minimum(own, MAX_REPEATS)).astype(np.int64)
+            yield pa.record_batch({"cue": coded.dictionary, "clean": (1 - label) * counts, "toxic": label * counts})
+
+
+def _training_profiles(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    width = STRONGEST_WORDS + 1
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, texts in _by_label(batches):
+            profiles = lists(lexicon.profiles(texts, label).ravel(), width * np.arange(len(texts) + 1))
+            yield pa.record_batch({"label": np.full(len(texts), label), "profile": profiles})
+
+    table = map_batches(examples, profile, "label long, profile array<double>").toArrow()
+    return flat_lists(table["profile"].combine_chunks())[0].reshape(-1, width), table["label"].to_numpy()
+
+
+def _fit_regression(profiles: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias by Newton's method. A feature whose weight comes out negative is left out and the fit redone."""
+    # The last feature is the constant, and the last row an imagined empty text, which is clean.
+    features = np.pad(np.pad(profiles, ((0, 1), (0, 0))), ((0, 0), (0, 1)), constant_values=1)
+    labels, ridge = np.append(labels, 0), np.diag([*[_RIDGE] * profiles.shape[1], _RIDGE / 100])
+    while True:
+        weights = np.zeros(features.shape[1])
+        for _ in range(_NEWTON_STEPS):
+            chances = _logistic(features @ weights)
+            curvature = features.T * (chances * (1 - chances)) @ features + ridge
+            weights += np.linalg.solve(curvature, features.T @ (labels - chances) - ridge @ weights)
+        if weights[:-1].min() >= 0:
+            return weights[:-1], float(weights[-1])
+        features[:, weights[:-1].argmin()] = 0
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
