@@ -82,7 +82,8 @@ class MonthlySummary:
 
     def _merge(self, load: int, sales: DataFrame, step: str) -> None:
         months = self._table.partitions_of(sales)
-        both = self._table.read(months).unionByName(tally(sales, *_KEYS.names).withColumn("load", F.lit(load)))
+        added = tally(sales, *_KEYS.names, only=_FIGURES.names).withColumn("load", F.lit(load))
+        both = self._table.read(months).unionByName(added)
         self._table.replace(months, both.groupBy(*_KEYS.names, "load").agg(*_sums()), step)
 
 

@@ -136,9 +136,10 @@ MERGED = {"old": "kept", "stays": "kept", "moved": "updated", "new": "inserted"}
 
 
 def test_a_stopped_merge_is_finished_and_touches_only_affected_months(spark, ledger_and_orders, tmp_path):
+    queries.compact_ledger(spark, ledger_and_orders, str(tmp_path))
+    stored = data_files(tmp_path / LEDGER_FOLDER)
     with stopping_at(parquet, "move_partitions"):
         queries.merge_orders_into_ledger(spark, ledger_and_orders, str(tmp_path))
-    stored = data_files(tmp_path / LEDGER_FOLDER)
     merged = queries.merge_orders_into_ledger(spark, ledger_and_orders, str(tmp_path))
     assert (keyed(merged, "transaction_id", "origin"), merged.count()) == (MERGED, len(MERGED))
     untouched = {str(Path(file).parent) for file in stored & data_files(tmp_path / LEDGER_FOLDER)}
