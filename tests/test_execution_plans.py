@@ -25,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
