@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,9 @@ PACKAGES = ("plans", "reports", "dashboard", "models", "streaming")
 Query = Callable[..., DataFrame]
 
 
-def queries() -> dict[str, Query]:
+def queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
     """The public functions of each package's ``queries`` module. All take a session and a data folder."""
-    modules = [import_module(f"pricefall.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"pricefall.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,11 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, catalog.Query]) -> argparse.ArgumentParser:
     """One command per query, whose parameters become its arguments and options."""
-    parser = argparse.ArgumentParser(prog="pricefall", description="Price, rebate and sales-channel analytics.")
+    parser = argparse.ArgumentParser(prog="pricefall", description="Run a query on a data folder.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, query in {**catalog.queries(), "sql": sql}.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -57,8 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, catalog.Query] | None = None) -> None:
+    """Run the one of ``queries`` that the arguments name. By default those are the pricing queries and ``sql``."""
+    options = vars(build_parser(queries or {**catalog.queries(), "sql": sql}).parse_args(arguments))
     query, path, rows, master = (options.pop(name) for name in ("query", "save", "rows", "master"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pricefall").setLevel(logging.INFO)
