@@ -1,6 +1,5 @@
 """Every corpus query on realistic, odd and empty tables, against its plain SQL where it has one."""
 
-import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,14 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricefall import catalog
-from pricefall.llm import queries
+from pricefall.cli import main
 from tests.support.compare import assert_same_table, run_sql
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = catalog.queries(["llm"])
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_corpus", "empty_corpus"])
@@ -57,3 +52,8 @@ def test_quality_rules_run_no_python_and_no_shuffle(results):
 def test_every_text_survives_the_round_trip_through_pieces(results):
     result, _ = results["sentence_piece_round_trip"].result()
     assert all(result["round_trip"].to_pylist())
+
+
+def test_options_reach_a_query_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["balanced_shards", odd_corpus, "--shards", "2", "--save", f"{tmp_path}/shards"], QUERIES)
+    assert {row.shard for row in spark.read.parquet(f"{tmp_path}/shards").collect()} == {0, 1}
