@@ -64,7 +64,8 @@ def odd_documents() -> list[Document]:
 def documents(spark: SparkSession, rows: Sequence[Document], clashing: bool = True) -> DataFrame:
     """The rows in three partitions and, unless told otherwise, with columns whose names invite mistakes."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    docs = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    docs = spark.createDataFrame(table).coalesce(3)
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if clashing))
 
 

@@ -21,7 +21,7 @@ def fewest_bins(lengths, capacity):
     best = [(1, 0)]
     for subset in range(1, 1 << len(lengths)):
         before = ((*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1)
-        best.append(min((bins, load + add) if load + add <= capacity else (bins + 1, add) for bins, load, add in before))
+        best.append(min((n, load + new) if load + new <= capacity else (n + 1, new) for n, load, new in before))
     return best[-1][0]
 
 

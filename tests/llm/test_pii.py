@@ -46,7 +46,7 @@ def test_base_kinds_are_exactly_what_a_scan_finds(text):
 @pytest.mark.parametrize(
     ("text", "found"),
     [
-        ("See HTTPS://ann:pw@example.org/a?b=1.", [("email", "pw@example.org"), ("url", "HTTPS://ann:pw@example.org/a?b=1")]),
+        ("See HTTPS://a:pw@example.org/?b=1.", [("email", "pw@example.org"), ("url", "HTTPS://a:pw@example.org/?b=1")]),
         ("Ask @some_one, not a@b or @me.", [("handle", "@some_one")]),
         ("At 12 Old Mill Road; 3 Cats road on.", [("street", "12 Old Mill Road")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC X", [("iban", "GB82 WEST 1234 5698 7654 32")]),

@@ -3,7 +3,17 @@
 from collections import Counter
 from random import Random
 
-from pricefall.llm.quality_rules import BASE, POLICIES, RULES, STANDARD, STRICT, ablations, apply_policy, mask, rule_ledger
+from pricefall.llm.quality_rules import (
+    BASE,
+    POLICIES,
+    RULES,
+    STANDARD,
+    STRICT,
+    ablations,
+    apply_policy,
+    mask,
+    rule_ledger,
+)
 from pricefall.sources.scratch import materialize
 from tests.llm.support import bag, documents, odd_documents, prose, words_of
 

@@ -86,7 +86,7 @@ def test_hidden_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
 def test_without_a_toxic_example_nothing_is_toxic(spark, given):
     docs = documents(spark, odd_documents())
     scores = bag(score_toxicity(docs, ToxicityModel.fit(docs, labels(spark, given))), "score")
-    assert all(0 < score < 0.5 for (score,) in scores)
+    assert scores == {(0,): len(odd_documents())}
 
 
 def test_examples_are_bounded_and_have_one_row_per_id(spark):
