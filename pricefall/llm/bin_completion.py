@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -53,7 +54,19 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Filling]:
 
 
 def lower_bound(lengths: Sequence[int], capacity: int) -> int:
-    """No packing has fewer bins: room beside a long item is wasted unless short enough items can cover it."""
+    """A number of bins that no packing can do without."""
+    counts = Counter(lengths)
+    return max(_bins_by_waste(lengths, capacity), *(_bins_by_rounding(counts, capacity, k) for k in range(1, 21)))
+
+
+def _bins_by_rounding(counts: Counter[int], capacity: int, k: int) -> int:
+    """Only ``k`` items of over one part in ``k + 1`` fit into a bin (Fekete and Schepers, 2001)."""
+    parts = sum(count * (((k + 1) * length - 1) // capacity) for length, count in counts.items())
+    return -(-parts // k)
+
+
+def _bins_by_waste(lengths: Sequence[int], capacity: int) -> int:
+    """The room beside a long item is wasted unless short enough items can cover it."""
     ordered = sorted(lengths)
     wasted = available = used = 0
     for length in reversed(ordered[bisect_right(ordered, capacity // 2) :]):

@@ -47,6 +47,10 @@ def test_the_search_beats_best_fit_and_falls_back_to_it_without_steps():
     assert pack(lengths, 2048, steps=0) == greedy
 
 
+def test_pieces_of_one_awkward_length_need_no_search():
+    assert lower_bound([700] * 1000, 2048) == len(best_fit([700] * 1000, 2048)) == 500
+
+
 def test_every_token_lands_in_exactly_one_place(spark):
     rows = odd_documents() + [(100 + n, prose(n, 1 + n % 70)) for n in range(400)]
     path, capacity = tokenizer_file("word_bpe_49k.json"), 128
