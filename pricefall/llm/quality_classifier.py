@@ -93,8 +93,10 @@ class NeighbourClassifier:
             return scores
         last_place = -min(self.neighbours, len(self.labels))
         block = max(_BLOCK_CELLS // len(self.labels), 1)
+        examples = self.vectors.T.astype(np.float64)
         for start in range(0, len(queries), block):
-            cosines = queries[start : start + block] @ self.vectors.T
+            # Rounding a double product makes a cosine independent of its place in the block, so equal vectors tie.
+            cosines = (queries[start : start + block] @ examples).astype(np.float32)
             least = np.maximum(np.partition(cosines, last_place)[:, [last_place]], np.float32(1e-6))
             query, example = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
             weights = cosines[query, example].astype(np.float64) ** self.sharpness

@@ -161,7 +161,10 @@ def _training_profiles(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarra
             yield pa.record_batch({"label": np.full(len(texts), label), "profile": profiles})
 
     table = map_batches(examples, profile, "label long, profile array<double>").toArrow()
-    return flat_lists(table["profile"].combine_chunks())[0].reshape(-1, width), table["label"].to_numpy()
+    profiles, labels = flat_lists(table["profile"].combine_chunks())[0].reshape(-1, width), table["label"].to_numpy()
+    # Sums of floats depend on their order, so the rows get one that does not depend on the tasks.
+    order = np.lexsort((labels, *profiles.T))
+    return profiles[order], labels[order]
 
 
 def _fit_regression(profiles: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
