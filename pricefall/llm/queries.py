@@ -19,7 +19,7 @@ from pricefall.llm.exact_dedup import exact_duplicates
 from pricefall.llm.jaccard import jaccard_join
 from pricefall.llm.packing import cut_pieces, pack_pieces
 from pricefall.llm.quality_classifier import NeighbourClassifier, score_quality
-from pricefall.llm.sentence_pieces import decode_pieces, encode_pieces
+from pricefall.llm.sentence_pieces import encode_pieces
 from pricefall.llm.token_store import read_stored_documents, write_token_store
 from pricefall.llm.tokenizer import tokenizer_file
 from pricefall.llm.toxicity import ToxicityModel, score_toxicity
@@ -38,11 +38,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each text into SentencePiece ids, and say whether decoding them gives the text back."""
-    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model)
-    return decoded.selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
-    )
+    encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
 def stored_token_ids(

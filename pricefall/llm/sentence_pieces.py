@@ -34,9 +34,20 @@ _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``ids``, the pieces of each text without start and end marks. A null or empty text has none."""
-    ids = from_column(docs.sparkSession, whole_text(), lambda texts: _codec(model_path).encode(texts), "array<int>")
-    return docs.withColumn("ids", ids)
+    """Add ``ids``, the pieces of each text without start and end marks. A null or empty text has none.
+
+    ``round_trip`` says whether the ids decode to the very text. The task that encodes a slice checks that at
+    once, since a second Python step would need workers and batches of its own.
+    """
+
+    def encode(texts: pa.Array) -> Iterator[pa.StructArray]:
+        codec, texts = _codec(model_path), texts.cast(pa.string())
+        for ids, part in zip(codec.encode(texts), slices(texts)):
+            same = pc.equal(pa.concat_arrays(list(codec.decode(ids))), part)
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    encoded = from_column(docs.sparkSession, whole_text(), encode, "ids array<int>, round_trip boolean")
+    return docs.withColumns({"ids": encoded["ids"], "round_trip": encoded["round_trip"]})
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -47,7 +47,8 @@ def assert_like_the_library(path, texts):
     codec, library = both(path)
     ids = pa.concat_arrays(list(codec.encode(pa.array(texts, pa.string()))))
     assert ids.to_pylist() == library.encode(texts, num_threads=1)
-    assert pa.concat_arrays(list(codec.decode(ids))).to_pylist() == [library.decode(row) or "" for row in ids.to_pylist()]
+    decoded = pa.concat_arrays(list(codec.decode(ids)))
+    assert decoded.to_pylist() == [library.decode(row) or "" for row in ids.to_pylist()]
 
 
 @settings(deadline=None, max_examples=60)
@@ -82,10 +83,11 @@ def test_the_suffix_array_finds_every_occurrence_and_none_across_texts(texts, pa
 
 
 def test_odd_documents_make_the_round_trip(spark, bpe_file):
-    rows = decode_pieces(encode_pieces(documents(spark, odd_documents()), bpe_file), bpe_file).collect()
-    assert len(rows) == len(odd_documents())
+    docs = documents(spark, [*odd_documents(), (50, "a▁b")])
+    *rows, lossy = decode_pieces(encode_pieces(docs, bpe_file), bpe_file).collect()
+    assert (len(rows), lossy.decoded, lossy.round_trip) == (len(odd_documents()), "a b", False)
     for row in rows:
-        assert (row.ids, row.decoded) == (both(bpe_file)[1].encode(row.text or ""), row.text or "")
+        assert row.round_trip and row.decoded == (row.text or "") and row.ids == both(bpe_file)[1].encode(row.decoded)
 
 
 def test_damaged_ids_decode_to_defined_text(spark, bpe_file):
