@@ -17,7 +17,10 @@ LEAST_GAIN = 0.03
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbols below ``terminals`` are ids. Symbol ``terminals + r`` is ``left[r]``, ``right[r]``: ``lengths[r]`` ids."""
+    """A sequence of ``symbols``, of which those below ``terminals`` are ids.
+
+    Symbol ``terminals + r`` stands for ``left[r]`` followed by ``right[r]``, and expands to ``lengths[r]`` ids.
+    """
 
     terminals: int
     left: np.ndarray
@@ -41,7 +44,8 @@ class Grammar:
             examples = places[offsets_of(uses)[:-1]]
             firsts, seconds = symbols[examples], symbols[examples + 1]
             symbols[places] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
-            symbols = np.delete(symbols, places + 1)
+            symbols[places + 1] = -1
+            symbols = symbols.compress(symbols >= 0)
             left, right = np.append(left, firsts), np.append(right, seconds)
             lengths = np.append(lengths, lengths[firsts] + lengths[seconds])
             if len(places) < LEAST_GAIN * len(symbols):
@@ -68,14 +72,16 @@ def _pairs_to_replace(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, n
     """The places of one round's occurrences, pair after pair, and how many each pair has. None overlap."""
     pairs, places = _sorted_pairs(symbols, alphabet)
     starts, counts = runs(pairs)
+    frequent = counts >= LEAST_USES
+    places, starts, counts = places[np.repeat(frequent, counts)], starts.compress(frequent), counts.compress(frequent)
     # Equal counts go by a hash of the pair, so that copies of a passage are cut alike, and then by odd and even.
     rank = (np.minimum(counts, 2**21) << 9 | (pairs.take(starts) * 0x9E3779B1 >> 24) & 0x1FE).astype(np.int32)
-    priority = np.full(len(pairs) + 2, -2, np.int32)
+    priority = np.zeros(len(pairs) + 2, np.int32)
     inner = priority[1:-1]
     inner[places] = np.repeat(rank, counts)
     inner[::2] |= 1
-    winners = np.flatnonzero(((inner > priority[:-2]) & (inner > priority[2:]) & (inner >= LEAST_USES << 9))[places])
-    _, uses = runs(pairs.take(winners))
+    winners = np.flatnonzero(((inner > priority[:-2]) & (inner > priority[2:])).take(places))
+    uses = np.diff(np.searchsorted(winners, offsets_of(counts)))
     worthwhile = uses >= LEAST_USES
     return places.take(winners[np.repeat(worthwhile, uses)]), uses[worthwhile]
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricefall.llm.arrays import flat_lists, flat_strings, lists, offsets_of, python_strings, ranges, slices, strings
 
@@ -24,7 +25,10 @@ ID_TYPE = np.dtype("<u4")
 _VOCABULARY_BYTES = 2**18
 
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_PLAIN_WORDS_PER_CALL = 256
+_PLAIN_WORDS_PER_CALL = 64
+
+# An encoder remembers the ids of its latest words, up to this many bytes of them.
+_REMEMBERED_BYTES = 6 * 2**20
 
 # What a tokenizer must encode alike, whole and word by word, to be trusted with the shortcut.
 _PROBE = " It's  THE word,\n\n not (a) Word.\n'll we?! x=1 23 456 \t é́   ΟΔΟΣ. 中文 of the end.. don't a≮  "
@@ -37,6 +41,7 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 # Bytes with which a white space character of Unicode can begin.
 _MAY_BE_SPACE = _byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LETTER = _byte_set(string.ascii_letters.encode())
+_LATIN_LETTER_END = _byte_set(letter.encode()[1] for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
 _PUNCTUATION = _byte_set(string.punctuation.encode())
 
 
@@ -52,7 +57,7 @@ def encode_by_word(
     cuts: Callable[[np.ndarray], np.ndarray],
     encode: Callable[[pa.StringArray], pa.ListArray],
 ) -> Iterator[pa.ListArray]:
-    """The ids of each slice of texts: cut at the byte positions that ``cuts`` gives, and ``encode`` the distinct words."""
+    """The ids of each slice of texts: cut at the byte positions that ``cuts`` gives, ``encode`` the distinct words."""
     words, first_words = [], []
     for texts in batch:
         data, offsets = flat_strings(texts)
@@ -98,6 +103,12 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Plain words need no splitting by a pattern if the vocabulary never joins a letter with the space after it.
+        self._line_tokenizer = tokenizer
+        if isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None:
+            self._line_tokenizer = Tokenizer(tokenizer.model)
+            self._line_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
         self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         vocabulary = tokenizer.get_vocab()
         # The ids that end a word or, where the vocabulary marks spaces instead, that begin one.
@@ -122,16 +133,29 @@ class TextEncoder:
     def _cut_at_punctuation(self, words: pa.StringArray) -> pa.ListArray:
         def after_letters(data: np.ndarray) -> np.ndarray:
             marks = np.flatnonzero(_PUNCTUATION[data[1:]])
-            return marks[_LETTER[data[marks]]] + 1
+            return marks[_LETTER[data[marks]] | _LATIN_LETTER_END[data[marks]] & (data[marks - 1] == 0xC3)] + 1
 
         words = pc.ascii_lower(words) if self._ignores_case else words
-        return next(encode_by_word([words], after_letters, lambda distinct: in_parts(self._together, distinct)))
+        return next(encode_by_word([words], after_letters, self._recall))
+
+    def _recall(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode only the words that no recent batch had."""
+        places = pc.index_in(self._remembered["word"], value_set=words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_ids = in_parts(self._together, words.filter(rows < 0))
+        rows[rows < 0] = len(places) + np.arange(len(new_ids))
+        ids = pa.concat_arrays([*self._remembered["ids"].chunks, new_ids]).take(rows)
+        latest = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._remembered.filter(places < 0)])
+        sizes = np.cumsum(pc.binary_length(latest["word"]).to_numpy())
+        self._remembered = latest.slice(0, np.searchsorted(sizes, _REMEMBERED_BYTES)).combine_chunks()
+        return ids
 
     def _together(self, words: pa.StringArray) -> pa.ListArray:
         """Encode plain words many to a call, which takes half the time, and part the ids at the word marks."""
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         lines = map("".join, batched(python_strings(words.filter(plain)), _PLAIN_WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids([line])[0] for line in lines), np.int32)
+        ids = np.fromiter(chain.from_iterable(_ids(self._line_tokenizer, [line])[0] for line in lines), np.int32)
         marks = np.flatnonzero(self._marks_word[ids])
         if len(marks) != plain.sum():
             return self._each(words)
@@ -140,10 +164,11 @@ class TextEncoder:
         return plain_first.take(np.where(plain, np.cumsum(plain), len(marks) + np.cumsum(~plain)) - 1)
 
     def _each(self, texts: pa.StringArray) -> pa.ListArray:
-        return pa.array(self._ids(python_strings(texts)), pa.list_(pa.int32()))
+        return pa.array(_ids(self._tokenizer, python_strings(texts)), pa.list_(pa.int32()))
+
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @cache
