@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefall.llm.arrays import Words, code_points, offsets_of, owners, places, runs, strings
+from pricefall.llm.arrays import Words, code_points, offsets_of, owners, places, ranges, runs, strings
 from pricefall.llm.runtime import from_text, summarize_texts
 
 # The letters that a character may stand for.
@@ -47,9 +47,11 @@ _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
 # A character's readings: itself, two look-alikes, nothing.
 _READINGS, _SKIP = 4, 3
+_NOTHING = 0xFFFFFFFF
 
 # Longer stretches of doubtful text are decoded in consecutive windows of this many characters.
 _WINDOW = 512
+_CHARACTERS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -108,23 +110,20 @@ class CharacterModel:
         return Words(pa.concat_arrays([words.vocabulary, joined]), codes, np.diff(np.searchsorted(starts, first_words)))
 
     def _decode(self, phrases: pa.StringArray) -> pa.StringArray:
+        """A phrase needs a lattice if it has more than one reading and a letter. So numbers stay numbers."""
         tables = _tables()
         points, offsets = _spaced(phrases)
-        sizes = np.diff(offsets)
-        skipping = _skipping_costs(points, offsets)
+        sizes, skipping = np.diff(offsets), _skipping_costs(points, offsets)
         in_doubt = np.logical_or.reduceat(np.isfinite(skipping) | tables.has_look_alike[points], offsets[:-1])
+        in_doubt &= np.logical_or.reduceat(tables.is_letter[points], offsets[:-1])
         doubtful = np.flatnonzero(np.repeat(in_doubt, sizes))
-        readings = np.zeros((len(doubtful), _READINGS), np.uint32)
-        readings[:, 0] = points[doubtful]
-        readings[:, 1:_SKIP] = tables.look_alikes[points[doubtful]]
-        channel = np.where(readings > 0, np.float32(LOOK_ALIKE_COST), np.float32(np.inf))
-        channel[:, 0] = LOOK_ALIKE_COST * np.isin(readings[:, 0], [*map(ord, RARE_PUNCTUATION)])
-        channel[:, _SKIP] = skipping[doubtful]
-        chosen = self._viterbi(tables.symbols[readings], channel, places(sizes[in_doubt]) % _WINDOW == 0)
-        points = points.copy()
-        points[doubtful] = readings[np.arange(len(doubtful)), chosen]
-        read = np.ones(len(points), bool)
-        read[doubtful[chosen == _SKIP]] = False
+        opens_lattice = places(sizes[in_doubt]) % _WINDOW == 0
+        lattices, points = np.append(np.flatnonzero(opens_lattice), len(doubtful)), points.copy()
+        for first, last in ranges(np.diff(lattices), _CHARACTERS_AT_ONCE):
+            some = slice(lattices[first], lattices[last])
+            at = doubtful[some]
+            points[at] = self._likeliest(points[at], skipping[at], opens_lattice[some])
+        read = points != _NOTHING
         points, offsets = points[read], offsets_of(read)[offsets]
         points[tables.symbols[points] == _BOUNDARY] = ord(" ")
         # Line ends show where the phrases part once they are bytes again.
@@ -132,6 +131,16 @@ class CharacterModel:
         data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
         return pc.ascii_trim_whitespace(strings(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)))
 
+    def _likeliest(self, points: np.ndarray, skipping: np.ndarray, opens_lattice: np.ndarray) -> np.ndarray:
+        """The code point that each character is read as, or ``_NOTHING``."""
+        readings = np.zeros((len(points), _READINGS), np.uint32)
+        readings[:, 0], readings[:, 1:_SKIP] = points, _tables().look_alikes[points]
+        channel = np.where(readings > 0, np.float32(LOOK_ALIKE_COST), np.float32(np.inf))
+        channel[:, 0], channel[:, _SKIP] = LOOK_ALIKE_COST * np.isin(points, [*map(ord, RARE_PUNCTUATION)]), skipping
+        chosen = self._viterbi(_tables().symbols[readings], channel, opens_lattice)
+        readings[:, _SKIP] = _NOTHING
+        return readings[np.arange(len(points)), chosen]
+
     def _viterbi(self, symbols: np.ndarray, channel: np.ndarray, opens_lattice: np.ndarray) -> np.ndarray:
         """The reading of each character on the cheapest path. All lattices advance together, a character a step."""
         closes_lattice = np.roll(opens_lattice, -1)
@@ -145,13 +154,13 @@ class CharacterModel:
             cost = cost[parent] + channel[at, reading] + np.where(skipped, 0, self.costs[gram])
             context = np.where(skipped, context, gram % _CONTEXTS * (symbol != _BOUNDARY)) * ~closes_lattice[at]
             best = _cheapest(at * _CONTEXTS + context, cost)
-            going_on, complete = best[~closes_lattice[at[best]]], best[closes_lattice[at[best]]]
-            trail.append((at, reading, parent, going_on, complete))
+            trail.append((at[best], reading[best], parent[best]))
+            going_on = best[~closes_lattice[at[best]]]
             at, context, cost = at[going_on] + 1, context[going_on], cost[going_on]
-        chosen, later = np.zeros(len(symbols), np.int64), np.empty(0, np.int64)
-        for at, reading, parent, going_on, complete in reversed(trail):
-            on_path = np.append(going_on[later], complete)
-            chosen[at[on_path]], later = reading[on_path], parent[on_path]
+        chosen, parents = np.zeros(len(symbols), np.int64), np.empty(0, np.int64)
+        for at, reading, parent in reversed(trail):
+            on_path = np.append(np.flatnonzero(~closes_lattice[at])[parents], np.flatnonzero(closes_lattice[at]))
+            chosen[at[on_path]], parents = reading[on_path], parent[on_path]
         return chosen
 
 
@@ -180,7 +189,8 @@ class _CharacterTables:
     def __init__(self) -> None:
         points = np.arange(0x110000, dtype=np.uint32)
         folded = _OTHER_LETTERS + points % (_SYMBOLS - _OTHER_LETTERS)
-        self.symbols = np.where(np.strings.isalpha(points.view("U1")), folded, _BOUNDARY).astype(np.uint8)
+        self.is_letter = np.strings.isalpha(points.view("U1"))
+        self.symbols = np.where(self.is_letter, folded, _BOUNDARY).astype(np.uint8)
         self.symbols[list(string.ascii_lowercase.encode())] = np.arange(1, _DIGIT)
         self.symbols[list(string.digits.encode())] = _DIGIT
         self.look_alikes = np.zeros((len(points), _SKIP - 1), np.uint8)

@@ -30,6 +30,7 @@ RESTORED = {
     "l 0 5 3 r": "loser",
     "f o o l i d i o t": "fool idiot",
     "Bade, fool.": "bade fool",
+    "10535": "10535",
     "": "",
     "...": "",
 }
