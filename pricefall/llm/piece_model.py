@@ -42,8 +42,9 @@ class PieceModel:
         self.adds_space = bool(normalizer.get(_DUMMY_PREFIX, True))
         self.unknown = processor.unk_id()
         self.pieces = [processor.id_to_piece(piece) for piece in range(len(types))]
-        self.normal = np.flatnonzero(np.equal(types, _NORMAL))
-        self.lengths = np.array([len(piece) if kind == _NORMAL else 1 for piece, kind in zip(self.pieces, types)])
+        is_normal = np.equal(types, _NORMAL)
+        self.normal = np.flatnonzero(is_normal).astype(np.int32)
+        self.lengths = np.where(is_normal, [len(piece) for piece in self.pieces], 1).astype(np.int32)
         self.scores = np.array([processor.get_score(piece) for piece in range(len(types))])
         self.scores[self.unknown] = self.scores[self.normal].min() - _UNKNOWN_PENALTY
         byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,10 +133,11 @@ class PieceCodec:
         best = np.full(len(depths) + 1, -np.inf)
         edge_depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[starts]
         by_position = np.argsort(edge_depths, kind="stable")
-        for depth, edges in enumerate(np.split(by_position, np.cumsum(np.bincount(edge_depths))[:-1])):
-            start, end, piece = starts[edges], ends[edges], pieces[edges]
+        starts, ends, pieces = starts[by_position], ends[by_position], pieces[by_position]
+        for depth, (first, last) in enumerate(pairwise(offsets_of(np.bincount(edge_depths)))):
+            start, end, piece = starts[first:last], ends[first:last], pieces[first:last]
             if self._model.merges_pairs:
-                before = last_piece[start] if depth else np.full(len(edges), self._model.unknown)
+                before = last_piece[start] if depth else np.full(len(piece), self._model.unknown)
                 better = self._model.may_follow(before, piece)
             else:
                 score = (best[start] if depth else 0) + self._model.scores[piece]

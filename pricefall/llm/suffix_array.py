@@ -42,14 +42,14 @@ class Patterns:
         self._depth = int(lengths.max())
         spelled = np.zeros((len(patterns), self._depth), np.uint16)
         spelled[owners(lengths), places(lengths)] = self._letter_of[[*map(ord, "".join(patterns))]]
-        self._order = np.argsort(self._keys(spelled))
+        self._order = np.argsort(self._keys(spelled)).astype(np.int32)
         self._lowest = self._keys(spelled[self._order])
         self._highest = self._keys(np.where(spelled == 0, _AFTER_ALL_LETTERS, spelled)[self._order])
 
     def occurrences(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and pattern number of every occurrence that lies within one of the concatenated texts."""
         letters = np.insert(self._letter_of[points], offsets[1:], 0)
-        positions = np.insert(np.arange(len(points)), offsets[1:], 0)
+        positions = np.insert(np.arange(len(points), dtype=np.int32), offsets[1:], 0)
         order = suffix_array(letters, self._depth)
         padded = np.append(letters, np.zeros(self._depth, np.uint16)).astype(_LETTER)
         suffixes = self._keys(sliding_window_view(padded, self._depth)[order])
