@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefall.llm.arrays import slices
+from pricefall.llm.arrays import SLICE_BYTES, slices
 from pricefall.session import configured
 from pricefall.sources.files import locate, qualified
 from pricefall.sources.scratch import new_folder
@@ -24,8 +24,12 @@ from pricefall.sources.scratch import new_folder
 # Writes a DataFrame down and returns the written copy.
 Keep = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing needs the shuffles behind it. By default they stay until the next garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffles behind it. By default they wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on a slice at a time, so larger batches would only take memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
 
 _shipped_to: WeakSet = WeakSet()
 _shipping = threading.Lock()
@@ -99,7 +103,7 @@ def work_tables(spark: SparkSession) -> Iterator[Keep]:
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{own_folder}/{next(numbers)}"
-        with configured(spark, _RELEASE_SHUFFLES):
+        with configured(spark, _WHILE_WRITING):
             rows.write.parquet(path, mode="errorifexists")
         return spark.read.schema(rows.schema).parquet(path)
 
