@@ -11,7 +11,8 @@ only pairs that pass all of these are verified:
 3. *Three scrambled orders*, applied inside the buckets (see :mod:`pricefall.llm.shingles`).
 
 Equal sets are joined once. A bucket of any size is cut into tiles of bounded size, and a tile returns a
-row per set, not per pair. Counting the links of ``n`` different near copies still takes ``n**2`` steps.
+row per set, not per pair. Counting the links of ``n`` different near copies takes ``n**2`` steps all the same.
+Where only the components are wanted, sets that are known to be connected are not compared.
 """
 
 from __future__ import annotations
@@ -39,19 +40,20 @@ BLOCK_SETS = 1024
 _SCREEN_MARGIN = 4 / 3
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75, count_links: bool = True) -> DataFrame:
+    """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two rows link when their sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more;
     shingles are compared by 64-bit hashes. ``component_id`` is the smallest id that links lead to, null only
     if all those ids are. Repeated rows link with each other. A text without words links with nothing.
     """
-    return _linked_rows(docs, width, percent).select("source.doc_id", "n_shingles", "component_id", "n_links")
+    rows = _linked_rows(docs, width, percent, count_links)
+    return rows.select("source.doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row of each component of :func:`jaccard_join`, that with the smallest id, with all its columns."""
-    linked = _linked_rows(docs, width, percent).where("n_links > 0")
+    linked = _linked_rows(docs, width, percent, every_link=False).where("n_links > 0")
     suspects, unlinked = sieve(docs, linked.select("source.doc_id"))
     has_words = whole_text().rlike(r"[^\x20\x09-\x0D]")
     losers = linked.where("source <> first_source").select("source").distinct()
@@ -64,7 +66,8 @@ def _source() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked_rows(docs: DataFrame, width: int, percent: int, every_link: bool) -> DataFrame:
+    """Each row with its component. Without ``every_link``, ``n_links`` counts only the links that were needed."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be 1 to 100 percent.")
     texts = docs.select("doc_id", "text")
@@ -72,9 +75,11 @@ def _linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         rows = keep(_describe(texts, width, percent))
         nodes = keep(_open_nodes(rows, percent))
         sets = keep(_shingles_of(nodes, texts, width))
-        hubs = keep(_prefix_hubs(sets, percent, keep))
-        tiles = _tiles(hubs, percent, keep).join(sets, "node").groupBy("bucket", "low", "high")
-        links = keep(tiles.applyInArrow(lambda tile: link_tile(tile, percent), "node long, other long, links long"))
+        members = _bucket_members(keep(_prefix_hubs(sets, nodes, percent, keep)), percent, keep)
+        if every_link:
+            links = keep(_verify(members, "sequence(0, blocks - 1)", sets, percent))
+        else:
+            links = _connecting_links(keep(members), sets, percent, keep)
         judged = lookup(rows.drop("screened"), keep(_verdicts(nodes, links, keep)), "set_key", "copies", "left")
         return materialize(
             judged.selectExpr(
@@ -110,7 +115,7 @@ def _open_nodes(rows: DataFrame, percent: int) -> DataFrame:
     private = holders.agg(F.expr("max(row) AS row"), F.expr("count(*) AS holders")).where("holders = 1")
     counted = rows.where("n_shingles > 0").join(private.groupBy("row").count(), "row", "left")
     still_open = counted.where(f"100 * coalesce(count, 0) <= {100 - percent} * n_shingles")
-    return still_open.groupBy("set_key").agg(
+    return still_open.groupBy("set_key", F.col("n_shingles").alias("size")).agg(
         F.expr("min(row) AS node"), F.expr("count(*) AS copies"), _first("source").alias("source")
     )
 
@@ -127,53 +132,97 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return found.select("node", "copies", shingles.alias("shingles"))
 
 
-def _prefix_hubs(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Each node's size and the hubs of its rarest-first prefix, if that holds any shared shingle.
+def _prefix_hubs(sets: DataFrame, nodes: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Each node's size, its shared shingles, and the hubs of its rarest-first prefix, if that holds any of them.
 
     A shingle's hub is the smallest node that has it. Nodes that share a prefix shingle share its hub, and
     near copies have few hubs where they have hundreds of prefix shingles, so they meet in few buckets.
     """
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS size", "shingles")
-    held = held.selectExpr("node", "size", "explode(shingles) AS shingle")
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("min(node) AS hub"))
     ranked = lookup(held, keep(shared.where("holders > 1")), "shingle", "holders")
     # The order is by holders, hub and shingle. Counted from its end, the prefix begins at ``percent`` of the set.
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("hub"))
-    stretches = ranked.groupBy("node", "size", "holders", "hub").count()
+    stretches = ranked.groupBy("node", "holders", "hub").count().join(nodes.select("node", "size"), "node")
     in_prefix = stretches.withColumn("rank", F.sum("count").over(from_the_end)).where(f"100 * rank >= {percent} * size")
-    return in_prefix.groupBy("node", "size").agg(F.collect_set("hub").alias("hubs"))
+    return in_prefix.groupBy("node", "size").agg(F.max("rank").alias("shared"), F.collect_set("hub").alias("hubs"))
 
 
-def _tiles(hubs: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The tiles that each node goes to: a bucket, and in it the node's block paired with each other block.
+def _bucket_members(hubs: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Each node in each of its buckets, with the bucket's number of ``blocks`` and the node's own ``block``.
 
     A bucket is a hub and a band of sizes. A node is at home in its own band and visits those of smaller partners.
+    The fewer of its shingles are shared, the smaller a partner must be, so it skips buckets of larger sets only.
     """
     own_band, lowest_band = "floor(2 * log2(size))", f"floor(2 * log2(({percent} * size + 99) div 100))"
     members = (
         hubs.withColumn("hub", F.explode("hubs"))
         .withColumn("band", F.expr(f"explode(sequence({lowest_band}, {own_band}))"))
-        .selectExpr("node", "size", "struct(hub, band) AS bucket", f"band = {own_band} AS at_home")
+        .selectExpr("node", "size", "shared", "struct(hub, band) AS bucket", f"band = {own_band} AS at_home")
     )
     buckets = members.groupBy("bucket").agg(
         F.expr("count(*) AS members"),
-        F.expr("bool_or(at_home) AS inhabited"),
-        F.expr(f"ceil(sum(least(greatest(size / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1))) AS blocks"),
+        F.expr("min(size) FILTER (WHERE at_home) AS smallest"),
+        F.expr(f"ceil(sum({_share_of_block()})) AS blocks"),
     )
     return (
-        lookup(members, keep(buckets.where("members > 1 AND inhabited")), "bucket", "members")
-        .join(hubs.drop("size"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS facing")
+        lookup(members, keep(buckets.where("members > 1")), "bucket", "members")
+        .where(f"100 * shared >= {percent} * (size + smallest - shared)")
+        .join(hubs.select("node", "hubs"), "node")
+        .withColumn("block", F.expr("pmod(xxhash64(node, bucket), blocks)"))
+    )
+
+
+def _share_of_block() -> str:
+    return f"least(greatest(size / {BLOCK_SHINGLES}, 1 / {BLOCK_SETS}), 1)"
+
+
+def _verify(members: DataFrame, facing: str, sets: DataFrame, percent: int) -> DataFrame:
+    """The links in the tiles that each member's block forms with the blocks in the SQL array ``facing``."""
+    return (
+        members.join(sets, "node")
+        .withColumn("facing", F.explode(F.expr(facing)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .select("bucket", "low", "high", "node", "block", "at_home", "hubs")
+        .select("bucket", "low", "high", "node", "block", "at_home", "hubs", "copies", "shingles")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(lambda tile: link_tile(tile, percent), "node long, other long, links long")
+    )
+
+
+def _connecting_links(members: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    First each block faces only itself and its neighbours in a binary tree, which is linear work and connects most
+    of a large group of near copies. Then only the strays outside a bucket's largest component face every block.
+    """
+    in_tree = "filter(array_distinct(array(block, (block - 1) div 2, 2 * block + 1, 2 * block + 2)), b -> b < blocks)"
+    links = keep(_verify(members, in_tree, sets, percent))
+    crowded = members.where("blocks > 2")
+    if crowded.isEmpty():
+        return links
+    crowded = keep(_with_roots(crowded, links, keep))
+    parts = crowded.groupBy("bucket", "root").agg(F.expr(f"sum({_share_of_block()}) AS share"), F.count("*").alias("n"))
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("sum(n) AS crowd"),
+        F.expr("max_by(root, share) AS main_root"),
+        F.expr("ceil(sum(share) - max(share)) AS stray_blocks"),
     )
+    # The strays move to new blocks, which are numbered after the old ones.
+    regrouped = lookup(crowded, keep(buckets.where("stray_blocks > 0")), "bucket", "crowd").withColumn(
+        "block", F.expr("if(root = main_root, block, blocks + pmod(xxhash64(node), stray_blocks))")
+    )
+    facing = "sequence(if(root = main_root, blocks, 0), blocks + stray_blocks - 1)"
+    return links.union(keep(_verify(regrouped, facing, sets, percent)))
+
+
+def _with_roots(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    return nodes.join(connected_components(links, keep), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _verdicts(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """For each set with a copy or a link: its number of links, and the first row of its component."""
     counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     linked = counted.withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)")).where("n_links > 0")
-    rooted = linked.join(connected_components(links, keep), "node", "left")
-    rooted = keep(rooted.withColumn("root", F.coalesce("root", "node")))
+    rooted = keep(_with_roots(linked, links, keep))
     components = rooted.groupBy("root").agg(_first("source").alias("first_source"), F.expr("count(*) AS nodes"))
     return lookup(rooted, keep(components), "root", "nodes").select("set_key", "copies", "n_links", "first_source")

@@ -64,6 +64,15 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, width,
     assert bag(jaccard.jaccard_join(documents(spark, ROWS), width, percent)) == Counter(expected)
 
 
+def test_components_need_only_some_of_the_links_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
+    rows = [*ROWS, *((20_000 + n, f"{prose(28, 60)} {n}") for n in range(120))]
+    expected, _ = all_pairs(rows)
+    found = jaccard._linked_rows(documents(spark, rows), 5, 75, every_link=False)
+    assert bag(found, "source.doc_id", "n_shingles", "component_id") == Counter(row[:3] for row in expected)
+    assert found.selectExpr("sum(n_links)").first()[0] < sum(links for *_, links in expected) / 4
+
+
 def test_the_threshold_itself_links_in_the_test_rows():
     assert [links for *_, links in all_pairs(families()[-4:])[0]] == [1, 1, 0, 0]
 
