@@ -14,8 +14,15 @@ IS_REBATED = "rebate_amount > 0"
 _SUM = "sum({})".format
 _COUNT = "count({})".format
 
-# Only paid sales with a known cost say something about the margin.
-_IS_COSTED = "{0} > 0 AND {1} IS NOT NULL"
+
+def _costed_revenue(revenue: str, margin: str) -> str:
+    """Only paid sales with a known cost say something about the margin."""
+    return money_sum(f"if({revenue} > 0 AND {margin} IS NOT NULL, {revenue}, NULL)")
+
+
+def _costed_margin(revenue: str, margin: str) -> str:
+    return money_sum(f"if({revenue} > 0, {margin}, NULL)")
+
 
 # Each tally with the aggregate and the ledger columns that it is taken from.
 TALLIES = {
@@ -34,8 +41,8 @@ TALLIES = {
     "discount_count": (_COUNT, "discount_pct"),
     "margin_sum": (rate_sum, "margin_pct"),
     "margin_count": (_COUNT, "margin_pct"),
-    "costed_revenue": (money_sum(f"if({_IS_COSTED}, {{0}}, NULL)").format, "net_revenue", "gross_margin"),
-    "costed_margin": (money_sum(f"if({_IS_COSTED}, {{1}}, NULL)").format, "net_revenue", "gross_margin"),
+    "costed_revenue": (_costed_revenue, "net_revenue", "gross_margin"),
+    "costed_margin": (_costed_margin, "net_revenue", "gross_margin"),
 }
 
 # Weighted by volume. ASP is the average selling price of a lens.
