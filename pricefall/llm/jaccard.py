@@ -75,7 +75,9 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, every_link: bool) ->
         rows = keep(_describe(texts, width, percent))
         nodes = keep(_open_nodes(rows, percent))
         sets = keep(_shingles_of(nodes, texts, width))
-        members = _bucket_members(keep(_prefix_hubs(sets, nodes, percent, keep)), percent, keep)
+        hubs = keep(_prefix_hubs(sets, nodes, percent, keep))
+        members = _bucket_members(hubs, percent, keep)
+        sets, _ = sieve(sets, hubs, "node")
         if every_link:
             links = keep(_verify(members, "sequence(0, blocks - 1)", sets, percent))
         else:
@@ -127,7 +129,9 @@ def _first(source: str) -> Column:
 def _shingles_of(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Each node's whole set. Shingling these few texts again is cheaper than storing the sets of all."""
     suspects, _ = sieve(texts, nodes.select("source.doc_id"))
-    found = suspects.select(_source().alias("source"), "text").dropDuplicates(["source"]).join(nodes, "source")
+    # As text, the key needs no cast for the join, so removing repeats and joining share one shuffle.
+    once = suspects.select(_source().cast("string").alias("source"), "text").dropDuplicates(["source"])
+    found = once.join(nodes.withColumn("source", F.col("source").cast("string")), "source")
     shingles = from_text(texts.sparkSession, partial(shingle_sets, width=width), "array<long>")
     return found.select("node", "copies", shingles.alias("shingles"))
 

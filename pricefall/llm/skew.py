@@ -23,23 +23,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, how: str =
     return rows.join(hot, key, "left_anti").join(table, key, how).unionByName(rows.join(hot, key))
 
 
-def sieve(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split documents, without a shuffle, into those whose id may be in ``wanted`` and those whose id is not.
+def sieve(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose integer ``key`` may be in ``wanted`` and those whose is not.
 
-    The ids are hashed into a bitmap of fixed size. The fuller it is, the more unwanted documents the first
-    part holds; that costs time but never a result, since callers go on to an exact step.
+    The keys are hashed into a bitmap of fixed size. The fuller it is, the more unwanted rows the first part
+    holds; that costs time but never a result, since callers go on to an exact step.
     """
 
-    def address(rows: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(rows["doc_id"].cast("long"))
+    def address(table: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(table[key].cast("long"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
         return F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)), bit
 
     word, bit = address(wanted)
     bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = address(docs)
+    word, bit = address(rows)
     marked = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
-    return docs.join(bitmap, marked, "left_semi"), docs.join(bitmap, marked, "left_anti")
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 
 def first_documents(docs: DataFrame, **keys: Column) -> DataFrame:
