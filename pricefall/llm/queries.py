@@ -27,12 +27,18 @@ from pricefall.sources.scratch import new_folder
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link documents that share 75% of their five-word shingles, and give each one's component and links."""
+    """Link documents that share 75% of their five-word shingles, and give each one's component and links.
+
+    Shingles ignore the case of A to Z. ``component_id`` is the smallest id that a chain of links leads to.
+    """
     return jaccard_join(read_documents(spark, data_dir))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents whose texts differ in white space at most, and say which one of each group stays."""
+    """Group documents whose texts differ in white space at most, and say which one of each group stays.
+
+    That is the one with the smallest id, ``keep_id``. Dropped documents have a row too.
+    """
     return exact_duplicates(read_documents(spark, data_dir))
 
 
@@ -45,7 +51,11 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 def stored_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all token ids as grammar-compressed shards, and return each document's place and checksum as read back."""
+    """Write all token ids as grammar-compressed shards, and return each document's place and checksum as read back.
+
+    Documents follow each other by id, each closed by the id 2. ``ids_crc32`` covers the ids as little-endian
+    unsigned 32-bit integers.
+    """
     store = output_dir or new_folder(spark, "tokens")
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     write_token_store(read_documents(spark, data_dir), store, tokenizer, end_id=2)
@@ -53,7 +63,11 @@ def stored_token_ids(
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Put the documents into shards of near-equal bytes, with equal texts in the same shard."""
+    """Put the documents into shards of near-equal bytes, with equal texts in the same shard.
+
+    ``size`` is the text in UTF-8 plus a separator, and ``law`` names what is balanced. ``grown_shard`` is null,
+    because with one more shard every cut would move.
+    """
     measured = read_documents(spark, data_dir).select(
         "doc_id",
         sharding.text_size().alias("size"),
@@ -66,7 +80,10 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each text, record the quality rules that it fails, and apply the standard policy."""
+    """Measure each text, record the quality rules that it fails, and apply the standard policy.
+
+    ``base_failed`` marks what every policy rejects: under ten words, or over a fifth of them in repeated passages.
+    """
     texts = read_documents(spark, data_dir).select("doc_id", "text")
     judged = quality_rules.apply_policy(quality_rules.rule_ledger(texts))
     base_failed = ~quality_rules.BASE.keeps(F.col("failure_bits"))
@@ -77,7 +94,10 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into few sequences of 2,048 tokens, and return the place and checksum of each piece."""
+    """Pack all documents into few sequences of 2,048 tokens, and return the place and checksum of each piece.
+
+    A document ends with the id 0 and is cut only if it is longer than a sequence.
+    """
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(read_documents(spark, data_dir), tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -98,7 +118,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the personal data in each text: counts and a digest of the four base kinds, and all spans."""
+    """Find the personal data in each text: counts and a digest of the four base kinds, and all spans.
+
+    A span reads ``kind:start:end``, in code points and without its end. The result holds none of the data itself.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("pii", lambda span: span["kind"].isin(*kinds))
