@@ -10,9 +10,10 @@ only pairs that pass all of these are verified:
    comes last in it and brings together only sets that consist of little else.
 3. *Three scrambled orders*, applied inside the buckets (see :mod:`pricefall.llm.shingles`).
 
-Equal sets are joined once. A bucket of any size is cut into tiles of bounded size, and a tile returns a
-row per set, not per pair. Counting the links of ``n`` different near copies takes ``n**2`` steps all the same.
-Where only the components are wanted, sets that are known to be connected are not compared.
+Equal sets are joined once, and so are *twins*: sets of one size that differ only in shingles that nobody else
+has, like a template filled in with serial numbers. A bucket of any size is cut into tiles of bounded size, and
+a tile returns a row per set, not per pair. Counting the links of ``n`` near copies that are not twins takes
+``n**2`` steps all the same. Where only the components are wanted, connected sets are not compared.
 """
 
 from __future__ import annotations
@@ -76,12 +77,14 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, every_link: bool) ->
         nodes = keep(_open_nodes(rows, percent))
         sets = keep(_shingles_of(nodes, texts, width))
         hubs = keep(_prefix_hubs(sets, nodes, percent, keep))
-        members = _bucket_members(hubs, percent, keep)
-        sets, _ = sieve(sets, hubs, "node")
+        kinds = keep(_kinds_of_twins(hubs))
+        members = _bucket_members(kinds, percent, keep)
+        sets, _ = sieve(sets, kinds, "node")
         if every_link:
             links = keep(_verify(members, "sequence(0, blocks - 1)", sets, percent))
         else:
             links = _connecting_links(keep(members), sets, percent, keep)
+        links = links.union(keep(_links_of_twins(hubs, kinds, links, percent, keep)))
         judged = lookup(rows.drop("screened"), keep(_verdicts(nodes, links, keep)), "set_key", "copies", "left")
         return materialize(
             judged.selectExpr(
@@ -133,11 +136,11 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     once = suspects.select(_source().cast("string").alias("source"), "text").dropDuplicates(["source"])
     found = once.join(nodes.withColumn("source", F.col("source").cast("string")), "source")
     shingles = from_text(texts.sparkSession, partial(shingle_sets, width=width), "array<long>")
-    return found.select("node", "copies", shingles.alias("shingles"))
+    return found.select("node", shingles.alias("shingles"))
 
 
 def _prefix_hubs(sets: DataFrame, nodes: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Each node's size, its shared shingles, and the hubs of its rarest-first prefix, if that holds any of them.
+    """Each node's ``kind`` of twin and the hubs of its rarest-first prefix, if that holds any shared shingle.
 
     A shingle's hub is the smallest node that has it. Nodes that share a prefix shingle share its hub, and
     near copies have few hubs where they have hundreds of prefix shingles, so they meet in few buckets.
@@ -147,9 +150,48 @@ def _prefix_hubs(sets: DataFrame, nodes: DataFrame, percent: int, keep: Keep) ->
     ranked = lookup(held, keep(shared.where("holders > 1")), "shingle", "holders")
     # The order is by holders, hub and shingle. Counted from its end, the prefix begins at ``percent`` of the set.
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("hub"))
-    stretches = ranked.groupBy("node", "holders", "hub").count().join(nodes.select("node", "size"), "node")
-    in_prefix = stretches.withColumn("rank", F.sum("count").over(from_the_end)).where(f"100 * rank >= {percent} * size")
-    return in_prefix.groupBy("node", "size").agg(F.max("rank").alias("shared"), F.collect_set("hub").alias("hubs"))
+    return (
+        ranked.groupBy("node", "holders", "hub")
+        .agg(F.expr("count(*) AS shingles"), F.expr("bit_xor(shingle) AS checksum"))
+        .join(nodes.select("node", "size", "copies"), "node")
+        .withColumn("rank", F.sum("shingles").over(from_the_end))
+        .groupBy("node", "size", "copies")
+        .agg(
+            F.expr("struct(size, max(rank) AS shared, min(hub) AS hub, bit_xor(checksum) AS checksum) AS kind"),
+            F.expr(f"collect_set(hub) FILTER (WHERE 100 * rank >= {percent} * size) AS hubs"),
+        )
+        .where("size(hubs) > 0")
+    )
+
+
+def _kinds_of_twins(hubs: DataFrame) -> DataFrame:
+    """One node for all twins of a kind, which has the copies of them all. Any other set overlaps with each alike."""
+    kinds = hubs.groupBy("kind").agg(
+        F.expr("min(node) AS node"),
+        F.expr("count(*) AS twins"),
+        F.expr("sum(copies) AS copies"),
+        F.expr("any_value(hubs) AS hubs"),
+    )
+    return kinds.select("*", "kind.size", "kind.shared")
+
+
+def _links_of_twins(hubs: DataFrame, kinds: DataFrame, links: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """Give each twin the links found for its kind, and those with the other twins if they share enough."""
+    found = kinds.where("twins > 1").join(_link_counts(links), "node", "left")
+    outcomes = found.selectExpr(
+        "kind",
+        "twins",
+        "node AS other",
+        "coalesce(links, 0) AS outside",
+        f"if(100 * shared >= {percent} * (2 * size - shared), copies, NULL) AS inside",
+    )
+    twins = lookup(hubs.select("kind", "node", "copies"), keep(outcomes), "kind", "twins")
+    counted = twins.withColumn("links", F.expr("if(node = other, 0, outside) + coalesce(inside - copies, 0)"))
+    return counted.where("links > 0").select("node", "other", "links")
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _bucket_members(hubs: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -172,7 +214,7 @@ def _bucket_members(hubs: DataFrame, percent: int, keep: Keep) -> DataFrame:
     return (
         lookup(members, keep(buckets.where("members > 1")), "bucket", "members")
         .where(f"100 * shared >= {percent} * (size + smallest - shared)")
-        .join(hubs.select("node", "hubs"), "node")
+        .join(hubs.select("node", "copies", "hubs"), "node")
         .withColumn("block", F.expr("pmod(xxhash64(node, bucket), blocks)"))
     )
 
@@ -225,7 +267,7 @@ def _with_roots(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
 
 def _verdicts(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """For each set with a copy or a link: its number of links, and the first row of its component."""
-    counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counted = nodes.join(_link_counts(links), "node", "left")
     linked = counted.withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)")).where("n_links > 0")
     rooted = keep(_with_roots(linked, links, keep))
     components = rooted.groupBy("root").agg(_first("source").alias("first_source"), F.expr("count(*) AS nodes"))

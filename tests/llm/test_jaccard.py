@@ -38,7 +38,7 @@ def all_pairs(rows, width=5, percent=75):
 
 
 def families():
-    """Near copies around the threshold, a chain, boilerplate, an exact tie with the threshold and one just under."""
+    """Near copies around the threshold, a chain, boilerplate, twins, a tie with the threshold and one just under."""
     random, texts = Random(11), []
     for seed, length, copies in ((20, 120, 70), (21, 40, 20), (22, 12, 10), (23, 400, 5)):
         for _ in range(copies):
@@ -49,6 +49,10 @@ def families():
     long = prose(24, 400).split()
     texts += [" ".join(long[start : start + 100]) for start in range(0, 120, 12)]
     texts += [f"{prose(30 + n, 1 + n % 9)} {prose(25, 25)}" for n in range(40)]
+    # Twins that link with each other, that link only through a third text, and that link with nothing.
+    for seed, own_words, plain in ((40, 2, 0), (41, 9, 1), (42, 9, 0)):
+        filled_in = (prose(seed, 40) + "".join(f" {n}-{word}" for word in range(own_words)) for n in (1, 2, 3, 3))
+        texts += [*filled_in, *[prose(seed, 40)] * plain]
     for seed, part in ((26, 34), (27, 33)):
         texts += [" ".join(prose(seed, 44).split()[:length]) for length in (44, part)]
     return list(zip(random.sample(range(100, 10_000), len(texts)), texts))
@@ -66,13 +70,19 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, width,
 
 def test_components_need_only_some_of_the_links_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
-    rows = [*ROWS, *((20_000 + n, f"{prose(28, 60)} {n}") for n in range(120))]
+    rows = [*ROWS, *((20_000 + n, f"{n // 11} {prose(28, 60)} {n % 11}") for n in range(121))]
     expected, _ = all_pairs(rows)
     found = jaccard._linked_rows(documents(spark, rows), 5, 75, every_link=False)
     assert bag(found, "source.doc_id", "n_shingles", "component_id") == Counter(row[:3] for row in expected)
     assert found.selectExpr("sum(n_links)").first()[0] < sum(links for *_, links in expected) / 4
 
 
+def test_a_template_with_serial_numbers_fills_no_tile_however_often_it_occurs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "link_tile", None)
+    docs = documents(spark, [(n, f"{prose(29, 30)} {n}") for n in range(20_000)], clashing=False)
+    assert bag(jaccard.jaccard_join(docs), "component_id", "n_links") == {(0, 19_999): 20_000}
+
+
 def test_the_threshold_itself_links_in_the_test_rows():
     assert [links for *_, links in all_pairs(families()[-4:])[0]] == [1, 1, 0, 0]
 
