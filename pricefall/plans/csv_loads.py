@@ -44,9 +44,11 @@ class LedgerArchive:
     def load(self, lines: DataFrame) -> None:
         """Take in every file unless the archive holds one of the same name with the same lines.
 
-        A file that has changed since it was loaded from the same path replaces its earlier version.
+        A file that has changed since it was loaded from the same path replaces its earlier version. The parts of
+        a folder that Spark wrote count as one file, since every export gives them new names.
         """
         number = self._finished_loads()
+        lines = lines.withColumn("file_path", F.regexp_replace("file_path", "/part-[^/]*$", ""))
         content = F.expr("count(*) || ':' || sum(CAST(xxhash64(line_text) AS decimal(19))) AS content")
         new_files = lines.groupBy("file_path", "file_name").agg(content)
         if number:

@@ -52,21 +52,22 @@ def compact(ledger: DataFrame, path: str, months: Sequence[Partition] | None = N
 def compact_stored(spark: SparkSession, source: str, target: str, months: Sequence[Partition] | None) -> DataFrame:
     """Compact the ledger at ``source`` into ``target``, with all that merges have recorded, and report on it.
 
-    A target into which orders were merged is newer than any source, so it is compacted in place instead.
+    A target that holds merged orders which the source cannot have is the newer one, and is compacted in place.
     """
     for path in (source, target):
         stored_ledger(spark, path).recover()
     in_place = files.qualified(spark, source) == files.qualified(spark, target)
     if in_place and not stored_ledger(spark, target).was_created():
         raise ValueError(f"Writing to {target} would replace the input, which is not laid out by month yet.")
-    if files.exists(spark, f"{target}/{_MERGE_MARK}"):
+    has_orders = {path: files.exists(spark, f"{path}/{_CANCELLATIONS}") for path in (source, target)}
+    if files.exists(spark, f"{target}/{_MERGE_MARK}") or (has_orders[target] and not has_orders[source]):
         source, in_place = target, True
     ledger = _with_all_columns(spark, source)
     before = materialize(with_sale_period(ledger).groupBy(*SALE_PERIOD).agg(F.expr("count(*) AS rows_in")))
     if in_place:
         months = months or stored_ledger(spark, target).partitions_of(before)
     table = compact(ledger, target, months)
-    if not in_place and files.exists(spark, f"{source}/{_CANCELLATIONS}"):
+    if not in_place and has_orders[source]:
         save(spark.read.parquet(f"{source}/{_CANCELLATIONS}"), f"{target}/{_CANCELLATIONS}")
     return _compaction_report(before, table.read())
 

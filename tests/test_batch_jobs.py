@@ -175,6 +175,7 @@ def test_compaction_loses_nothing_of_a_merge(spark, ledger_and_orders, tmp_path,
     merged = stored("merged")
     report = queries.compact_ledger(spark, str(tmp_path / source), str(tmp_path / target), month_of)
     assert report.selectExpr("sum(rows_in)", "sum(rows_out)").first() == (len(MERGED), len(MERGED))
+    queries.compact_ledger(spark, ledger_and_orders, str(tmp_path / target), date(2025, 11, 1))
     older = write_example(tmp_path / "older", order_lines=[order("moved", 1, quantity_boxes=9), order("gone", 1)])
     queries.merge_orders_into_ledger(spark, older, str(tmp_path / target))
     assert_same_table(stored(target), merged)

@@ -223,9 +223,10 @@ def test_files_of_one_name_are_told_apart_by_folder_and_content(spark, tmp_path)
     assert loaded("february", 3, 5) == [1, 2, 3, 5]
 
 
-def test_an_exported_star_imports_as_it_was(spark, sample_dir, tmp_path):
-    queries.export_star_csv(spark, sample_dir, str(tmp_path / "csv"))
-    profile = queries.import_csv_star(spark, sample_dir, str(tmp_path / "star"), str(tmp_path / "csv"))
+def test_an_exported_star_imports_as_it_was_and_replaces_an_earlier_export(spark, sample_dir, awkward_dir, tmp_path):
+    for data_dir in (awkward_dir, sample_dir):
+        queries.export_star_csv(spark, data_dir, str(tmp_path / "csv"))
+        profile = queries.import_csv_star(spark, data_dir, str(tmp_path / "star"), str(tmp_path / "csv"))
     assert profile.first() == dataset_profile(spark, sample_dir).first()
     source, imported = Star.from_parquet(spark, sample_dir), Star.from_parquet(spark, str(tmp_path / "star"))
     for table in schemas.STAR_TABLES:
