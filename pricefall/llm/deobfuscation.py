@@ -27,12 +27,14 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 
-# What the channel asks, in nats, for each way of hiding a word.
-LOOK_ALIKE_COST = 2.5
+# What the channel asks, in nats, for each way of hiding a word, beyond reading a character as it stands.
+LOOK_ALIKE_COST = 1.5
 DOUBLING_COST = 6.0
 STRETCHING_COST = 0.5
 SPLITTING_COST = 8.0
-SPELLING_OUT_COST = 0.5
+
+# Among single letters, a gap is far more likely to lie inside a word than to end it, so closing it is a gain.
+SPELLING_OUT_COST = -4.0
 
 # The language model takes any punctuation for the end of a word, so the channel charges for the unusual kinds.
 RARE_PUNCTUATION = "@$+€"
@@ -226,7 +228,7 @@ def _skipping_costs(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     repeats = solid & (points == np.roll(points, 1))
     costs[repeats] = DOUBLING_COST
     costs[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))] = STRETCHING_COST
-    # A gap lies between two runs of solid characters of one phrase. Between single characters it is cheap to close.
+    # A gap lies between two runs of solid characters of one phrase.
     edges = np.flatnonzero(np.diff(solid, prepend=False))
     starts, stops = edges[::2], edges[1::2]
     phrase, single = np.searchsorted(offsets, starts, "right"), stops - starts == 1

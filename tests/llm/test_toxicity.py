@@ -1,5 +1,6 @@
 """Deobfuscation and the toxicity score. The insults and their disguises are made up for the test."""
 
+import re
 from itertools import product
 from random import Random
 from zlib import crc32
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricefall.llm import deobfuscation
-from pricefall.llm.corpus import QUALITY, TOXICITY
+from pricefall.llm.corpus import QUALITY, TOXICITY, read_documents
 from pricefall.llm.deobfuscation import CharacterModel, count_grams, restore_texts
 from pricefall.llm.examples import labelled_examples
 from pricefall.llm.queries import toxicity_scores
@@ -110,3 +111,17 @@ def test_held_out_documents_are_judged_right(spark, large_dir):
     assert judged.query("toxic == 1").predicted.mean() >= 0.9
     # Some junk documents are labelled toxic although none of their insults is left in the text.
     assert judged.query("toxic == 1 and quality == 1").predicted.mean() >= 0.98
+
+
+def test_toxic_documents_stay_toxic_when_all_their_insults_are_disguised(spark, large_dir):
+    model = ToxicityModel.fit(read_documents(spark, large_dir), TOXICITY.training_labels(spark, large_dir))
+    insult = re.compile(r"\b(?:{})\b".format("|".join(filter(str.isalpha, model.lexicon.cues[:20].to_pylist()))))
+    texts = pq.read_table(f"{large_dir}/documents.parquet")["text"].to_pylist()
+    toxic = [text for text in texts if len(insult.findall(text)) > 1]
+    for disguise in (
+        lambda found: found[0].translate(str.maketrans("aeiost", "4310$7")),
+        lambda found: " ".join(found[0]),
+        lambda found: found[0][:2] + found[0][1] * 3 + found[0][2:],
+    ):
+        scores = model.score(pa.array([insult.sub(disguise, text) for text in toxic])).to_numpy()
+        assert len(scores) > 100 and (scores >= 0.5).mean() >= 0.98
