@@ -61,8 +61,17 @@ def assign_shards(docs: DataFrame, shards: int, size: Column, group: Column) ->
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write documents to a new folder with one partition per shard, of near-equal bytes, equal texts together."""
-    assign_shards(docs, shards, text_size(), text_group()).write.partitionBy("shard").parquet(path)
+    """Write documents to a new folder with one partition per shard, of near-equal bytes, equal texts together.
+
+    The cuts are found on ids and sizes alone. A shard's files, in the order of their names, follow its slots.
+    """
+    sizes = docs.select("doc_id", text_size().alias("size"), text_group().alias("group_key"))
+    groups = assign_shards(sizes, shards, F.col("size"), F.col("group_key")).groupBy("group_key", "shard")
+    places = materialize(groups.agg(F.min("slot").alias("first_slot"), F.count("*").alias("members")))
+    rows = docs.drop("shard").select(F.struct("*").alias("document"), text_group().alias("group_key"))
+    order = ["shard", "first_slot", F.asc_nulls_last("document.doc_id")]
+    ordered = lookup(rows, places, "group_key", "members").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("document.*", "shard").write.partitionBy("shard").parquet(path)
 
 
 def _running_totals(docs: DataFrame, size: Column, group: Column) -> DataFrame:

@@ -5,6 +5,8 @@ from functools import cache
 from itertools import groupby
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,10 +59,13 @@ def test_the_largest_shard_is_as_small_as_whole_groups_allow(spark, monkeypatch,
         assert totals[-2] < 1.4 * sum(totals[:-1]) / 7
 
 
-def test_written_shards_hold_every_row_with_equal_texts_together(spark, tmp_path):
+def test_written_shards_hold_every_row_in_order_with_equal_texts_together(spark, tmp_path):
     sharding.write_shards(documents(spark, odd_documents()), str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written, "doc_id", "text") == Counter(odd_documents())
     assert bag(written, "size", "row", "`odd.name`") == {("extra",) * 3: len(odd_documents())}
     places = {(text or "", shard) for text, shard in bag(written, "text", "shard")}
     assert len(places) == len(dict(places)) and {shard for _, shard in places} == {0, 1, 2}
+    placed = sharding.assign_shards(documents(spark, odd_documents()), 3, sharding.text_size(), sharding.text_group())
+    in_files = pa.concat_tables(map(pq.read_table, sorted(tmp_path.glob("shards/*/part-*"))))
+    assert in_files["doc_id"].to_pylist() == [row.doc_id for row in placed.orderBy("shard", "slot").collect()]
