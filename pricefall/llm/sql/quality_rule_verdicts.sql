@@ -5,7 +5,7 @@ WITH split AS MATERIALIZED (
         coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents
+    FROM (SELECT doc_id, text FROM documents)
 ),
 placed AS (
     SELECT number, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
