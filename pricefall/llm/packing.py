@@ -62,12 +62,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192, steps
     numbered = materialize(pieces.where(fits).withColumns(alone))
     short = numbered.where(length < capacity)
     pools = short.count() // pool_pieces + 1
-    pooled = short.select(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)).alias("pool"), F.struct("*").alias("piece"))
+    # Pools are few and of one size, so they are dealt to the tasks in turn. Hashing would give some tasks several.
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = (
+        short.select(F.expr(f"pmod(xxhash64(sequence_id), {pools}) AS pool"), F.struct("*").alias("piece"))
+        .withColumn("task", F.expr(f"int(pool % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "pool")
+    )
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _pack_pool(pa.Table.from_struct_array(pool["piece"]), capacity, steps_per_piece * len(pool))
 
-    return numbered.where(length == capacity).union(pooled.groupBy("pool").applyInArrow(pack_pool, numbered.schema))
+    return numbered.where(length == capacity).union(pooled.applyInArrow(pack_pool, numbered.schema))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
