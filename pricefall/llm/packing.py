@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricefall.llm import bin_completion
 from pricefall.llm.arrays import offsets_of, owners, places, strings
-from pricefall.llm.runtime import map_batches, ship_library, whole_text
+from pricefall.llm.runtime import map_batches, prepare_workers, whole_text
 from pricefall.llm.tokenizer import ID_TYPE, document_ids
 from pricefall.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 8192, steps
     Every row is placed, a repeated one as often as it occurs. A pool's search looks at ``steps_per_piece``
     fillings per piece at most, and never ends with more sequences than best fit needs for that pool.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     length = F.col("length")
     fits = F.assert_true(length.between(1, capacity), F.lit(f"A piece must hold 1 to {capacity} tokens.")).isNull()
     # Each piece starts as a sequence of its own. A packed sequence takes the number of its first piece.

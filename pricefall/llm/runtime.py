@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import resources
 from itertools import count
 from uuid import uuid4
@@ -16,20 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefall.llm.arrays import SLICE_BYTES, slices
+from pricefall.llm.arrays import slices
 from pricefall.session import configured
 from pricefall.sources.files import locate, qualified
 from pricefall.sources.scratch import new_folder
 
+Batches = Iterator[pa.RecordBatch]
+
 # Writes a DataFrame down and returns the written copy.
 Keep = Callable[[DataFrame], DataFrame]
 
-_WHILE_WRITING = {
-    # Once a table is written, nothing needs the shuffles behind it. By default they wait for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Texts are worked on a slice at a time, so larger batches would only take memory on both sides.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
-}
+# Once a table is written, nothing needs the shuffles behind it. By default they wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A batch exists several times over, in the JVM and in Python, so Spark's default costs hundreds of MB per core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 _shipped_to: WeakSet = WeakSet()
 _shipping = threading.Lock()
@@ -40,8 +42,13 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed. It is sent once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library even where it is not installed. It is sent once per application.
+
+    This also limits the session's Arrow batches to 8 MB, unless it has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
@@ -67,11 +74,12 @@ def from_column(
     spark: SparkSession, column: Column, function: Callable[[pa.Array], Iterator[pa.Array]], returns: str
 ) -> Column:
     """A column that ``function`` computes from Arrow batches of another. It may give a batch's values in parts."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from function(batch)
+        _release_memory()
 
     return F.arrow_udf(apply, returns)(column)
 
@@ -81,16 +89,21 @@ def summarize_texts(
 ) -> DataFrame:
     """The rows in which ``function`` sums up the slices of text of one task, for all tasks."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         yield function(texts for batch in batches for texts in slices(batch["text"]))
 
     return map_batches(docs.select(whole_text().alias("text")), apply, schema)
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 @contextmanager
@@ -103,7 +116,7 @@ def work_tables(spark: SparkSession) -> Iterator[Keep]:
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{own_folder}/{next(numbers)}"
-        with configured(spark, _WHILE_WRITING):
+        with configured(spark, _RELEASE_SHUFFLES):
             rows.write.parquet(path, mode="errorifexists")
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -114,6 +127,14 @@ def work_tables(spark: SparkSession) -> Iterator[Keep]:
         system.delete(location, True)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep what a task has freed for as long."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, or needs it.
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _library_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -1,8 +1,8 @@
 """SentencePiece encoding by suffix-array matching, and decoding. Neither needs a shuffle.
 
-A task concatenates the distinct words of its batch and indexes that text with a suffix array. A binary
-search for every piece gives the range of its occurrences; these are the edges of a lattice, which are
-sorted by position and relaxed.
+A task concatenates the words of its batch that it has not met lately, and indexes that text with a suffix
+array. A binary search for every piece gives the range of its occurrences; these are the edges of a lattice,
+which are sorted by position and relaxed.
 
 A unigram model takes the path with the best score. The scores of a BPE model are merge ranks, whose sum
 means nothing. Its encoding is the one path on which every two neighbours would also stay apart on their
@@ -13,7 +13,7 @@ are those of the SentencePiece library, which is used only to read the model and
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +26,7 @@ from pricefall.llm.arrays import code_points, lists, offsets_of, places, python_
 from pricefall.llm.piece_model import SPACE, PieceModel
 from pricefall.llm.runtime import from_column, whole_text
 from pricefall.llm.suffix_array import Patterns
-from pricefall.llm.tokenizer import encode_by_word, in_parts
+from pricefall.llm.tokenizer import WordMemory, encode_by_word
 
 _IDS_AT_ONCE = 2**20
 
@@ -65,7 +65,7 @@ class PieceCodec:
     """Encodes and decodes batches inside a task."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
+        self._model, self._words = model, WordMemory(self._encode_words)
         spellings = [model.pieces[piece] for piece in model.normal]
         self._patterns = Patterns(spellings)
         self._words_are_independent = not any(SPACE in spelling.lstrip(SPACE) for spelling in spellings)
@@ -80,7 +80,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of texts without nulls, a slice at a time."""
         normalised = (pa.array(map(self._model.normalize, python_strings(part)), pa.string()) for part in slices(texts))
-        return encode_by_word(normalised, self._word_starts, partial(in_parts, self._encode_words))
+        return encode_by_word(normalised, self._word_starts, self._words.ids)
 
     def decode(self, rows: pa.ListArray) -> Iterator[pa.StringArray]:
         """The texts of lists of ids, a slice at a time."""

@@ -28,7 +28,7 @@ _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PLAIN_WORDS_PER_CALL = 64
 
 # An encoder remembers the ids of its latest words, up to this many bytes of them.
-_REMEMBERED_BYTES = 6 * 2**20
+_REMEMBERED_BYTES = 2**22
 
 # What a tokenizer must encode alike, whole and word by word, to be trusted with the shortcut.
 _PROBE = " It's  THE word,\n\n not (a) Word.\n'll we?! x=1 23 456 \t é́   ΟΔΟΣ. 中文 of the end.. don't a≮  "
@@ -81,6 +81,27 @@ def in_parts(encode: Callable[[pa.StringArray], pa.ListArray], words: pa.StringA
     return pa.chunked_array([encode(words[start:stop]) for start, stop in parts], pa.list_(pa.int32())).combine_chunks()
 
 
+class WordMemory:
+    """The ids of the latest distinct words, so that a worker encodes a frequent word only once."""
+
+    def __init__(self, encode: Callable[[pa.StringArray], pa.ListArray]) -> None:
+        self._encode = encode
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+
+    def ids(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_ids = in_parts(self._encode, words.filter(rows < 0))
+        rows[rows < 0] = len(places) + np.arange(len(new_ids))
+        ids = pa.concat_arrays([*self._known["ids"].chunks, new_ids]).take(rows)
+        latest = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._known.filter(places < 0)])
+        sizes = np.cumsum(pc.binary_length(latest["word"]).to_numpy())
+        self._known = latest.slice(0, np.searchsorted(sizes, _REMEMBERED_BYTES)).combine_chunks()
+        return ids
+
+
 def document_ids(path: str, batch: pa.RecordBatch, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Per slice of documents: their ``doc_id``, all their ids with ``end_id`` after each, and the ids' offsets."""
     done = 0
@@ -108,7 +129,7 @@ class TextEncoder:
         if isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None:
             self._line_tokenizer = Tokenizer(tokenizer.model)
             self._line_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+        self._words = WordMemory(self._together)
         self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         vocabulary = tokenizer.get_vocab()
         # The ids that end a word or, where the vocabulary marks spaces instead, that begin one.
@@ -136,20 +157,7 @@ class TextEncoder:
             return marks[_LETTER[data[marks]] | _LATIN_LETTER_END[data[marks]] & (data[marks - 1] == 0xC3)] + 1
 
         words = pc.ascii_lower(words) if self._ignores_case else words
-        return next(encode_by_word([words], after_letters, self._recall))
-
-    def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        """Encode only the words that no recent batch had."""
-        places = pc.index_in(self._remembered["word"], value_set=words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new_ids = in_parts(self._together, words.filter(rows < 0))
-        rows[rows < 0] = len(places) + np.arange(len(new_ids))
-        ids = pa.concat_arrays([*self._remembered["ids"].chunks, new_ids]).take(rows)
-        latest = pa.concat_tables([pa.table({"word": words, "ids": ids}), self._remembered.filter(places < 0)])
-        sizes = np.cumsum(pc.binary_length(latest["word"]).to_numpy())
-        self._remembered = latest.slice(0, np.searchsorted(sizes, _REMEMBERED_BYTES)).combine_chunks()
-        return ids
+        return next(encode_by_word([words], after_letters, self._words.ids))
 
     def _together(self, words: pa.StringArray) -> pa.ListArray:
         """Encode plain words many to a call, which takes half the time, and part the ids at the word marks."""
