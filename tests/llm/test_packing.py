@@ -78,7 +78,9 @@ def test_every_token_lands_in_exactly_one_place(spark):
 
 def test_equal_pieces_are_spread_over_pools_and_keep_their_other_columns(spark):
     pieces = spark.range(3000).selectExpr("4L AS length", "'extra' AS pool", "'extra' AS piece", "'x' AS OFFSET")
-    rows = pack_pieces(pieces, 8, pool_pieces=500).collect()
+    packed = pack_pieces(pieces, 8, pool_pieces=500)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = packed.collect()
     assert Counter((row.pool, row.piece) for row in rows) == {("extra", "extra"): 3000}
     assert 1500 <= len({row.sequence_id for row in rows}) <= 1504
 
