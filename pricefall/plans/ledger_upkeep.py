@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricefall.operators.month_slices import distinct_by_month, left_join_by_month
 from pricefall.operators.orders import IS_VALID, price_orders
 from pricefall.operators.periods import SALE_PERIOD, with_sale_period
 from pricefall.operators.tallies import tally_columns
@@ -38,17 +39,21 @@ def compact(ledger: DataFrame, path: str, months: Sequence[Partition] | None = N
     """Write the ledger to ``path`` with each sale once and all its columns, in few files per month.
 
     With ``months``, given as (year, month), only those are rewritten and ``ledger`` may be the table at ``path``.
+    ``ledger`` is read several times and should be a written table.
     """
     table = stored_ledger(ledger.sparkSession, path, ledger.drop(*SALE_PERIOD).schema)
     sales = ledger if set(SALE_PERIOD) <= set(ledger.columns) else with_sale_period(ledger)
     if months is None:
-        table.overwrite(sales.distinct())
+        table.overwrite(distinct_by_month(sales), laid_out=True)
     else:
-        chosen = F.expr("100 * sale_year + sale_month").isin([100 * year + month for year, month in months])
-        table.replace(months, sales.where(chosen).distinct())
+        table.replace(months, distinct_by_month(_in_months(sales, months)), laid_out=True)
     return table
 
 
+def _in_months(sales: DataFrame, months: Sequence[Partition]) -> DataFrame:
+    return sales.where(F.expr("100 * sale_year + sale_month").isin([100 * year + month for year, month in months]))
+
+
 def compact_stored(spark: SparkSession, source: str, target: str, months: Sequence[Partition] | None) -> DataFrame:
     """Compact the ledger at ``source`` into ``target``, with all that merges have recorded, and report on it.
 
@@ -101,21 +106,26 @@ def merge_orders(spark: SparkSession, path: str, screened: DataFrame, promotions
     table.recover()
     files.write_note(spark, f"{path}/{_MERGE_MARK}")
     orders = screened.where("status IN ('valid', 'cancelled')")
+    outdated = "revision IS NULL OR revision < offered AS outdated"
+    # The period is where the sale is stored, and the date is the order's, which may move it to another month.
     held = materialize(
         table.read()
-        .join(orders.selectExpr("transaction_id", "revision AS offered"), "transaction_id")
-        .selectExpr("transaction_id", "origin", *SALE_PERIOD, "revision IS NULL OR revision < offered AS outdated")
+        .drop("transaction_date")
+        .join(orders.selectExpr("transaction_id", "transaction_date", "revision AS offered"), "transaction_id")
+        .selectExpr("transaction_id", "transaction_date", "origin", *SALE_PERIOD, outdated)
     )
-    leaving = held.where("outdated")
+    leaving = held.where("outdated").drop("transaction_date", "origin")
+    offered = with_sale_period(_not_cancelled_since(orders, f"{path}/{_CANCELLATIONS}"))
+    months = table.partitions_of(leaving, offered.join(held.where("NOT outdated"), "transaction_id", "left_anti"))
+    staying = left_join_by_month(table.read(months), leaving).where("outdated IS NULL").drop("outdated")
     entering = (
-        _not_cancelled_since(orders, f"{path}/{_CANCELLATIONS}")
-        .join(held.drop(*SALE_PERIOD), "transaction_id", "left")
+        left_join_by_month(_in_months(offered, months), with_sale_period(held).drop("transaction_date"))
         .where("outdated IS NOT FALSE")
         .withColumn("origin", F.expr("if(outdated, coalesce(origin, 'updated'), 'inserted')"))
     )
-    months = table.partitions_of(leaving, with_sale_period(entering))
-    staying = table.read(months).join(leaving, "transaction_id", "left_anti")
-    table.replace(months, staying.unionByName(with_sale_period(price_orders(entering, promotions, "origin"))))
+    # Pricing widens the rows, so it follows the shuffle. It keeps their layout while the promotions are broadcast.
+    priced = with_sale_period(price_orders(entering, promotions, "origin"))
+    table.replace(months, staying.unionByName(priced), laid_out=True)
     return table
 
 

@@ -104,24 +104,30 @@ class PartitionedTable:
         values = reduce(DataFrame.union, (rows.selectExpr(*self.partition_by) for rows in changes))
         return sorted(tuple(row) for row in values.distinct().collect())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Start the table anew from rows that come from elsewhere."""
-        _overwriting(self._laid_out(rows), self.partition_by).parquet(self.path)
+    def overwrite(self, rows: DataFrame, *, laid_out: bool = False) -> None:
+        """Start the table anew from rows that come from elsewhere.
+
+        Rows that are ``laid_out`` have been dealt to their tasks by partition, and are written without a shuffle.
+        """
+        self._write(rows, self.path, laid_out)
         files.write_note(self.spark, f"{self.path}/_merge/created")
 
     def was_created(self) -> bool:
         """Whether :meth:`overwrite` ran to its end."""
         return files.exists(self.spark, f"{self.path}/_merge/created")
 
-    def replace(self, partitions: Sequence[Partition], rows: DataFrame, step: str | None = None) -> None:
+    def replace(
+        self, partitions: Sequence[Partition], rows: DataFrame, step: str | None = None, *, laid_out: bool = False
+    ) -> None:
         """Make ``rows``, which may be read from this table, the content of ``partitions``.
 
         A ``step`` name is recorded together with the change, for :meth:`finished_steps`.
+        ``laid_out`` is as for :meth:`overwrite`.
         """
         if self._unfinished_change():
             raise RuntimeError(f"The last change to {self.path} was interrupted. Call recover() and read it again.")
         if partitions:
-            _overwriting(self._laid_out(rows), self.partition_by).parquet(self._staged)
+            self._write(rows, self._staged, laid_out)
         folders = [self._folder(partition) for partition in partitions]
         change = {"change_id": uuid4().hex, "folders": folders, "step": step, "schema": self.schema.jsonValue()}
         files.write_note(self.spark, self._pending_note, json.dumps(change))
@@ -159,9 +165,10 @@ class PartitionedTable:
         note = files.read_note(self.spark, self._pending_note)
         return json.loads(note) if note else None
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str, laid_out: bool) -> None:
+        rows = rows.to(self.schema)
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        return rows.to(self.schema).hint("rebalance", *self.partition_by)
+        _overwriting(rows if laid_out else rows.hint("rebalance", *self.partition_by), self.partition_by).parquet(path)
 
     def _commit(self, change_id: str, folders: list[str], step: str | None, schema: dict) -> None:
         # Once files are moving in, their partitions must not be emptied again.
