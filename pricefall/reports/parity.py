Share one partitioning between the steps of audit_price_parity

Symptom: audit_price_parity shuffled 564 MB for a ledger of 0.08 GB (2 million sales).
Evidence: Single sales crossed the network four times: to drop copies (71 MB), for the daily sums (81 MB) and for each of two joins (69 and 79 MB). Their scattered layout also left the per-day sums little to combine before their own shuffles.
Fix: Sales are dealt by product, tier and day, once for the copies and sums and once for both joins. Only buyers with several recent sales get their own sums sent back. If one day would swell a task, Spark shuffles step by step as before. Nothing is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1090 s, shuffle 4.97 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.23 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 315 -> 302 MB; at 6 GB of input CPU 3938 -> 3414 s, shuffle 26.95 -> 11.69 GB, spill 1.79 -> 0.00 GB, read 9.18 -> 6.86 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1151 -> 819 s, shuffle 4.73 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricefall.functions.exact import Number, exact, ratio
-from pricefall.operators.dedupe import top_per, unique_sales
+from pricefall.operators.dedupe import top_per, unique_sales, without_repeats
 from pricefall.operators.tallies import tally_columns
 from pricefall.sources.scratch import materialize
 
 _MARKET = ["product_id", "distributor_tier"]
 _MARKET_DAY = [*_MARKET, "transaction_date"]
 _BUYER_DAY = [*_MARKET_DAY, "distributor_id"]
+_SALE = [*_BUYER_DAY, "net_price_per_lens", "total_lenses"]
+_SLICE = "_slice"
+
+# How many times the mean number of sales a slice may hold.
+_MAX_SKEW = 2
 
 # A sale as a deal. Deals sort from the best: the lowest price, then the latest day, then the smallest id.
 _DEAL = "struct(net_price_per_lens AS price, -unix_date(transaction_date) AS age, transaction_id, distributor_id)"
@@ -26,33 +31,65 @@ def audit_price_parity(ledger: DataFrame, days: int, low: Number, high: Number)
     peer is the market's best deal or, if that is the buyer's own, the best of anyone else.
     """
     priced = ledger.where("total_lenses > 0 AND net_price_per_lens > 0").dropna(subset=_BUYER_DAY)
-    sales = materialize(unique_sales(priced, *_BUYER_DAY, "net_price_per_lens", "total_lenses"))
+    slices = _slice_count(priced)
+    sales = _sliced(priced.select("transaction_id", *_SALE) if slices else without_repeats(priced, *_SALE), slices)
     sums = tally_columns(["txn_count", "net_price_sum"])
-    buyer_days = materialize(sales.groupBy(_BUYER_DAY).agg(*sums, F.expr(f"min({_DEAL}) AS deal")))
-    own = _with_recent_sums(buyer_days, [*_MARKET, "distributor_id"], days, "own")
+    by_buyer_day = unique_sales(sales, _SLICE, *_SALE).groupBy(_SLICE, *_BUYER_DAY)
+    buyer_days = materialize(by_buyer_day.agg(*sums, F.expr(f"min({_DEAL}) AS deal")).drop(_SLICE))
+    # A sale that is its buyer's only recent one is its own sum, which need not be sent to it.
+    own = _with_recent_sums(buyer_days, [*_MARKET, "distributor_id"], days, "own").where("own_sales > 1")
+    peers = {
+        "peer_sales": F.expr("market_sales - coalesce(own_sales, 1)"),
+        "peer_price_sum": F.expr("market_price_sum - coalesce(own_price_sum, net_price_per_lens)"),
+        "best_price": F.expr("if(distributor_id = leader, runner_up_price, leader_price)"),
+        "best_transaction_id": F.expr("if(distributor_id = leader, runner_up_sale, leader_sale)"),
+    }
     price = exact("net_price_per_lens")
-    peer_price = ratio("market_price_sum - own_price_sum", "market_sales - own_sales")
-    best = F.expr("get(deals, if(deals[0].distributor_id = distributor_id, 1, 0))")
-    return (
-        sales.join(own, _BUYER_DAY)
-        .join(_recent_markets(buyer_days, days), _MARKET_DAY)
-        .select(
-            "transaction_id",
-            "transaction_date",
-            "product_id",
-            "distributor_id",
-            "net_price_per_lens",
-            F.expr("market_sales - own_sales AS peer_sales"),
-            peer_price.value().alias("peer_price"),
-            F.when(price < low * peer_price, "below").when(price > high * peer_price, "above").alias("side"),
-            (F.col("total_lenses") * (price - peer_price).value()).alias("excess_paid"),
-            best["price"].alias("best_price"),
-            best["transaction_id"].alias("best_transaction_id"),
-        )
-        .where("side IS NOT NULL")
+    peer_price = ratio("peer_price_sum", "peer_sales")
+    side = F.when(price < low * peer_price, "below").when(price > high * peer_price, "above")
+    flagged = (
+        sales.join(_sliced(own, slices), [_SLICE, *_BUYER_DAY], "left")
+        .join(_sliced(_recent_markets(buyer_days, days), slices), [_SLICE, *_MARKET_DAY])
+        .withColumns(peers)
+        .where(side.isNotNull())
+    )
+    return unique_sales(flagged, *_SALE, *peers).select(
+        "transaction_id",
+        "transaction_date",
+        "product_id",
+        "distributor_id",
+        "net_price_per_lens",
+        "peer_sales",
+        peer_price.value().alias("peer_price"),
+        side.alias("side"),
+        (F.col("total_lenses") * (price - peer_price).value()).alias("excess_paid"),
+        "best_price",
+        "best_transaction_id",
     )
 
 
+def _slice_count(sales: DataFrame) -> int | None:
+    """Into how many slices to deal the sales by market and day; ``None`` if a crowded day would swell one of them."""
+    slices = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = sales.groupBy(_slice_of(slices)).count()
+    (skewed,) = sizes.agg(F.max("count") > _MAX_SKEW * F.sum("count") / slices).first()
+    return None if skewed else slices
+
+
+def _slice_of(slices: int) -> Column:
+    return F.pmod(F.hash(*_MARKET_DAY), F.lit(slices))
+
+
+def _sliced(rows: DataFrame, slices: int | None) -> DataFrame:
+    """Deal rows out so that groups and joins within a slice need no shuffle of their own.
+
+    Without slices Spark shuffles for each of them, which lets it combine rows beforehand or split a large partition.
+    """
+    if slices is None:
+        return rows.withColumn(_SLICE, F.lit(0))
+    return rows.withColumn(_SLICE, _slice_of(slices)).repartitionById(slices, _SLICE)
+
+
 def _recent(keys: list[str], days: int) -> WindowSpec:
     return Window.partitionBy(keys).orderBy(F.unix_date("transaction_date")).rangeBetween(-days, 0)
 
@@ -63,14 +100,26 @@ def _with_recent_sums(daily: DataFrame, keys: list[str], days: int, name: str) -
 
 
 def _recent_markets(buyer_days: DataFrame, days: int) -> DataFrame:
-    """Per market and day: its recent sums and two ``deals``, the best one and the best of any other buyer."""
-    totals = buyer_days.groupBy(_MARKET_DAY).agg(*(F.sum(name).alias(name) for name in ("txn_count", "net_price_sum")))
-    best_two = top_per(buyer_days, _MARKET_DAY, ["deal"], 2)
-    leaders = best_two.groupBy(_MARKET_DAY).agg(F.collect_list("deal").alias("deals"))
+    """Per market and day: its recent sums, the ``leader`` with the best deal, and the best of any other buyer."""
+    sums = [F.sum(name).alias(name) for name in ("txn_count", "net_price_sum")]
+    totals = buyer_days.groupBy(_MARKET_DAY).agg(*sums)
+    best_two = top_per(buyer_days, _MARKET_DAY, ["deal"], 2).select(*_MARKET_DAY, "deal")
+    both = totals.unionByName(best_two, allowMissingColumns=True)
+    market_days = both.groupBy(_MARKET_DAY).agg(*sums, F.collect_list("deal").alias("deals"))
     ranked = F.sort_array(F.flatten(F.collect_list("deals").over(_recent(_MARKET, days))))
     runner_up = "get(filter(ranked, deal -> deal.distributor_id != ranked[0].distributor_id), 0)"
     return (
-        _with_recent_sums(totals.join(leaders, _MARKET_DAY), _MARKET, days, "market")
+        _with_recent_sums(market_days, _MARKET, days, "market")
         .withColumn("ranked", ranked)
-        .selectExpr(*_MARKET_DAY, "market_sales", "market_price_sum", f"array(ranked[0], {runner_up}) AS deals")
+        .withColumn("runner_up", F.expr(runner_up))
+        .selectExpr(
+            *_MARKET_DAY,
+            "market_sales",
+            "market_price_sum",
+            "ranked[0].distributor_id AS leader",
+            "ranked[0].price AS leader_price",
+            "ranked[0].transaction_id AS leader_sale",
+            "runner_up.price AS runner_up_price",
+            "runner_up.transaction_id AS runner_up_sale",
+        )
     )
