@@ -133,6 +133,10 @@ class PartitionedTable:
         files.write_note(self.spark, self._pending_note, json.dumps(change))
         self._commit(**change)
 
+    def left_aside(self) -> DataFrame:
+        """The rows that the last write of :meth:`replace` did not move in, as they fell outside its partitions."""
+        return read_folder(self.spark, self._staged, self.schema)
+
     def recover(self) -> None:
         """Finish a change that was fully written aside but not moved in. Call it before planning the next."""
         if change := self._unfinished_change():

@@ -31,6 +31,10 @@ from pricefall.streaming.runtime import (
 _REVISION = ["transaction_id", "revision"]
 _ORDER_DETAILS = ("transaction_date", "product_id", "distributor_id", "quantity_boxes")
 _BOOK_PARTS = ("year", "month", "bucket")
+_IN_STEP = "in step with the book"
+
+# A bucket that the book does not have. Outdated orders are written to it, and so are left aside.
+_OUT_OF_BOOK = -1
 
 BOOKED_ORDER = columns(*ORDER_LINES.pick(*_REVISION, *_ORDER_DETAILS), year=INT, month=INT, bucket=INT)
 BOOK_TOTAL = columns(product_id=TEXT, year=INT, month=INT, bucket=INT, orders=LONG, boxes=LONG, revised_orders=LONG)
@@ -66,9 +70,13 @@ def keep_order_book(
     The state holds each order's highest revision, cancellations included, and the months in which it has
     ever stood. So a batch knows which buckets to rewrite without searching the book. The first start fixes
     the buckets of a month from the expected ``orders_per_month``.
+
+    The totals move by the orders that enter and leave the book, so a batch reads its buckets once. Only after a
+    stop between the two writes are they counted from the book anew.
     """
-    spark, buckets_note = orders.sparkSession, f"{folder}/book/_buckets"
+    spark, buckets_note, totals_note = orders.sparkSession, f"{folder}/book/_buckets", f"{folder}/totals/_status"
     if files.read_note(spark, buckets_note) is None:
+        files.write_note(spark, totals_note, _IN_STEP)
         files.write_note(spark, buckets_note, str(bucket_count(orders_per_month)))
     bucket = bucket_of("transaction_id", int(files.read_note(spark, buckets_note)))
     book = PartitionedTable(spark, f"{folder}/book", BOOKED_ORDER, _BOOK_PARTS)
@@ -77,16 +85,23 @@ def keep_order_book(
     def write(batch: DataFrame, _number: int) -> None:
         book.recover()
         totals.recover()
-        with computed(batch) as changed:
+        in_step = files.read_note(spark, totals_note) == _IN_STEP
+        with computed(batch, eager=False) as changed:
             touched = book.partitions_of(changed.selectExpr("inline(months)", bucket))
             still_open = changed.selectExpr("transaction_id", "newest.*").where("quantity_boxes > 0")
-            others = book.read(touched).join(changed, "transaction_id", "left_anti")
-            book.replace(touched, others.unionByName(still_open.selectExpr("*", YEAR, MONTH, bucket)))
-        totals.replace(touched, _add_up(book.read(touched)))
+            entering = still_open.selectExpr("*", YEAR, MONTH, bucket)
+            files.write_note(spark, totals_note, "")
+            book.replace(touched, _outdated_set_aside(book.read(touched), changed).unionByName(entering))
+            if in_step:
+                leaving = book.left_aside().drop("bucket").selectExpr("*", bucket)
+                counts = totals.read(touched).unionByName(_counted(entering)).unionByName(_counted(leaving, -1))
+            else:
+                counts = _counted(book.read(touched))
+            totals.replace(touched, _add_up(counts, *_BOOK_PARTS).where("orders > 0"))
+            files.write_note(spark, totals_note, _IN_STEP)
 
     def monthly_totals() -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("orders", "boxes", "revised_orders"))
-        return totals.read().groupBy("product_id", "year", "month").agg(*sums)
+        return _add_up(totals.read(), "year", "month")
 
     current = orders.groupBy("transaction_id").agg(
         F.max(F.struct("revision", *_ORDER_DETAILS)).alias("newest"),
@@ -120,9 +135,27 @@ def raise_discount_alerts(
     return RunningStream(query, partial(read_folder, star.spark, f"{folder}/alerts", ALERT))
 
 
-def _add_up(open_orders: DataFrame) -> DataFrame:
-    return open_orders.groupBy("product_id", *_BOOK_PARTS).agg(
-        F.expr("count(*) AS orders"),
-        F.expr("sum(quantity_boxes) AS boxes"),
-        F.expr("count_if(revision > 1) AS revised_orders"),
+def _outdated_set_aside(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored orders, of which those that have changed are in the bucket ``_OUT_OF_BOOK``."""
+    outdated = changed.selectExpr("transaction_id AS outdated_id")
+    return (
+        stored.join(outdated, F.expr("transaction_id = outdated_id"), "left")
+        .withColumn("bucket", F.expr(f"if(outdated_id IS NULL, bucket, {_OUT_OF_BOOK})"))
+        .drop("outdated_id")
     )
+
+
+def _counted(open_orders: DataFrame, sign: int = 1) -> DataFrame:
+    """What each order adds to the totals or, with a ``sign`` of -1, takes from them."""
+    return open_orders.selectExpr(
+        "product_id",
+        *_BOOK_PARTS,
+        f"{sign} AS orders",
+        f"{sign} * quantity_boxes AS boxes",
+        f"if(revision > 1, {sign}, 0) AS revised_orders",
+    )
+
+
+def _add_up(counts: DataFrame, *parts: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("orders", "boxes", "revised_orders"))
+    return counts.groupBy("product_id", *parts).agg(*sums)

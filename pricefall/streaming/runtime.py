@@ -106,13 +106,15 @@ def start(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: st
 
 
 @contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
+def computed(batch: DataFrame, *, eager: bool = True) -> Iterator[DataFrame]:
     """Compute a batch once and in full, for a writer that reads it twice or joins it.
 
     State is committed as the batch is computed, and Spark may skip one side of a join if the other is empty.
+    A writer whose first action reads every row anyway can turn ``eager`` off, which saves a pass over the batch.
     """
     with cached(batch):
-        batch.write.format("noop").mode("append").save()
+        if eager:
+            batch.write.format("noop").mode("append").save()
         yield batch
 
 

@@ -154,3 +154,44 @@ def test_a_revision_rewrites_one_bucket_of_its_month(spark, tmp_path):
     totals = order_streams.keep_order_book(inbox.deliver(order(7, 2, quantity_boxes=5)), str(tmp_path)).finish()
     assert totals.collect() == [("P1", 2026, 3, 40, 83, 1)]
     assert (len(before), len(before - data_files(tmp_path / "book"))) == (4, 1)
+
+
+def test_a_batch_reads_the_stored_book_once(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+    order_streams.keep_order_book(inbox.deliver(*map(order, range(40))), str(tmp_path)).finish()
+    opened, read = [], parquet.PartitionedTable.read
+
+    def recording(table, partitions=None):
+        opened.append(table.path)
+        return read(table, partitions)
+
+    monkeypatch.setattr(parquet.PartitionedTable, "read", recording)
+    changes = inbox.deliver(order(7, 2, quantity_boxes=5), order(8, 2, quantity_boxes=0), order(9), order(40))
+    assert order_streams.keep_order_book(changes, str(tmp_path)).finish().collect() == [("P1", 2026, 3, 40, 83, 1)]
+    assert opened.count(f"{tmp_path}/book") == 1
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_revision_counts_once_after_a_stop_at_the_book_or_the_totals(spark, tmp_path, moves):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+    order_streams.keep_order_book(inbox.deliver(order(1), order(2)), str(tmp_path)).finish()
+    changes = inbox.deliver(order(1, 2, "2026-04-01", quantity_boxes=5), order(3))
+    with stopping_at(parquet, "move_partitions", call=moves):
+        order_streams.keep_order_book(changes, str(tmp_path)).finish()
+    totals = order_streams.keep_order_book(changes, str(tmp_path)).finish()
+    assert sorted(totals.collect()) == [("P1", 2026, 3, 2, 4, 0), ("P1", 2026, 4, 1, 5, 1)]
+
+
+def test_the_totals_take_nulls_as_they_are_and_lose_emptied_groups(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+
+    def totals(*delivery):
+        return set(order_streams.keep_order_book(inbox.deliver(*delivery), str(tmp_path)).finish().collect())
+
+    no_id = order(0, None, product_id="P2") | {"transaction_id": None}
+    unnamed = [order(1, product_id=None), order(2, product_id=None)]
+    first = {("P2", 2026, 3, 1, 2, 0), (None, 2026, 3, 2, 4, 0), ("P1", 2026, 5, 1, 2, 0)}
+    assert totals(no_id, *unnamed, *unnamed, order(3, day="2026-05-04")) == first
+    second = {("P2", 2026, 3, 2, 4, 1), (None, 2026, 3, 1, 2, 0)}
+    assert totals(order(1, 2, product_id="P2"), order(3, 2, "2026-05-04", quantity_boxes=None)) == second
+    assert totals() == second
