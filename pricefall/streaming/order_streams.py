@@ -53,10 +53,11 @@ def price_arriving_orders(
     """Append each valid revision once to the log ``priced``, and each other one to ``quarantine``."""
 
     def write(arrived: DataFrame, number: int) -> None:
-        with computed(screen_orders(arrived, star.products, star.distributors)) as screened:
-            append_batch(price_orders(screened, star.promotions), f"{folder}/priced", number)
+        with computed(screen_orders(arrived, star.products, star.distributors), eager=False) as screened:
+            # The quarantine goes first: it has no join that Spark could skip, so it computes the whole batch.
             unpriced = screened.where(f"NOT {IS_VALID}").selectExpr(*ORDER_LINES.columns, "status")
             append_batch(unpriced, f"{folder}/quarantine", number)
+            append_batch(price_orders(screened, star.promotions), f"{folder}/priced", number)
 
     query = start(first_arrivals(ORDER_LINES.require(orders)), write, folder, trigger)
     return RunningStream(query, partial(read_folder, star.spark, f"{folder}/priced", BUILT_LEDGER.schema))

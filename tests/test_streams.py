@@ -195,3 +195,29 @@ def test_the_totals_take_nulls_as_they_are_and_lose_emptied_groups(spark, tmp_pa
     second = {("P2", 2026, 3, 2, 4, 1), (None, 2026, 3, 1, 2, 0)}
     assert totals(order(1, 2, product_id="P2"), order(3, 2, "2026-05-04", quantity_boxes=None)) == second
     assert totals() == second
+
+
+def test_pricing_goes_over_a_batch_once_for_each_table(spark, tmp_path, monkeypatch):
+    star = Star.from_parquet(spark, write_example(tmp_path / "dimensions"))
+    arrivals = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES).deliver(order(1), order(2, quantity_boxes=-1))
+    written, writer = [], type(arrivals).write.fget
+
+    def recording(rows):
+        written.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(type(arrivals), "write", property(recording))
+    assert order_streams.price_arriving_orders(arrivals, star, str(tmp_path)).finish().count() == 1
+    assert len(written) == 2
+
+
+def test_batches_with_nothing_to_price_or_to_quarantine_are_remembered(spark, tmp_path):
+    star = Star.from_parquet(spark, write_example(tmp_path / "dimensions", dim_promotions=[]))
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.ORDER_LINES)
+    bad = [order(1, product_id=None), order(2, distributor_id=None)]
+    good = [order(3), order(4) | {"transaction_id": None}]
+    for delivery in (bad * 2, good * 2, bad + good):
+        log = order_streams.price_arriving_orders(inbox.deliver(*delivery), star, str(tmp_path)).finish()
+    assert log.select("transaction_id").orderBy("transaction_id").collect() == [(None,), ("3",)]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("transaction_id", "status")
+    assert sorted(quarantine.collect()) == [("1", "unknown_product"), ("2", "unknown_distributor")]
